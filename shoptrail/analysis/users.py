@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis.actions import action_kinds, kind_counts
 from shoptrail.functions import times
-from shoptrail.functions.numbers import sum_if
+from shoptrail.functions.numbers import best, sum_if
 from shoptrail.operators.timelines import number_runs, span_totals
 
 
@@ -54,13 +54,12 @@ def activity_profiles(actions: DataFrame, users: DataFrame) -> DataFrame:
             *[F.sum(name).alias(name) for name in counts],
         )
     )
-    most_clicked = F.min_by("click_category_id", F.struct(-F.col("count"), "click_category_id"))
     favourites = (
         signed_in.where(F.col("click_category_id").isNotNull())
         .groupBy("user_id", "click_category_id")
         .count()
         .groupBy("user_id")
-        .agg(most_clicked.alias("favourite_category"))
+        .agg(best("click_category_id", "count").alias("favourite_category"))
     )
     return (
         users.select("user_id")

@@ -19,3 +19,8 @@ def share_in_hundredths(part: Column, whole: Column) -> Column:
 def sum_if(condition: Column, amount: str) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+
+
+def best(value: str, score: Column | str) -> Column:
+    """Aggregate: the ``value`` with the highest score, ties going to the lowest value."""
+    return F.min_by(value, F.struct(F.negative(score), value))

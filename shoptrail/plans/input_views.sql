@@ -90,14 +90,15 @@ task_sessions AS (
         SELECT task_id, session_id, min(account) AS user_id, count(*) AS step_length
         FROM usable JOIN task_filters ON action_date BETWEEN start_date AND end_date
         GROUP BY task_id, session_id
-        HAVING bool_or(keywords IS NULL OR search_keyword IN keywords)
-            AND bool_or(category_ids IS NULL OR nullif(click_category_id, -1)::TEXT IN category_ids)
+        HAVING bool_or(keywords IS NULL OR list_contains(keywords, search_keyword))
+            AND bool_or(category_ids IS NULL
+                OR list_contains(category_ids, nullif(click_category_id, -1)::TEXT))
     )
     JOIN user_info USING (user_id) JOIN task_filters USING (task_id)
     WHERE (min_age IS NULL OR age >= min_age) AND (max_age IS NULL OR age <= max_age)
         AND (wanted_sex IS NULL OR sex = wanted_sex)
-        AND (professionals IS NULL OR professional IN professionals)
-        AND (cities IS NULL OR city IN cities)
+        AND (professionals IS NULL OR list_contains(professionals, professional))
+        AND (cities IS NULL OR list_contains(cities, city))
 ),
 clicks AS (
     SELECT message_id, arrived_at, epoch_ms(fields[1]::BIGINT) AS click_time,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,11 @@ class Run:
         """The keyed tables, which successive runs with the same output or database share."""
         return open_store(self._spark, f"{self.output_dir}/tables", self._database)
 
-    def model_path(self, name: str) -> str:
-        """Where this run saves the model ``name``."""
-        return AppendFolder(self._spark, f"{self.output_dir}/models/{name}").path(self._part)
+    def save_model(self, name: str, save: Callable[[str], None]) -> str:
+        """Have ``save`` write a model under ``<output_dir>/models/<name>``; returns its path."""
+        folder = AppendFolder(self._spark, f"{self.output_dir}/models/{name}")
+        folder.publish(self._part, save)
+        return folder.path(self._part)
 
     @property
     def _part(self) -> str:
