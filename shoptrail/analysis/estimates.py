@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
-from shoptrail.workspace import materialize, observed
+from shoptrail.workspace import materialize
 
 # Sketches hold 2**13 entries, for a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -86,14 +86,12 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
     The log is reduced to one sketch per category; no user's categories are paired. The result is
     a category-by-category matrix, and each of its tiles is filled by one key of an equality join.
     """
-    sketches = (
+    sketches = materialize(
         actions.dropna(subset=["user_id", "click_category_id"])
         .groupBy(F.col("click_category_id").alias("category"))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS - 1).alias("audience"))
     )
-    sketches, seen = observed(sketches, categories=F.count("*"))
-    sketches = materialize(sketches)
-    tiles = seen.get["categories"] // _TILE_SKETCHES + 1
+    tiles = sketches.count() // _TILE_SKETCHES + 1
 
     def side(own: str, other: str) -> DataFrame:
         return sketches.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis.products import baskets
 from shoptrail.functions import lists
-from shoptrail.workspace import materialize, observed
+from shoptrail.workspace import materialize
 
 MIN_COUNT = 5
 MIN_SHARE = Fraction(2, 1000)
@@ -21,9 +21,8 @@ def frequent_sets(
     actions: DataFrame, min_count: int = MIN_COUNT, min_share: Fraction = MIN_SHARE
 ) -> DataFrame:
     """The sets of categories held by at least ``min_count`` orders and ``min_share`` of all."""
-    orders, seen = observed(baskets(actions, "order_category_ids"), rows=F.count("*"))
-    orders = materialize(orders)
-    total = seen.get["rows"]
+    orders = materialize(baskets(actions, "order_category_ids"))
+    total = orders.count()
     miner = FPGrowth(itemsCol="items", minSupport=_support(total, min_count, min_share))
     return miner.fit(orders).freqItemsets.where(F.col("freq") >= min_count).select(
         lists.joined(F.sort_array("items")).alias("category_ids"),
@@ -42,7 +41,7 @@ def frequent_sequences(
     sequence is no longer than the list of categories.
     """
     in_order = F.sort_array(F.collect_list(F.struct("time", F.array("category").alias("step"))))
-    sequences = (
+    sequences = materialize(
         actions.where(F.col("click_category_id").isNotNull())
         .groupBy("session_id", F.col("click_category_id").alias("category"))
         .agg(F.min("action_time").alias("time"))
@@ -50,12 +49,9 @@ def frequent_sequences(
         .agg(in_order["step"].alias("sequence"))
         .drop("session_id")
     )
-    sequences, seen = observed(sequences, rows=F.count("*"), longest=F.max(F.size("sequence")))
-    sequences = materialize(sequences)
-    miner = PrefixSpan(
-        minSupport=_support(seen.get["rows"], min_count, min_share),
-        maxPatternLength=seen.get["longest"] or 1,
-    )
+    total, longest = sequences.agg(F.count("*"), F.max(F.size("sequence"))).first()
+    support = _support(total, min_count, min_share)
+    miner = PrefixSpan(minSupport=support, maxPatternLength=longest or 1)
     return (
         miner.findFrequentSequentialPatterns(sequences)
         .where((F.size("sequence") > 1) & (F.col("freq") >= min_count))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,18 +71,15 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
     blank = F.array_repeat(F.lit(0.0), examples.schema["features"].metadata["size"])
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id") == 1, blank)
     training = examples.select("label", "features").union(prior)
-    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(
-        training.select(
-            F.col("label").cast("double"), array_to_vector(F.col("features")).alias("vector")
-        ).withColumnRenamed("vector", "features")
-    )
+    typed = {"label": F.col("label").cast("double"), "features": array_to_vector(F.col("features"))}
+    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training.withColumns(typed))
 
 
 def with_score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Replace ``features`` by ``score``, the probability that the label is true."""
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
-    kept = [name for name in examples.columns if name != "features"]
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
+    terms = [F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
+    log_odds = sum(terms) + model.intercept
+    return examples.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def _features(measures: Sequence[Column]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.models.tables import TableModel
-from shoptrail.workspace import materialize, observed
+from shoptrail.workspace import materialize
 
 COUNTS = ("search_count", "click_count", "order_count", "pay_count")
 
@@ -28,9 +28,8 @@ class BehaviourSegments(TableModel):
     def fit(cls, counts: DataFrame, segments: int = 5, seed: int = 1) -> BehaviourSegments:
         """Users with equal counts become one weighted point, so the passes run on a small table."""
         points = counts.groupBy(*COUNTS).agg(F.count("*").alias("users"))
-        points, seen = observed(points, distinct=F.count("*"))
         points = materialize(points).withColumn("features", array_to_vector(F.array(*_point())))
-        centres, wanted = [], min(segments, seen.get["distinct"])
+        centres, wanted = [], min(segments, points.count())
         # A start that leaves a centre without users is tried again.
         for start in range(_MAX_STARTS if wanted else 0):
             model = KMeans(k=segments, weightCol="users", seed=seed + start, tol=0.01).fit(points)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialize, observed
+from shoptrail.workspace import materialize
 
 
 def connected_components(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -41,10 +41,9 @@ def _into_stars(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     while True:
         rewired = _small_star(_large_star(links)).groupBy("high", "low")
-        flagged = rewired.agg(F.bool_or("moved").alias("moved"))
-        flagged, progress = observed(flagged, moved=F.count_if("moved"))
-        links = materialize(flagged.drop("moved"))
-        if not progress.get["moved"]:
+        flagged = materialize(rewired.agg(F.bool_or("moved").alias("moved")))
+        links = flagged.drop("moved")
+        if flagged.where("moved").isEmpty():
             return links
 
 

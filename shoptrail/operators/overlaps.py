@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.merges import with_keys, without_keys
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.workspace import materialize, observed
+from shoptrail.workspace import materialize
 
 # A group with more items than this is large.
 SMALL_GROUP = 256
@@ -96,12 +96,11 @@ def _overlaps(
     totals = members.groupBy("item").agg(F.sum("weight").alias("total"))
     totals = totals.where(F.col("total") >= min_shared)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large_groups, found = observed(sizes.where(F.col("size") > SMALL_GROUP), groups=F.count("*"))
-    large_groups = materialize(large_groups)
+    large_groups = materialize(sizes.where(F.col("size") > SMALL_GROUP))
 
     small = with_keys(without_keys(members, large_groups, ["group"]), totals, ["item"])
     pairs = _pairs_of_small_groups(small)
-    if found.get["groups"]:
+    if not large_groups.isEmpty():
         large = materialize(members.join(large_groups, "group").join(totals, "item"))
         proposed = propose(large).withColumn("shared", F.lit(0))
         pairs = _add_large_groups(_summed(pairs.unionByName(proposed)), large, min_shared)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import caching, checkpoint, materialize, observed
+from shoptrail.workspace import caching, checkpoint, materialize, measure
 
 # A node with more outgoing links than this is spread over several join keys.
 SHARD_LINKS = 1_000_000
@@ -24,15 +24,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, passes: int, damping: float =
     The score of nodes without outgoing links is shared among all, so scores always sum to 1.
     """
     with caching() as cache:
-        steps = cache(_Steps.of(nodes, _with_shares(links)))
-        start = _Steps.start(steps)
+        layout = cache(_lay_out(nodes, _with_shares(links)))
+        start = _nodes_of(layout)
         node_count = max(start.count(), 1)
         scores = start.withColumn("amount", F.lit(1 / node_count))
         for _ in range(passes):
-            inflow, passed_on = observed(_Steps.take(steps, scores), total=F.sum("amount"))
-            inflow = checkpoint(inflow)
+            inflow = checkpoint(_step(layout, scores))
             # Whatever does not arrive along links is what everyone shares.
-            shared = (1 - damping * (passed_on.get["total"] or 0)) / node_count
+            shared = (1 - damping * (measure(inflow, F.sum("amount")) or 0)) / node_count
             scores = inflow.withColumn("amount", F.col("amount") * damping + shared)
     return scores.select("node", F.col("amount").alias("score"))
 
@@ -53,9 +52,8 @@ def hops_from(links: DataFrame, start: int) -> DataFrame:
             .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
             .join(reached.select("node"), "node", "left_anti")
         )
-        reached, seen = observed(reached.unionByName(arrivals), deepest=F.max("depth"))
-        reached = materialize(reached)
-        if seen.get["deepest"] < depth:
+        reached = checkpoint(reached.unionByName(arrivals))
+        if measure(reached, F.max("depth")) < depth:
             return reached
 
 
@@ -63,7 +61,7 @@ def chance_to_reach(links: DataFrame, goal: int, tolerance: float = 1e-12) -> Da
     """For each ``node`` that is a source, the ``chance`` that a walk from it arrives at ``goal``.
 
     A walker picks a link by weight, and stops for good on one whose target is null. Small graphs
-    are solved directly. Others are swept until no node gains more than ``tolerance``.
+    are solved directly. Others are swept until their sum grows by under ``tolerance`` of itself.
     """
     links = materialize(links)
     nodes = links.select(F.col("source").alias("node")).distinct()
@@ -97,14 +95,13 @@ def _sweep_backwards(nodes: DataFrame, moves: DataFrame, goal: int, tolerance: f
     backwards = moves.select("target", "source", "share").toDF("source", "target", "share")
     at_goal = (F.col("node") == goal).cast("double")
     with caching() as cache:
-        steps = cache(_Steps.of(nodes, backwards))
-        chances, total = _Steps.start(steps).withColumn("amount", at_goal), 0.0
+        layout = cache(_lay_out(nodes, backwards))
+        chances, total = _nodes_of(layout).withColumn("amount", at_goal), 0.0
         while True:
-            swept = _Steps.take(steps, chances).withColumn("amount", F.col("amount") + at_goal)
-            swept, seen = observed(swept, total=F.sum("amount"))
+            swept = _step(layout, chances).withColumn("amount", F.col("amount") + at_goal)
             chances = checkpoint(swept)
-            gain, total = seen.get["total"] - total, seen.get["total"]
-            if gain <= tolerance * total:
+            before, total = total, measure(chances, F.sum("amount"))
+            if total - before <= tolerance * total:
                 return chances.select("node", F.col("amount").alias("chance"))
 
 
@@ -114,35 +111,33 @@ def _with_shares(links: DataFrame) -> DataFrame:
     return links.join(outgoing, "source").select("source", "target", share)
 
 
-class _Steps:
-    """Links laid out once, so that each step along them shuffles only the nodes' amounts."""
+def _lay_out(nodes: DataFrame, shares: DataFrame) -> DataFrame:
+    """Partition the links once, so that each step along them shuffles only the nodes' amounts."""
+    shards = shares.groupBy("source").agg(F.ceil(F.count("*") / SHARD_LINKS).alias("shards"))
+    links = shares.join(shards, "source").select(
+        *shares.columns, F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    )
+    # A link of share 0 to itself keeps every node in the result and tells it its number of shards.
+    loops = (
+        nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+        .join(shards, "source", "left")
+        .fillna(1, ["shards"])
+        .withColumns({"share": F.lit(0.0), "shard": F.lit(0)})
+    )
+    return loops.unionByName(links, allowMissingColumns=True).repartition("source", "shard")
 
-    @staticmethod
-    def of(nodes: DataFrame, shares: DataFrame) -> DataFrame:
-        shards = shares.groupBy("source").agg(F.ceil(F.count("*") / SHARD_LINKS).alias("shards"))
-        links = shares.join(shards, "source").select(
-            *shares.columns, F.pmod(F.xxhash64("target"), "shards").alias("shard")
-        )
-        # A link of share 0 to itself keeps every node in the result and tells it its shards.
-        loops = (
-            nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-            .join(shards, "source", "left")
-            .fillna(1, ["shards"])
-            .withColumns({"share": F.lit(0.0), "shard": F.lit(0)})
-        )
-        return loops.unionByName(links, allowMissingColumns=True).repartition("source", "shard")
-
-    @staticmethod
-    def start(steps: DataFrame) -> DataFrame:
-        loops = steps.where(F.col("shards").isNotNull())
-        return loops.select(F.col("source").alias("node"), "shards")
-
-    @staticmethod
-    def take(steps: DataFrame, amounts: DataFrame) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard")
-        senders = amounts.select(F.col("node").alias("source"), shard, "amount")
-        return (
-            steps.join(senders.hint("shuffle_hash"), ["source", "shard"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.max("shards").alias("shards"), F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        )
+
+def _nodes_of(layout: DataFrame) -> DataFrame:
+    return layout.where(F.col("shards").isNotNull()).select(F.col("source").alias("node"), "shards")
+
+
+def _step(layout: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Send each node's ``amount`` along its links, and sum what arrives."""
+    shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard")
+    senders = amounts.select(F.col("node").alias("source"), shard, "amount")
+    arriving = F.sum(F.col("amount") * F.col("share"))
+    return (
+        layout.join(senders, ["source", "shard"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.max("shards").alias("shards"), arriving.alias("amount"))
+    )

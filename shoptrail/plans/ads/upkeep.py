@@ -1,7 +1,7 @@
 """Jobs that merge a batch of ad clicks into the stored ad tables.
 
 The first run takes the given tables over into the run's store; the originals are never written to.
-A batch is known by its run's task id, and is applied wholly, once, or not at all.
+A batch is applied wholly or not at all, and delivering it again changes nothing.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from shoptrail.plans import inputs
 from shoptrail.sinks.ad_tables import BLACKLIST, PLACE_COUNTS, TOP_ADS, USER_COUNTS, undated_entries
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.serving import Edit, ServingTable, Store
-from shoptrail.sources.tables import AD_BLACKLIST, AD_PLACE_COUNTS, AD_USER_COUNTS
-from shoptrail.workspace import caching
+from shoptrail.sources.tables import AD_BLACKLIST, AD_MESSAGES, AD_PLACE_COUNTS, AD_USER_COUNTS
+from shoptrail.workspace import caching, measure
 
 
 def blacklist_append(
@@ -27,7 +27,7 @@ def blacklist_append(
     store = _opened(run, BLACKLIST, undated_entries(given))
     offenders = ads.offenders(_counts(spark, data_dir, USER_COUNTS), limit)
     missing = ads.without_blacklisted(offenders, store.read(BLACKLIST))
-    listed = _deliver(run, store, BLACKLIST.append(undated_entries(missing)))
+    listed = _deliver(store, run.task_id, BLACKLIST.append(undated_entries(missing)))
     flagged = ads.with_blacklist_flag(listed, given, "was_given")
     return flagged.select("user_id", (~F.col("was_given")).alias("is_new"))
 
@@ -39,11 +39,15 @@ def click_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_count_upsert_add(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Merge the clicks into the per-user daily counts: insert new keys, add to existing ones."""
-    run = run or Run(spark)
-    store = _opened(run, USER_COUNTS, AD_USER_COUNTS.read(spark, data_dir))
+    """Merge the clicks into the per-user daily counts: insert new keys, add to existing ones.
+
+    Adding twice would double the counts, so the batch is recognized by a digest of its messages.
+    """
+    store = _opened(run or Run(spark), USER_COUNTS, AD_USER_COUNTS.read(spark, data_dir))
+    digest = measure(AD_MESSAGES.read(spark, data_dir), F.hex(F.bit_xor(F.xxhash64("*"))))
     with caching() as cache:
-        return _deliver(run, store, USER_COUNTS.add(cache(_counts(spark, data_dir, USER_COUNTS))))
+        incoming = cache(_counts(spark, data_dir, USER_COUNTS))
+        return _deliver(store, digest, USER_COUNTS.add(incoming))
 
 
 def ad_stat_upsert_replace(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -52,7 +56,7 @@ def ad_stat_upsert_replace(spark: SparkSession, data_dir: str, run: Run | None =
     store = _opened(run, PLACE_COUNTS, AD_PLACE_COUNTS.read(spark, data_dir))
     with caching() as cache:
         recounted = cache(_counts(spark, data_dir, PLACE_COUNTS))
-        return _deliver(run, store, PLACE_COUNTS.overwrite(recounted))
+        return _deliver(store, run.task_id, PLACE_COUNTS.overwrite(recounted))
 
 
 def province_top_ads_replace_groups(
@@ -63,7 +67,7 @@ def province_top_ads_replace_groups(
     store = _opened(run, TOP_ADS, ads.province_top_ads(AD_PLACE_COUNTS.read(spark, data_dir)))
     with caching() as cache:
         leaders = cache(ads.province_top_ads(_counts(spark, data_dir, TOP_ADS)))
-        return _deliver(run, store, TOP_ADS.replace_groups(leaders, ads.PROVINCE_DAY))
+        return _deliver(store, run.task_id, TOP_ADS.replace_groups(leaders, ads.PROVINCE_DAY))
 
 
 def _counts(spark: SparkSession, data_dir: str, table: ServingTable) -> DataFrame:
@@ -76,6 +80,6 @@ def _opened(run: Run, table: ServingTable, rows: DataFrame) -> Store:
     return store
 
 
-def _deliver(run: Run, store: Store, edit: Edit) -> DataFrame:
-    store.apply(f"{edit.table.name}:{run.task_id}", [edit])
+def _deliver(store: Store, batch_id: str, edit: Edit) -> DataFrame:
+    store.apply(f"{edit.table.name}:{batch_id}", [edit])
     return store.read(edit.table)

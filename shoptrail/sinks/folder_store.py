@@ -23,6 +23,8 @@ MAX_WRITES_PER_DAY = 16
 # Replaced files stay readable for this many further commits.
 COMMITS_RETAINED = 20
 
+_DAY = "stored_day"
+
 
 class FolderStore(Store):
     """Each batch writes the days it touches to new folders, then commits one small JSON file.
@@ -44,7 +46,7 @@ class FolderStore(Store):
 
     def read(self, table: ServingTable, days: Collection[str] | None = None) -> DataFrame:
         paths = [
-            f"{self._root.url}/{table.name}/{write}/day={day}"
+            f"{self._root.url}/{table.name}/{write}/{_DAY}={day}"
             for day, writes in self._layout(table).items()
             if days is None or day in days
             for write in writes
@@ -91,11 +93,11 @@ class FolderStore(Store):
 
         folder = OwnFolder(self._root / table.name)
         self._own_writes[folder.name] = folder
-        dated = rows.to(table.struct).withColumn("day", table.day()).hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(folder.url)
+        dated = rows.to(table.struct).withColumn(_DAY, table.day()).hint("rebalance", _DAY)
+        dated.write.partitionBy(_DAY).parquet(folder.url)
 
         changed = {day: writes for day, writes in layout.items() if day not in days}
-        for day in (name.removeprefix("day=") for name in folder.names()):
+        for day in (name.removeprefix(f"{_DAY}=") for name in folder.names()):
             changed[day] = [*changed.get(day, []), folder.name]
         return changed
 

@@ -59,9 +59,12 @@ class StreamJob:
         """Commit the edits that ``handle`` returns for each batch, until the feed stops."""
 
         def deliver(rows: DataFrame, number: int) -> None:
-            if not self.store.has_applied(self._name, number):
-                with caching() as cache:
-                    self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
+            if self.store.has_applied(self._name, number):
+                # Spark's own state, if the stream has any, only advances when the batch is read.
+                rows.write.format("noop").mode("append").save()
+                return
+            with caching() as cache:
+                self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
 
         writer = stream.writeStream.outputMode(mode).trigger(**self._feed.trigger())
         query = writer.foreachBatch(deliver).start(checkpointLocation=f"{self._root}/checkpoint")

@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,11 +67,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def observed(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Have the next job on ``frame`` also compute the named aggregates, at no extra pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return frame.observe(observation, *named), observation
+def measure(frame: DataFrame, aggregate: Column) -> Any:
+    """The value of one aggregate over all of ``frame``."""
+    return frame.agg(aggregate).first()[0]
 
 
 @contextmanager

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shoptrail import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import Shop
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def shop(tmp_path: Path) -> Shop:
+    """A shop whose tables are all empty."""
+    return Shop(tmp_path / "shop")
+
+
+@pytest.fixture(scope="session")
+def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    shop = Shop(tmp_path_factory.mktemp("awkward"))
+    for table, rows in awkward_tables().items():
+        shop.add(table, rows[::2]).add(table, rows[1::2])
+    return shop.path
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes Spark settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -77,17 +78,20 @@ class Shop:
 
     def __init__(self, folder: Path):
         self.path = str(folder)
-        self._files = 0
+        self._files = Counter()
         for table in RAW_TABLES:
             (folder / f"{table.name}.parquet").mkdir(parents=True)
             self.add(table, [])
+        # The first rows of each table take the place of its empty file.
+        self._files.clear()
 
     def add(self, table: tables.RawTable, rows: Iterable[Mapping | Sequence]) -> Shop:
-        self._files += 1
-        file = f"{self.path}/{table.name}.parquet/part-{self._files:04d}.parquet"
-        pq.write_table(arrow_table(table.schema, rows), file)
+        self._files[table] += 1
+        draft, number = Path(self.path, "draft"), self._files[table]
+        pq.write_table(arrow_table(table.schema, rows), draft)
         # A stream takes files in the order of their modification times.
-        os.utime(file, (self._files, self._files))
+        os.utime(draft, (number, number))
+        draft.replace(f"{self.path}/{table.name}.parquet/part-{number:04d}.parquet")
         return self
 
 
