@@ -90,6 +90,21 @@ def province_top_ads(place_counts: DataFrame, limit: int = 3) -> DataFrame:
     return leaders.select(*PROVINCE_DAY, "ad_id", "ad_rank", "click_count")
 
 
+def disagreements(user_counts: DataFrame, place_counts: DataFrame) -> DataFrame:
+    """The days and ads whose clicks add up differently over users and over places."""
+    key, sides = ["click_date", "ad_id"], ["clicks_by_user", "clicks_by_place"]
+    by_user, by_place = (
+        counts.groupBy(*key).agg(F.sum("click_count").alias(side))
+        for counts, side in zip((user_counts, place_counts), sides)
+    )
+    return (
+        by_user.join(by_place, key, "full")
+        .fillna(0, sides)
+        .withColumn("difference", F.col("clicks_by_user") - F.col("clicks_by_place"))
+        .where(F.col("difference") != 0)
+    )
+
+
 def blacklist_impact(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per day and ad, the clicks that the blacklist keeps and drops."""
     dropped = F.col("is_listed")
@@ -137,25 +152,21 @@ def click_spikes(clicks: DataFrame, min_clicks: int = 10, factor: int = 5) -> Da
 
 
 def order_times(actions: DataFrame) -> DataFrame:
-    """When signed-in users ordered; ``weight`` is the number of orders in that second."""
-    return (
-        actions.where(action_kinds()["order"] & F.col("user_id").isNotNull())
-        .groupBy("user_id", F.col("action_time").alias("order_time"))
-        .agg(F.count("*").alias("weight"))
-    )
+    """The ``user_id`` and ``event_time`` of each order by a signed-in user."""
+    orders = actions.where(action_kinds()["order"] & F.col("user_id").isNotNull())
+    return orders.select("user_id", F.col("action_time").alias("event_time"))
 
 
 def last_click_attribution(
     clicks: DataFrame, actions: DataFrame, lookback_seconds: int = times.DAY
 ) -> DataFrame:
     """Credit each order to the last ad its user clicked within the lookback, and total per ad."""
-    timeline = clicks.select("user_id", F.col("click_time").alias("time"), "ad_id").unionByName(
-        order_times(actions).withColumnRenamed("order_time", "time"), allowMissingColumns=True
-    )
-    is_recent = times.millis_between("mark_time", "time") <= lookback_seconds * 1000
+    clicked = clicks.select("user_id", F.col("click_time").alias("event_time"), "ad_id")
+    timeline = clicked.unionByName(order_times(actions), allowMissingColumns=True)
+    is_recent = times.millis_between("mark_time", "event_time") <= lookback_seconds * 1000
     credited = (
-        with_nearest_mark(timeline, ["user_id"], "time", F.col("ad_id"))
-        .where(F.col("weight").isNotNull() & is_recent)
+        with_nearest_mark(timeline, ["user_id"], "event_time", F.col("ad_id"))
+        .where(F.col("ad_id").isNull() & is_recent)
         .groupBy(F.col("mark").alias("ad_id"))
         .agg(F.sum("weight").alias("order_count"), F.count_distinct("user_id").alias("buyer_count"))
     )

@@ -1,4 +1,4 @@
-"""Accounts that act together."""
+"""Accounts that act together, and how strict the blacklist should be."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
+from shoptrail.functions.numbers import sum_if
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.merges import with_keys
+from shoptrail.workspace import materialize
 
 
 def account_groups(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -33,3 +35,30 @@ def click_rings(clicks: DataFrame, blacklist: DataFrame, min_clicks: int = 3) ->
         "user_id", "ring_id", "ring_size"
     )
     return ads.with_blacklist_flag(rings.where(F.col("ring_size") > 1), blacklist, "is_blacklisted")
+
+
+def limit_sweep(clicks: DataFrame, blacklist: DataFrame, max_limit: int = 50) -> DataFrame:
+    """For each daily click limit that flags anyone: whom, and how well that fits the blacklist.
+
+    Users are reduced to a histogram of their busiest day on one ad, so all limits cost one pass.
+    """
+    peak = F.least(F.max("click_count"), F.lit(max_limit)).cast("int")
+    clickers = ads.click_counts(clicks, ads.USER_KEY).groupBy("user_id")
+    clickers = clickers.agg(peak.alias("peak"), F.sum("click_count").alias("clicks"))
+    histogram = materialize(
+        ads.with_blacklist_flag(clickers, blacklist, "is_listed")
+        .groupBy("peak", "is_listed")
+        .agg(F.count("*").alias("users"), F.sum("clicks").alias("clicks"))
+    )
+    listed = sum_if(F.col("is_listed"), "users")
+    return (
+        histogram.withColumn("click_limit", F.explode(F.sequence(F.lit(1), "peak")))
+        .groupBy("click_limit")
+        .agg(
+            F.sum("users").alias("flagged_users"),
+            F.sum("clicks").alias("flagged_clicks"),
+            listed.alias("listed_users"),
+        )
+        .withColumn("precision", F.col("listed_users") / F.col("flagged_users"))
+        .withColumn("recall", F.try_divide("listed_users", histogram.agg(listed).scalar()))
+    )

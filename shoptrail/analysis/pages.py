@@ -11,11 +11,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions import lists, times
+from shoptrail.analysis import sessions
+from shoptrail.functions import labels, lists, times
 from shoptrail.functions.numbers import sum_if
 from shoptrail.operators import walks
 from shoptrail.operators.ranking import top
-from shoptrail.operators.timelines import SLICE_SECONDS, with_following
+from shoptrail.operators.timelines import SLICE_SECONDS, join_to_spans, with_following
 from shoptrail.tasks import InvalidTask
 
 VIEW_ORDER = ("action_time", "page_id")
@@ -35,13 +36,8 @@ def page_moves(
     in ``ties`` order views that agree in time and page.
     """
     views = with_following(actions, ["session_id", *within], [*VIEW_ORDER, *ties])
-    return views.withColumns(
-        {
-            "from_page": F.col("page_id"),
-            "to_page": F.col("next_1.page_id"),
-            "dwell_seconds": times.seconds_between("action_time", "next_1.action_time"),
-        }
-    ).drop("page_id", "next_1")
+    moves = views.withColumnsRenamed({"page_id": "from_page", "page_id_1": "to_page"})
+    return moves.withColumn("dwell_seconds", times.seconds_between("action_time", "action_time_1"))
 
 
 def move_counts(moves: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -90,6 +86,14 @@ def area_conversion(actions: DataFrame, cities: DataFrame, flow: Sequence[int])
     return flow_conversion(per_city.join(cities, "city_id"), flow, ["area"])
 
 
+def audience_conversion(actions: DataFrame, users: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """The flow's conversion by the age band and sex of each session's user, if they are known."""
+    audience = {"age_band": labels.age_band(F.col("age")), "sex": labels.known_sex(F.col("sex"))}
+    owners = sessions.summarize(actions).join(users, "user_id", "left").withColumns(audience)
+    moves = join_to_spans(page_moves(actions), owners, ["session_id"], "action_time")
+    return flow_conversion(moves, flow, list(audience))
+
+
 def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """How many sessions visit the flow's first 1, 2, ... pages in order, detours allowed.
 
@@ -150,11 +154,9 @@ def transition_matrix(moves: DataFrame) -> DataFrame:
 def top_paths(actions: DataFrame, length: int = 4, limit: int = 100) -> DataFrame:
     """The runs of ``length`` consecutive pages that most sessions take."""
     views = with_following(actions, ["session_id"], VIEW_ORDER, depth=length - 1)
-    pages = {"page_0": F.col("page_id")}
-    pages |= {f"page_{step}": F.col(f"next_{step}.page_id") for step in range(1, length)}
+    pages = ["page_id", *[f"page_id_{step}" for step in range(1, length)]]
     paths = (
-        views.where(F.col(f"next_{length - 1}").isNotNull())
-        .withColumns(pages)
+        views.where(F.col(pages[-1]).isNotNull())
         .groupBy(*pages)
         .agg(
             F.count_distinct("session_id").alias("session_count"),

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.timelines import with_nearest_mark
+from shoptrail.functions import times
+from shoptrail.operators.timelines import with_following, with_nearest_mark
 
 
 def clicks_with_keyword(actions: DataFrame, clicked: str) -> DataFrame:
     """The actions with a value in ``clicked``, each with its session's latest ``keyword``.
 
     A search in the same second counts, and of several the smallest keyword. Clicks made before
-    any search are left out.
+    any search are left out. Identical clicks share a row, and ``weight`` is their number.
     """
     keyword, is_click = F.col("search_keyword"), F.col(clicked).isNotNull()
     events = actions.where(keyword.isNotNull() | is_click).select(
@@ -21,7 +22,7 @@ def clicks_with_keyword(actions: DataFrame, clicked: str) -> DataFrame:
     return (
         with_nearest_mark(events, ["session_id"], "action_time", keyword)
         .where(is_click & F.col("mark").isNotNull())
-        .select(F.col("mark").alias("keyword"), "action_time", clicked)
+        .select(F.col("mark").alias("keyword"), "action_time", clicked, "weight")
     )
 
 
@@ -39,8 +40,27 @@ def keyword_outcomes(actions: DataFrame) -> DataFrame:
         clicks_with_keyword(actions, "click_product_id")
         .groupBy("keyword")
         .agg(
-            F.count("*").alias("click_count"),
+            F.sum("weight").alias("click_count"),
             F.count_distinct("click_product_id").alias("product_count"),
         )
     )
     return searches.join(clicks, "keyword", "left").fillna(0, ["click_count", "product_count"])
+
+
+def refinements(
+    actions: DataFrame, within_seconds: int = 2 * times.MINUTE, min_sessions: int = 2
+) -> DataFrame:
+    """The pairs of different keywords that sessions search one right after the other."""
+    searches = actions.where(F.col("search_keyword").isNotNull())
+    keyword, following = F.col("search_keyword"), F.col("search_keyword_1")
+    pause = times.seconds_between("action_time", "action_time_1")
+    return (
+        with_following(searches, ["session_id"], ["action_time", "search_keyword"])
+        .where((keyword != following) & (pause <= within_seconds))
+        .groupBy(keyword.alias("keyword"), following.alias("next_keyword"))
+        .agg(
+            F.sum("weight").alias("refinement_count"),
+            F.count_distinct("session_id").alias("session_count"),
+        )
+        .where(F.col("session_count") >= min_sessions)
+    )

@@ -103,7 +103,7 @@ def length_ratios(sessions: DataFrame, buckets: Buckets = LENGTH_BUCKETS) -> Dat
 
 def daily_histograms(sessions: DataFrame, buckets: Buckets = LENGTH_BUCKETS) -> DataFrame:
     """Sessions per starting day and bucket of duration or depth."""
-    named = [labels.bucket_name(F.col(name), ranges).alias(name) for name, ranges in buckets.items()]
+    named = [labels.bucket_name(F.col(name), buckets[name]).alias(name) for name in buckets]
     return (
         sessions.select(times.day_of("start_time").alias("start_date"), *named)
         .unpivot("start_date", list(buckets), "measure", "bucket")
@@ -124,9 +124,9 @@ def daily_quantiles(
         .groupBy("start_date", "measure")
         .agg(
             F.count("*").alias("session_count"),
-            F.percentile_approx("value", fractions, accuracy).alias("estimate"),
+            F.percentile_approx("value", fractions, accuracy).alias("estimates"),
         )
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("start_date", "measure", "session_count", F.inline(F.arrays_zip("percentile", "estimate")))
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
+        .withColumn("estimate", F.get("estimates", "position"))
         .select("start_date", "measure", "percentile", "session_count", "estimate")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, url: str):
         self.spark = spark
         self.url = url.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.url)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.url)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -33,34 +34,32 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+
+class OwnPath(Location):
+    """A new path under a name made up here and now: the only kind that may be removed."""
+
+    def __init__(self, parent: Location, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.url}/{self.name}")
 
     def write_text(self, text: str) -> None:
-        """Create the file, which must not exist yet."""
-        stream = self._system.create(self._path, False)
-        try:
+        with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def publish_as(self, target: Location) -> None:
-        """Give this path its final name in one step, never replacing what is already there."""
+        """Take on a final name in one step, never replacing what is already there."""
         if target.exists():
             raise FileExistsError(f"{target.url} was published by another writer")
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.url} to {target.url}")
-
-
-class OwnFolder(Location):
-    """A folder under a name made up here and now: the only kind of path that may be removed."""
-
-    def __init__(self, parent: Location):
-        self.name = uuid.uuid4().hex
-        super().__init__(parent.spark, f"{parent.url}/{self.name}")
+        self.url, self._path = target.url, target._path
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have what was written here removed when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -60,7 +60,8 @@ class ClickForecast(TableModel):
             self.shares.withColumn("day", _each_day(first_day, last_day))
             .withColumn("weekday", F.weekday("day"))
             .join(self.weekdays, "weekday")
-            .select("category_id", "day", (F.col("share") * F.col("usual_clicks")).alias("forecast"))
+            .withColumn("forecast", F.col("share") * F.col("usual_clicks"))
+            .select("category_id", "day", "forecast")
         )
 
 

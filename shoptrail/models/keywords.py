@@ -22,7 +22,7 @@ def keyword_cases(actions: DataFrame) -> DataFrame:
             F.col("click_category_id").alias("category_id"),
             times.day_of("action_time").alias("day"),
         )
-        .agg(F.count("*").alias("cases"))
+        .agg(F.sum("weight").alias("cases"))
     )
 
 
@@ -58,11 +58,13 @@ class KeywordModel(TableModel):
         """Add ``predicted_category`` to rows that have a ``keyword``."""
         # Keywords can be long, so their many clues carry a digest and not the text.
         named = keywords.withColumn("digest", F.unhex(F.md5("keyword")))
+        # Decimals add up the same in any order, so a tie is always broken the same way.
+        vote = (F.pow("reliability", 2) * F.col("say")).cast("decimal(8,7)")
         winners = (
             _clues(named.select("keyword", "digest").distinct(), "digest")
             .join(self.clues, ["kind", "clue"])
             .groupBy("digest", "category_id")
-            .agg(F.sum((F.pow("reliability", 2) * F.col("say")).cast("decimal(18,12)")).alias("votes"))
+            .agg(F.sum(vote).alias("votes"))
             .groupBy("digest")
             .agg(best("category_id", "votes").alias("winner"))
         )

@@ -20,12 +20,12 @@ def page_cases(actions: DataFrame) -> DataFrame:
     """How many ``cases`` went through each three pages, by the ``day`` of the third view."""
     return (
         with_following(actions, ["session_id"], VIEW_ORDER, depth=2)
-        .where(F.col("next_2").isNotNull())
+        .where(F.col("page_id_2").isNotNull())
         .groupBy(
             F.col("page_id").alias("previous_page"),
-            F.col("next_1.page_id").alias("page_id"),
-            F.col("next_2.page_id").alias("next_page"),
-            times.day_of("next_2.action_time").alias("day"),
+            F.col("page_id_1").alias("page_id"),
+            F.col("page_id_2").alias("next_page"),
+            times.day_of("action_time_2").alias("day"),
         )
         .agg(F.sum("weight").alias("cases"))
     )

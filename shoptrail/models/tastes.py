@@ -94,7 +94,7 @@ class TasteModel(TableModel):
 
 
 def _ranks(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every rank from ``first`` to ``last``; not at all if ``first`` is null."""
+    """Repeat each row for every rank from ``first`` to ``last``; a null bound gives no rows."""
     blocks = rows.withColumn("block", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
     block_end = F.least(last, F.col("block") + (_BLOCK - 1))
     return blocks.withColumn(name, F.explode(F.sequence("block", block_end)))

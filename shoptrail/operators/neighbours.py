@@ -46,11 +46,12 @@ def nearest_neighbours(vectors: DataFrame, key: str, tables: int = 8, seed: int
         by_id = others.argsort()
         cosines = own @ np.vstack([own, anchor_vectors])[by_id].T
         cosines[ids[:, None] == others[by_id]] = -np.inf
-        closest = others[by_id][cosines.argmax(axis=1)]
-        return pd.DataFrame({"id": ids, "other": closest, "cosine": cosines.max(axis=1).clip(-1, 1)})
+        closest, cosine = others[by_id][cosines.argmax(axis=1)], cosines.max(axis=1)
+        return pd.DataFrame({"id": ids, "other": closest, "cosine": cosine.clip(-1, 1)})
 
     located = vectors.mapInPandas(locate, "id bigint, vector array<double>, cells array<bigint>")
-    placed = materialize(located).select("id", "vector", F.posexplode("cells").alias("table", "cell"))
+    each_cell = F.posexplode("cells").alias("table", "cell")
+    placed = materialize(located).select("id", "vector", each_cell)
     blocks = F.ceil(F.count("*") / (2 * BLOCK_VECTORS)).alias("blocks")
     return (
         placed.join(placed.groupBy("table", "cell").agg(blocks), ["table", "cell"])

@@ -50,7 +50,8 @@ def with_overall_rank(rows: DataFrame, order: Sequence[Column | str], rank: str)
     row per shuffle partition, are added up in one place.
     """
     # Range bounds are sampled, so the cut is written down before it is read twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -1,8 +1,9 @@
 """Order-dependent work on the timeline of a key, such as a session or a user.
 
-A plain window sends all rows of a key to one task. These operators cut each timeline into slices
-of one hour, work on the slices in parallel, and bring together only a few rows per slice. What
-one task sees of a key is thus limited by the calendar, however many rows the key has.
+A plain window sends all rows of a key to one task. These operators first reduce identical rows to
+one, then cut each timeline into slices of an hour, work on the slices in parallel, and bring
+together only a few rows per slice. What one task sees of a key is thus limited by the calendar,
+however many rows the key has.
 """
 
 from __future__ import annotations
@@ -25,28 +26,27 @@ def with_following(
 ) -> DataFrame:
     """Show each event with the ``depth`` events after it on its key's timeline.
 
-    ``order`` starts with the time column and goes on with the tie-breakers. The result has the
-    ``key`` and ``order`` columns, ``next_1`` to ``next_<depth>`` (structs of the ``order``
-    columns, null past the end), ``is_first``, and ``weight``: how many identical events with
-    identical followers the row stands for. Sum ``weight`` in place of counting rows.
+    ``order`` starts with the time column and goes on with the tie-breakers; none may be null. The
+    result has the ``key`` and ``order`` columns, those of the followers as ``<column>_1`` and so on
+    (null past the end), ``is_first``, and ``weight``: how many identical events with identical
+    followers the row stands for. Sum ``weight`` in place of counting rows.
     """
     # Of many copies, all but the last `depth` are followed by nothing but more copies.
-    kept = F.least("copies", F.lit(depth + 1))
+    kept = F.least("weight", F.lit(depth + 1))
     rows = (
-        events.groupBy(*key, *order)
-        .agg(F.count("*").alias("copies"))
+        _without_copies(events.select(*key, *order))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), kept)))
-        .withColumn("weight", F.when(F.col("copy") == 1, F.col("copies") - kept + 1).otherwise(1))
+        .withColumn("weight", F.when(F.col("copy") == 1, F.col("weight") - kept + 1).otherwise(1))
         .withColumn("slice", times.period_number(order[0], SLICE_SECONDS))
     )
-    followers = {f"next_{step}": F.lead(F.struct(*order), step) for step in range(1, depth + 1)}
+    followers = {f"{name}_{n}": F.lead(name, n) for n in range(1, depth + 1) for name in order}
 
     in_slice = Window.partitionBy(*key, "slice").orderBy(*order, "copy")
     local = rows.withColumns(
-        {name: follower.over(in_slice) for name, follower in followers.items()}
+        {name: lead.over(in_slice) for name, lead in followers.items()}
         | {"position": F.row_number().over(in_slice)}
     )
-    at_edge = (F.col("position") <= depth) | F.col(f"next_{depth}").isNull()
+    at_edge = (F.col("position") <= depth) | F.col(f"{order[-1]}_{depth}").isNull()
 
     across_slices = Window.partitionBy(*key).orderBy("slice", "position")
     edges = local.where(at_edge).withColumns(
@@ -63,22 +63,23 @@ def with_nearest_mark(
     """An as-of match: give each event the latest marked event of its key at or before its time.
 
     An event is marked where ``mark`` is not null. With ``forward``, the match is the earliest at
-    or after its time. Among marks of one instant the smallest wins. Adds ``mark`` and
-    ``mark_time``, both null without a match.
+    or after its time. Among marks of one instant the smallest wins. Returns the distinct events
+    with their number as ``weight``, and ``mark`` and ``mark_time``, both null without a match.
     """
     direction = 1 if forward else -1
-    rows = events.withColumns(
-        {
-            "_slice": times.period_number(time, SLICE_SECONDS) * direction,
-            "_instant": F.unix_micros(time) * direction,
-        }
-    ).withColumn("_best", F.when(mark.isNotNull(), F.struct("_instant", mark.alias("mark"))))
+    rows = (
+        _without_copies(events)
+        .withColumn("_slice", times.period_number(time, SLICE_SECONDS) * direction)
+        .withColumn("_instant", F.unix_micros(time) * direction)
+        .withColumn("_best", F.when(mark.isNotNull(), F.struct("_instant", mark.alias("mark"))))
+    )
 
     slices = Window.partitionBy(*key).orderBy(F.desc("_slice"))
     farther = slices.rowsBetween(Window.unboundedPreceding, -1)
+    # Keeping the weight here too lets both branches read one shuffle, and the input only once.
     carried_in = (
         rows.groupBy(*key, "_slice")
-        .agg(F.min("_best").alias("_best"))
+        .agg(F.min("_best").alias("_best"), F.sum("weight").alias("weight"))
         .withColumn("_best", F.min("_best").over(farther))
         .where(F.col("_best").isNotNull())
     )
@@ -90,43 +91,44 @@ def with_nearest_mark(
         .where(F.col("_instant").isNotNull())
         .select(
             *events.columns,
+            "weight",
             F.col("_best.mark").alias("mark"),
             F.timestamp_micros(F.col("_best._instant") * direction).alias("mark_time"),
         )
     )
 
 
-def with_events_ahead(
+def join_events_ahead(
     probes: DataFrame, events: DataFrame, key: Sequence[str], time: str, seconds: int
 ) -> DataFrame:
-    """A range join that forms no pairs: count the events 0 to ``seconds`` after each probe.
+    """A range join that forms no pairs: the probes with events 0 to ``seconds`` after them.
 
     Both sides have ``key`` and ``time``; ``events`` also has a ``weight``. Adds ``event_count``
-    and ``first_event_time`` to ``probes``.
+    and ``first_event_time``.
 
     Time is cut into periods as long as the range. A probe's range is then the rest of its own
     period plus the start of the next, up to the same offset: two running totals in one group.
     """
-    period = times.period_number(time, seconds)
-    offset = F.pmod(F.unix_micros(time), seconds * 1_000_000)
+    period = times.period_number(time, seconds) - F.coalesce("_ahead", F.lit(0))
     seen_from = F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead")
-    rows = probes.unionByName(
-        events.select(*key, time, F.col("weight").alias("_weight"), seen_from),
-        allowMissingColumns=True,
-    ).withColumns({"_period": period - F.coalesce("_ahead", F.lit(0)), "_offset": offset})
+    rows = (
+        probes.select(*key, time)
+        .distinct()
+        .unionByName(events.select(*key, time, "weight", seen_from), allowMissingColumns=True)
+        .withColumns({"_period": period, "_offset": F.pmod(F.unix_micros(time), seconds * 10**6)})
+    )
 
     group = Window.partitionBy(*key, "_period")
     parts = (
         (F.col("_ahead") == 0, group.orderBy(F.desc("_offset"))),
         (F.col("_ahead") == 1, group.orderBy("_offset")),
     )
-    counts = [F.sum(F.when(part, F.col("_weight")).otherwise(0)).over(w) for part, w in parts]
+    counts = [F.sum(F.when(part, F.col("weight")).otherwise(0)).over(w) for part, w in parts]
     firsts = [F.min(F.when(part, F.col(time))).over(w) for part, w in parts]
-    return (
-        rows.withColumns({"event_count": sum(counts), "first_event_time": F.least(*firsts)})
-        .where(F.col("_ahead").isNull())
-        .select(*probes.columns, "event_count", "first_event_time")
-    )
+    findings = {"event_count": sum(counts), "first_event_time": F.least(*firsts)}
+    found = rows.withColumns(findings).where(F.col("_ahead").isNull() & (F.col("event_count") > 0))
+    matched = probes.join(found.select(*key, time, *findings), [*key, time])
+    return matched.select(*probes.columns, *findings)
 
 
 def number_runs(spans: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFrame:
@@ -169,3 +171,7 @@ def join_to_spans(
     copies = copies.withColumn("_salt", F.pmod("_salt", _JOIN_SALTS))
     salt = F.pmod(times.period_number(time, SLICE_SECONDS), _JOIN_SALTS)
     return events.withColumn("_salt", salt).join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _without_copies(events: DataFrame) -> DataFrame:
+    return events.groupBy(*events.columns).agg(F.count("*").alias("weight"))

@@ -1,5 +1,7 @@
 SELECT click_date, province, ad_id,
-    row_number() OVER (PARTITION BY click_date, province ORDER BY sum(n) DESC, ad_id)::INT AS ad_rank,
+    row_number() OVER (
+        PARTITION BY click_date, province ORDER BY sum(n) DESC, ad_id
+    )::INT AS ad_rank,
     sum(n)::BIGINT AS click_count
 FROM (
     SELECT click_date, province, ad_id, 1 AS n FROM clicks

@@ -83,3 +83,8 @@ def approx_ad_reach(spark: SparkSession, data_dir: str, run: Run | None = None)
 def click_fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncover rings of accounts that hammer the same ads in the same minutes."""
     return fraud.click_rings(inputs.ad_clicks(spark, data_dir), AD_BLACKLIST.read(spark, data_dir))
+
+
+def blacklist_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whom each daily click limit from 1 to 50 would flag, to help choose the limit."""
+    return fraud.limit_sweep(inputs.ad_clicks(spark, data_dir), AD_BLACKLIST.read(spark, data_dir))

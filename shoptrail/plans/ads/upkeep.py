@@ -70,6 +70,12 @@ def province_top_ads_replace_groups(
         return _deliver(store, run.task_id, TOP_ADS.replace_groups(leaders, ads.PROVINCE_DAY))
 
 
+def ad_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days and ads on which the per-user counts and the ad statistics disagree."""
+    by_user, by_place = AD_USER_COUNTS.read(spark, data_dir), AD_PLACE_COUNTS.read(spark, data_dir)
+    return ads.disagreements(by_user, by_place)
+
+
 def _counts(spark: SparkSession, data_dir: str, table: ServingTable) -> DataFrame:
     return ads.click_counts(inputs.ad_clicks(spark, data_dir), table.key)
 

@@ -70,7 +70,7 @@ placed_clicks AS (
 ),
 tasks AS (
     SELECT task_id, params, params ->> 'startDate' AS start_date, params ->> 'endDate' AS end_date
-    FROM (SELECT task_id, if(json_valid(task_params), task_params, NULL) AS params FROM analysis_task)
+    FROM (SELECT *, if(json_valid(task_params), task_params, NULL) AS params FROM analysis_task)
     WHERE start_date <> '' AND end_date <> ''
 ),
 task_filters AS (
@@ -107,8 +107,9 @@ clicks AS (
         strftime(click_time, '%Y-%m-%d') AS click_date,
         time_bucket(INTERVAL 5 SECOND, arrived_at) AS slot
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(line, '[0-9]{1,13} [^ ]+ [^ ]+ [0-9]{1,18} [0-9]{1,18}')
-            THEN split(line, ' ') END AS fields
+        SELECT *,
+            CASE WHEN regexp_full_match(line, '[0-9]{1,13} [^ ]+ [^ ]+ [0-9]{1,18} [0-9]{1,18}')
+                THEN split(line, ' ') END AS fields
         FROM ad_click_log
     )
     WHERE fields IS NOT NULL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analysis import ads
+from shoptrail.analysis import ads, sessions
 from shoptrail.analysis.actions import (
     has_session,
     in_date_range,
@@ -13,7 +13,7 @@ from shoptrail.analysis.actions import (
     with_typed_values,
 )
 from shoptrail.sinks.reports import Run
-from shoptrail.sources.tables import ACTIONS, AD_BLACKLIST, AD_MESSAGES
+from shoptrail.sources.tables import ACTIONS, AD_BLACKLIST, AD_MESSAGES, USERS
 from shoptrail.tasks import Task
 
 
@@ -45,6 +45,11 @@ def vetted_actions(spark: SparkSession, data_dir: str, task: Task, run: Run) ->
     return usable_actions(raw)
 
 
+def segment(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+    """The summaries of the sessions that pass the task's dates and filters."""
+    return sessions.segment(actions(spark, data_dir, task), USERS.read(spark, data_dir), task)
+
+
 def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.decode_clicks(AD_MESSAGES.read(spark, data_dir))
 

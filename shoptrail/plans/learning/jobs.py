@@ -63,7 +63,8 @@ def next_page_model(
     spark: SparkSession, data_dir: str, run: Run | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn to predict a visitor's next page from the last two, for prefetching."""
-    training, held_out = _split(next_page.page_cases(inputs.actions(spark, data_dir)), held_out_from)
+    cases = next_page.page_cases(inputs.actions(spark, data_dir))
+    training, held_out = _split(cases, held_out_from)
     model = _saved(spark, run, "next_page", next_page.NextPageModel.fit(training))
     return _hits(model.predict(held_out), next_page.CONTEXT, "predicted_page", "next_page")
 

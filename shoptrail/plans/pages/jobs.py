@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analysis import pages
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
-from shoptrail.sources.tables import CITIES
+from shoptrail.sources.tables import CITIES, USERS
 from shoptrail.tasks import DEFAULT_TASK, Task, as_task
 from shoptrail.workspace import materialize
 
@@ -36,10 +36,17 @@ def area_page_conversion(
 ) -> DataFrame:
     """Compare the conversion of the task's page flow between areas."""
     task = as_task(task)
-    actions = inputs.actions(spark, data_dir, task)
-    return pages.area_conversion(actions, CITIES.read(spark, data_dir), task.page_flow).drop(
-        "from_page", "to_page"
-    )
+    actions, cities = inputs.actions(spark, data_dir, task), CITIES.read(spark, data_dir)
+    return pages.area_conversion(actions, cities, task.page_flow).drop("from_page", "to_page")
+
+
+def audience_page_conversion(
+    spark: SparkSession, data_dir: str, task: Task | str = DEFAULT_TASK
+) -> DataFrame:
+    """Compare the conversion of the task's page flow between age bands and sexes."""
+    task = as_task(task)
+    actions, users = inputs.actions(spark, data_dir, task), USERS.read(spark, data_dir)
+    return pages.audience_conversion(actions, users, task.page_flow).drop("from_page", "to_page")
 
 
 def ordered_page_funnel(

@@ -80,7 +80,7 @@ def session_ratio_report(
     spark: SparkSession, data_dir: str, task: Task | str = DEFAULT_TASK, run: Run | None = None
 ) -> DataFrame:
     """Report how long and how deep a segment's sessions are, as shares per bucket."""
-    _, segment = _segment(spark, data_dir, task)
+    segment = inputs.segment(spark, data_dir, as_task(task))
     return (run or Run(spark)).report(RATIO_REPORT, sessions.length_ratios(segment))
 
 
@@ -93,8 +93,9 @@ def session_sample_report(
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Draw a sample of a segment's sessions, equal per day and proportional to each hour."""
-    actions, segment = _segment(spark, data_dir, task)
-    report, _ = _report_sample(run or Run(spark), actions, segment, sample_size, seed)
+    task, run = as_task(task), run or Run(spark)
+    actions, segment = inputs.actions(spark, data_dir, task), inputs.segment(spark, data_dir, task)
+    report, _ = _report_sample(run, actions, materialize(segment), sample_size, seed)
     return report
 
 
@@ -108,7 +109,8 @@ def sampled_session_detail(
 ) -> DataFrame:
     """File a sample and, under the same task id, every action of its sessions as logged."""
     task, run = as_task(task), run or Run(spark)
-    _, drawn = _report_sample(run, *_segment(spark, data_dir, task), sample_size, seed)
+    actions, segment = inputs.actions(spark, data_dir, task), inputs.segment(spark, data_dir, task)
+    _, drawn = _report_sample(run, actions, materialize(segment), sample_size, seed)
     spans = drawn.select("session_id", "start_time", "end_time", *sampling.STRATUM)
     logged = timed_actions(inputs.raw_actions(spark, data_dir, task))
     detail = join_to_spans(logged, spans, ["session_id"], "action_time")
@@ -122,7 +124,7 @@ def sample_quotas(
     sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Count a segment's sessions per starting hour and plan how many a sample takes."""
-    _, segment = _segment(spark, data_dir, task)
+    segment = inputs.segment(spark, data_dir, as_task(task))
     return sampling.hourly_quotas(segment, sample_size)
 
 
@@ -130,7 +132,9 @@ def segment_top_categories(
     spark: SparkSession, data_dir: str, task: Task | str = DEFAULT_TASK
 ) -> DataFrame:
     """Find the ten categories that a segment clicks, orders and pays for most; writes nothing."""
-    counts = categories.session_category_counts(*_segment(spark, data_dir, task))
+    task = as_task(task)
+    actions, segment = inputs.actions(spark, data_dir, task), inputs.segment(spark, data_dir, task)
+    counts = categories.session_category_counts(actions, segment)
     return categories.top_categories(categories.total_counts(counts))
 
 
@@ -147,7 +151,7 @@ def segment_actions_export(
 ) -> DataFrame:
     """Export every action of a segment's sessions as logged, not only those that matched."""
     task = as_task(task)
-    _, segment = _segment(spark, data_dir, task)
+    segment = inputs.segment(spark, data_dir, task)
     logged = timed_actions(inputs.raw_actions(spark, data_dir, task))
     selected = sessions.actions_of(logged, segment).select(*DETAIL_COLUMNS)
     return (run or Run(spark)).export("segment_actions", selected)
@@ -181,13 +185,6 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.daily_quantiles(sessions.summarize(inputs.actions(spark, data_dir)))
 
 
-def _segment(spark: SparkSession, data_dir: str, task: Task | str) -> tuple[DataFrame, DataFrame]:
-    """The task's actions, and the summaries of the sessions that pass its filters."""
-    task = as_task(task)
-    actions = inputs.actions(spark, data_dir, task)
-    return actions, sessions.segment(actions, USERS.read(spark, data_dir), task)
-
-
 def _report_sample(
     run: Run, actions: DataFrame, segment: DataFrame, sample_size: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,9 @@ WITH hours AS (
 )
 SELECT *, least(
     session_count,
-    session_count * (SELECT 1000 // greatest(count(DISTINCT start_date), 1) FROM hours) // day_sessions
+    session_count * (SELECT 1000 // greatest(count(DISTINCT start_date), 1) FROM hours)
+        // day_sessions
 ) AS quota
-FROM (SELECT *, sum(session_count) OVER (PARTITION BY start_date)::BIGINT AS day_sessions FROM hours)
+FROM (
+    SELECT *, sum(session_count) OVER (PARTITION BY start_date)::BIGINT AS day_sessions FROM hours
+)

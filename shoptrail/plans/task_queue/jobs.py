@@ -1,4 +1,4 @@
-"""Jobs that answer every task in the task table. An unusable task is reported and stops no other."""
+"""Jobs that answer every task in the task table. An unusable one is reported and stops no other."""
 
 from __future__ import annotations
 

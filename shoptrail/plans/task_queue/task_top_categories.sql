@@ -1,6 +1,7 @@
 SELECT task_id, category_id,
     row_number() OVER (
-        PARTITION BY task_id ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+        PARTITION BY task_id
+        ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
     )::INT AS category_rank,
     click_count, order_count, pay_count
 FROM (

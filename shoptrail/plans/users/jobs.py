@@ -45,6 +45,11 @@ def search_keyword_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_outcomes(inputs.actions(spark, data_dir))
 
 
+def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find what people search right after a keyword, for suggestions and synonyms."""
+    return search.refinements(inputs.actions(spark, data_dir))
+
+
 def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most searched keywords in bounded memory, despite a long tail of rare ones."""
     return estimates.frequent_keywords(inputs.all_actions(spark, data_dir))

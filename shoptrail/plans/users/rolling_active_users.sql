@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT user_id, ts::DATE AS active_day, min(ts::DATE) OVER (PARTITION BY user_id) AS first_day
+    SELECT DISTINCT user_id, ts::DATE AS active_day,
+        min(ts::DATE) OVER (PARTITION BY user_id) AS first_day
     FROM usable WHERE user_id <> -1
 )
 SELECT action_day, count(DISTINCT user_id) FILTER (active_day = action_day) AS users_1d,

@@ -1,4 +1,5 @@
-SELECT CASE WHEN regexp_full_match(action_date, '\d{4}-\d\d-\d\d') THEN try_cast(action_date AS DATE) END AS action_date,
+SELECT CASE WHEN regexp_full_match(action_date, '\d{4}-\d\d-\d\d')
+        THEN try_cast(action_date AS DATE) END AS action_date,
     account AS user_id, session_id, page_id, ts AS action_time,
     nullif(search_keyword, '') AS search_keyword,
     nullif(click_category_id, -1) AS click_category_id,

@@ -206,8 +206,8 @@ class DatabaseStore(Store):
         database, target, key = self._database, edit.table.name, edit.table.key
 
         def matching(other: str, outer: str, columns: Sequence[str]) -> str:
-            names = map(database.quote, columns)
-            return f"FROM {other} WHERE " + " AND ".join(f"{other}.{c} = {outer}.{c}" for c in names)
+            tests = (f"{other}.{name} = {outer}.{name}" for name in map(database.quote, columns))
+            return f"FROM {other} WHERE {' AND '.join(tests)}"
 
         with database.staged(edit.rows, key) as incoming:
             insert = database.copy_sql(incoming, target, edit.table.columns)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.files import Location, OwnFolder
+from shoptrail.files import Location, OwnPath
 from shoptrail.operators import merges
 from shoptrail.sinks.serving import Edit, EditKind, ServingTable, Store
 from shoptrail.workspace import empty_table, side_by_side
@@ -31,7 +30,7 @@ class FolderStore(Store):
 
     That file lists the current folders of every table and the batches applied so far, so a crash
     before it appears changes nothing. Files are never altered. A long-running writer removes
-    folders that it wrote itself once they are out of date; those of earlier runs are left alone.
+    what it wrote itself once that is out of date; the files of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,10 +38,9 @@ class FolderStore(Store):
         self._root = Location(spark, path)
         self._commits = self._root / "commits"
         self._state = {"applied": {}, "tables": {}}
-        numbers = [int(name.removesuffix(".json")) for name in self._commits.names()]
-        self._next_commit = max(numbers, default=0)
-        self._own_writes: dict[str, OwnFolder] = {}
-        self._recent_writes: deque[set[str]] = deque(maxlen=COMMITS_RETAINED + 1)
+        self._commit_no = 0
+        self._own_writes: dict[str, OwnPath] = {}
+        self._own_commits: deque[tuple[OwnPath, set[str]]] = deque()
 
     def read(self, table: ServingTable, days: Collection[str] | None = None) -> DataFrame:
         paths = [
@@ -65,15 +63,15 @@ class FolderStore(Store):
         return dict(self._current()["applied"])
 
     def _commit(self, source: str, batch_no: int, edits: Sequence[Edit]) -> None:
-        before = self._current()
-        target = self._commit_file()
+        before, number = self._current(), self._commit_no + 1
         layouts = side_by_side(self._write, edits)
         tables = before["tables"] | {edit.table.name: new for edit, new in zip(edits, layouts)}
         state = {"applied": before["applied"] | {source: batch_no}, "tables": tables}
-        draft = self._commits / f"_draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(state))
-        draft.publish_as(target)
-        self._remove_outdated(tables.values())
+        commit = OwnPath(self._commits, "_draft")
+        commit.write_text(json.dumps(state))
+        commit.publish_as(self._commit_file(number))
+        self._state, self._commit_no = state, number
+        self._remove_outdated(commit, tables.values())
 
     def _write(self, edit: Edit) -> Layout:
         """Write what the edit changes, and return the table's layout once that is committed."""
@@ -91,7 +89,7 @@ class FolderStore(Store):
         else:
             rows = self.read(table, days).unionByName(rows)
 
-        folder = OwnFolder(self._root / table.name)
+        folder = OwnPath(self._root / table.name, "write")
         self._own_writes[folder.name] = folder
         dated = rows.to(table.struct).withColumn(_DAY, table.day()).hint("rebalance", _DAY)
         dated.write.partitionBy(_DAY).parquet(folder.url)
@@ -101,11 +99,13 @@ class FolderStore(Store):
             changed[day] = [*changed.get(day, []), folder.name]
         return changed
 
-    def _remove_outdated(self, layouts: Collection[Layout]) -> None:
-        self._recent_writes.append(
-            {write for layout in layouts for writes in layout.values() for write in writes}
-        )
-        for name in set(self._own_writes).difference(*self._recent_writes):
+    def _remove_outdated(self, commit: OwnPath, layouts: Collection[Layout]) -> None:
+        in_use = {write for layout in layouts for writes in layout.values() for write in writes}
+        self._own_commits.append((commit, in_use))
+        if len(self._own_commits) > COMMITS_RETAINED + 1:
+            oldest, _ = self._own_commits.popleft()
+            oldest.remove()
+        for name in set(self._own_writes).difference(*[used for _, used in self._own_commits]):
             self._own_writes.pop(name).remove()
 
     def _stored_days_of(self, table: ServingTable, rows: DataFrame) -> set[str]:
@@ -116,10 +116,12 @@ class FolderStore(Store):
         return self._current()["tables"].get(table.name, {})
 
     def _current(self) -> dict:
-        while (commit := self._commit_file()).exists():
-            self._state = json.loads(commit.read_text())
-            self._next_commit += 1
+        """The latest commit, which is read again only if the one in hand has been overtaken."""
+        known, following = (self._commit_file(self._commit_no + step) for step in (0, 1))
+        if (following.exists() or not known.exists()) and (names := self._commits.names()):
+            self._state = json.loads((self._commits / names[-1]).read_text())
+            self._commit_no = int(names[-1].removesuffix(".json"))
         return self._state
 
-    def _commit_file(self) -> Location:
-        return self._commits / f"{self._next_commit:012d}.json"
+    def _commit_file(self, number: int) -> Location:
+        return self._commits / f"{number:012d}.json"

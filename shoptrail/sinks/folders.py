@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.files import Location
+from shoptrail.files import Location, OwnPath
 from shoptrail.workspace import empty_table
 
 
@@ -31,7 +30,7 @@ class AppendFolder:
         """Add a part whose content ``write`` puts at the path it is given."""
         target = self._locate(part)
         if not target.exists():
-            draft = self._root / f"_draft-{uuid.uuid4().hex}"
+            draft = OwnPath(self._root, "_draft")
             write(draft.url)
             draft.publish_as(target)
 

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +44,13 @@ class ServingTable:
     key: tuple[str, ...]
     dated_by: str | None = None
 
-    @property
+    @cached_property
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     @property
     def columns(self) -> list[str]:
-        return self.struct.names
+        return self.struct.fieldNames()
 
     def day(self) -> Column:
         """A row's day as yyyy-MM-dd, or ``UNDATED``."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.files import Location
+from shoptrail.files import Location, OwnPath
 from shoptrail.sinks.folders import AppendFolder
 from shoptrail.workspace import side_by_side
 
@@ -23,6 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str, database: str = "shop"):
         self._spark = spark
+        self._path = path
         self._loads = AppendFolder(spark, path)
         self._database = database
 
@@ -40,7 +41,10 @@ class Warehouse:
                 name: [rows.schema.toNullable().toDDL(), partition_by.get(name)]
                 for name, rows in tables.items()
             }
-            Location(self._spark, f"{folder}/{_CONTENTS}").write_text(json.dumps(contents))
+            load = Location(self._spark, folder)
+            listing = OwnPath(load, "_draft")
+            listing.write_text(json.dumps(contents))
+            listing.publish_as(load / _CONTENTS)
 
         last = max((int(part.removeprefix("load-")) for part in self._loads.parts()), default=0)
         self._loads.publish(f"load-{last + 1:06d}", write_load)
@@ -50,7 +54,8 @@ class Warehouse:
         """Point this session's catalog at the newest load."""
         folder = self._loads.path(self._loads.parts()[-1])
         contents = json.loads(Location(self._spark, f"{folder}/{_CONTENTS}").read_text())
-        self._spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", args=[self._database])
+        create = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {self._location(self._path)}"
+        self._spark.sql(create, args=[self._database])
         for name, (columns, partition) in contents.items():
             self._point(f"{self._database}.{name}", f"{folder}/{name}", columns, partition)
 
@@ -62,11 +67,12 @@ class Warehouse:
         if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not external; dropping it could delete data")
         layout = f"PARTITIONED BY ({partition})" if partition else ""
-        location = Location(spark, path).absolute_url().replace("\\", "\\\\").replace("'", "\\'")
+        storage = f"USING parquet {layout} {self._location(path)}"
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[table])
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION '{location}'",
-            args=[table],
-        )
+        spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) {storage}", args=[table])
         if partition:
             catalog.recoverPartitions(table)
+
+    def _location(self, path: str) -> str:
+        url = Location(self._spark, path).absolute_url()
+        return "LOCATION '" + url.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,7 +23,7 @@ LIVE_SESSIONS = ServingTable(
     "session_id string, start_time timestamp, entry_page bigint, "
     "end_time timestamp, exit_page bigint, step_length bigint",
     ("session_id",),
-    "end_time",
+    "start_time",
 )
 CATEGORY_COUNTS = ServingTable(
     "daily_category_count",
@@ -52,18 +52,35 @@ EDGE_VIEWS = ServingTable("page_view_edge", _VIEW, ("session_id", "action_time")
 def action_stream_sessions(
     spark: SparkSession, data_dir: str, setup: StreamSetup = ONE_OFF
 ) -> DataFrame:
-    """Keep a live table of sessions, with their entry page, exit page, duration and depth."""
+    """Keep a live table of sessions, with their entry page, exit page, duration and depth.
+
+    A session id says nothing about the day under which its row is filed. The running values are
+    therefore held in Spark's state store, and they tell each batch which days to open.
+    """
 
     def update(batch: Batch) -> list[Edit]:
-        incoming = batch.cache(_combine_sessions(batch.rows))
-        changed = batch.cache(with_keys(batch.stored(LIVE_SESSIONS), incoming, LIVE_SESSIONS.key))
-        return [LIVE_SESSIONS.swap(changed, _combine_sessions(changed.unionByName(incoming)))]
+        changed = batch.cache(batch.rows)
+        in_place = batch.cache(batch.stored_for(LIVE_SESSIONS, changed))
+        # A late action can move a session's start, leaving its old row on one of its later days.
+        later_days = F.explode(F.array_remove("days", F.array_min("days"))).alias("start_time")
+        elsewhere = without_keys(changed, in_place, ["session_id"]).select("session_id", later_days)
+        leaving = in_place.unionByName(batch.stored_for(LIVE_SESSIONS, elsewhere))
+        return [LIVE_SESSIONS.swap(batch.cache(leaving), changed)]
 
-    one_step_sessions = usable_actions(setup.feed.actions(spark, data_dir)).select(
-        "session_id", *pages.VIEW_ORDER, *pages.VIEW_ORDER, F.lit(1)
+    view = F.struct(*pages.VIEW_ORDER)
+    sessions = (
+        usable_actions(setup.feed.actions(spark, data_dir))
+        .groupBy("session_id")
+        .agg(
+            F.min(view).alias("first"),
+            F.max(view).alias("last"),
+            F.count("*").alias("step_length"),
+            F.collect_set(times.period_start("action_time", times.DAY)).alias("days"),
+        )
+        .select("session_id", "first.*", "last.*", "step_length", "days")
     )
     job = StreamJob(spark, "live_sessions", setup)
-    job.run(one_step_sessions.toDF(*LIVE_SESSIONS.columns), update)
+    job.run(sessions.toDF(*LIVE_SESSIONS.columns, "days"), update, "update")
     return job.store.read(LIVE_SESSIONS).select(
         "session_id",
         "start_time",
@@ -132,15 +149,6 @@ def action_stream_page_conversion(
     return job.store.read(DAILY_CONVERSION)
 
 
-def _combine_sessions(parts: DataFrame) -> DataFrame:
-    combined = parts.groupBy("session_id").agg(
-        F.min(F.struct("start_time", "entry_page")).alias("first"),
-        F.max(F.struct("end_time", "exit_page")).alias("last"),
-        F.sum("step_length").alias("step_length"),
-    )
-    return combined.select("session_id", "first.*", "last.*", "step_length")
-
-
 def _with_hour(views: DataFrame) -> DataFrame:
     return views.withColumn("hour", times.period_number("action_time", times.HOUR))
 

@@ -1,4 +1,5 @@
-SELECT click_date, province, city, ad_id, coalesce(click_count, 0) + coalesce(kept, 0) AS click_count
+SELECT click_date, province, city, ad_id,
+    coalesce(click_count, 0) + coalesce(kept, 0) AS click_count
 FROM ad_stat FULL JOIN (
     SELECT click_date, province, city, ad_id, count(*) AS kept FROM policed_clicks GROUP BY ALL
 ) USING (click_date, province, city, ad_id)

@@ -36,9 +36,16 @@ SLOT_SECONDS = 5
 OPENING_STATE = "opening_state"
 
 
-def police(batch: Batch, clicks: DataFrame, limit: int) -> tuple[DataFrame, list[Edit]]:
-    """The clicks that count, and the edits to the blacklist and the per-user counts."""
-    blacklist = batch.stored(BLACKLIST)
+def police(
+    batch: Batch, clicks: DataFrame, barred: DataFrame, limit: int
+) -> tuple[DataFrame, list[Edit]]:
+    """The clicks that count, and the edits to the blacklist and the per-user counts.
+
+    ``barred`` is the blacklist that people keep by hand; its new entries apply from this batch on.
+    """
+    listed = batch.stored(BLACKLIST)
+    newly_barred = batch.cache(undated_entries(ads.without_blacklisted(barred, listed)))
+    blacklist = listed.unionByName(newly_barred)
     slot = times.period_start("arrived_at", SLOT_SECONDS).alias("slot")
     clicks = batch.cache(_before_listing(clicks.select(*ads.CLICK_FIELDS, slot), blacklist))
 
@@ -53,8 +60,10 @@ def police(batch: Batch, clicks: DataFrame, limit: int) -> tuple[DataFrame, list
         .groupBy("user_id")
         .agg(F.min("slot").alias("listed_at"))
     )
-    kept = _before_listing(clicks, offenders)
-    return kept, [BLACKLIST.append(offenders), counted(batch, USER_COUNTS, kept)]
+    # Counting the offenders also tells Spark whether they are few enough to broadcast.
+    kept = _before_listing(clicks, offenders) if offenders.count() else clicks
+    entries = offenders.unionByName(newly_barred)
+    return kept, [BLACKLIST.append(entries), counted(batch, USER_COUNTS, kept)]
 
 
 def ad_click_stream_job(
@@ -71,7 +80,8 @@ def ad_click_stream_job(
 
     def serve(batch: Batch) -> list[Edit]:
         batch.append("quarantine", ads.rejected_messages(batch.rows))
-        kept, edits = police(batch, ads.decode_clicks(batch.rows), limit)
+        clicks = ads.decode_clicks(batch.rows)
+        kept, edits = police(batch, clicks, AD_BLACKLIST.read(spark, data_dir), limit)
         return [*edits, *place_edits(batch, kept), counted(batch, MINUTE_COUNTS, kept)]
 
     places = AD_PLACE_COUNTS.read(spark, data_dir)
@@ -103,9 +113,13 @@ def ad_stream_blacklist_detect(
 
 
 def _police_users(spark: SparkSession, data_dir: str, setup: StreamSetup, limit: int) -> Store:
+    def serve(batch: Batch) -> list[Edit]:
+        _, edits = police(batch, batch.rows, AD_BLACKLIST.read(spark, data_dir), limit)
+        return edits
+
     job = StreamJob(spark, "ad_policing", setup)
     job.store.apply(OPENING_STATE, _opening_users(spark, data_dir))
-    job.run(click_stream(spark, data_dir, setup), lambda batch: police(batch, batch.rows, limit)[1])
+    job.run(click_stream(spark, data_dir, setup), serve)
     return job.store
 
 

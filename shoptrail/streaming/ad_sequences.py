@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analysis.actions import action_kinds, usable_actions
+from shoptrail.analysis import ads
+from shoptrail.analysis.actions import usable_actions
 from shoptrail.functions import times
-from shoptrail.operators.timelines import number_runs, span_totals, with_events_ahead
+from shoptrail.operators.timelines import join_events_ahead, number_runs, span_totals
 from shoptrail.sinks.serving import Edit, ServingTable
 from shoptrail.streaming.inputs import click_stream
 from shoptrail.streaming.runner import ONE_OFF, Batch, StreamJob, StreamSetup
@@ -78,11 +79,7 @@ def ad_stream_order_matches(
     clicks = click_stream(spark, data_dir, setup).select(
         "message_id", "user_id", "ad_id", F.col("click_time").alias("event_time")
     )
-    orders = (
-        usable_actions(setup.feed.actions(spark, data_dir))
-        .where(action_kinds()["order"] & F.col("user_id").isNotNull())
-        .select("user_id", F.col("action_time").alias("event_time"))
-    )
+    orders = ads.order_times(usable_actions(setup.feed.actions(spark, data_dir)))
     job = StreamJob(spark, "ad_order_matches", setup)
     job.run(clicks.unionByName(orders, allowMissingColumns=True), _match_orders)
     return job.store.read(ORDER_MATCHES)
@@ -114,9 +111,9 @@ def _match_orders(batch: Batch) -> list[Edit]:
     def near(table: ServingTable, rows: DataFrame) -> DataFrame:
         return batch.stored_near(table, rows, ["user_id"], "event_time", MATCH_SECONDS)
 
-    def match(some_clicks: DataFrame, some_orders: DataFrame) -> DataFrame:
-        found = with_events_ahead(some_clicks, some_orders, ["user_id"], "event_time", MATCH_SECONDS)
-        return found.where(F.col("event_count") > 0).toDF(*ORDER_MATCHES.columns)
+    def match(clicked: DataFrame, ordered: DataFrame) -> DataFrame:
+        found = join_events_ahead(clicked, ordered, ["user_id"], "event_time", MATCH_SECONDS)
+        return found.toDF(*ORDER_MATCHES.columns)
 
     of_new_clicks = match(clicks, orders.unionByName(near(SEEN_ORDERS, clicks)))
     gains = batch.cache(match(near(SEEN_CLICKS, orders), orders))

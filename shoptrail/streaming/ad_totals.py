@@ -114,7 +114,7 @@ def ad_stream_watermarked_trend(
 def ad_stream_recent_trend(
     spark: SparkSession, data_dir: str, setup: StreamSetup = ONE_OFF, minutes: int = 60
 ) -> DataFrame:
-    """Serve only the latest ``minutes`` of the trend, so that an endless feed needs little state."""
+    """Serve only the latest ``minutes`` of the trend, so an endless feed needs little state."""
 
     def advance(batch: Batch) -> list[Edit]:
         incoming = ads.click_counts(unlisted_clicks(batch, data_dir), [ads.click_minute(), "ad_id"])
@@ -138,10 +138,11 @@ def ad_stream_sliding_hour(
     slide = 10 * times.MINUTE
 
     def count_windows(batch: Batch) -> list[Edit]:
-        key = [times.period_start("click_time", slide).alias("slide_start"), "user_id", "ad_id"]
+        pair = ["user_id", "ad_id"]
+        key = [times.period_start("click_time", slide).alias("slide_start"), *pair]
         incoming = batch.cache(ads.click_counts(unlisted_clicks(batch, data_dir), key))
         seen = batch.cache(
-            batch.stored_near(SLIDE_CLICKERS, incoming, ["user_id", "ad_id"], "slide_start", times.HOUR)
+            batch.stored_near(SLIDE_CLICKERS, incoming, pair, "slide_start", times.HOUR)
         )
         starts = [times.shifted("slide_start", -offset) for offset in range(0, times.HOUR, slide)]
         gains = (

@@ -9,6 +9,8 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
+_TEXT_OR_BARE_KEY = re.compile(r'("(?:\\.|[^"\\])*")|(\w+)(?=\s*:)')
+
 
 class InvalidTask(ValueError):
     """The parameters of a task cannot be used."""
@@ -39,9 +41,12 @@ class Task:
 
     @classmethod
     def from_json(cls, text: str) -> Task:
-        """Read a JSON object in which lists are comma-separated text and "" means unset."""
+        """Read a JSON object in which lists are comma-separated text and "" means unset.
+
+        Keys may go without quotes, as they often do in hand-written settings.
+        """
         try:
-            fields = json.loads(text)
+            fields = json.loads(_TEXT_OR_BARE_KEY.sub(lambda hit: hit[1] or f'"{hit[2]}"', text))
         except (TypeError, ValueError) as error:
             raise InvalidTask(f"the task is not valid JSON: {error}") from error
         if not isinstance(fields, dict):

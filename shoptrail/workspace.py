@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.files import Location, OwnPath
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 Cache = Callable[[DataFrame], DataFrame]
@@ -53,12 +55,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table and return that table.
 
     Later steps read only the columns they need, and Spark knows the table's true size when it
-    decides whether a join may broadcast it.
+    decides whether a join may broadcast it. The table is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = OwnPath(Location(spark, f"{shared_folder(spark)}/shoptrail"), "table")
+    frame.write.parquet(table.url)
+    table.remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(table.url)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -41,7 +41,7 @@ def at(text: str) -> datetime:
 
 
 def millis(time: datetime) -> int:
-    return int(time.replace(tzinfo=UTC, microsecond=0).timestamp()) * 1000 + time.microsecond // 1000
+    return (time - at("1970-01-01")) // timedelta(milliseconds=1)
 
 
 def action(session: str | None, time: str | None, page: int = 1, **columns: object) -> dict:

@@ -140,8 +140,9 @@ def test_page_conversion_files_its_rates_in_step_order(spark, data, output_dir):
 
 
 def test_a_flow_of_one_page_is_refused_before_anything_is_written(spark, data, output_dir):
+    task = TASK.replace("1,2,3,4", "4")
     with pytest.raises(InvalidTask, match="two pages"):
-        page_jobs.page_conversion_job(spark, data, TASK.replace("1,2,3,", ""), Run(spark, output_dir))
+        page_jobs.page_conversion_job(spark, data, task, Run(spark, output_dir))
     assert not Path(output_dir).exists()
 
 
@@ -238,6 +239,11 @@ def test_a_task_reads_its_lists_and_treats_empty_text_as_unset():
     )
 
 
+def test_a_task_may_leave_its_keys_unquoted():
+    text = '{startDate:"2020-10-01", endDate : "2020-12-30", keywords: "size: \\"a: b\\""}'
+    assert Task.from_json(text) == Task("2020-10-01", "2020-12-30", keywords=('size: "a: b"',))
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -118,7 +118,8 @@ def test_keyword_hits_beat_remembering_each_keyword(spark):
 
 def test_keyword_model_reads_unseen_spellings_to_their_end(spark):
     cases = [("green tea", 1, 9), ("laptop", 2, 30), ("砚岚棠", 3, 8)]
-    model = KeywordModel.fit(frame(spark, "keyword string, category_id bigint, cases bigint", cases))
+    schema = "keyword string, category_id bigint, cases bigint"
+    model = KeywordModel.fit(frame(spark, schema, cases))
     wanted = {" GREEN  Tea": 1, "greentea": 1, "砚岚棠套装": 3, "?": 2, "x " * 3000 + "tea": 1}
     asked = frame(spark, "keyword string", [(keyword,) for keyword in wanted])
     assert dict(rows_of(model.predict(asked))) == wanted
@@ -186,7 +187,7 @@ def test_clusters_are_tight_and_all_used(spark, output_dir):
     fifths = points.sum(axis=1).argsort().argsort() * 5 // len(users)
     assert set(found) == set(range(5))
     assert (squared_distances(found).argmin(axis=1) == found).mean() >= 0.97
-    spread, rival = (squared_distances(groups)[everyone, groups].sum() for groups in (found, fifths))
+    spread, rival = (squared_distances(cut)[everyone, cut].sum() for cut in (found, fifths))
     assert spread <= rival
     assert Path(output_dir, "models/behaviour_segments/task-first/centres").is_dir()
 

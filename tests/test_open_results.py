@@ -84,7 +84,8 @@ def test_session_quantiles_are_within_one_point_of_rank(spark):
         lengths[day, "visit_length"].append(seconds)
         lengths[day, "step_length"].append(steps)
     found = rows_of(session_jobs.approx_session_quantiles(spark, LARGE))
-    assert [row[:3] for row in found] == [(*key, p) for key in sorted(lengths) for p in (50, 90, 99)]
+    keys = [(*key, percentile) for key in sorted(lengths) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in found] == keys
     for day, measure, percentile, count, estimate in found:
         values = np.array(lengths[day, measure])
         assert count == len(values) and estimate in values
@@ -94,7 +95,8 @@ def test_session_quantiles_are_within_one_point_of_rank(spark):
 
 def test_category_visitors_are_near_the_exact_counts(spark):
     exact = """SELECT action_date, click_category_id, count(*), count(DISTINCT account),
-        count(DISTINCT nullif(session_id, '')) FROM logged WHERE click_category_id <> -1 GROUP BY ALL"""
+        count(DISTINCT nullif(session_id, ''))
+        FROM logged WHERE click_category_id <> -1 GROUP BY ALL"""
     found = rows_of(category_jobs.approx_category_visitors(spark, LARGE))
     assert_two_estimates(found, duck_rows(LARGE, exact))
 

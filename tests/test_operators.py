@@ -24,11 +24,11 @@ LINKS = "source bigint, target bigint, weight bigint"
 
 def random_events(seed: int, count: int = 400) -> list[tuple]:
     """Events on and beside the full hours around the epoch."""
-    pick = Random(seed).choice
+    pick, epoch = Random(seed).choice, at("1970-01-01")
     events = [
         (
             pick((0, pick(range(30)))),
-            at("1970-01-01") + timedelta(hours=pick(range(-6, 9)), milliseconds=pick((-1, 0, 0, 1))),
+            epoch + timedelta(hours=pick(range(-6, 9)), milliseconds=pick((-1, 0, 0, 1))),
             pick(range(3)),
         )
         for _ in range(count)
@@ -42,16 +42,17 @@ def test_following_events_equal_sorting_each_timeline(spark, depth):
     for key in {event[0] for event in events}:
         line = sorted(event for event in events if event[0] == key)
         values = [event[2] for event in line] + [None] * depth
-        expected.update((*event, *values[at + 1 : at + 1 + depth]) for at, event in enumerate(line))
+        expected.update((*event, *values[n + 1 : n + 1 + depth]) for n, event in enumerate(line))
 
-    result = timelines.with_following(frame(spark, EVENTS, events), ["key"], ["time", "value"], depth)
-    followers = [F.col(f"next_{step}.value").alias(f"v{step}") for step in range(1, depth + 1)]
+    rows = frame(spark, EVENTS, events)
+    result = timelines.with_following(rows, ["key"], ["time", "value"], depth)
+    followers = [f"value_{step}" for step in range(1, depth + 1)]
     found = Counter()
     for *row, weight in rows_of(result.select("key", "time", "value", *followers, "weight")):
         found[tuple(row)] += weight
     assert found == expected
-    firsts = {event[0]: event for event in sorted(events, reverse=True)}
-    assert rows_of(result.where("is_first").select("key", "time", "value")) == sorted(firsts.values())
+    firsts = {event[0]: event for event in sorted(events, reverse=True)}.values()
+    assert rows_of(result.where("is_first").select("key", "time", "value")) == sorted(firsts)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -68,7 +69,7 @@ def test_nearest_marks_equal_searching_all_marks(spark, forward):
         expected.append((key, time, value, *min(marks, default=(0, None, None))[1:]))
     rows = frame(spark, EVENTS, events)
     found = timelines.with_nearest_mark(rows, ["key"], "time", F.col("value"), forward)
-    assert Counter(rows_of(found)) == Counter(expected)
+    assert {(*row[:3], *row[4:]): row[3] for row in rows_of(found)} == Counter(expected)
 
 
 def test_events_ahead_equal_a_range_join(spark):
@@ -76,10 +77,11 @@ def test_events_ahead_equal_a_range_join(spark):
     expected = []
     for key, time, value in probes:
         hits = [e for e in events if e[0] == key and time <= e[1] <= time + timedelta(hours=1)]
-        first = min((hit[1] for hit in hits), default=None)
-        expected.append((key, time, value, sum(hit[2] for hit in hits), first))
+        if hits:
+            expected.append((key, time, value, sum(hit[2] for hit in hits), min(hits)[1]))
     weighted = frame(spark, EVENTS, events).withColumnRenamed("value", "weight")
-    found = timelines.with_events_ahead(frame(spark, EVENTS, probes), weighted, ["key"], "time", 3600)
+    rows = frame(spark, EVENTS, probes)
+    found = timelines.join_events_ahead(rows, weighted, ["key"], "time", 3600)
     assert Counter(rows_of(found)) == Counter(expected)
 
 
@@ -179,7 +181,8 @@ def test_components_follow_a_long_chain_and_a_huge_group(spark):
     chain = Random(1).sample(range(100, 600), 500)
     members = [(link, node) for link in range(499) for node in chain[link : link + 2]]
     members += [(-1, node) for node in range(1000, 4000)] + [(-2, -7), (-2, -7), (-3, -7)]
-    found = connected_components(frame(spark, "link bigint, node bigint", members), ["link"], "node")
+    rows = frame(spark, "link bigint, node bigint", members)
+    found = connected_components(rows, ["link"], "node")
     assert rows_of(found) == [
         (-7, -7, 1),
         *[(node, 100, 500) for node in range(100, 600)],
@@ -205,7 +208,8 @@ def test_page_rank_equals_the_matrix_form_when_hubs_are_split(spark, monkeypatch
     shares = weights / np.maximum(outgoing, 1)[:, None]
     for _ in range(7):
         scores = 0.15 / 25 + 0.85 * (scores @ shares + scores[outgoing == 0].sum() / 25)
-    found = walks.page_rank(spark.range(25).toDF("node"), frame(spark, LINKS, link_rows(weights)), 7)
+    links = frame(spark, LINKS, link_rows(weights))
+    found = walks.page_rank(spark.range(25).toDF("node"), links, passes=7)
     assert [score for _, score in rows_of(found)] == pytest.approx(scores, rel=1e-12)
 
 
@@ -217,7 +221,8 @@ def test_chances_solve_the_walkers_equations(spark, monkeypatch, direct_nodes):
     shares[goal] = 0
     expected = np.linalg.solve(np.eye(25) - shares, np.eye(25)[goal])
     links = link_rows(weights) + [(node, None, leaving) for node in range(25)]
-    found = [chance for _, chance in rows_of(walks.chance_to_reach(frame(spark, LINKS, links), goal))]
+    chances = walks.chance_to_reach(frame(spark, LINKS, links), goal)
+    found = [chance for _, chance in rows_of(chances)]
     assert found == pytest.approx(expected, abs=1e-10)
     assert (found[goal], found[-1]) == (1, 0)
 
@@ -229,8 +234,8 @@ def test_hops_take_the_shortest_way_through_the_smallest_node(spark):
 
 
 def test_communities_are_the_cliques_of_a_ring(spark):
-    cliques = [(a, b, 1) for at in range(0, 60, 6) for a, b in combinations(range(at, at + 6), 2)]
-    bridges = [(at, (at + 7) % 60, 1) for at in range(0, 60, 6)]
+    cliques = [(a, b, 1) for n in range(0, 60, 6) for a, b in combinations(range(n, n + 6), 2)]
+    bridges = [(n, (n + 7) % 60, 1) for n in range(0, 60, 6)]
     found = find_communities(spark.range(61).toDF("node"), frame(spark, LINKS, cliques + bridges))
     assert rows_of(found) == [(node, node - node % 6) for node in range(61)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shoptrail import catalog
@@ -15,9 +17,11 @@ BATCH = [name for name, job in JOBS.items() if ".plans." in job.__module__]
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir).toArrow()
+    result = JOBS[name](spark, data_dir)
+    rows, plan = result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     if name in STATED:
-        assert_matches_sql(JOBS[name], result, data_dir)
+        assert_matches_sql(JOBS[name], rows, data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -133,6 +133,13 @@ def test_a_cut_inside_the_slot_that_lists_a_user_loses_none_of_it(spark, shop, o
     assert rows_of(counts) == [("2020-12-28", 1, 1, 4)]
 
 
+def test_the_whole_ad_job_takes_over_entries_made_by_hand(spark, shop, output_dir):
+    job, setup = ad_policing.ad_click_stream_job, StreamSetup(output_dir)
+    job(spark, shop.add(AD_MESSAGES, [click(1, 0)]).path, setup)
+    shop.add(AD_BLACKLIST, [(1,)]).add(AD_MESSAGES, [click(2, 60), click(3, 60, user=2)])
+    assert rows_of(job(spark, shop.path, setup)) == [("2020-12-28", "7", "7", 1, 2)]
+
+
 def test_a_running_filter_picks_up_a_new_blacklist_entry(spark, shop, output_dir):
     kept = AppendFolder(spark, f"{output_dir}/ad_filter/clicks")
     setup = StreamSetup(output_dir, Feed(interval="200 milliseconds"))
@@ -158,8 +165,8 @@ def test_a_running_filter_picks_up_a_new_blacklist_entry(spark, shop, output_dir
 
 
 def test_a_late_click_joins_two_runs_across_midnight(spark, shop, output_dir):
-    midnight = 12 * 3600
-    shop.add(AD_MESSAGES, [click(n, midnight + s) for n, s in enumerate((-40, -30, 30, 60, 90.001))])
+    midnight, offsets = 12 * 3600, (-40, -30, 30, 60, 90.001)
+    shop.add(AD_MESSAGES, [click(n, midnight + s) for n, s in enumerate(offsets)])
     shop.add(AD_MESSAGES, [click(9, midnight, arrives=3 * midnight)])
     bursts = ad_sequences.ad_stream_click_bursts(spark, shop.path, file_by_file(output_dir))
     assert rows_of(bursts) == [(1, 1, at("2020-12-28 23:59:20"), at("2020-12-29 00:01:00"), 5)]
