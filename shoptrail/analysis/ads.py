@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.analysis.actions import action_kinds
 from shoptrail.functions import ad_lines, labels, times
 from shoptrail.functions.numbers import sum_if
-from shoptrail.operators.merges import without_keys
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timelines import with_nearest_mark
 
@@ -48,7 +48,7 @@ def encode_clicks(clicks: DataFrame) -> DataFrame:
 
 def without_blacklisted(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Drop the rows of listed users. The list grows, so its size decides on a broadcast."""
-    return without_keys(rows, blacklist, ["user_id"])
+    return lookup_join(rows, blacklist.select("user_id"), ["user_id"], "anti").select(rows.columns)
 
 
 def with_blacklist_flag(rows: DataFrame, blacklist: DataFrame, flag: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.analysis import ads
 from shoptrail.functions.numbers import sum_if
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.merges import with_keys
 from shoptrail.workspace import materialize
 
@@ -15,15 +16,14 @@ from shoptrail.workspace import materialize
 def account_groups(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Group the users who share sessions, directly or through others, and count the listed ones."""
     members = actions.select("session_id", "user_id").dropna()
-    groups = connected_components(members, ["session_id"], "user_id").toDF(
-        "user_id", "group_id", "group_size"
-    )
+    components = connected_components(members, ["session_id"], "user_id")
+    groups = materialize(components.toDF("user_id", "group_id", "group_size"))
     listed = (
         with_keys(groups, blacklist, ["user_id"])
         .groupBy("group_id")
         .agg(F.count("*").alias("blacklisted_users"))
     )
-    counted = groups.join(listed, "group_id", "left").fillna(0, ["blacklisted_users"])
+    counted = lookup_join(groups, listed, ["group_id"], "left").fillna(0, ["blacklisted_users"])
     return counted.select(*groups.columns, "blacklisted_users")
 
 
@@ -31,9 +31,8 @@ def click_rings(clicks: DataFrame, blacklist: DataFrame, min_clicks: int = 3) ->
     """Rings of users linked by each clicking one ad ``min_clicks`` times in the same minute."""
     counts = ads.click_counts(clicks, ["ad_id", ads.click_minute(), "user_id"])
     hammering = counts.where(F.col("click_count") >= min_clicks)
-    rings = connected_components(hammering, ["ad_id", "minute_start"], "user_id").toDF(
-        "user_id", "ring_id", "ring_size"
-    )
+    components = connected_components(hammering, ["ad_id", "minute_start"], "user_id")
+    rings = components.toDF("user_id", "ring_id", "ring_size")
     return ads.with_blacklist_flag(rings.where(F.col("ring_size") > 1), blacklist, "is_blacklisted")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.analysis import sessions
 from shoptrail.functions import times
 from shoptrail.models.tables import TableModel
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.workspace import materialize
 
 # Measures on which a robot lies far above people.
@@ -47,7 +48,7 @@ def session_signals(actions: DataFrame) -> DataFrame:
     )
     signals = materialize(measures)
     accounts = signals.groupBy("user_id").agg(F.count("*").alias("account_sessions"))
-    return signals.join(accounts, "user_id", "left").fillna(1, ["account_sessions"])
+    return lookup_join(signals, accounts, ["user_id"], "left").fillna(1, ["account_sessions"])
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis.products import main_categories
 from shoptrail.models.tables import TableModel
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.merges import without_keys
 from shoptrail.operators.ranking import top_per_group, with_overall_rank
 from shoptrail.workspace import materialize
@@ -34,17 +35,19 @@ class TasteModel(TableModel):
     seen: DataFrame
 
     @classmethod
-    def fit(cls, clicks: DataFrame) -> TasteModel:
-        """Learn from typed actions that all have a user and a clicked product."""
+    def fit(cls, actions: DataFrame, catalogue: DataFrame) -> TasteModel:
+        """Learn from the clicks of signed-in users on products that are in the catalogue."""
+        clicks = actions.dropna(subset=["user_id", "click_product_id"])
         product = F.col("click_product_id").alias("product_id")
         seen = materialize(clicks.select("user_id", product).distinct())
         products = materialize(
             seen.groupBy("product_id")
             .agg(F.count("*").alias("users"))
+            .join(catalogue.select("product_id"), "product_id")
             .join(main_categories(clicks).toDF("product_id", "shelf"), "product_id", "left")
             .fillna(_NO_SHELF, ["shelf"])
         )
-        tastes = seen.join(products, "product_id").groupBy("user_id", "shelf")
+        tastes = lookup_join(seen, products, ["product_id"]).groupBy("user_id", "shelf")
         by_popularity = [F.desc("users"), "product_id"]
         ranked = materialize(with_overall_rank(products, by_popularity, "overall_rank"))
         ranked = with_overall_rank(ranked, ["shelf", "overall_rank"], "shelf_rank")

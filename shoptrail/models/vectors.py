@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.workspace import materialize
 
 
@@ -41,9 +42,11 @@ def learn_vectors(
     for _ in range(passes):
         # Best sellers, and sessions that roam widely, say little about what belongs together.
         pull = F.pow("session_count", -0.5)
-        means = [F.avg(F.col("vector")[at] * pull).alias(axis) for at, axis in enumerate(axes)]
-        sessions = clicks.join(products, "product_id").groupBy("session").agg(*means)
-        products = products_from(clicks.join(sessions, "session"))
+        pulled = [(F.col("vector")[at] * pull).cast("float") for at in range(size)]
+        weighted = products.select("product_id", *pulled).toDF("product_id", *axes)
+        means = [F.avg(axis).cast("float").alias(axis) for axis in axes]
+        sessions = lookup_join(clicks, weighted, ["product_id"]).groupBy("session").agg(*means)
+        products = products_from(lookup_join(clicks, sessions, ["session"]))
     return products
 
 

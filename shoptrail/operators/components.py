@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.workspace import materialize
 
 
@@ -21,20 +22,16 @@ def connected_components(members: DataFrame, group: Sequence[str], node: str) ->
     members = materialize(members.select(*group, node).distinct())
     hubs = members.groupBy(*group).agg(F.min(node).alias("low"), F.count("*").alias("size"))
     links = (
-        members.join(hubs.where(F.col("size") > 1), list(group))
+        lookup_join(members, hubs.where(F.col("size") > 1), group)
         .select(F.col(node).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
     stars = _into_stars(links).toDF(node, "component")
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    return (
-        members.select(node)
-        .distinct()
-        .join(stars, node, "left")
-        .withColumn("component", F.coalesce("component", node))
-        .join(sizes, "component", "left")
-        .select(node, "component", F.coalesce("component_size", F.lit(1)).alias("component_size"))
-    )
+    placed = members.select(node).distinct().join(stars, node, "left")
+    placed = placed.withColumn("component", F.coalesce("component", node))
+    sized = lookup_join(placed, sizes, ["component"], "left").fillna(1, ["component_size"])
+    return sized.select(node, "component", "component_size")
 
 
 def _into_stars(links: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select(
+    return lookup_join(links, lowest, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -62,7 +59,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the smallest of them."""
     moves = F.col("low") != F.col("lowest")
-    return links.join(_lowest_neighbours(links), "high").select(
+    return lookup_join(links, _lowest_neighbours(links), ["high"]).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | moves).alias("moved"),

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.merges import with_keys, without_keys
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.workspace import materialize
@@ -54,7 +55,7 @@ def similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) ->
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     # Ordering by a coarse band bounds the window below, however many groups an item has.
     band = F.floor(F.log2("size") * 8) * 64 + F.pmod(F.hash("group"), 64)
-    banded = members.join(sizes, "group").withColumn("band", band)
+    banded = lookup_join(members, sizes, ["group"]).withColumn("band", band)
     whole_item = Window.partitionBy("item")
     bands = (
         banded.groupBy("item", "band")
@@ -94,16 +95,19 @@ def _overlaps(
     """Count the pairs of small groups, and those that ``propose`` finds in the large ones."""
     members = materialize(members)
     totals = members.groupBy("item").agg(F.sum("weight").alias("total"))
-    totals = totals.where(F.col("total") >= min_shared)
+    totals = materialize(totals.where(F.col("total") >= min_shared))
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large_groups = materialize(sizes.where(F.col("size") > SMALL_GROUP))
+    members = lookup_join(members, totals, ["item"])
 
-    small = with_keys(without_keys(members, large_groups, ["group"]), totals, ["item"])
-    pairs = _pairs_of_small_groups(small)
-    if not large_groups.isEmpty():
-        large = materialize(members.join(large_groups, "group").join(totals, "item"))
+    if large_groups.isEmpty():
+        pairs = _pairs_of_small_groups(members)
+    else:
+        members = lookup_join(members, large_groups, ["group"], "left")
+        large = materialize(members.where(F.col("size").isNotNull()))
         proposed = propose(large).withColumn("shared", F.lit(0))
-        pairs = _add_large_groups(_summed(pairs.unionByName(proposed)), large, min_shared)
+        pairs = _pairs_of_small_groups(members.where(F.col("size").isNull())).unionByName(proposed)
+        pairs = _add_large_groups(_summed(pairs), large, min_shared)
     return _with_both_sides(_summed(pairs).where(F.col("shared") >= min_shared), totals)
 
 
@@ -117,7 +121,7 @@ def _pairs_of_small_groups(small: DataFrame) -> DataFrame:
 
 def _add_large_groups(pairs: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
     """Add a row for each large group of each pair that can still reach ``min_shared``."""
-    reach = large.groupBy("item").agg(F.sum("weight").alias("reach"))
+    reach = materialize(large.groupBy("item").agg(F.sum("weight").alias("reach")))
     pairs = _with_both_sides(pairs, reach, "left").fillna(0, ["reach_a", "reach_b"])
     at_most = F.least("reach_a", "reach_b")
     pairs = materialize(pairs.where(F.col("shared") + at_most >= min_shared))

@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.workspace import caching, checkpoint, materialize, measure
 
 # A node with more outgoing links than this is spread over several join keys.
 SHARD_LINKS = 1_000_000
 
+_MIN_TASK_LINKS = 25_000
+
 # Up to this many nodes, a system of equations is solved directly; its matrix takes 8 MB.
 DIRECT_SOLVE_NODES = 1000
 
@@ -108,13 +111,13 @@ def _sweep_backwards(nodes: DataFrame, moves: DataFrame, goal: int, tolerance: f
 def _with_shares(links: DataFrame) -> DataFrame:
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
-    return links.join(outgoing, "source").select("source", "target", share)
+    return materialize(lookup_join(links, outgoing, ["source"]).select("source", "target", share))
 
 
 def _lay_out(nodes: DataFrame, shares: DataFrame) -> DataFrame:
     """Partition the links once, so that each step along them shuffles only the nodes' amounts."""
     shards = shares.groupBy("source").agg(F.ceil(F.count("*") / SHARD_LINKS).alias("shards"))
-    links = shares.join(shards, "source").select(
+    links = lookup_join(shares, shards, ["source"]).select(
         *shares.columns, F.pmod(F.xxhash64("target"), "shards").alias("shard")
     )
     # A link of share 0 to itself keeps every node in the result and tells it its number of shards.
@@ -124,7 +127,9 @@ def _lay_out(nodes: DataFrame, shares: DataFrame) -> DataFrame:
         .fillna(1, ["shards"])
         .withColumns({"share": F.lit(0.0), "shard": F.lit(0)})
     )
-    return loops.unionByName(links, allowMissingColumns=True).repartition("source", "shard")
+    most = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shares.count() // _MIN_TASK_LINKS + 1, most)
+    return loops.unionByName(links, allowMissingColumns=True).repartition(tasks, "source", "shard")
 
 
 def _nodes_of(layout: DataFrame) -> DataFrame:

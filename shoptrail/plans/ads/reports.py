@@ -26,11 +26,14 @@ def ad_click_publish(
 ) -> DataFrame:
     """Export the clicks in the feed's line format, so that consumers can replay them.
 
-    The lines go to a text folder that a stream can follow, and to ``topic`` if there is one.
-    Returns each distinct published line with its number of copies.
+    The lines go to a text folder that a stream can follow, and to ``topic`` if there is one. A
+    place name with a line break would tear a text file, so such lines go to a Parquet folder beside
+    it. Returns each distinct published line with its number of copies.
     """
-    lines = ads.encode_clicks(inputs.ad_clicks(spark, data_dir))
-    published = (run or Run(spark)).export("ad_click_lines", lines, file_format="text")
+    run, lines = run or Run(spark), ads.encode_clicks(inputs.ad_clicks(spark, data_dir))
+    has_break = F.col("line").rlike(r"[\r\n]")
+    as_text = run.export("ad_click_lines", lines.where(~has_break), file_format="text")
+    published = as_text.union(run.export("ad_click_lines_with_breaks", lines.where(has_break)))
     if topic:
         topic.write(published)
     return published.groupBy("line").agg(F.count("*").alias("copies"))

@@ -20,7 +20,6 @@ from shoptrail.models.segments import BehaviourSegments
 from shoptrail.models.tables import TableModel
 from shoptrail.models.tastes import TasteModel
 from shoptrail.models.vectors import learn_vectors
-from shoptrail.operators.merges import with_keys
 from shoptrail.operators.neighbours import nearest_neighbours
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
@@ -83,11 +82,9 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, run: Run | None = None, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn users' tastes and recommend each ten unseen products beyond the best sellers."""
-    earlier = inputs.all_actions(spark, data_dir).where(
-        (F.col("action_date") < held_out_from.isoformat()) & F.col("user_id").isNotNull()
-    )
-    listed = PRODUCTS.read(spark, data_dir).withColumnRenamed("product_id", "click_product_id")
-    model = TasteModel.fit(with_keys(earlier, listed, ["click_product_id"]))
+    actions = inputs.all_actions(spark, data_dir)
+    earlier = actions.where(F.col("action_date") < held_out_from.isoformat())
+    model = TasteModel.fit(earlier, PRODUCTS.read(spark, data_dir))
     return _saved(spark, run, "tastes", model).recommend()
 
 

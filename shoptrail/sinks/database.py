@@ -49,10 +49,13 @@ class Database:
         A local session that names none gets a new in-memory Derby database, which only this
         process can see.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and not runs_in_one_process(spark):
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or f"jdbc:derby:memory:shoptrail{uuid.uuid4().hex};create=true")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        return cls(spark, f"jdbc:derby:memory:shoptrail{uuid.uuid4().hex};create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table. With ``split_by``, an integer column, several connections share the read."""

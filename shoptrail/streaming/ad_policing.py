@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
 from shoptrail.functions import times
-from shoptrail.operators.merges import look_up_counts
+from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.merges import look_up_counts, without_keys
 from shoptrail.sinks.ad_tables import (
     BLACKLIST,
     MINUTE_COUNTS,
@@ -44,14 +45,15 @@ def police(
     ``barred`` is the blacklist that people keep by hand; its new entries apply from this batch on.
     """
     listed = batch.stored(BLACKLIST)
-    newly_barred = batch.cache(undated_entries(ads.without_blacklisted(barred, listed)))
+    newly_barred = batch.cache(undated_entries(without_keys(barred, listed, ["user_id"])))
     blacklist = listed.unionByName(newly_barred)
     slot = times.period_start("arrived_at", SLOT_SECONDS).alias("slot")
     clicks = batch.cache(_before_listing(clicks.select(*ads.CLICK_FIELDS, slot), blacklist))
 
-    stored = batch.stored_for(USER_COUNTS, ads.with_click_keys(clicks))
+    unlisted = clicks.where(F.col("is_listed").isNull())
+    stored = batch.stored_for(USER_COUNTS, ads.click_counts(unlisted, ads.USER_KEY))
     # One row per slot, so the window over even the busiest user is bounded by the calendar.
-    slots = ads.without_blacklisted(ads.click_counts(clicks, [*ads.USER_KEY, "slot"]), blacklist)
+    slots = ads.click_counts(unlisted, [*ads.USER_KEY, "slot"])
     so_far = F.sum("click_count").over(Window.partitionBy(*ads.USER_KEY).orderBy("slot"))
     offenders = batch.cache(
         look_up_counts(slots, stored, ads.USER_KEY, "click_count")
@@ -131,7 +133,8 @@ def _opening_users(spark: SparkSession, data_dir: str) -> list[Edit]:
 
 
 def _before_listing(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Drop the clicks that arrived after the slot in which their user was listed."""
-    entries = blacklist.select(F.col("user_id").alias("listed_user"), "listed_at")
-    is_later = F.col("listed_at").isNull() | (F.col("slot") > F.col("listed_at"))
-    return clicks.join(entries, (F.col("user_id") == F.col("listed_user")) & is_later, "left_anti")
+    """Drop the clicks that arrived after the slot that listed their user; adds ``is_listed``."""
+    entries = blacklist.withColumn("is_listed", F.lit(True))
+    counts = F.col("is_listed").isNull() | (F.col("slot") <= F.col("listed_at"))
+    plain = clicks.select(*ads.CLICK_FIELDS, "slot")
+    return lookup_join(plain, entries, ["user_id"], "left").where(counts).drop("listed_at")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import times
 from shoptrail.operators.merges import with_keys
+from shoptrail.session import COALESCE_CACHED_SETTING
 from shoptrail.sinks import open_store
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.folders import AppendFolder
@@ -63,6 +64,8 @@ class StreamJob:
                 # Spark's own state, if the stream has any, only advances when the batch is read.
                 rows.write.format("noop").mode("append").save()
                 return
+            # This session is the stream's own copy. Let a small batch be cached in few partitions.
+            rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, True)
             with caching() as cache:
                 self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
 

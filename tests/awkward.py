@@ -62,6 +62,7 @@ BAD_LINES = (
     f"1 1 1 {'9' * 19} 1",
     "1\t1\t1\t7\t1",
 )
+ODD_CITIES = ("a\tb", "a\nb", "a\rb", "../..")
 PRODUCT_DETAILS = (
     '{"product_status": 1}',
     '{"product_status": "1"}',
@@ -182,6 +183,7 @@ def _ad_messages(random: Random) -> list[tuple]:
             delay = pick((-2, 0, 0.5, 1, 4, 6, 600, 600.0009, 600.001, 200_000))
             arrivals.append((time + timedelta(seconds=delay), line))
     arrivals += [(pick(MOMENTS), line) for line in BAD_LINES]
+    arrivals += [(MOMENTS[2], f"{millis(MOMENTS[2])} 7 {city} 2 1") for city in ODD_CITIES]
     arrivals.sort(key=lambda message: message[0])
     ids = random.sample(range(10**6), len(arrivals))
     return [(message_id, *message) for message_id, message in zip(ids, arrivals)]

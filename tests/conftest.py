@@ -29,7 +29,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
 

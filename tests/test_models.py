@@ -159,7 +159,8 @@ def test_recommendations_equal_scoring_every_product(spark, best_sellers):
     pairs |= {(99, product) for product in range(36)}
     shelf = {product: product % 4 or None for product in range(40)}
     schema = "user_id bigint, click_product_id bigint, click_category_id bigint"
-    model = TasteModel.fit(frame(spark, schema, [(u, p, shelf[p]) for u, p in pairs]))
+    clicks = frame(spark, schema, [(u, p, shelf[p]) for u, p in pairs] + [(1, 77, 1), (77, 77, 1)])
+    model = TasteModel.fit(clicks, spark.range(40).toDF("product_id"))
 
     users_of, shelf_users = Counter(p for _, p in pairs), Counter(shelf[p] for _, p in pairs)
     tastes = Counter((u, shelf[p]) for u, p in pairs)

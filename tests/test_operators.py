@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import neighbours, overlaps, ranking, timelines, walks
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.ranges import join_text_ranges
 from tests.support import at, frame, rows_of
 
@@ -93,6 +94,17 @@ def test_a_span_of_centuries_still_joins_each_event_once(spark):
     assert rows_of(joined.select("key", "time", "value")) == sorted(e for e in events if e[0] == 0)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(6000, numPartitions=40).selectExpr("IF(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    table = spark.range(3 if how == "anti" else 0, 6000, step=3).selectExpr("id AS key", "id")
+    joined = lookup_join(rows, table, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    loads = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(loads.values()) < 0.3 * loads.total()
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_lists_of_any_length(spark, limit):
     rows = spark.range(3000, numPartitions=2).withColumn("group", (F.col("id") > 1).cast("int"))

@@ -1,39 +1,45 @@
-"""Every job against the SQL that states its result: on shop data, awkward rows and no rows."""
+"""Every job on shop data, awkward rows and no rows, against the SQL that states its result."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from shoptrail import catalog
-from tests.support import assert_matches_sql, data_folder
+from tests.support import Shop, assert_matches_sql, data_folder
 
 JOBS = {name: job for name, job in catalog.jobs().items() if name != "print_ad_feed"}
-STATED = [name for name, job in JOBS.items() if catalog.defining_sql(job)]
+CASES = [(data, name) for data in ("sf0.001", "awkward", "empty") for name in JOBS]
 
-# Streams meet the awkward rows in the streaming tests, cut into batches.
-BATCH = [name for name, job in JOBS.items() if ".plans." in job.__module__]
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    rows, plan = result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    if name in STATED:
-        assert_matches_sql(JOBS[name], rows, data_dir)
+@pytest.fixture(scope="module")
+def folders(awkward_shop, tmp_path_factory) -> dict[str, str]:
+    empty = Shop(tmp_path_factory.mktemp("empty")).path
+    return {"sf0.001": data_folder("sf0.001"), "awkward": awkward_shop, "empty": empty}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_shop_data(spark, name):
-    check(spark, name, data_folder("sf0.001"))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and plans of the selected cases. The jobs are small, so four run at once."""
 
+    def run(data: str, name: str) -> tuple[pa.Table, str]:
+        result = JOBS[name](spark, folders[data])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_rows(spark, awkward_shop, name):
-    check(spark, name, awkward_shop)
+    selected = [item for item in request.session.items if item.module is request.module]
+    tests = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(test["data"], test["name"]): pool.submit(run, **test) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, shop, name):
-    check(spark, name, shop.path)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_result(outcomes, folders, data, name):
+    rows, plan = outcomes[data, name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    if catalog.defining_sql(JOBS[name]):
+        assert_matches_sql(JOBS[name], rows, folders[data])

@@ -194,7 +194,9 @@ def test_published_lines_stream_back_as_the_same_clicks(spark, awkward_shop, out
     writer = ads.decode_clicks(lines).writeStream.trigger(availableNow=True)
     writer.start(f"{output_dir}/replay", checkpointLocation=f"{output_dir}/seen").awaitTermination()
     original = ad_clicks(spark, awkward_shop).select(*ads.CLICK_FIELDS)
-    assert_same(spark.read.parquet(f"{output_dir}/replay"), original)
+    beside = AppendFolder(spark, f"{output_dir}/ad_click_lines_with_breaks").read("line string")
+    replayed = spark.read.parquet(f"{output_dir}/replay").union(ads.decode_clicks(beside))
+    assert_same(replayed, original)
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
