@@ -13,6 +13,7 @@ from shoptrail.analysis import categories, pages
 from shoptrail.analysis.sessions import with_profile
 from shoptrail.functions import lists
 from shoptrail.functions.json_text import top_level_fields
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.ranges import join_text_ranges
 from shoptrail.workspace import materialize
 
@@ -131,7 +132,7 @@ def top_categories(actions: DataFrame, members: DataFrame, tasks: DataFrame) ->
 
 def flow_conversion(actions: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
     """The conversion of each step of each task's own page flow."""
-    moves = pages.page_moves(actions.join(dates, "action_date"), within=["period_id"])
+    moves = pages.page_moves(lookup_join(actions, dates, ["action_date"]), within=["period_id"])
     counts = pages.move_counts(moves, ["period_id"]).withColumnRenamed("to_page", "reached")
 
     # Step 0 stands for the views of the first page: all moves from it, wherever they lead.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -26,7 +27,9 @@ _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.set))
     try:
         result = options.job(spark, options.data, **_job_arguments(spark, options))
     except InvalidTask as error:
@@ -55,6 +58,7 @@ def _add_options(command: argparse.ArgumentParser, job: catalog.Job) -> None:
     add("--data", required=True, help="the folder of the raw tables, or catalog:<database>")
     add("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
+    add("--set", nargs=2, action="append", default=[], metavar=("SPARK_SETTING", "VALUE"))
     if "task" in parameters:
         add("--task", type=_task, default=parameters["task"].default, help="JSON, or @<JSON file>")
     if "run" in parameters:

@@ -66,38 +66,38 @@ class TasteModel(TableModel):
             F.min(F.when(on_offer, F.col("shelf_rank"))).alias("first"),
             F.max("shelf_rank").alias("last"),
         )
-        tastes = self.tastes.join(shelves, "shelf")
         users = self.tastes.groupBy("user_id").agg(F.sum("shelf_clicks").alias("clicks"))
+        tastes = lookup_join(self.tastes, shelves, ["shelf"]).join(users, "user_id")
 
-        deepest = F.least("last", F.col("first") + F.col("shelf_clicks") + (limit - 1))
-        from_shelves = _ranks(tastes, F.col("first"), deepest, "shelf_rank").select(
-            "user_id", "shelf_rank", (F.col("shelf_clicks") / F.col("shelf_users")).alias("liking")
+        from_shelves = self._offer(
+            tastes.withColumn("liking", F.col("shelf_clicks") / F.col("shelf_users")),
+            rank="shelf_rank",
+            first=F.col("first"),
+            last=F.least("last", F.col("first") + F.col("shelf_clicks") + (limit - 1)),
         )
-        from_all = _ranks(
-            users, F.lit(best_sellers + 1), F.col("clicks") + (best_sellers + limit), "overall_rank"
-        ).select("user_id", "overall_rank", F.lit(0.0).alias("liking"))
-        candidates = from_shelves.join(self.products, "shelf_rank").unionByName(
-            from_all.join(self.products, "overall_rank")
+        from_all = self._offer(
+            users.withColumn("liking", F.lit(0.0)),
+            rank="overall_rank",
+            first=F.lit(best_sellers + 1),
+            last=F.col("clicks") + (best_sellers + limit),
         )
 
-        all_clicks = self.products.agg(F.sum("users")).scalar()
+        common = prior / self.products.agg(F.sum("users")).scalar()
+        score = F.col("users") * (F.col("liking") + common) / (F.col("clicks") + prior)
         weighted = (
-            without_keys(candidates, self.seen, ["user_id", "product_id"])
+            without_keys(from_shelves.unionByName(from_all), self.seen, ["user_id", "product_id"])
+            .withColumn("score", score)
             .groupBy("user_id", "product_id")
-            .agg(F.max("users").alias("users"), F.max("liking").alias("liking"))
-            .join(users, "user_id")
-            .withColumn(
-                "score",
-                F.col("users") * (F.col("liking") + prior / all_clicks) / (F.col("clicks") + prior),
-            )
+            .agg(F.max("score").alias("score"))
         )
         order = [F.desc("score"), "product_id"]
         chosen = top_per_group(weighted, ["user_id"], order, limit, "product_rank")
         return chosen.select("user_id", "product_rank", "product_id", "score")
 
-
-def _ranks(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every rank from ``first`` to ``last``; a null bound gives no rows."""
-    blocks = rows.withColumn("block", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
-    block_end = F.least(last, F.col("block") + (_BLOCK - 1))
-    return blocks.withColumn(name, F.explode(F.sequence("block", block_end)))
+    def _offer(self, users: DataFrame, rank: str, first: Column, last: Column) -> DataFrame:
+        """Pair each row with the products ranked ``first`` to ``last``; none for a null bound."""
+        blocks = users.withColumn("block", F.explode(F.sequence(first, last, F.lit(_BLOCK))))
+        block_end = F.least(last, F.col("block") + (_BLOCK - 1))
+        ranks = blocks.withColumn(rank, F.explode(F.sequence("block", block_end)))
+        offers = lookup_join(ranks, self.products, [rank])
+        return offers.select("user_id", "product_id", "users", "liking", "clicks")

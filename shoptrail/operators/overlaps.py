@@ -3,9 +3,9 @@
 The input, ``members``, has one row per ``group`` and ``item``, and a ``weight``: how many
 identical groups that one stands for.
 
-Only small groups are expanded into pairs, which keeps that step linear in the input. A large group
-is never expanded on its own account. It is consulted by lookup for pairs that have other evidence,
-so nothing is capped and nothing is missed.
+Only small groups are expanded into all their pairs, which keeps that step linear in the input.
+Large groups first lose the members that provably need not meet there, which empties an outsized
+one, and are then counted by lookup for each candidate pair. Nothing is capped or missed.
 """
 
 from __future__ import annotations
@@ -65,9 +65,12 @@ def similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) ->
     )
 
     def enough(remaining: Column, combined_total: Column) -> Column:
+        """Whether sharing all ``remaining`` groups would do for two items of that joint size."""
         needed = combined_total * (min_similarity / (1 + min_similarity)) * (1 - 1e-12)
         return (remaining >= min_shared) & (remaining >= needed)
 
+    # The larger item of a pair must allow for the smallest possible partner, and the smaller one
+    # only for a partner of its own size.
     remaining, total = F.col("remaining"), F.col("total")
     early = bands.where(enough(remaining, total * (1 + min_similarity)))
     prefixes = materialize(banded.join(early, ["item", "band"]))
@@ -187,9 +190,8 @@ def _meet_in_groups(left: DataFrame, right: DataFrame, value: Column) -> DataFra
     shards = F.ceil(F.col("size") / SHARD_ROWS)
     one = left.select("group", F.pmod(F.xxhash64("item"), shards).alias("shard"), value.alias("a"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)).alias("shard")
-    return one.join(right.select("group", every, value.alias("b")), ["group", "shard"]).select(
-        "a", "b"
-    )
+    other = right.select("group", every, value.alias("b"))
+    return one.join(other, ["group", "shard"]).select("a", "b")
 
 
 def _shared_memberships(pairs: DataFrame, members: DataFrame) -> DataFrame:

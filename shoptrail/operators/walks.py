@@ -15,6 +15,7 @@ from shoptrail.workspace import caching, checkpoint, materialize, measure
 # A node with more outgoing links than this is spread over several join keys.
 SHARD_LINKS = 1_000_000
 
+# Fewer links than this are not worth a task of their own in every pass.
 _MIN_TASK_LINKS = 25_000
 
 # Up to this many nodes, a system of equations is solved directly; its matrix takes 8 MB.

@@ -42,6 +42,7 @@ def _accept_tasks(
 ) -> tuple[DataFrame, DataFrame]:
     """Report the unusable tasks. Returns the others, and the logged dates that they cover."""
     parsed = materialize(task_queue.parse_tasks(TASKS.read(spark, data_dir), needs_flow))
-    run.export(UNUSABLE_TASKS, task_queue.unusable(parsed))
+    purpose = "page_flow" if needs_flow else "segment"
+    run.export(f"{UNUSABLE_TASKS}/{purpose}", task_queue.unusable(parsed))
     tasks = task_queue.usable(parsed)
     return tasks, task_queue.period_dates(inputs.raw_actions(spark, data_dir), tasks)

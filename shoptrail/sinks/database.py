@@ -6,6 +6,7 @@ in one transaction, so readers never see half a batch. Errors are raised, not hi
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
@@ -19,6 +20,8 @@ from shoptrail.functions import times
 from shoptrail.sinks.serving import UNDATED, Edit, EditKind, ServingTable, Store
 from shoptrail.workspace import caching, empty_table, runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.shoptrail.jdbc.url"
 
 _KEY_TEXT_TYPE = "VARCHAR(255)"
@@ -97,6 +100,7 @@ class Database:
                     if self._row_count(table) == expected:
                         yield table
                         return
+                    log.warning("a repeated task duplicated rows in %s", table)
                 finally:
                     if self.has_table(table):
                         with self.transaction() as execute:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from urllib.parse import quote
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.files import Location, OwnPath
 from shoptrail.workspace import empty_table
 
+log = logging.getLogger(__name__)
+
 
 class AppendFolder:
     """A folder of named parts, such as one per run or one per micro-batch.
@@ -29,10 +32,13 @@ class AppendFolder:
     def publish(self, part: str, write: Callable[[str], object]) -> None:
         """Add a part whose content ``write`` puts at the path it is given."""
         target = self._locate(part)
-        if not target.exists():
-            draft = OwnPath(self._root, "_draft")
-            write(draft.url)
-            draft.publish_as(target)
+        if target.exists():
+            log.warning("%s is already there and is kept as it is", target.url)
+            return
+        draft = OwnPath(self._root, "_draft")
+        write(draft.url)
+        draft.publish_as(target)
+        log.info("wrote %s", target.url)
 
     def parts(self) -> list[str]:
         return self._root.names()

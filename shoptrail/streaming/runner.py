@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import Location
 from shoptrail.functions import times
 from shoptrail.operators.merges import with_keys
 from shoptrail.session import COALESCE_CACHED_SETTING
@@ -18,6 +20,10 @@ from shoptrail.sinks.serving import Edit, ServingTable
 from shoptrail.sources.feeds import Feed
 from shoptrail.workspace import Cache, caching, output_folder
 
+log = logging.getLogger(__name__)
+
+Handler = Callable[["Batch"], Sequence[Edit]]
+
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -54,28 +60,37 @@ class StreamJob:
         """An append-only table of this job, which other streams can follow."""
         return AppendFolder(self._spark, f"{self._root}/{name}")
 
-    def run(
-        self, stream: DataFrame, handle: Callable[[Batch], Sequence[Edit]], mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Commit the edits that ``handle`` returns for each batch, until the feed stops."""
-
-        def deliver(rows: DataFrame, number: int) -> None:
-            if self.store.has_applied(self._name, number):
-                # Spark's own state, if the stream has any, only advances when the batch is read.
-                rows.write.format("noop").mode("append").save()
-                return
-            # This session is the stream's own copy. Let a small batch be cached in few partitions.
-            rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, True)
-            with caching() as cache:
-                self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
-
-        writer = stream.writeStream.outputMode(mode).trigger(**self._feed.trigger())
-        query = writer.foreachBatch(deliver).start(checkpointLocation=f"{self._root}/checkpoint")
+        checkpoint = Location(self._spark, f"{self._root}/checkpoint")
+        if self.store.has_applied(self._name) and not checkpoint.exists():
+            raise RuntimeError(f"the tables hold batches, but {checkpoint.url} is missing")
+        query = (
+            stream.writeStream.outputMode(mode)
+            .trigger(**self._feed.trigger())
+            .foreachBatch(lambda rows, number: self._deliver(rows, number, handle))
+            .start(checkpointLocation=checkpoint.url)
+        )
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _deliver(self, rows: DataFrame, number: int, handle: Handler) -> None:
+        last = self.store.applied().get(self._name, -1)
+        if number == last:
+            log.warning("%s: batch %d was already applied", self._name, number)
+            # Spark's own state, if the stream has any, only advances when the batch is read.
+            rows.write.format("noop").mode("append").save()
+            return
+        if number != last + 1:
+            raise RuntimeError(f"the checkpoint is at batch {number}, the tables at {last + 1}")
+        # This session is the stream's own copy. Let a small batch be cached in few partitions.
+        rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, True)
+        with caching() as cache:
+            self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
+        log.info("%s: committed batch %d", self._name, number)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -87,7 +102,9 @@ class Batch:
     cache: Cache
 
     def append(self, output: str, rows: DataFrame) -> None:
-        self.job.output(output).append(f"batch-{self.number:012d}", rows)
+        """Add this batch's part, if it has any rows, to an append-only output."""
+        if not rows.isEmpty():
+            self.job.output(output).append(f"batch-{self.number:012d}", rows)
 
     def stored(self, table: ServingTable) -> DataFrame:
         return self.job.store.read(table)

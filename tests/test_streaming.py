@@ -110,6 +110,24 @@ def test_the_whole_ad_job_keeps_all_five_tables(
     assert_matches_sql(ad_line_rejects, rejects, data)
 
 
+@pytest.mark.parametrize(
+    "job", [actions.action_stream_sessions, ad_sequences.ad_stream_click_bursts]
+)
+def test_rows_that_move_between_days_do_so_in_a_database(spark, shop_in_thirds, output_dir, job):
+    setup = file_by_file(output_dir, Database.for_session(spark))
+    assert_matches_sql(job, job(spark, shop_in_thirds, setup), shop_in_thirds)
+
+
+def test_tables_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, shop, output_dir):
+    job, database = ad_totals.ad_stream_click_trend, Database.for_session(spark)
+    job(spark, shop.add(AD_MESSAGES, [click(1, 0)]).path, file_by_file(output_dir, database))
+    shop.add(AD_MESSAGES, [click(2, 0)])
+    with pytest.raises(RuntimeError, match="checkpoint is missing"):
+        job(spark, shop.path, file_by_file(f"{output_dir}/elsewhere", database))
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 1"):
+        job(spark, shop.path, file_by_file(output_dir))
+
+
 def test_blacklisting_equals_taking_the_slots_one_at_a_time(spark, awkward_shop):
     listed = dict.fromkeys(user for (user,) in duck_rows(awkward_shop, "FROM ad_blacklist"))
     counts = {row[:3]: row[3] for row in duck_rows(awkward_shop, "FROM ad_user_click_count")}
