@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shoptrail import catalog
+from shoptrail.plans.inputs import WAREHOUSE_SETTING
 from shoptrail.session import build_session
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.reports import Run
@@ -30,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings=dict(options.set))
+    if getattr(options, "warehouse", None):
+        spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
     try:
         result = options.job(spark, options.data, **_job_arguments(spark, options))
     except InvalidTask as error:
@@ -71,6 +74,8 @@ def _add_options(command: argparse.ArgumentParser, job: catalog.Job) -> None:
     if "setup" in parameters:
         add("--interval", help="keep running with this pause between batches, such as '5 seconds'")
         add("--files-per-batch", type=int, help="take at most this many input files per batch")
+    else:
+        add("--warehouse", metavar="FOLDER", help="take typed actions from this loaded warehouse")
     if parameters.keys() & {"setup", "topic"}:
         add("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="the topic of the ad feed")
     for name, parameter in parameters.items():

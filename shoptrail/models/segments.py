@@ -27,7 +27,7 @@ class BehaviourSegments(TableModel):
     @classmethod
     def fit(cls, counts: DataFrame, segments: int = 5, seed: int = 1) -> BehaviourSegments:
         """Users with equal counts become one weighted point, so the passes run on a small table."""
-        points = counts.groupBy(*COUNTS).agg(F.count("*").alias("users"))
+        points = counts.groupBy(*COUNTS).agg(F.count("*").alias("users")).orderBy(*COUNTS)
         points = materialize(points).withColumn("features", array_to_vector(F.array(*_point())))
         centres, wanted = [], min(segments, points.count())
         # A start that leaves a centre without users is tried again.

@@ -23,7 +23,7 @@ def learn_vectors(
         raise ValueError("vectors have 1 to 64 numbers")
     clicks = actions.select("session_id", F.col("click_product_id").alias("product_id")).dropna()
     session = F.xxhash64(F.lit(seed), "session_id").alias("session")
-    clicks = materialize(clicks.select(session, "product_id").distinct())
+    clicks = materialize(clicks.distinct().select(session, "product_id"))
     axes = [f"x{axis}" for axis in range(size)]
 
     def products_from(sessions: DataFrame) -> DataFrame:

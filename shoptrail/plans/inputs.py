@@ -1,8 +1,13 @@
-"""The views of the raw tables that jobs start from."""
+"""The views of the raw tables that jobs start from.
+
+If the session sets ``spark.shoptrail.warehouse`` to a loaded warehouse folder, typed actions come
+from there instead: nothing is parsed again, and a date range opens only its own partitions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads, sessions
 from shoptrail.analysis.actions import (
@@ -13,23 +18,33 @@ from shoptrail.analysis.actions import (
     with_typed_values,
 )
 from shoptrail.sinks.reports import Run
+from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import ACTIONS, AD_BLACKLIST, AD_MESSAGES, USERS
 from shoptrail.tasks import Task
 
+WAREHOUSE_SETTING = "spark.shoptrail.warehouse"
+REJECTED_ACTIONS = "rejected_action"
+
 
 def raw_actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """The raw log, or the part of it logged under the task's dates."""
-    raw = ACTIONS.read(spark, data_dir)
-    return in_date_range(raw, task) if task else raw
+    return _within(ACTIONS.read(spark, data_dir), task)
 
 
 def actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """The typed actions that have a session and a real time."""
+    if warehouse := _warehouse(spark):
+        stored = _within(warehouse.table(ACTIONS.name), task)
+        return stored.withColumn("action_date", F.col("action_date").cast("string"))
     return usable_actions(raw_actions(spark, data_dir, task))
 
 
 def all_actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """Every action with typed values, for jobs that need neither session nor time."""
+    if warehouse := _warehouse(spark):
+        others = with_typed_values(_within(warehouse.table(REJECTED_ACTIONS), task))
+        usable = actions(spark, data_dir, task).drop("action_time")
+        return usable.unionByName(others.select(usable.columns))
     return with_typed_values(raw_actions(spark, data_dir, task)).drop("action_time")
 
 
@@ -40,6 +55,8 @@ def session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vetted_actions(spark: SparkSession, data_dir: str, task: Task, run: Run) -> DataFrame:
     """Like :func:`actions`, after checking the schema and quarantining the unusable rows."""
+    if _warehouse(spark):
+        return actions(spark, data_dir, task)
     raw = in_date_range(ACTIONS.read_checked(spark, data_dir), task)
     run.quarantine(ACTIONS.name, rejected_actions(raw))
     return usable_actions(raw)
@@ -57,3 +74,12 @@ def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def genuine_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad clicks of users who are not blacklisted."""
     return ads.without_blacklisted(ad_clicks(spark, data_dir), AD_BLACKLIST.read(spark, data_dir))
+
+
+def _within(logged: DataFrame, task: Task | None) -> DataFrame:
+    return in_date_range(logged, task) if task else logged
+
+
+def _warehouse(spark: SparkSession) -> Warehouse | None:
+    path = spark.conf.get(WAREHOUSE_SETTING, None)
+    return Warehouse(spark, path) if path else None

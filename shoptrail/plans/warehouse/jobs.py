@@ -18,8 +18,6 @@ from shoptrail.sinks.reports import Run
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import ACTIONS, CITIES, PRODUCTS, USERS
 
-REJECTED_ACTIONS = "rejected_action"
-
 
 def warehouse_load_job(
     spark: SparkSession, data_dir: str, run: Run | None = None, catalog_database: str = "shop"
@@ -39,7 +37,7 @@ def warehouse_load_job(
         ACTIONS.name: typed,
         USERS.name: USERS.read_checked(spark, data_dir),
         PRODUCTS.name: PRODUCTS.read_checked(spark, data_dir),
-        REJECTED_ACTIONS: rejected_actions(raw),
+        inputs.REJECTED_ACTIONS: rejected_actions(raw),
     }
     warehouse = Warehouse(spark, f"{(run or Run(spark)).output_dir}/warehouse", catalog_database)
     warehouse.replace(tables, partition_by={ACTIONS.name: "action_date"})

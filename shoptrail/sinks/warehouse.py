@@ -52,15 +52,24 @@ class Warehouse:
 
     def register(self) -> None:
         """Point this session's catalog at the newest load."""
-        folder = self._loads.path(self._loads.parts()[-1])
-        contents = json.loads(Location(self._spark, f"{folder}/{_CONTENTS}").read_text())
+        folder, contents = self._newest_load()
         create = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {self._location(self._path)}"
         self._spark.sql(create, args=[self._database])
         for name, (columns, partition) in contents.items():
             self._point(f"{self._database}.{name}", f"{folder}/{name}", columns, partition)
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self._database}.{name}")
+        """A table of the newest load, which later loads do not change. Needs no catalog."""
+        folder, contents = self._newest_load()
+        columns, _ = contents[name]
+        return self._spark.read.schema(columns).parquet(f"{folder}/{name}")
+
+    def _newest_load(self) -> tuple[str, dict[str, list]]:
+        """Its folder, and each table's columns and partition column."""
+        if not (loads := self._loads.parts()):
+            raise FileNotFoundError(f"nothing has been loaded into {self._path}")
+        folder = self._loads.path(loads[-1])
+        return folder, json.loads(Location(self._spark, f"{folder}/{_CONTENTS}").read_text())
 
     def _point(self, table: str, path: str, columns: str, partition: str | None) -> None:
         spark, catalog = self._spark, self._spark.catalog

@@ -1,8 +1,8 @@
 """Streaming jobs that keep serving tables current.
 
 A late row must correct its own day or minute however late it is, so no watermark could ever drop
-state. The running totals therefore live in day-partitioned serving tables rather than in executor
-memory, and each micro-batch rewrites only the days it touches.
+state. Most jobs therefore keep their running totals only in the day-partitioned serving tables, not
+in Spark's state store, and each micro-batch rewrites only the days it touches.
 
 Every job takes ``(spark, data_dir, setup)``; see :class:`shoptrail.streaming.runner.StreamSetup`.
 """

@@ -23,7 +23,7 @@ from shoptrail.sinks.database import Database
 from shoptrail.sinks.reports import Run
 from shoptrail.sources import tables
 from shoptrail.tasks import DEFAULT_TASK
-from tests.support import Shop, action, assert_matches_sql, at, frame, rows_of
+from tests.support import Shop, action, assert_matches_sql, at, data_folder, frame, rows_of
 
 TASK = json.dumps(
     {
@@ -190,6 +190,16 @@ def test_loading_twice_leaves_one_warehouse_that_analyses_can_read(spark, data,
     assert rows_of(categories.active_categories(actions)) == [(5,), (6,), (7,)]
 
 
+def test_jobs_give_the_same_results_from_the_warehouse(spark, output_dir, settings):
+    data = data_folder("sf0.001")
+    warehouse_load_job(spark, data, Run(spark, output_dir), "typed")
+    settings({inputs.WAREHOUSE_SETTING: f"{output_dir}/warehouse"})
+    one_day = inputs.actions(spark, data, Task("2020-12-12", "2020-12-12"))
+    assert "PartitionFilters: [isnotnull(action_date" in one_day._jdf.queryExecution().toString()
+    for job in (session_jobs.session_analysis_job, area_top_products_job, task_page_conversion):
+        assert_matches_sql(job, job(spark, data), data)
+
+
 def test_jobs_read_catalog_tables_and_a_load_never_drops_them(spark, data):
     spark.sql("CREATE DATABASE raw")
     for table in (tables.ACTIONS, tables.USERS):
