@@ -47,11 +47,28 @@ def closest_partners(members: DataFrame, min_shared: int, limit: int) -> DataFra
 def similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """All pairs that reach both bounds, with ``shared`` and Jaccard ``similarity``.
 
-    Uses prefix and position filters (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008): with groups ordered from small to large, two similar items must meet early
-    in both their lists, so crowded groups seldom produce candidates. Weights must be 1.
+    Weights must be 1.
     """
     members = materialize(members)
+    candidates = _early_meetings(members, min_shared, min_similarity)
+    return (
+        _shared_memberships(candidates, members)
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .select(*_ordered(*PAIR), "shared", _jaccard())
+        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+    )
+
+
+def _early_meetings(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """The pairs that may be similar enough, with their totals; ``item_a`` has the smaller one.
+
+    With groups ordered from small to large, two similar items must meet while enough of both their
+    lists remains, so crowded groups seldom produce candidates (Xiao et al., "Efficient Similarity
+    Joins for Near Duplicate Detection", 2008). Long lists are read a little further and must then
+    meet that many more times, which rules out most chance meetings (Wang et al., "Can We Beat the
+    Prefix Filtering?", 2012).
+    """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     # Ordering by a coarse band bounds the window below, however many groups an item has.
     band = F.floor(F.log2("size") * 8) * 64 + F.pmod(F.hash("group"), 64)
@@ -64,31 +81,27 @@ def similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) ->
         .withColumn("total", F.sum("count").over(whole_item))
     )
 
-    def enough(remaining: Column, combined_total: Column) -> Column:
-        """Whether sharing all ``remaining`` groups would do for two items of that joint size."""
-        needed = combined_total * (min_similarity / (1 + min_similarity)) * (1 - 1e-12)
-        return (remaining >= min_shared) & (remaining >= needed)
+    def further(total: Column) -> Column:
+        return F.floor(total * (min_similarity / 5))
+
+    def is_early(remaining: Column, total: Column, partner_total: Column) -> Column:
+        needed = (total + partner_total) * (min_similarity / (1 + min_similarity)) * (1 - 1e-12)
+        return remaining + further(total) >= F.greatest(needed, F.lit(min_shared))
 
-    # The larger item of a pair must allow for the smallest possible partner, and the smaller one
-    # only for a partner of its own size.
     remaining, total = F.col("remaining"), F.col("total")
-    early = bands.where(enough(remaining, total * (1 + min_similarity)))
-    prefixes = materialize(banded.join(early, ["item", "band"]))
-    side = F.struct("total", "item", "remaining")
-    candidates = (
-        _meet_in_groups(prefixes.where(enough(remaining, total * 2)), prefixes, side)
+    early = bands.where(is_early(remaining, total, total * min_similarity))
+    as_larger = materialize(banded.join(early, ["item", "band"]))
+    as_smaller = as_larger.where(is_early(remaining, total, total))
+    return (
+        _meet_in_groups(as_smaller, as_larger, F.struct("total", "item", "remaining"))
         .where(F.col("a") < F.col("b"))
-        .where(enough(F.least("a.remaining", "b.remaining"), F.col("a.total") + F.col("b.total")))
+        .where(is_early(F.least("a.remaining", "b.remaining"), F.col("a.total"), F.col("b.total")))
         .select("a.item", "b.item", "a.total", "b.total")
         .toDF(*PAIR, "total_a", "total_b")
-        .distinct()
-    )
-    return (
-        _shared_memberships(candidates, members)
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
-        .select(*_ordered(*PAIR), "shared", _jaccard())
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+        .groupBy(*PAIR, "total_a", "total_b")
+        .count()
+        .where(F.col("count") > further(F.col("total_a")))
+        .drop("count")
     )
 
 

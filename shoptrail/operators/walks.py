@@ -116,7 +116,7 @@ def _with_shares(links: DataFrame) -> DataFrame:
 
 
 def _lay_out(nodes: DataFrame, shares: DataFrame) -> DataFrame:
-    """Partition the links once, so that each step along them shuffles only the nodes' amounts."""
+    """Partition and sort the links once, so that each step shuffles only the nodes' amounts."""
     shards = shares.groupBy("source").agg(F.ceil(F.count("*") / SHARD_LINKS).alias("shards"))
     links = lookup_join(shares, shards, ["source"]).select(
         *shares.columns, F.pmod(F.xxhash64("target"), "shards").alias("shard")
@@ -130,7 +130,8 @@ def _lay_out(nodes: DataFrame, shares: DataFrame) -> DataFrame:
     )
     most = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(shares.count() // _MIN_TASK_LINKS + 1, most)
-    return loops.unionByName(links, allowMissingColumns=True).repartition(tasks, "source", "shard")
+    layout = loops.unionByName(links, allowMissingColumns=True)
+    return layout.repartition(tasks, "source", "shard").sortWithinPartitions("source", "shard")
 
 
 def _nodes_of(layout: DataFrame) -> DataFrame:

@@ -189,6 +189,17 @@ def test_similar_pairs_equal_all_pairs(spark, group_limit, min_shared, min_simil
     assert expected and rows_of(found) == expected
 
 
+def test_similar_pairs_of_long_lists_near_the_bound_are_all_found(spark):
+    random, members = Random(3), []
+    for item in range(90):
+        pool = range(item % 3 * 50, item % 3 * 50 + 90)
+        members += [(group, item, 1) for group in random.sample(pool, random.randint(30, 75))]
+    scored = [(a, b, n, n / (of_a + of_b - n)) for a, b, n, of_a, of_b in all_overlaps(members)]
+    expected = [pair for pair in scored if pair[3] >= 0.5]
+    assert len(expected) > 100
+    assert rows_of(overlaps.similar_pairs(frame(spark, MEMBERS, members), 5, 0.5)) == expected
+
+
 def test_components_follow_a_long_chain_and_a_huge_group(spark):
     chain = Random(1).sample(range(100, 600), 500)
     members = [(link, node) for link in range(499) for node in chain[link : link + 2]]
