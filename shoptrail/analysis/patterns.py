@@ -24,7 +24,8 @@ def frequent_sets(
     orders = materialize(baskets(actions, "order_category_ids"))
     total = orders.count()
     miner = FPGrowth(itemsCol="items", minSupport=_support(total, min_count, min_share))
-    return miner.fit(orders).freqItemsets.where(F.col("freq") >= min_count).select(
+    found = miner.fit(orders).freqItemsets.where(F.col("freq") >= min_count)
+    return found.select(
         lists.joined(F.sort_array("items")).alias("category_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("order_count"),

@@ -20,7 +20,7 @@ def has_junk(text: Column) -> Column:
     return text.isNotNull() & text.rlike("[^0-9,]|[0-9]{19}")
 
 
-def parse_words(text: Column) -> Column:
+def parse_words(text: Column | str) -> Column:
     """The list's non-empty elements, untrimmed; an empty array for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ","), "")
 

@@ -55,8 +55,8 @@ def session_signals(actions: DataFrame) -> DataFrame:
 class RobotScorer(TableModel):
     """The typical session: one row with each signal's median and upper spread, on a log scale.
 
-    No labels are needed. Each account weighs the same in it, so a robot that owns a large share of
-    all sessions cannot make itself look normal.
+    No labels are needed. It is taken from one session per account on average, so a robot that owns
+    a large share of all sessions cannot make itself look normal. Every session is scored.
     """
 
     typical: DataFrame

@@ -63,14 +63,14 @@ def session_daily_merge(
     dates = sorted(date for (date,) in raw.select("action_date").distinct().collect())
     for load in range(loads):
         merge_load(store, raw, dates[len(dates) * load // loads : len(dates) * (load + 1) // loads])
-    category_count = F.size(lists.parse_ids("category_ids")).cast("long")
+    category_count = F.size(lists.parse_words("category_ids")).cast("long")
     stored = store.read(SESSIONS).withColumn("category_ids", category_count)
     return stored.withColumnRenamed("category_ids", "category_count")
 
 
 def _combine(parts: DataFrame) -> DataFrame:
-    """Combine each session's stored and incoming part."""
-    categories = F.array_distinct(F.flatten(F.collect_list(lists.parse_ids("category_ids"))))
+    """Combine each session's stored and incoming part: at most two rows."""
+    categories = F.array_distinct(F.flatten(F.collect_list(lists.parse_words("category_ids"))))
     return parts.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("start_time").alias("start_time"),

@@ -164,7 +164,8 @@ def _views_around(batch: Batch, views: DataFrame) -> DataFrame:
     """Stored views that include every possible neighbour of the new ones.
 
     These are all views of the session-hours that the batch touches, and the edges of those
-    sessions' other hours. A long session is thus never read back whole.
+    sessions' other hours. A long session is thus never read back whole. Sessions do not expire, so
+    the small table of edges is searched on all days.
     """
     touched, key = _with_hour(views).select("session_id", "hour").distinct(), ["session_id", "hour"]
     inside = with_keys(_with_hour(batch.job.store.read_days_of(PAGE_VIEWS, views)), touched, key)

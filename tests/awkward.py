@@ -24,9 +24,9 @@ MOMENTS = [
     )
 ]
 PAUSES = (0, 0, 1, 2, 3, 30, 31, 60, 1799, 1800, 1801, 3599, 3600, 3601, 7200)
-USER_IDS = (-1, *range(1, 16), 2**40)
-PRODUCT_IDS = (*range(10, 22), 2**41)
-CATEGORY_IDS = (*range(11), 12, 49)
+USER_IDS = (-1, *range(1, 15), -9, 2**40)
+PRODUCT_IDS = (*range(10, 20), -2, 2**41, 2**62)
+CATEGORY_IDS = (*range(9), 12, 49, -5, 2**62)
 KEYWORDS = ("", "tea", "Tea", "tea ", "te", "苹果", "苹果手机", "a,b", "ｚ", "😀", "x" * 3000)
 JUNK_IDS = ("", "null", "#12", "-1", " 7", "7\n", "007", "9" * 19, "１２")
 BAD_TIMES = (
@@ -45,6 +45,12 @@ BAD_TIMES = (
     "2020-12-01T10:00:00",
     "0000-00-00 0:00:00",
 )
+FAR_TIMES = (
+    "1500-03-01 1:02:03",
+    "1969-12-31 23:59:59",
+    "2020-02-29 0:00:00",
+    "9000-01-01 12:00:00",
+)
 BAD_LINES = (
     None,
     "",
@@ -154,8 +160,8 @@ def _actions(random: Random) -> list[dict]:
         user = USER_IDS[(session + 1) % len(USER_IDS)]
         row = action(
             sometimes(0.02, pick((None, "")), f"s{session}"),
-            sometimes(0.04, pick(BAD_TIMES), _written(time, padded=pick((True, False)))),
-            pick((*range(1, 8), 1, 2, 3, 10, 2**33)),
+            sometimes(0.04, pick(BAD_TIMES + FAR_TIMES), _written(time, pick((True, False)))),
+            pick((*range(1, 8), 1, 2, 3, 10, -4, 2**33)),
             action_date=sometimes(0.02, pick(("2020-11-31", "2020-12-1x", "")), str(logged)),
             user_id=sometimes(0.006, pick(USER_IDS), sometimes(0.1, -1, user)),
             search_keyword=sometimes(0.25, pick(KEYWORDS)),
