@@ -29,14 +29,7 @@ class BehaviourSegments(TableModel):
         """Users with equal counts become one weighted point, so the passes run on a small table."""
         points = counts.groupBy(*COUNTS).agg(F.count("*").alias("users")).orderBy(*COUNTS)
         points = materialize(points).withColumn("features", array_to_vector(F.array(*_point())))
-        centres, wanted = [], min(segments, points.count())
-        # A start that leaves a centre without users is tried again.
-        for start in range(_MAX_STARTS if wanted else 0):
-            model = KMeans(k=segments, weightCol="users", seed=seed + start, tol=0.01).fit(points)
-            used = zip(model.clusterCenters(), model.summary.clusterSizes)
-            centres = sorted((centre.tolist() for centre, size in used if size), key=sum)
-            if len(centres) == wanted:
-                break
+        centres = sorted(_centres(points, segments, seed), key=sum)
         table = pa.table(
             {
                 "cluster": pa.array(range(len(centres)), pa.int32()),
@@ -58,5 +51,17 @@ class BehaviourSegments(TableModel):
         return counts.withColumn("cluster", nearest)
 
 
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    first = points.select("features").take(segments + 1)
+    if len(first) <= segments:
+        return [point.toArray().tolist() for (point,) in first]
+    # A start that leaves a centre without users is tried again.
+    for start in range(_MAX_STARTS):
+        model = KMeans(k=segments, weightCol="users", seed=seed + start, tol=0.01).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _point() -> list[Column]:
     return [F.log1p(name) for name in COUNTS]

@@ -21,8 +21,16 @@ from shoptrail.sinks.reports import Run
 from shoptrail.sources.tables import ACTIONS, AD_MESSAGES
 from tests.support import action, at, data_folder, duck_rows, frame, rows_of
 
-DATA = data_folder("sf0.01")
-LARGE = data_folder("sf0.1")
+
+@pytest.fixture(params=["shop data", "awkward rows"])
+def data(request, awkward_shop) -> str:
+    return data_folder("sf0.01") if request.param == "shop data" else awkward_shop
+
+
+@pytest.fixture(params=["shop data", "awkward rows"])
+def large(request, awkward_shop) -> str:
+    """Like ``data``, with enough users to fill the sketches."""
+    return data_folder("sf0.1") if request.param == "shop data" else awkward_shop
 
 
 def assert_near(estimates: list[int], truths: list[int], scales: list[int] | None = None) -> None:
@@ -38,16 +46,16 @@ def assert_two_estimates(found: list[tuple], exact: list[tuple]) -> None:
         assert_near([row[column] for row in found], [row[column] for row in exact])
 
 
-def test_a_sample_fills_each_quota_and_its_detail_has_every_action(spark, output_dir):
-    detail = session_jobs.sampled_session_detail(spark, DATA, run=Run(spark, output_dir, "t"))
-    sample = rows_of(session_jobs.session_sample_report(spark, DATA))
+def test_a_sample_fills_each_quota_and_its_detail_has_every_action(spark, data, output_dir):
+    detail = session_jobs.sampled_session_detail(spark, data, run=Run(spark, output_dir, "t"))
+    sample = rows_of(session_jobs.session_sample_report(spark, data))
     filed = spark.read.parquet(f"{output_dir}/session_random_extract/task-t")
     assert rows_of(filed.drop("task_id")) == sample
 
-    quotas = rows_of(session_jobs.sample_quotas(spark, DATA))
+    quotas = rows_of(session_jobs.sample_quotas(spark, data))
     draws = [(day, hour, draw + 1) for day, hour, *_, quota in quotas for draw in range(quota)]
     assert [row[:3] for row in sample] == draws
-    summaries = {row[0]: row for row in rows_of(session_jobs.session_summary(spark, DATA))}
+    summaries = {row[0]: row for row in rows_of(session_jobs.session_summary(spark, data))}
     for day, hour, _, session, start, *interests in sample:
         _, _, started, _, _, keywords, categories, age, *_ = summaries.pop(session)
         assert (day, hour, start) == (started.date(), started.hour, started)
@@ -55,7 +63,7 @@ def test_a_sample_fills_each_quota_and_its_detail_has_every_action(spark, output
 
     strata = {row[3]: row[:2] for row in sample}
     columns = ", ".join(session_jobs.DETAIL_COLUMNS).replace("action_time", "ts")
-    logged = duck_rows(DATA, f"SELECT {columns} FROM usable WHERE in_range")
+    logged = duck_rows(data, f"SELECT {columns} FROM usable WHERE in_range")
     expected = Counter((*strata[row[0]], *row) for row in logged if row[0] in strata)
     assert Counter(rows_of(detail)) == expected
 
@@ -74,16 +82,16 @@ def test_a_seed_fixes_an_even_sample_whatever_the_row_order(spark):
     assert np.histogram(sample, bins=4)[0] == pytest.approx(300, abs=50)
 
 
-def test_session_quantiles_are_within_one_point_of_rank(spark):
+def test_session_quantiles_are_within_one_point_of_rank(spark, large):
     lengths = defaultdict(list)
     for day, seconds, steps in duck_rows(
-        LARGE,
+        large,
         """SELECT min(ts)::DATE, date_diff('second', min(ts), max(ts)), count(*)
         FROM usable GROUP BY session_id""",
     ):
         lengths[day, "visit_length"].append(seconds)
         lengths[day, "step_length"].append(steps)
-    found = rows_of(session_jobs.approx_session_quantiles(spark, LARGE))
+    found = rows_of(session_jobs.approx_session_quantiles(spark, large))
     keys = [(*key, percentile) for key in sorted(lengths) for percentile in (50, 90, 99)]
     assert [row[:3] for row in found] == keys
     for day, measure, percentile, count, estimate in found:
@@ -93,20 +101,20 @@ def test_session_quantiles_are_within_one_point_of_rank(spark):
         assert (values <= estimate).mean() >= (percentile - 1) / 100
 
 
-def test_category_visitors_are_near_the_exact_counts(spark):
+def test_category_visitors_are_near_the_exact_counts(spark, large):
     exact = """SELECT action_date, click_category_id, count(*), count(DISTINCT account),
         count(DISTINCT nullif(session_id, ''))
         FROM logged WHERE click_category_id <> -1 GROUP BY ALL"""
-    found = rows_of(category_jobs.approx_category_visitors(spark, LARGE))
-    assert_two_estimates(found, duck_rows(LARGE, exact))
+    found = rows_of(category_jobs.approx_category_visitors(spark, large))
+    assert_two_estimates(found, duck_rows(large, exact))
 
 
-def test_ad_reach_is_near_the_exact_counts(spark):
+def test_ad_reach_is_near_the_exact_counts(spark, large):
     exact = """SELECT ad_id, click_date, count(*), count(DISTINCT user_id), (
             SELECT count(DISTINCT user_id) FROM genuine_clicks
             WHERE ad_id = today.ad_id AND click_date <= today.click_date)
         FROM genuine_clicks today GROUP BY ad_id, click_date"""
-    assert_two_estimates(rows_of(approx_ad_reach(spark, LARGE)), duck_rows(LARGE, exact))
+    assert_two_estimates(rows_of(approx_ad_reach(spark, large)), duck_rows(large, exact))
 
 
 def test_total_reach_includes_days_that_have_left_the_log(spark, awkward_shop, shop, output_dir):
@@ -117,11 +125,11 @@ def test_total_reach_includes_days_that_have_left_the_log(spark, awkward_shop, s
     assert first == ("2020-01-01", 1, 1) and second[2] == second[1] + 1
 
 
-def test_category_overlaps_are_near_the_exact_sets(spark):
+def test_category_overlaps_are_near_the_exact_sets(spark, large):
     audiences = """SELECT click_category_id, list(user_id) FROM logged
         WHERE user_id <> -1 AND click_category_id <> -1 GROUP BY 1"""
-    users = {category: set(ids) for category, ids in duck_rows(LARGE, audiences)}
-    found = rows_of(category_jobs.approx_category_overlap(spark, LARGE))
+    users = {category: set(ids) for category, ids in duck_rows(large, audiences)}
+    found = rows_of(category_jobs.approx_category_overlap(spark, large))
     pairs = list(combinations(users, 2))
     unions = [len(users[a] | users[b]) for a, b in pairs]
     assert [row[:2] for row in found] == pairs
@@ -152,11 +160,6 @@ def frequent_patterns(sequences: list[list[int]]) -> dict[tuple, int]:
     return found
 
 
-@pytest.fixture(params=["shop data", "awkward rows"])
-def data(request, awkward_shop) -> str:
-    return DATA if request.param == "shop data" else awkward_shop
-
-
 def test_frequent_sets_equal_exhaustive_search(spark, data):
     orders = "SELECT list_sort(list_distinct(order_categories)) AS ids FROM logged WHERE ids <> []"
     baskets = [ids for (ids,) in duck_rows(data, orders)]
