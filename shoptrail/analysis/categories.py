@@ -51,6 +51,7 @@ def session_category_counts(actions: DataFrame, sessions: DataFrame) -> DataFram
 
 
 def total_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add finer counts up per category."""
     return counts.groupBy(*by, "category_id").agg(*[F.sum(name).alias(name) for name in COUNTS])
 
 

@@ -14,6 +14,7 @@ STRATUM = ["start_date", "start_hour"]
 
 
 def sessions_per_hour(sessions: DataFrame) -> DataFrame:
+    """Sessions by the day and hour of their first action."""
     return _with_stratum(sessions).groupBy(*STRATUM).agg(F.count("*").alias("session_count"))
 
 

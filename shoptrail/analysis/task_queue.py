@@ -153,15 +153,19 @@ def flow_conversion(actions: DataFrame, tasks: DataFrame, dates: DataFrame) -> D
 
 def _interest_hits(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task and session: whether it searched one of the keywords or clicked a category."""
-
-    def hits(setting: str, column: str) -> DataFrame:
-        wanted = tasks.select("task_id", "start_date", "end_date", F.explode(setting).alias(column))
-        found = actions.join(wanted, column).where(_is_in_period())
-        return found.select("task_id", "session_id", F.lit(setting).alias("setting"))
-
+    columns = {"keywords": "search_keyword", "category_ids": "click_category_id"}
+    about_task, about_action = ["task_id", "start_date", "end_date"], ["session_id", "action_date"]
+    wanted = (
+        tasks.select(*about_task, *[F.col(setting).cast("array<string>") for setting in columns])
+        .unpivot(about_task, list(columns), "setting", "value")
+        .withColumn("value", F.explode("value"))
+    )
+    values = [F.col(column).cast("string").alias(setting) for setting, column in columns.items()]
     return (
-        hits("keywords", "search_keyword")
-        .unionByName(hits("category_ids", "click_category_id"))
+        actions.select(*about_action, *values)
+        .unpivot(about_action, list(columns), "setting", "value")
+        .join(wanted, ["setting", "value"])
+        .where(_is_in_period())
         .groupBy("task_id", "session_id")
         .agg(
             F.bool_or(F.col("setting") == "keywords").alias("has_keyword"),

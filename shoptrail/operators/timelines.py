@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
+from shoptrail.operators.lookups import lookup_join
 
 SLICE_SECONDS = times.HOUR
 
@@ -127,7 +128,7 @@ def join_events_ahead(
     firsts = [F.min(F.when(part, F.col(time))).over(w) for part, w in parts]
     findings = {"event_count": sum(counts), "first_event_time": F.least(*firsts)}
     found = rows.withColumns(findings).where(F.col("_ahead").isNull() & (F.col("event_count") > 0))
-    matched = probes.join(found.select(*key, time, *findings), [*key, time])
+    matched = lookup_join(probes, found.select(*key, time, *findings), [*key, time])
     return matched.select(*probes.columns, *findings)
 
 

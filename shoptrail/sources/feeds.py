@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +40,23 @@ class Feed:
     """How a streaming job takes its input.
 
     By default it consumes everything that has arrived and then stops. With ``interval``, such as
-    ``"5 seconds"``, it keeps running. ``files_per_batch`` cuts a backlog into smaller batches,
-    oldest files first. With ``ad_topic``, ad messages come from Kafka instead of from files.
+    ``"5 seconds"``, it keeps running. A backlog is taken oldest files first, in batches of
+    ``files_per_batch`` or else of ``bytes_per_batch``. With ``ad_topic``, ad messages come from
+    Kafka instead of from files.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     ad_topic: KafkaTopic | None = None
+    bytes_per_batch: int | None = 256 * 2**30
+
+    def in_arrival_order(self) -> Feed:
+        """This feed for a job whose batches must not overtake each other.
+
+        The age of a file says nothing of its rows, so a backlog is cut only if the caller vouches
+        for the order by setting ``files_per_batch``.
+        """
+        return replace(self, bytes_per_batch=None)
 
     def actions(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self._files(spark, data_dir, ACTIONS)
@@ -63,6 +73,8 @@ class Feed:
         reader = spark.readStream.schema(table.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         # A file stream refuses a plain path to a single file, but a glob matches file and folder.
         return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 

@@ -28,7 +28,6 @@ from shoptrail.sinks.ad_tables import (
 from shoptrail.sinks.serving import Edit, Store
 from shoptrail.sources.tables import AD_BLACKLIST, AD_PLACE_COUNTS, AD_USER_COUNTS
 from shoptrail.streaming.ad_totals import counted, place_edits
-from shoptrail.streaming.inputs import click_stream
 from shoptrail.streaming.runner import ONE_OFF, Batch, StreamJob, StreamSetup
 
 SLOT_SECONDS = 5
@@ -90,7 +89,7 @@ def ad_click_stream_job(
     opening = [PLACE_COUNTS.append(places), TOP_ADS.append(ads.province_top_ads(places))]
     job = StreamJob(spark, "ad_clicks", setup)
     job.store.apply(OPENING_STATE, [*_opening_users(spark, data_dir), *opening])
-    job.run(setup.feed.ad_messages(spark, data_dir), serve)
+    job.run(setup.feed.in_arrival_order().ad_messages(spark, data_dir), serve)
     return job.store.read(PLACE_COUNTS)
 
 
@@ -121,7 +120,7 @@ def _police_users(spark: SparkSession, data_dir: str, setup: StreamSetup, limit:
 
     job = StreamJob(spark, "ad_policing", setup)
     job.store.apply(OPENING_STATE, _opening_users(spark, data_dir))
-    job.run(click_stream(spark, data_dir, setup), serve)
+    job.run(ads.decode_clicks(setup.feed.in_arrival_order().ad_messages(spark, data_dir)), serve)
     return job.store
 
 

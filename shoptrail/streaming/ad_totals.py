@@ -98,7 +98,7 @@ def ad_stream_watermarked_trend(
     For billing, where a closed minute must never change again: clicks that arrive after their
     minute has closed are not counted. The blacklist is read when the job starts.
     """
-    clicks = click_stream(spark, data_dir, setup)
+    clicks = ads.decode_clicks(setup.feed.in_arrival_order().ad_messages(spark, data_dir))
     minutes = (
         ads.without_blacklisted(clicks, AD_BLACKLIST.read(spark, data_dir))
         .withWatermark("click_time", lateness)

@@ -1,4 +1,4 @@
-"""The jobs that write, on a log small enough to work out by hand."""
+"""The jobs that write, on a made-up log small enough to work out by hand."""
 
 from __future__ import annotations
 
@@ -254,6 +254,7 @@ def test_a_task_may_leave_its_keys_unquoted():
     assert Task.from_json(text) == Task("2020-10-01", "2020-12-30", keywords=('size: "a: b"',))
 
 
+# These broken tasks are made up for the test.
 @pytest.mark.parametrize(
     "text",
     [

@@ -151,6 +151,15 @@ def test_a_cut_inside_the_slot_that_lists_a_user_loses_none_of_it(spark, shop, o
     assert rows_of(counts) == [("2020-12-28", 1, 1, 4)]
 
 
+def test_a_backlog_is_cut_by_size_only_where_order_does_not_matter(spark, shop, output_dir):
+    shop.add(AD_MESSAGES, [click(1, 60)]).add(AD_MESSAGES, [click(2, 0)])
+    setup = StreamSetup(output_dir, Feed(bytes_per_batch=1))
+    ad_intake.ad_stream_ingest(spark, shop.path, setup)
+    assert len(AppendFolder(spark, f"{output_dir}/ad_ingest/clicks").parts()) == 2
+    listed = ad_policing.ad_stream_blacklist_detect(spark, shop.path, setup, limit=1)
+    assert rows_of(listed) == [(1, NOON)]
+
+
 def test_the_whole_ad_job_takes_over_entries_made_by_hand(spark, shop, output_dir):
     job, setup = ad_policing.ad_click_stream_job, StreamSetup(output_dir)
     job(spark, shop.add(AD_MESSAGES, [click(1, 0)]).path, setup)
