@@ -161,10 +161,13 @@ def _interest_hits(actions: DataFrame, tasks: DataFrame) -> DataFrame:
         .withColumn("value", F.explode("value"))
     )
     values = [F.col(column).cast("string").alias(setting) for setting, column in columns.items()]
-    return (
+    shown = (
         actions.select(*about_action, *values)
         .unpivot(about_action, list(columns), "setting", "value")
-        .join(wanted, ["setting", "value"])
+        .where(F.col("value").isNotNull())
+    )
+    return (
+        lookup_join(shown, wanted, ["setting", "value"])
         .where(_is_in_period())
         .groupBy("task_id", "session_id")
         .agg(
