@@ -1,66 +1,73 @@
-"""Connected components of nodes that are linked by sharing a group."""
+"""Connected components of nodes that are linked directly or by sharing a group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import lookup_join
-from shoptrail.workspace import materialize
+from shoptrail.operators.lookups import salted_join
+from shoptrail.workspace import Scratch, materialize, shuffle_partitions
 
 
 def connected_components(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Give each ``node`` its ``component`` (the smallest node in it) and ``component_size``.
 
-    A group links its nodes to its smallest one only, never to each other. The links are then
-    rewired until each component is one star, by the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond", 2014. The number of passes grows with the
-    logarithm of the longest chain, and no node's neighbours are ever listed in one place.
+    A group links its nodes to its smallest one only, never to each other.
     """
     members = materialize(members.select(*group, node).distinct())
-    hubs = members.groupBy(*group).agg(F.min(node).alias("low"), F.count("*").alias("size"))
-    links = (
-        lookup_join(members, hubs.where(F.col("size") > 1), group)
-        .select(F.col(node).alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
-    )
-    stars = _into_stars(links).toDF(node, "component")
+    hubs = members.groupBy(*group).agg(F.min(node).alias("hub"), F.count("*").alias("size"))
+    links = salted_join(members, hubs.where(F.col("size") > 1), group, node).select(node, "hub")
+    stars = smallest_reachable(links).withColumnRenamed("node", node)
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     placed = members.select(node).distinct().join(stars, node, "left")
     placed = placed.withColumn("component", F.coalesce("component", node))
-    sized = lookup_join(placed, sizes, ["component"], "left").fillna(1, ["component_size"])
+    sized = salted_join(placed, sizes, ["component"], node, "left").fillna(1, ["component_size"])
     return sized.select(node, "component", "component_size")
 
 
-def _into_stars(links: DataFrame) -> DataFrame:
-    links = materialize(links.distinct())
-    while True:
-        rewired = _small_star(_large_star(links)).groupBy("high", "low")
-        flagged = materialize(rewired.agg(F.bool_or("moved").alias("moved")))
-        links = flagged.drop("moved")
-        if flagged.where("moved").isEmpty():
-            return links
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For the two-column ``links``, each ``node`` and its ``component``: the least node it reaches.
+
+    A component's own least node has no row. The links are rewired until each component is one
+    star, by the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014. The number of passes grows with the logarithm of the longest chain,
+    and no node's neighbours are ever listed in one place.
+    """
+    ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
+    downhill = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low")
+    passes = Scratch()
+    links = passes.replace(downhill.distinct())
+    while not _are_stars(links):
+        links = passes.replace(_small_star(_large_star(links)).distinct())
+    return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.where("is_high = 1 AND n > 1").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup_join(links, lowest, ["low"], "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    handed_on = salted_join(links, lowest, ["low"], "high", "left")
+    return handed_on.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node, and its smaller neighbours, to the smallest of them."""
-    moves = F.col("low") != F.col("lowest")
-    return lookup_join(links, _lowest_neighbours(links), ["high"]).select(
-        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        (F.col("moved") | moves).alias("moved"),
-    )
+    """Link each node, and its smaller neighbours, to the smallest of them.
+
+    The neighbours are first merged in shares, so that a node with very many keeps one per share.
+    """
+    share = F.pmod(F.xxhash64("low"), F.lit(shuffle_partitions(links.sparkSession)))
+    for neighbours in (Window.partitionBy("high", share), Window.partitionBy("high")):
+        lowest = F.min("low").over(neighbours)
+        links = links.select(
+            F.when(F.col("low") == lowest, F.col("high")).otherwise(F.col("low")).alias("high"),
+            lowest.alias("low"),
+        )
+    return links

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import measure
+from shoptrail.workspace import measure, shuffle_partitions
 
 # The HOT_KEYS busiest keys are each spread over SALTS join keys, if they have MIN_HOT_ROWS.
 HOT_KEYS = 200
@@ -40,6 +40,24 @@ def lookup_join(
     return rows.withColumn("_salt", one_salt).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals each key's rows out by their column ``spread_by``.
+
+    An entry of ``table`` is copied once for each salt that its rows use, so a rare key costs one
+    copy and a busy key reaches every task. No key needs to be known as busy beforehand. ``rows``
+    is read twice, the second time for two columns only, and should be a stored table.
+    """
+    key = list(key)
+    if _is_broadcast(table):
+        return rows.join(table, key, how)
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def _is_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -57,11 +57,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark knows the table's true size when it
     decides whether a join may broadcast it. The table is removed when the application ends.
     """
-    spark = frame.sparkSession
-    table = OwnPath(Location(spark, f"{shared_folder(spark)}/shoptrail"), "table")
-    frame.write.parquet(table.url)
-    table.remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(table.url)
+    return Scratch().save(frame)
+
+
+class Scratch:
+    """Intermediate tables that are removed as soon as nothing will read them again.
+
+    As a context manager it removes its tables when the block ends.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[OwnPath] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(len(self._tables))
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        spark = frame.sparkSession
+        table = OwnPath(Location(spark, f"{shared_folder(spark)}/shoptrail"), "table")
+        frame.write.parquet(table.url, compression="zstd")
+        table.remove_at_exit()
+        self._tables.append(table)
+        return spark.read.schema(frame.schema).parquet(table.url)
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Save one pass of a loop, then remove the tables of the passes before it."""
+        saved = self.save(frame)
+        self._release(len(self._tables) - 1)
+        return saved
+
+    def _release(self, count: int) -> None:
+        for table in self._tables[:count]:
+            table.remove()
+        del self._tables[:count]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
