@@ -30,7 +30,7 @@ from shoptrail.llm.batches import (
     sliced,
 )
 from shoptrail.llm.vocabulary import SPLIT_PATTERN
-from shoptrail.llm.words import Words, spaced_chunks, substitute
+from shoptrail.llm.words import Words, byte_level_chunks, substitute
 
 _TEXT_BYTES = 16 << 20
 _WORDS_PER_ROW = 1024
@@ -145,7 +145,7 @@ def _split(batches: Batches) -> Batches:
         return pa.record_batch(filled, schema=schema)
 
     for batch in sliced(batches, "text", _TEXT_BYTES):
-        chunks = spaced_chunks(batch["text"])
+        chunks = byte_level_chunks(batch["text"])
         words = _split_chunks(chunks.distinct, pattern)
         bounds = np.append(np.arange(0, len(words.distinct) + 1, _WORDS_PER_ROW), len(words.distinct))
         yield rows(len(bounds) - 1, words=list_array(words.distinct.view(pa.binary()), bounds))

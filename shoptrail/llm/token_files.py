@@ -13,6 +13,7 @@ A token folder holds two Parquet tables, so Spark's own commit protocol covers l
 
 from __future__ import annotations
 
+import os
 import zlib
 from itertools import pairwise
 from pathlib import Path
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from shoptrail.llm import documents
 from shoptrail.llm.batches import Batches, binary_array, binary_parts, offsets_of, sliced
 from shoptrail.llm.rans import CorruptBlock, RansCoder, scale_frequencies
-from shoptrail.llm.words import Words, spaced_chunks, substitute
+from shoptrail.llm.words import Words, as_strings, byte_level_chunks, substitute
 from shoptrail.workspace import Scratch, shuffle_partitions
 
 _FREQUENCIES = "token_id int, frequency bigint"
@@ -34,8 +35,8 @@ _BLOCKS = (
     "shard int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "checkpoint binary, stream binary, checksum bigint"
 )
-_TEXT_BYTES = 16 << 20
-_CHUNKS_PER_CALL = 512
+_TEXT_BYTES = 32 << 20
+_CHUNKS_PER_CALL = 128
 
 
 def write_token_files(
@@ -121,11 +122,13 @@ def _tokenize(batches: Batches, definition: str, end_id: int, id_type: np.dtype)
 class _Encoder:
     """Runs a tokenizer over the distinct parts of a batch of texts.
 
-    For plain byte-level BPE the parts are chunks between spaces, which repeat a great deal. Any
-    other tokenizer may look across spaces, so its parts are whole texts.
+    For plain byte-level BPE the parts are chunks of about a word, which repeat a great deal. Any
+    other tokenizer may look across words, so its parts are whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -142,26 +145,30 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The texts' parts, the ids of all distinct parts, and each part's offset into them."""
         if self._is_byte_level:
-            chunks = spaced_chunks(texts)
+            chunks = byte_level_chunks(texts)
             return chunks, *self._encode_chunks(chunks)
         whole = Words.of(texts, np.arange(len(texts) + 1))
-        ids = [self._ids(text.as_py()) for text in whole.distinct]
+        ids = [self._ids([text.as_py()]) for text in whole.distinct]
         return whole, np.concatenate(ids), offsets_of([len(part) for part in ids])
 
     def _encode_chunks(self, chunks: Words) -> tuple[np.ndarray, np.ndarray]:
         """Encode many chunks per call, and tell them apart again by the bytes of their tokens."""
-        data, offsets = binary_parts(chunks.distinct)
-        # A chunk that opens a text may lack the space that would part it from the one before.
-        openers = chunks.codes[chunks.offsets[:-1][np.diff(chunks.offsets) > 0]]
-        calls = np.unique([*openers, *range(0, len(offsets), _CHUNKS_PER_CALL), len(offsets) - 1])
-        found = [self._ids(data[a:b].tobytes().decode()) for a, b in pairwise(offsets[calls])]
+        found = [
+            self._ids(as_strings(chunks.distinct[start : start + _CHUNKS_PER_CALL]))
+            for start in range(0, len(chunks.distinct), _CHUNKS_PER_CALL)
+        ]
         ids = np.concatenate([np.empty(0, np.int32), *found])
-        used, codes = np.unique(ids, return_inverse=True)
-        sizes = np.array([len(self._tokenizer.id_to_token(id_)) for id_ in used.tolist()], int)
-        return ids, np.searchsorted(offsets_of(sizes[codes]), offsets)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        sizes = np.bincount(ids)
+        used = np.flatnonzero(sizes)
+        sizes[used] = [len(self._tokenizer.id_to_token(id_)) for id_ in used.tolist()]
+        return ids, np.searchsorted(offsets_of(sizes[ids]), binary_parts(chunks.distinct)[1])
+
+    def _ids(self, parts: list[str]) -> np.ndarray:
+        """The ids of the parts, each encoded on its own."""
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.int32)
 
 
 def _count_ids(tokens: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:

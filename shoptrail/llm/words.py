@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from shoptrail.llm.batches import (
+    SLICE_BYTES,
     binary_array,
     binary_parts,
     offsets_of,
@@ -18,8 +21,12 @@ from shoptrail.llm.batches import (
     spans_within,
 )
 
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_BYTES = np.arange(256)
+_IS_ALPHANUMERIC = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
+_IS_MARK = (_BYTES < 128) & ~_IS_ALPHANUMERIC
+_IS_BLANK = np.isin(_BYTES, list(b" \t\n\r"))
+# The bytes left out are those with which white space beyond ASCII starts.
+_IS_VISIBLE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_SLICE = 1 << 18
 
 
@@ -47,23 +54,27 @@ def lower_case_words(texts: pa.Array) -> Words:
     """The runs of characters between white space, in lower case."""
     pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
     is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    return Words.of(pieces.flatten().filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()])
+    offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
+    return Words.of(pieces.flatten().filter(is_word), offsets)
 
 
-def spaced_chunks(texts: pa.Array) -> Words:
-    """Cut texts before spaces that precede a visible character, losing nothing.
+def byte_level_chunks(texts: pa.Array) -> Words:
+    """Cut texts, losing nothing, wherever ASCII alone shows that byte-level BPE starts a new word.
 
-    Byte-level BPE starts a new word at each such space, so the chunks can be encoded on their own.
+    That is where a letter or digit meets another character, before the last blank ahead of a
+    visible character, and after that blank unless it is a space. Chunks can be encoded on their own.
     """
     data, offsets = binary_parts(texts)
-    is_visible = np.arange(256) > ord(" ")
-    is_visible[_WIDE_SPACE_LEADS] = False
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = is_visible[data[1:][spaces]]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Words.of(binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets))
+    for start in range(1, len(data) - 1, SLICE_BYTES):
+        at = start + np.flatnonzero(_IS_MARK[data[:-1][start : start + SLICE_BYTES]])
+        is_last_blank = _IS_BLANK[data[at]] & _IS_VISIBLE[data[at + 1]] & ~is_cut[at + 1]
+        is_cut[at[is_last_blank | _IS_ALPHANUMERIC[data[at - 1]]]] = True
+        is_cut[at[is_last_blank & (data[at] != ord(" "))] + 1] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunk_offsets = np.searchsorted(cuts, offsets.astype(np.int32))
+    return Words.of(binary_array(data, cuts).view(pa.string()), chunk_offsets)
 
 
 def substitute(
@@ -75,5 +86,11 @@ def substitute(
     return values[ragged_range(starts, lengths)], offsets_of(lengths)[offsets]
 
 
-def hash_words(words: Iterable[str], seed: int = 0) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(word.encode(), seed) for word in words), np.uint64)
+def as_strings(words: pa.Array) -> list[str]:
+    """Like ``to_pylist``, but without building an Arrow scalar for every word."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def hash_words(words: pa.Array, seed: int = 0) -> np.ndarray:
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, repeat(seed)), np.uint64, len(words))
