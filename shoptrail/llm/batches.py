@@ -49,8 +49,8 @@ def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0]
 
 
-def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+def list_array(values: np.ndarray | pa.Array, offsets: Sequence[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,21 +1,26 @@
 """Byte-level BPE whose merges, and whose decoding, are Spark higher-order functions.
 
-Nothing is shuffled. Within each task, a batch of texts is cut into words and sent on as a few rows
-of distinct words followed by one row of word codes per document. Spark folds the ranked merges over
-each distinct word, and a last step puts the words' ids in the place of the codes.
+Texts are never shuffled. Spark folds the ranked merges over the corpus's commonest distinct words
+once, into a lexicon of bounded size. Each task then sends on a batch of texts as a few rows of the
+distinct words that the lexicon lacks, followed by one row of word codes per document. Those words
+are folded on the way, and a last step puts the words' ids in the place of the codes.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
+import math
 import zlib
 from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +35,22 @@ from shoptrail.llm.batches import (
     sliced,
 )
 from shoptrail.llm.vocabulary import SPLIT_PATTERN
-from shoptrail.llm.words import Words, byte_level_chunks, substitute
+from shoptrail.llm.words import Words, as_strings, byte_level_chunks, substitute
+from shoptrail.workspace import Scratch, shuffle_partitions
 
-_TEXT_BYTES = 16 << 20
+# The fold takes time in the square of a word's length. A longer word, which is a blob and not
+# language, is first cut at the very boundaries that its merges would leave.
+MAX_FOLDED_CHARS = 1024
+
+_TEXT_BYTES = 32 << 20
+_MAX_LEXICON_BYTES = 48
 _WORDS_PER_ROW = 1024
 _CODE_BYTES = 1 << 20
 
 # While a word is folded, each piece is one number: the rank of its merge with the next piece in the
 # high bits and its first byte's position in the low bits. The least number is the next merge.
-_POSITION_BITS = 32
-_NO_MERGE = 1 << 30
+_POSITION_BITS = 16
+_NO_MERGE = 1 << 40
 
 
 class BytePairCodec:
@@ -49,28 +60,47 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("the ranks must hold every single byte")
         # Spark searches a map from its start, so the rank map is cut into small maps by CRC-32.
-        self._bucket_count = 1 << max(len(ranks).bit_length() - 1, 0)
-        buckets = [[] for _ in range(self._bucket_count)]
+        self._bucket_mask = (1 << len(ranks).bit_length()) - 1
+        buckets = [{} for _ in range(self._bucket_mask + 1)]
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
+            buckets[zlib.crc32(piece) & self._bucket_mask][piece.hex().upper()] = rank
             pieces[rank] = base64.b64encode(piece).decode()
-            buckets[zlib.crc32(piece) % self._bucket_count].append((piece, rank))
-        self._rank_maps = _literal(
-            [{piece.hex().upper(): rank for piece, rank in bucket} for bucket in buckets],
-            "array<map<string,bigint>>",
-        )
+        self._ranks = dict(ranks)
+        self._rank_maps = _literal(buckets, "array<map<string,bigint>>")
         self._pieces = _literal(pieces, "array<binary>")
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, lexicon_words: int = 1 << 20) -> DataFrame:
         """The ``doc_id`` and the token ``ids`` of each row's whole text, without special tokens.
 
-        A null or empty text has no ids. Repeated rows and null ids are encoded like any other, and
-        no rows give no rows. A word's cost grows with the square of its length.
+        ``lexicon_words`` bounds what is broadcast; it changes the speed and never the ids. A null or
+        empty text has no ids. Repeated rows and null ids are encoded like any other, and no rows
+        give no rows.
         """
+        context = docs.sparkSession.sparkContext
         texts = docs.select(documents.doc_id(), documents.text())
-        split = texts.mapInArrow(_split, "doc_id bigint, codes binary, words array<binary>")
-        folded = split.withColumn("words", F.transform("words", self.encode_word))
-        return folded.mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+        ranks = context.broadcast(self._ranks)
+
+        def spell(batches: Batches) -> Batches:
+            return (b.append_column("words", _words_of(b["chunk"], ranks)) for b in batches)
+
+        with Scratch() as scratch:
+            common = _common_chunks(texts, lexicon_words, scratch)
+            spelled = common.mapInArrow(spell, "chunk string, words array<binary>")
+            lexicon = spelled.select("chunk", self._fold(F.col("words")).alias("ids")).toArrow()
+        chunks, ids = (context.broadcast(column.combine_chunks()) for column in lexicon.columns)
+
+        def split(batches: Batches) -> Batches:
+            return _split(batches, chunks.value, ranks)
+
+        def assemble(batches: Batches) -> Batches:
+            return _assemble(batches, ids.value)
+
+        return (
+            texts.mapInArrow(split, "doc_id bigint, codes binary, words array<array<binary>>")
+            .withColumn("words", F.transform("words", lambda words: self._fold(words)))
+            .mapInArrow(assemble, "doc_id bigint, ids array<int>")
+        )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Ids without a piece add nothing."""
@@ -78,48 +108,95 @@ class BytePairCodec:
         pieces = F.transform(ids, lambda id_: F.get(self._pieces, id_).cast("string"))
         return F.array_join(pieces, "").cast("binary")
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of one word: merge the leftmost pair of least rank until no pair has a rank."""
-        size = F.length(word)
-
-        def piece(start: Column, merged_end: Column) -> Column:
-            rank = F.when(merged_end <= size, self._rank(word, start, merged_end))
-            return F.shiftleft(F.coalesce(rank, F.lit(_NO_MERGE)), _POSITION_BITS) + start
-
-        def merge(pieces: Column, at: Column) -> Column:
-            """Drop the piece after ``at``, and rank ``at`` and the piece before it anew."""
-            return F.transform(
-                F.filter(pieces, lambda _, index: index != at + 1),
-                lambda old, index: F.when(
-                    index.between(at - 1, at),
-                    piece(_position(old), _position(F.get(pieces, index + 3))),
-                ).otherwise(old),
-            )
-
-        def step(pieces: Column, _: Column) -> Column:
-            best = F.array_min(pieces)
-            at = F.array_position(pieces, best).cast("int") - 1
-            can_merge = best < _NO_MERGE << _POSITION_BITS
-            return F.when(can_merge, _let(at, lambda at: merge(pieces, at))).otherwise(pieces)
-
-        def ids(pieces: Column) -> Column:
-            return F.transform(
-                F.slice(pieces, 1, F.size(pieces) - 1),
-                lambda left, index: self._rank(word, _position(left), _position(pieces[index + 1])),
-            )
-
-        # The last entry only marks the end of the word.
-        single_bytes = F.transform(F.sequence(F.lit(0), size), lambda at: piece(at, at + 2))
-        folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, step, ids)
-        whole = self._rank(word, F.lit(0), size)
-        return _let(whole, lambda id_: F.when(id_.isNull(), folded).otherwise(F.array(id_))).cast(
-            "array<int>"
+    def with_digests(self, encoded: DataFrame) -> DataFrame:
+        """Add ``n_tokens`` and the SHA-256 of the spaced decimal ``ids`` and of their decoding."""
+        return encoded.withColumns(
+            {
+                "n_tokens": F.size("ids").cast("bigint"),
+                "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+                "decoded_sha256": F.sha2(self.decode(F.col("ids")), 256),
+            }
         )
 
-    def _rank(self, word: Column, start: Column, end: Column) -> Column:
-        part = F.substring(word, start + 1, end - start)
-        bucket = F.crc32(part).bitwiseAND(self._bucket_count - 1).cast("int")
-        return F.get(self._rank_maps, bucket)[F.hex(part)]
+    def _fold(self, words: Column) -> Column:
+        """The ids of an array of words."""
+
+        def fold_all(maps: Column) -> Column:
+            def rank_of(piece: Column) -> Column:
+                bucket = F.crc32(piece).bitwiseAND(self._bucket_mask).cast("int")
+                return F.get(maps, bucket)[F.hex(piece)]
+
+            return F.flatten(F.transform(words, lambda word: fold_merges(word, rank_of)))
+
+        return _let(self._rank_maps, fold_all)
+
+
+def fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
+    """The ids of a word's bytes: merge the leftmost pair of least rank until no pair has a rank.
+
+    A word that is itself a piece is that one token.
+    """
+    size = F.length(word)
+
+    def rank(start: Column, length: Column) -> Column:
+        return _let(F.substring(word, start, length), rank_of)
+
+    def ranked(start: Column, pair_rank: Column) -> Column:
+        return F.shiftleft(F.coalesce(pair_rank, F.lit(_NO_MERGE)), _POSITION_BITS) + start
+
+    def merge(pieces: Column, at: Column) -> Column:
+        """Drop the piece after ``at``, and rank ``at`` and the piece before it anew."""
+
+        def anew(index: Column) -> Column:
+            start, end = _position(F.get(pieces, index)), _position(F.get(pieces, index + 3))
+            return ranked(start, rank(start, end - start))
+
+        rest = F.slice(pieces, at + 3, size)
+        return F.concat(F.slice(pieces, 1, at - 1), F.array(anew(at - 1), anew(at)), rest)
+
+    def step(pieces: Column, _: Column) -> Column:
+        def apply(best: Column) -> Column:
+            at = F.array_position(pieces, best).cast("int") - 1
+            merged = _let(at, lambda at: merge(pieces, at))
+            return F.when(best < _NO_MERGE << _POSITION_BITS, merged).otherwise(pieces)
+
+        return _let(F.array_min(pieces), apply)
+
+    def ids(pieces: Column) -> Column:
+        def id_of(piece: Column, index: Column) -> Column:
+            return rank(_position(piece), _position(pieces[index + 2]) - _position(piece))
+
+        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), id_of)
+
+    def single_byte(start: Column) -> Column:
+        return F.when(start > 0, ranked(start, F.when(start < size, rank(start, F.lit(2)))))
+
+    # A null stands before the first byte, and one more entry marks the end of the word.
+    unmerged = F.transform(F.sequence(F.lit(0), size + 1), single_byte)
+    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), unmerged, step, ids)
+    whole = rank_of(word)
+    return F.when(whole.isNull(), folded).otherwise(F.array(whole)).cast("array<int>")
+
+
+def cut_into_pieces(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """What :func:`fold_merges` leaves of a word, worked out with a heap of its pairs."""
+    after, before, pairs = list(range(1, len(word) + 2)), list(range(-1, len(word))), []
+
+    def offer(start: int) -> None:
+        if start >= 0 and (end := after[after[start]]) <= len(word) and word[start:end] in ranks:
+            heapq.heappush(pairs, (ranks[word[start:end]], start, end))
+
+    for start in range(len(word)):
+        offer(start)
+    cuts = dict.fromkeys(range(len(word) + 1))
+    while pairs:
+        _, start, end = heapq.heappop(pairs)
+        if start in cuts and after[after[start]] == end:
+            del cuts[after[start]]
+            after[start], before[end] = end, start
+            offer(before[start])
+            offer(start)
+    return [word[start:end] for start, end in pairwise(cuts)]
 
 
 def _literal(value: object, kind: str) -> Column:
@@ -128,53 +205,84 @@ def _literal(value: object, kind: str) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``."""
-    return F.transform(F.array(value), body)[0]
+    """Evaluate ``value`` once for all its uses in ``body``: a fold over nothing binds it."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def _position(piece: Column) -> Column:
     return piece.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
 
 
-def _split(batches: Batches) -> Batches:
-    pattern = regex.compile(SPLIT_PATTERN)
-    schema = pa.schema({"doc_id": pa.int64(), "codes": pa.binary(), "words": pa.list_(pa.binary())})
+def _common_chunks(texts: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+    """At most ``limit`` short chunks: those that the most batches of texts have."""
+
+    def distinct(batches: Batches) -> Batches:
+        for batch in sliced(batches, "text", _TEXT_BYTES):
+            yield pa.record_batch({"chunk": byte_level_chunks(batch["text"]).distinct})
 
-    def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
-        filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
-        return pa.record_batch(filled, schema=schema)
+    levelled = scratch.save(
+        texts.select("text")
+        .mapInArrow(distinct, "chunk string")
+        .where(F.octet_length("chunk") <= _MAX_LEXICON_BYTES)
+        .groupBy("chunk")
+        .agg(F.floor(8 * F.log2(F.count("*"))).alias("level"))
+    )
+    total, lowest = 0, math.inf
+    for level, count in sorted(levelled.groupBy("level").count().collect(), reverse=True):
+        if (total := total + count) <= limit:
+            lowest = level
+    common = levelled.where(F.col("level") >= lowest).select("chunk")
+    return common.repartition(shuffle_partitions(texts.sparkSession), "chunk")
+
+
+def _words_of(chunks: pa.Array, ranks: Broadcast) -> pa.ListArray:
+    """The matches of the split pattern in each chunk; most chunks are a single one."""
+    find_words = regex.compile(SPLIT_PATTERN).findall
+
+    def foldable(word: str) -> list[str] | list[bytes]:
+        is_short = len(word) <= MAX_FOLDED_CHARS
+        return [word] if is_short else cut_into_pieces(word.encode(), ranks.value)
+
+    def words(chunk: str) -> list[str | bytes]:
+        if len(chunk) <= MAX_FOLDED_CHARS:
+            return find_words(chunk)
+        return [part for word in find_words(chunk) for part in foldable(word)]
+
+    return pa.array([words(chunk) for chunk in as_strings(chunks)], pa.list_(pa.binary()))
+
+
+def _split(batches: Batches, lexicon: pa.Array, ranks: Broadcast) -> Batches:
+    kinds = {"doc_id": pa.int64(), "codes": pa.binary(), "words": pa.list_(pa.list_(pa.binary()))}
+
+    def rows(count: int, **given: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({name: pa.nulls(count, kind) for name, kind in kinds.items()} | given)
 
     for batch in sliced(batches, "text", _TEXT_BYTES):
         chunks = byte_level_chunks(batch["text"])
-        words = _split_chunks(chunks.distinct, pattern)
-        bounds = np.append(np.arange(0, len(words.distinct) + 1, _WORDS_PER_ROW), len(words.distinct))
-        yield rows(len(bounds) - 1, words=list_array(words.distinct.view(pa.binary()), bounds))
+        known = pc.index_in(chunks.distinct, lexicon)
+        missing = chunks.distinct.filter(known.is_null())
+        entries = known.fill_null(-1).to_numpy().copy()
+        entries[entries < 0] = len(lexicon) + np.arange(len(missing))
+        for start in range(0, len(missing), _WORDS_PER_ROW):
+            words = _words_of(missing[start : start + _WORDS_PER_ROW], ranks)
+            yield rows(1, words=list_array(words, [0, len(words)]))
         for part, codes, offsets in chunks.slices():
-            coded = binary_array(*substitute(codes, offsets, words.codes, words.offsets))
+            coded = binary_array(entries[codes], offsets)
             yield rows(len(coded), doc_id=batch["doc_id"][part], codes=coded)
 
 
-def _split_chunks(chunks: pa.Array, pattern: regex.Pattern) -> Words:
-    parts = [
-        pa.array(map(pattern.findall, chunks[start : start + 8192].to_pylist()), pa.list_(pa.string()))
-        for start in range(0, len(chunks) + 1, 8192)
-    ]
-    lists = pa.concat_arrays(parts)
-    return Words.of(lists.flatten(), lists.offsets.to_numpy())
-
-
-def _assemble(batches: Batches) -> Batches:
-    """Read the rows of :func:`_split` in order: each document uses the words sent last."""
-    arriving, vocabulary = [], None
+def _assemble(batches: Batches, lexicon: pa.ListArray) -> Batches:
+    """Read the rows of :func:`_split` in order: codes beyond the lexicon mean the words sent last."""
+    arriving, entries = [], list_parts(lexicon)
     for batch in sliced(batches, "codes", _CODE_BYTES):
         is_document = batch["codes"].is_valid().to_numpy(zero_copy_only=False)
         for start, stop in pairwise(run_bounds(is_document)):
             rows = batch[start:stop]
             if not is_document[start]:
-                arriving.append(rows["words"].flatten())
+                arriving.append(rows["words"].flatten().cast(lexicon.type))
                 continue
             if arriving:
-                arriving, vocabulary = [], list_parts(pa.concat_arrays(arriving))
+                arriving, entries = [], list_parts(pa.concat_arrays([lexicon, *arriving]))
             data, offsets = binary_parts(rows["codes"])
-            ids = list_array(*substitute(data.view(np.int32), offsets // 4, *vocabulary))
+            ids = list_array(*substitute(data.view(np.int32), offsets // 4, *entries))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})

@@ -30,6 +30,23 @@ def sha256(content: Column) -> Column:
     return F.coalesce(F.unhex(F.sha2(content, 256)), F.lit(b""))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One ``document`` (a struct of all columns) per ``identity`` (the id and the text's hash).
+
+    Repeats are dropped within each task first. Of rows that differ in other columns only, the same
+    one stays in every run.
+    """
+    details = F.xxhash64(F.col("document").dropFields("text").cast("string"))
+    rows = _identified(docs).withColumn("details", details)
+    return top_per_group(rows, ["identity"], ["details"], 1, "rank").drop("details", "rank")
+
+
+def without_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` does not name."""
+    named = verdicts.select(F.struct("doc_id", "text_hash").alias("identity"))
+    return _identified(docs).join(named, "identity", "anti").select("document.*")
+
+
 def select_documents(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
     """Each document as often as its verdicts say, with exactly the columns of ``docs``.
 
@@ -41,11 +58,10 @@ def select_documents(docs: DataFrame, verdicts: DataFrame, copies: Column) -> Da
         .agg(F.sum(copies.cast("bigint")).alias("copies"))
         .where(F.col("copies") > 0)
     )
-    rows = docs.select(
-        F.struct(doc_id(), text_hash()).alias("identity"), F.struct("*").alias("document")
-    ).withColumn("details", F.xxhash64(F.col("document").dropFields("text").cast("string")))
-    one_each = top_per_group(rows, ["identity"], ["details"], 1, "rank")
-    repeated = one_each.join(wanted, "identity").select(
-        "document", F.explode(F.sequence(F.lit(1), "copies"))
-    )
-    return repeated.select("document.*")
+    chosen = distinct_documents(docs).join(wanted, "identity")
+    return chosen.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    identity = F.struct(doc_id(), text_hash()).alias("identity")
+    return docs.select(identity, F.struct("*").alias("document"))

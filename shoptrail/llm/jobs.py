@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import vocabulary
+from shoptrail.llm import toxicity, vocabulary
 from shoptrail.llm.byte_pairs import BytePairCodec
 from shoptrail.llm.exact_dedup import exact_duplicates
+from shoptrail.llm.jaccard_join import jaccard_join
 from shoptrail.llm.mixing import Source, mix_sources
+from shoptrail.llm.nn_descent import near_duplicate_vectors
 from shoptrail.llm.sharding import shard_documents
 from shoptrail.llm.token_files import read_token_files, write_token_files
 from shoptrail.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -26,6 +28,22 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+# DuckDB SQL for the part of ``url_verdicts`` that the rules decide.
+RULE_VERDICTS_SQL = """
+WITH rules(domain, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), parts AS (
+    SELECT page_id,
+           lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -36,6 +54,11 @@ def cycling_weights(sources: list[Source]) -> list[int]:
     return [1 + index % 3 for index in range(len(sources))]
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of 0.93 or more, and its component."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in sixteen shards of near-equal bytes; equal texts share a shard."""
     placed = shard_documents(read_table(spark, data_dir, "documents"), shard_count=SHARD_COUNT)
@@ -70,29 +93,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links to others with 0.8 or more of its five-word shingles, and its class."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     mix = mix_sources(read_table(spark, data_dir, "documents"), cycling_weights)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a network that has not seen the held-out third of the labels.
+
+    ``predicted`` applies the standard threshold, and ``rejected`` that of the document's language.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.judge_toxicity(docs, labels.where(~toxicity.is_held_out())).select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.STANDARD_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document and decode it again; return digests of the ids and of the bytes."""
     codec = BytePairCodec(vocabulary.default_ranks(tokenizer_dir))
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *round_trip_digests(codec)
-    )
-
-
-def round_trip_digests(codec: BytePairCodec) -> list[Column]:
-    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of the column ``ids``."""
-    return [
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    ]
+    encoded = codec.encode(read_table(spark, data_dir, "documents"))
+    return codec.with_digests(encoded).drop("ids")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
