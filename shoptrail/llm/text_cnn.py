@@ -40,6 +40,9 @@ _EXPLAINING_ROUNDS = 30
 _MAX_STRENGTH = 0.3
 _LEAK = 0.01
 
+# How many buckets may be expected to look lopsided by chance.
+_FALSE_BUCKETS = 0.1
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -201,7 +204,7 @@ def _telling_buckets(
 
     Max pooling would memorise any rare word of a positive text. So the buckets first compete to
     explain those texts, in a noisy-OR fitted by expectation maximisation, and a word that merely
-    stands beside better evidence fades out.
+    stands beside better evidence fades out, unless it is too lopsided to be chance.
     """
     positive = list(_bucket_sets(texts.filter(labels)))
     found = np.concatenate([np.empty(0, np.uint64), *positive])
@@ -214,22 +217,31 @@ def _telling_buckets(
         at = np.searchsorted(buckets[:-1], bucket_set).astype(np.int32)
         return at[buckets[at] == bucket_set]
 
-    seen = hits.copy()
+    seen, occurrences = hits.copy(), len(found) + 1
     for bucket_set in _bucket_sets(texts.filter(~labels)):
         seen[places(bucket_set)] += 1
-    purity = hits / (seen + 1)
-    causes = [at[purity[at] > 0.5] for at in map(places, positive)]
+        occurrences += len(bucket_set)
+    purity, usual = hits / (seen + 1), len(found) / occurrences
+    is_suspect = purity > (1 + usual) / 2
+    causes = [at[is_suspect[at]] for at in map(places, positive)]
     text, cause = np.repeat(np.arange(len(causes)), list(map(len, causes))), np.concatenate(causes)
     strength = ceiling = _MAX_STRENGTH * purity
     for _ in range(_EXPLAINING_ROUNDS):
         explained = 1 - (1 - _LEAK) * np.exp(np.bincount(text, np.log1p(-strength[cause])))
         credit = strength * np.bincount(cause, 1 / explained[text], len(buckets))
         strength = np.clip((credit - settings.min_credit) / (seen + 1), 0, ceiling)
-    count = min(np.count_nonzero(strength), settings.max_buckets)
-    chosen = np.argsort(-credit, kind="stable")[:count]
+    is_lopsided = _surprise(hits, seen, usual) > np.log(len(buckets) / _FALSE_BUCKETS)
+    chosen = np.flatnonzero((strength > 0) | (is_suspect & is_lopsided))
+    chosen = chosen[np.argsort(-hits[chosen], kind="stable")[: settings.max_buckets]]
     return buckets[chosen], purity[chosen]
 
 
+def _surprise(hits: np.ndarray, seen: np.ndarray, usual: float) -> np.ndarray:
+    """The log likelihood ratio of each bucket's own positive share against the ``usual`` one."""
+    counts, expected = np.array([hits, seen - hits]), np.outer([usual, 1 - usual], seen)
+    return (counts * np.log(np.maximum(counts, 1) / expected)).sum(0)
+
+
 def _untrained(
     buckets: np.ndarray, purity: np.ndarray, settings: CnnSettings, draw: np.random.Generator
 ) -> tuple[TextCnn, np.ndarray]:
