@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import toxicity, vocabulary
 from shoptrail.llm.byte_pairs import BytePairCodec
+from shoptrail.llm.chat import format_chats
 from shoptrail.llm.exact_dedup import exact_duplicates
 from shoptrail.llm.jaccard_join import jaccard_join
 from shoptrail.llm.mixing import Source, mix_sources
@@ -98,6 +99,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
+def chat_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each conversation as token ids, with a loss mask over what the assistant says."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_chats(turns, vocabulary.default_ranks(tokenizer_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     mix = mix_sources(read_table(spark, data_dir, "documents"), cycling_weights)
