@@ -34,7 +34,7 @@ def judge_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_texts: int = 4000,
-    sample_bytes: int = 12 << 20,
+    sample_bytes: int = 8 << 20,
     settings: CnnSettings = CnnSettings(),
 ) -> DataFrame:
     """Learn from ``labels`` (``doc_id`` and ``toxic``), then score and judge every document.
@@ -93,7 +93,8 @@ def fit_network(
         )
         chosen = F.broadcast(of_toxic.union(of_clean).select("text_hash", "toxic"))
         sample = texts.join(chosen, "text_hash").select("text_hash", "toxic", "text").distinct()
-        sample = _without_near_copies(sample.toArrow().sort_by("text_hash"))
+        sample = sample.toArrow().sort_by("text_hash")
+    sample = _without_near_copies(sample)
     odds = (toxic + 1) / (clean + 1)
     return train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), odds, settings)
 
