@@ -5,8 +5,7 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.lookups import lookup_join
@@ -18,8 +17,12 @@ SHARD_LINKS = 1_000_000
 # Fewer links than this are not worth a task of their own in every pass.
 _MIN_TASK_LINKS = 25_000
 
-# Up to this many nodes, a system of equations is solved directly; its matrix takes 8 MB.
-DIRECT_SOLVE_NODES = 1000
+# The solver keeps this many directions per node before it starts afresh from its best answer.
+KRYLOV_DIRECTIONS = 64
+_MAX_RESTARTS = 200
+
+# Rounding errors spoil the directions once the residual has shrunk by about this factor.
+_GAIN_PER_RESTART = 1e-7
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, passes: int, damping: float = 0.85) -> DataFrame:
@@ -61,52 +64,75 @@ def hops_from(links: DataFrame, start: int) -> DataFrame:
             return reached
 
 
-def chance_to_reach(links: DataFrame, goal: int, tolerance: float = 1e-12) -> DataFrame:
+def chance_to_reach(links: DataFrame, goal: int, tolerance: float = 1e-13) -> DataFrame:
     """For each ``node`` that is a source, the ``chance`` that a walk from it arrives at ``goal``.
 
-    A walker picks a link by weight, and stops for good on one whose target is null. Small graphs
-    are solved directly. Others are swept until their sum grows by under ``tolerance`` of itself.
+    A walker picks a link by weight, and stops for good on one whose target is null. The walker's
+    equations are solved on the cluster by restarted GMRES (Saad and Schultz, 1986), until their
+    residual is under ``tolerance`` of the solution. A tight loop, which would hold up plain sweeps
+    for as many passes as it has turns, costs it a step or two.
     """
     links = materialize(links)
     nodes = links.select(F.col("source").alias("node")).distinct()
     # Staying put only delays the outcome, and what happens after the goal does not matter.
     moving = links.where(~F.col("source").eqNullSafe(F.col("target")) & (F.col("source") != goal))
     moves = _with_shares(moving).where(F.col("target").isNotNull())
-    ids = [node for (node,) in nodes.limit(DIRECT_SOLVE_NODES + 1).collect()]
-    if len(ids) <= DIRECT_SOLVE_NODES:
-        return _solve_directly(sorted(ids), moves, goal)
-    return _sweep_backwards(nodes, moves, goal, tolerance)
-
-
-def _solve_directly(ids: list[int], moves: DataFrame, goal: int) -> DataFrame:
-    table = moves.where(F.col("target").isin(ids)).toArrow()
-    source, target = (np.searchsorted(ids, table[end].to_numpy()) for end in ("source", "target"))
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[source, target] = table["share"].to_numpy()
-    chance = np.equal(ids, goal).astype(float)
-    # Each squaring doubles the length of the walks covered. Nothing is subtracted, so a node that
-    # cannot reach the goal gets exactly 0.
-    for _ in range(50):
-        chance += matrix @ chance
-        matrix = matrix @ matrix
-        if matrix.sum() < 1e-18:
-            break
-    solution = pa.table({"node": pa.array(ids, pa.int64()), "chance": chance.clip(max=1)})
-    return moves.sparkSession.createDataFrame(solution)
-
-
-def _sweep_backwards(nodes: DataFrame, moves: DataFrame, goal: int, tolerance: float) -> DataFrame:
     backwards = moves.select("target", "source", "share").toDF("source", "target", "share")
-    at_goal = (F.col("node") == goal).cast("double")
+    is_goal, chance = F.col("node") == goal, F.col("chance")
     with caching() as cache:
         layout = cache(_lay_out(nodes, backwards))
-        chances, total = _nodes_of(layout).withColumn("amount", at_goal), 0.0
-        while True:
-            swept = _step(layout, chances).withColumn("amount", F.col("amount") + at_goal)
-            chances = checkpoint(swept)
-            before, total = total, measure(chances, F.sum("amount"))
-            if total - before <= tolerance * total:
-                return chances.select("node", F.col("amount").alias("chance"))
+        state = _nodes_of(layout).withColumn("chance", is_goal.cast("double"))
+        for _ in range(_MAX_RESTARTS):
+            residual = F.when(is_goal, 0.0).otherwise(F.col("onward") - chance)
+            state = _with_onward(layout, state, chance).withColumn("residual", residual)
+            error, size = np.sqrt(_sums(state, [F.col("residual") ** 2, chance**2]))
+            if error <= tolerance * size:
+                clipped = F.least(F.greatest(chance, F.lit(0.0)), F.lit(1.0))
+                return state.select("node", clipped.alias("chance"))
+            enough = max(error * _GAIN_PER_RESTART, tolerance * size / 2)
+            state = _minimize_residual(layout, state, error, enough)
+    raise ArithmeticError(f"the walker's equations still have a residual of {error}")
+
+
+def _minimize_residual(
+    layout: DataFrame, state: DataFrame, error: float, enough: float
+) -> DataFrame:
+    """Improve ``chance`` within the Krylov space of the ``residual``, whose norm is ``error``.
+
+    Each node holds its own entries of the orthonormal ``basis``. Only their inner products, a small
+    matrix, are brought together.
+    """
+
+    def combined(weights: np.ndarray) -> Column:
+        terms = F.zip_with("basis", F.lit(weights), lambda entry, weight: entry * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    state = state.withColumn("basis", F.array(F.col("residual") / error))
+    system = np.eye(KRYLOV_DIRECTIONS + 1, KRYLOV_DIRECTIONS)
+    basis, onward = F.col("basis"), F.col("onward")
+    for size in range(1, KRYLOV_DIRECTIONS + 1):
+        state = _with_onward(layout, state, basis[size - 1])
+        sums = _sums(state, [*(basis[index] * onward for index in range(size)), onward**2])
+        known, new = sums[:-1], np.sqrt(max(sums[-1] - sums[:-1] @ sums[:-1], 0))
+        system[: size + 1, size - 1] -= [*known, new]
+        matrix, wanted = system[: size + 1, :size], error * np.eye(size + 1)[0]
+        weights = np.linalg.lstsq(matrix, wanted)[0]
+        if not new or np.linalg.norm(matrix @ weights - wanted) <= enough:
+            break
+        state = state.withColumn("basis", F.array_append(basis, (onward - combined(known)) / new))
+    state = state.withColumn("basis", F.slice(basis, 1, len(weights)))
+    return state.select("node", "shards", (F.col("chance") + combined(weights)).alias("chance"))
+
+
+def _with_onward(layout: DataFrame, state: DataFrame, amount: Column) -> DataFrame:
+    """Add ``onward``: what arrives at each node when all send their ``amount``."""
+    arrived = _step(layout, state.select("node", "shards", amount.alias("amount")))
+    onward = arrived.select("node", F.col("amount").alias("onward"))
+    return checkpoint(state.drop("onward").join(onward, "node"))
+
+
+def _sums(rows: DataFrame, terms: list[Column]) -> np.ndarray:
+    return np.array([total or 0.0 for total in rows.agg(*map(F.sum, terms)).first()])
 
 
 def _with_shares(links: DataFrame) -> DataFrame:
