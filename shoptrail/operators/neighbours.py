@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,54 +9,52 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import best
-from shoptrail.workspace import materialize
+from shoptrail.functions.numbers import best, whole_quotient
+from shoptrail.operators.ranking import with_overall_rank
 
-# One task compares about this many vectors with each other.
+# One task compares this many vectors with each other, or up to twice as many.
 BLOCK_VECTORS = 1024
 
+_HYPERPLANES = 60
 
-def nearest_neighbours(vectors: DataFrame, key: str, tables: int = 8, seed: int = 1) -> DataFrame:
+
+def nearest_neighbours(vectors: DataFrame, key: str, effort: int = 3, seed: int = 1) -> DataFrame:
     """For each unit ``vector``, the closest other one found: ``neighbour_id`` and ``cosine``.
 
-    Random hyperplanes cut the space into cells of about one block each, ``tables`` times over
-    (Charikar, 2002), and an overfull cell is split by hash. Every vector is also compared with two
-    fixed ones, so it has a neighbour whenever there is any other vector.
+    A table sorts the vectors by the sides of random hyperplanes (Charikar, 2002) and cuts that
+    order into equal blocks, so a crowded cell is split by further hyperplanes. Each doubling of the
+    blocks adds ``effort`` tables. A vector has a neighbour whenever there is any other vector.
     """
     vectors = vectors.select(F.col(key).alias("id"), "vector")
-    anchors = vectors.orderBy("id").limit(2).collect()
-    if len(anchors) < 2:
-        nothing = [F.lit(None).cast("long"), F.lit(None).cast("double")]
-        return vectors.select("id", *nothing).toDF(key, "neighbour_id", "cosine")
-    anchor_ids, anchor_vectors = (np.array(values) for values in zip(*anchors))
-
-    bits = max(math.ceil(math.log2(vectors.count() / BLOCK_VECTORS)), 0)
-    shape = (tables if bits else 1, anchor_vectors.shape[1], bits)
-    planes = np.random.default_rng(seed).normal(size=shape)
+    count = max(vectors.count(), 1)
+    blocks = max(count // BLOCK_VECTORS, 1)
+    tables = effort * blocks.bit_length()
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sides = np.stack(batch["vector"]) @ planes > 0
-            yield batch.assign(cells=list((sides @ (1 << np.arange(bits))).T))
+            stacked, draw = np.stack(batch["vector"]), np.random.default_rng(seed)
+            for table in range(tables):
+                sides = stacked @ draw.normal(size=(stacked.shape[1], _HYPERPLANES)) > 0
+                yield batch[["id"]].assign(table=table, cell=sides @ (1 << np.arange(_HYPERPLANES)))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")
         ids, own = block["id"].to_numpy(), np.stack(block["vector"])
-        others = np.concatenate([ids, anchor_ids])
-        by_id = others.argsort()
-        cosines = own @ np.vstack([own, anchor_vectors])[by_id].T
-        cosines[ids[:, None] == others[by_id]] = -np.inf
-        closest, cosine = others[by_id][cosines.argmax(axis=1)], cosines.max(axis=1)
+        cosines = own @ own.T
+        np.fill_diagonal(cosines, -np.inf)
+        closest, cosine = ids[cosines.argmax(axis=1)], cosines.max(axis=1)
         return pd.DataFrame({"id": ids, "other": closest, "cosine": cosine.clip(-1, 1)})
 
-    located = vectors.mapInPandas(locate, "id bigint, vector array<double>, cells array<bigint>")
-    each_cell = F.posexplode("cells").alias("table", "cell")
-    placed = materialize(located).select("id", "vector", each_cell)
-    blocks = F.ceil(F.count("*") / (2 * BLOCK_VECTORS)).alias("blocks")
+    located = vectors.mapInPandas(locate, "id bigint, table bigint, cell bigint")
+    ranked = with_overall_rank(located, ["table", "cell", "id"], "rank")
+    block = whole_quotient((F.col("rank") - 1) % count * blocks, F.lit(count))
+    has_other = F.bool_or(F.col("other") != F.col("id"))
     return (
-        placed.join(placed.groupBy("table", "cell").agg(blocks), ["table", "cell"])
-        .withColumn("block", F.pmod(F.xxhash64("table", "id"), "blocks"))
-        .groupBy("table", "cell", "block")
+        ranked.select("id", "table", block.alias("block"))
+        .join(vectors, "id")
+        .groupBy("table", "block")
         .applyInPandas(compare, "id bigint, other bigint, cosine double")
-        .groupBy(F.col("id").alias(key))
-        .agg(best("other", "cosine").alias("neighbour_id"), F.max("cosine").alias("cosine"))
+        .groupBy("id")
+        .agg(F.when(has_other, best("other", "cosine")), F.when(has_other, F.max("cosine")))
+        .toDF(key, "neighbour_id", "cosine")
     )
