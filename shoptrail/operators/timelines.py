@@ -1,20 +1,22 @@
 """Order-dependent work on the timeline of a key, such as a session or a user.
 
-A plain window sends all rows of a key to one task. These operators first reduce identical rows to
-one, then cut each timeline into slices of an hour, work on the slices in parallel, and bring
-together only a few rows per slice. What one task sees of a key is thus limited by the calendar,
-however many rows the key has.
+A plain window sends all rows of a key to one task. These operators cut each timeline into slices of
+an hour, work on the slices in parallel, and bring together only a few rows per slice. What one task
+sees of a key is thus one hour, however long the key lives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
 from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.ranking import top_per_group
 
 SLICE_SECONDS = times.HOUR
 
@@ -27,35 +29,54 @@ def with_following(
 ) -> DataFrame:
     """Show each event with the ``depth`` events after it on its key's timeline.
 
-    ``order`` starts with the time column and goes on with the tie-breakers; none may be null. The
-    result has the ``key`` and ``order`` columns, those of the followers as ``<column>_1`` and so on
-    (null past the end), ``is_first``, and ``weight``: how many identical events with identical
-    followers the row stands for. Sum ``weight`` in place of counting rows.
+    ``order`` starts with the time column and goes on with the tie-breakers; only those after the
+    first may be null. The result has the ``key`` and ``order`` columns, those of the followers as
+    ``<column>_1`` and so on (null past the end), ``is_first``, and a ``weight`` of 1 to be summed.
+
+    The events are shuffled once, by key and slice, and one window runs over them. Its last rows in
+    each slice take their followers from a small table of the slices' heads.
     """
-    # Of many copies, all but the last `depth` are followed by nothing but more copies.
-    kept = F.least("weight", F.lit(depth + 1))
-    rows = (
-        _without_copies(events.select(*key, *order))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), kept)))
-        .withColumn("weight", F.when(F.col("copy") == 1, F.col("weight") - kept + 1).otherwise(1))
-        .withColumn("slice", times.period_number(order[0], SLICE_SECONDS))
+    in_slice = [*key, "slice"]
+    period = F.coalesce(times.period_number(order[0], SLICE_SECONDS), F.lit(0))
+    # Stating what the joins would infer keeps all branches alike, so that they share the shuffle.
+    has_key = reduce(and_, [F.col(name).isNotNull() for name in key])
+    rows = events.where(has_key).select(*key, *order, period.alias("slice")).repartition(*in_slice)
+    across_slices = Window.partitionBy(*key).orderBy("slice")
+    borders = _slice_heads(rows, in_slice, order, depth).select(
+        *in_slice,
+        F.flatten(F.collect_list("head").over(across_slices.rowsBetween(1, depth))).alias("ahead"),
+        (F.row_number().over(across_slices) == 1).alias("opens"),
     )
-    followers = {f"{name}_{n}": F.lead(name, n) for n in range(1, depth + 1) for name in order}
 
-    in_slice = Window.partitionBy(*key, "slice").orderBy(*order, "copy")
-    local = rows.withColumns(
-        {name: lead.over(in_slice) for name, lead in followers.items()}
-        | {"position": F.row_number().over(in_slice)}
-    )
-    at_edge = (F.col("position") <= depth) | F.col(f"{order[-1]}_{depth}").isNull()
+    window, steps = Window.partitionBy(*in_slice).orderBy(*order), range(1, depth + 1)
+    leads = {f"{name}_{n}": F.lead(name, n).over(window) for n in steps for name in order}
+    local = rows.withColumns(leads | {"position": F.row_number().over(window)})
+    found = sum(F.col(f"{order[0]}_{n}").isNotNull().cast("int") for n in steps)
+    followers = [
+        F.coalesce(f"{name}_{n}", F.get("ahead", n - 1 - found)[name]).alias(f"{name}_{n}")
+        for n in steps
+        for name in order
+    ]
+    is_first = (F.col("opens") & (F.col("position") == 1)).alias("is_first")
+    weight = F.lit(1).cast("long").alias("weight")
+    bordered = local.join(borders.hint("merge"), in_slice)
+    return bordered.select(*key, *order, *followers, is_first, weight)
 
-    across_slices = Window.partitionBy(*key).orderBy("slice", "position")
-    edges = local.where(at_edge).withColumns(
-        {name: F.coalesce(name, lead.over(across_slices)) for name, lead in followers.items()}
-        | {"is_first": F.row_number().over(across_slices) == 1}
-    )
-    inner = local.where(~at_edge).withColumn("is_first", F.lit(False))
-    return inner.unionByName(edges).select(*key, *order, *followers, "is_first", "weight")
+
+def _slice_heads(
+    rows: DataFrame, in_slice: Sequence[str], order: Sequence[str], depth: int
+) -> DataFrame:
+    """The first ``depth`` events of each slice, as ``head``."""
+    event = F.struct(*order)
+    if depth > 1:
+        leaders = top_per_group(rows, in_slice, order, depth, "position").groupBy(*in_slice)
+        return leaders.agg(F.sort_array(F.collect_list(event)).alias("head"))
+    # The least struct takes a sort. A hash aggregate first finds some event of the earliest
+    # instant, and only the few events that are not after it are sorted.
+    bounds = [F.min_by(name, order[0]).alias(f"bound_{name}") for name in order]
+    bounded = rows.join(rows.groupBy(*in_slice).agg(*bounds).hint("shuffle_hash"), in_slice)
+    contenders = bounded.where(event <= F.struct(*[f"bound_{name}" for name in order]))
+    return contenders.groupBy(*in_slice).agg(F.array(F.min(event)).alias("head"))
 
 
 def with_nearest_mark(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import neighbours, overlaps, ranking, timelines, walks
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.components import connected_components
-from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.lookups import lookup_join, salted_join
 from shoptrail.operators.ranges import join_text_ranges
 from tests.support import at, frame, rows_of
 
@@ -105,6 +105,18 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, settings, ho
     assert max(loads.values()) < 0.3 * loads.total()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hub_over_the_tasks(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(6000).selectExpr("IF(id % 2 = 0, 0, nullif(id, 1)) AS key", "id")
+    table = spark.range(0, 6000, step=3).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, table, ["key"], "id", how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    loads = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(loads.values()) < 0.15 * loads.total()
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_lists_of_any_length(spark, limit):
     rows = spark.range(3000, numPartitions=2).withColumn("group", (F.col("id") > 1).cast("int"))
@@ -236,9 +248,9 @@ def test_page_rank_equals_the_matrix_form_when_hubs_are_split(spark, monkeypatch
     assert [score for _, score in rows_of(found)] == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("direct_nodes", [1000, 5], ids=["solved directly", "swept"])
-def test_chances_solve_the_walkers_equations(spark, monkeypatch, direct_nodes):
-    monkeypatch.setattr(walks, "DIRECT_SOLVE_NODES", direct_nodes)
+@pytest.mark.parametrize("directions", [64, 5], ids=["ample", "restarted"])
+def test_chances_solve_the_walkers_equations(spark, monkeypatch, directions):
+    monkeypatch.setattr(walks, "KRYLOV_DIRECTIONS", directions)
     weights, goal, leaving = random_graph(), 7, 20
     shares = weights / (weights.sum(axis=1) + leaving)[:, None]
     shares[goal] = 0
@@ -250,6 +262,17 @@ def test_chances_solve_the_walkers_equations(spark, monkeypatch, direct_nodes):
     assert (found[goal], found[-1]) == (1, 0)
 
 
+@pytest.mark.parametrize("pages", [3, 2000])
+def test_a_robots_endless_loop_takes_a_few_steps_at_any_size(spark, monkeypatch, pages):
+    steps, step = [], walks._step
+    monkeypatch.setattr(walks, "_step", lambda *given: steps.append(1) or step(*given))
+    links = [(0, 1, 10_000), (1, 0, 9998), (1, 2, 1), (1, None, 1), (2, None, 1)]
+    links += [(page, page + 1, 1) for page in range(3, pages)]
+    chances = rows_of(walks.chance_to_reach(frame(spark, LINKS, links), goal=2))
+    assert [chance for _, chance in chances] == pytest.approx([0.5, 0.5, 1, *[0] * (pages - 3)])
+    assert len(steps) <= 8
+
+
 def test_hops_take_the_shortest_way_through_the_smallest_node(spark):
     links = [(1, 5, 1), (1, 3, 1), (5, 9, 1), (3, 9, 1), (9, 1, 1), (9, 2, 1), (2, 5, 1), (8, 1, 1)]
     found = rows_of(walks.hops_from(frame(spark, LINKS, links), 1))
@@ -263,6 +286,15 @@ def test_communities_are_the_cliques_of_a_ring(spark):
     assert rows_of(found) == [(node, node - node % 6) for node in range(61)]
 
 
+def test_a_few_nodes_keep_merging_beside_many_that_have_settled(spark):
+    weights = random_graph(60)
+    pairs = [(node, node + 1, 1) for node in range(60, 2060, 2)]
+    links = frame(spark, LINKS, link_rows(weights) + pairs)
+    found = rows_of(find_communities(spark.range(2060).toDF("node"), links, cohesion=0))
+    assert len({community for node, community in found if node < 60}) <= 2
+    assert found[60:] == [(node, node - node % 2) for node in range(60, 2060)]
+
+
 def test_neighbours_found_in_blocks_are_mostly_the_true_nearest(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 32)
     random = np.random.default_rng(2)
