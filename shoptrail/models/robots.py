@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.analysis import sessions
 from shoptrail.functions import times
 from shoptrail.models.tables import TableModel
-from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.lookups import salted_join
 from shoptrail.workspace import materialize
 
 # Measures on which a robot lies far above people.
@@ -28,6 +28,9 @@ ROBOT_DISTANCE = 4.0
 # The least spread assumed on the log scale, for signals on which nearly all sessions agree.
 _MIN_SPREAD = 0.7
 
+# Weights must be whole numbers, so a vote is dealt out in this many parts.
+_VOTE_PARTS = 100_000
+
 
 def session_signals(actions: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of every session; ``account_sessions`` catches robots that change ids."""
@@ -48,27 +51,33 @@ def session_signals(actions: DataFrame) -> DataFrame:
     )
     signals = materialize(measures)
     accounts = signals.groupBy("user_id").agg(F.count("*").alias("account_sessions"))
-    return lookup_join(signals, accounts, ["user_id"], "left").fillna(1, ["account_sessions"])
+    counted = salted_join(signals, accounts, ["user_id"], "session_id", "left")
+    return materialize(counted.fillna(1, ["account_sessions"]))
 
 
 @dataclass(frozen=True)
 class RobotScorer(TableModel):
     """The typical session: one row with each signal's median and upper spread, on a log scale.
 
-    No labels are needed. It is taken from one session per account on average, so a robot that owns
-    a large share of all sessions cannot make itself look normal. Every session is scored.
+    No labels are needed. Every session counts, but an account's sessions share one vote, so a robot
+    that owns a large share of all sessions cannot make itself look normal.
     """
 
     typical: DataFrame
 
     @classmethod
     def fit(cls, signals: DataFrame) -> RobotScorer:
-        one_per_account = F.pmod(F.xxhash64("session_id"), "account_sessions") == 0
-        quantiles = [F.percentile_approx(F.log(name), [0.5, 0.9]).alias(name) for name in SIGNALS]
-        return cls(signals.where(one_per_account).agg(*quantiles))
+        vote = F.ceil(_VOTE_PARTS / F.col("account_sessions"))
+        # Rounded logarithms have a few thousand values, which bounds the exact percentile's state.
+        quantiles = [F.percentile(F.round(F.log(name), 2), [0.5, 0.9], vote) for name in SIGNALS]
+        return cls(signals.agg(*quantiles).toDF(*SIGNALS))
 
     def score(self, signals: DataFrame) -> DataFrame:
-        """Add ``robot_score`` from 0 to 1, ``is_robot``, and a robot's ``main_signal``."""
+        """Add ``robot_score`` from 0 to 1, ``is_robot``, and a robot's ``main_signal``.
+
+        No session scores below the mean over its account's actions, so a robot's short sessions go
+        with its long ones. Their main signal is then ``account``.
+        """
         typical = self.typical.first()
 
         def excess(name: str) -> Column:
@@ -77,9 +86,16 @@ class RobotScorer(TableModel):
 
         squared = sum(excess(name) ** 2 for name in SIGNALS)
         ranked = [F.struct(excess(name).alias("by"), F.lit(name).alias("name")) for name in SIGNALS]
-        return (
-            signals.select("session_id", "user_id", *SIGNALS)
-            .withColumn("robot_score", squared / (squared + ROBOT_DISTANCE**2))
-            .withColumn("is_robot", F.col("robot_score") >= 0.5)
-            .withColumn("main_signal", F.when(F.col("is_robot"), F.greatest(*ranked)["name"]))
+        own = signals.withColumn("own_score", squared / (squared + ROBOT_DISTANCE**2))
+        per_action = F.sum(F.col("own_score") * F.col("step_length")) / F.sum("step_length")
+        accounts = own.groupBy("user_id").agg(per_action.alias("account_score"))
+        score = F.greatest("own_score", "account_score")
+        main_signal = F.when(F.col("own_score") >= 0.5, F.greatest(*ranked)["name"])
+        return salted_join(own, accounts, ["user_id"], "session_id", "left").select(
+            "session_id",
+            "user_id",
+            *SIGNALS,
+            score.alias("robot_score"),
+            (score >= 0.5).alias("is_robot"),
+            main_signal.when(score >= 0.5, "account").alias("main_signal"),
         )

@@ -247,7 +247,7 @@ def test_the_robot_is_flagged_and_people_are_not(spark):
     assert scored["robot_score"].between(0, 1).all()
     assert scored["robot_score"].idxmax() == scored["step_length"].idxmax()
     robot = scored[is_robot_account]
-    assert robot["step_length"][robot["is_robot"]].sum() >= 0.85 * robot["step_length"].sum()
+    assert len(robot) > 100 and robot["is_robot"].all()
     assert scored["is_robot"][~is_robot_account].mean() <= 0.005
     assert roc_auc(pd.DataFrame({"label": is_robot_account, "score": scored["robot_score"]})) > 0.95
 
