@@ -167,7 +167,11 @@ class Database:
 
 
 class DatabaseStore(Store):
-    """Serving tables in a database. Its text comparison should be case-sensitive."""
+    """Serving tables in a database.
+
+    A text key is stored whole, beside a ``<name>_digest`` by which it is indexed and matched. It
+    can thus be of any length, and is compared exactly whatever the database's collation.
+    """
 
     _LEDGER = ServingTable("applied_batch", "source string, batch_no bigint", ("source",))
 
@@ -179,7 +183,7 @@ class DatabaseStore(Store):
             return empty_table(self._database.spark, table.schema)
         kinds = {field.name: field.dataType.typeName() for field in table.struct}
         split_by = next((name for name in table.key if kinds[name] == "long"), None)
-        rows = self._database.read(table.name, split_by)
+        rows = self._database.read(table.name, split_by).select(table.columns)
         if days is None:
             return rows
         if UNDATED not in days:
@@ -197,8 +201,10 @@ class DatabaseStore(Store):
 
     def _commit(self, source: str, batch_no: int, edits: Sequence[Edit]) -> None:
         database, ledger = self._database, self._LEDGER
-        for table in (ledger, *(edit.table for edit in edits)):
-            database.ensure_table(table.name, empty_table(database.spark, table.schema), table.key)
+        database.ensure_table(ledger.name, empty_table(database.spark, ledger.schema), ledger.key)
+        for table in (edit.table for edit in edits):
+            blank = empty_table(database.spark, table.schema)
+            database.ensure_table(table.name, *_with_digests(blank, table, table.key))
         with ExitStack() as stack:
             stagings = [stack.enter_context(self._staged_statements(edit)) for edit in edits]
             with database.transaction() as execute:
@@ -210,26 +216,28 @@ class DatabaseStore(Store):
     @contextmanager
     def _staged_statements(self, edit: Edit) -> Iterator[list[str]]:
         """Stage the edit's rows, and yield the SQL that applies them."""
-        database, target, key = self._database, edit.table.name, edit.table.key
+        database, table, target = self._database, edit.table, edit.table.name
+        rows, key = _with_digests(edit.rows, table, table.key)
 
         def matching(other: str, outer: str, columns: Sequence[str]) -> str:
             tests = (f"{other}.{name} = {outer}.{name}" for name in map(database.quote, columns))
             return f"FROM {other} WHERE {' AND '.join(tests)}"
 
-        with database.staged(edit.rows, key) as incoming:
-            insert = database.copy_sql(incoming, target, edit.table.columns)
+        with database.staged(rows, key) as incoming:
+            insert = database.copy_sql(incoming, target, rows.columns)
             if edit.kind is EditKind.APPEND:
                 yield [insert]
             elif edit.kind is EditKind.REPLACE_ALL:
                 yield [f"DELETE FROM {target}", insert]
             elif edit.kind is EditKind.SWAP:
                 keys = edit.leaving.select(*edit.match).distinct()
-                with database.staged(keys, edit.match) as leaving:
-                    is_leaving = f"EXISTS (SELECT 1 {matching(leaving, target, edit.match)})"
+                keys, match = _with_digests(keys, table, edit.match)
+                with database.staged(keys, match) as leaving:
+                    is_leaving = f"EXISTS (SELECT 1 {matching(leaving, target, match)})"
                     yield [f"DELETE FROM {target} WHERE {is_leaving}", insert]
             else:
                 partner = matching(incoming, target, key)
-                counts = (database.quote(name) for name in edit.table.columns if name not in key)
+                counts = (database.quote(name) for name in table.columns if name not in table.key)
                 sums = ", ".join(f"{c} = {c} + (SELECT {incoming}.{c} {partner})" for c in counts)
                 yield [
                     f"UPDATE {target} SET {sums} WHERE EXISTS (SELECT 1 {partner})",
@@ -237,6 +245,16 @@ class DatabaseStore(Store):
                 ]
 
 
+def _with_digests(
+    rows: DataFrame, table: ServingTable, key: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with a digest for each text in ``key`` but the day, and the key that uses them."""
+    texts = [name for name, kind in rows.select(*key).dtypes if kind == "string"]
+    digests = {name: f"{name}_digest" for name in texts if name != table.dated_by}
+    digested = rows.withColumns({digest: F.sha2(name, 256) for name, digest in digests.items()})
+    return digested, [digests.get(name, name) for name in key]
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain SQL name")

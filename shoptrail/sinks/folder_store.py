@@ -5,18 +5,17 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shoptrail.files import Location, OwnPath
-from shoptrail.operators import merges
+from shoptrail.operators.merges import with_keys
 from shoptrail.sinks.serving import Edit, EditKind, ServingTable, Store
 from shoptrail.workspace import empty_table, side_by_side
 
-# For each day of a table, the writes that hold its rows.
-Layout = dict[str, list[str]]
-
-# A day spread over this many writes is rewritten as one.
+# This many equally small writes of a day are folded into one. Its first write is left alone.
 MAX_WRITES_PER_DAY = 16
 
 # Replaced files stay readable for this many further commits.
@@ -24,13 +23,30 @@ COMMITS_RETAINED = 20
 
 _DAY = "stored_day"
 
+# Each stored row has the number of its commit. A row that is gone only names a key, whose rows of
+# earlier commits no longer count.
+_CHANGE_COLUMNS = "commit_no bigint, is_gone boolean"
+
+
+class Part(NamedTuple):
+    """One write's share of a day: how many batches it holds, and what kinds of change."""
+
+    write: str
+    batches: int
+    adds: bool
+    drops: bool
+
+
+Layout = dict[str, list[Part]]
+
 
 class FolderStore(Store):
-    """Each batch writes the days it touches to new folders, then commits one small JSON file.
+    """Each batch writes only its own changes to a new folder, then commits one small JSON file.
 
     That file lists the current folders of every table and the batches applied so far, so a crash
-    before it appears changes nothing. Files are never altered. A long-running writer removes
-    what it wrote itself once that is out of date; the files of earlier runs are left alone.
+    before it appears changes nothing. Reading sums a key's additions and skips its dropped rows.
+    Files are never altered. A long-running writer removes what it wrote itself once that is out of
+    date; the files of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -43,15 +59,10 @@ class FolderStore(Store):
         self._own_commits: deque[tuple[OwnPath, set[str]]] = deque()
 
     def read(self, table: ServingTable, days: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self._root.url}/{table.name}/{write}/{_DAY}={day}"
-            for day, writes in self._layout(table).items()
-            if days is None or day in days
-            for write in writes
-        ]
-        if not paths:
-            return empty_table(self._spark, table.schema)
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        layout = self._layout(table)
+        chosen = {day: layout[day] for day in layout if days is None or day in days}
+        changes = _netted(table, self._changes(table, chosen), _parts_of(chosen))
+        return changes.where("NOT is_gone").select(table.columns)
 
     def read_days_of(self, table: ServingTable, rows: DataFrame) -> DataFrame:
         return self.read(table, self._stored_days_of(table, rows))
@@ -64,7 +75,7 @@ class FolderStore(Store):
 
     def _commit(self, source: str, batch_no: int, edits: Sequence[Edit]) -> None:
         before, number = self._current(), self._commit_no + 1
-        layouts = side_by_side(self._write, edits)
+        layouts = side_by_side(lambda edit: self._write(edit, number), edits)
         tables = before["tables"] | {edit.table.name: new for edit, new in zip(edits, layouts)}
         state = {"applied": before["applied"] | {source: batch_no}, "tables": tables}
         commit = OwnPath(self._commits, "_draft")
@@ -73,34 +84,47 @@ class FolderStore(Store):
         self._state, self._commit_no = state, number
         self._remove_outdated(commit, tables.values())
 
-    def _write(self, edit: Edit) -> Layout:
+    def _write(self, edit: Edit, commit_no: int) -> Layout:
         """Write what the edit changes, and return the table's layout once that is committed."""
-        table, rows, layout = edit.table, edit.rows, self._layout(edit.table)
-        days = {day for day, writes in layout.items() if len(writes) >= MAX_WRITES_PER_DAY}
-        if edit.kind is EditKind.REPLACE_ALL:
-            days = set(layout)
-        elif edit.kind is EditKind.ADD:
-            days |= self._stored_days_of(table, rows)
-            rows = merges.add_counts(self.read(table, days), rows, table.key) if days else rows
-        elif edit.kind is EditKind.SWAP:
-            days |= self._stored_days_of(table, edit.leaving)
-            staying = merges.without_keys(self.read(table, days), edit.leaving, edit.match)
-            rows = staying.unionByName(rows)
-        else:
-            rows = self.read(table, days).unionByName(rows)
-
+        table = edit.table
+        layout = {} if edit.kind is EditKind.REPLACE_ALL else self._layout(table)
         folder = OwnPath(self._root / table.name, "write")
         self._own_writes[folder.name] = folder
-        dated = rows.to(table.struct).withColumn(_DAY, table.day()).hint("rebalance", _DAY)
+        kind = edit.kind if layout else EditKind.APPEND
+        own = Part(folder.name, 1, kind is EditKind.ADD, kind is EditKind.SWAP)
+
+        rows = edit.rows.to(table.struct).withColumn("is_gone", F.lit(False))
+        if own.drops:
+            gone = self._leaving_keys(edit).withColumn("is_gone", F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        rows = rows.withColumn("commit_no", F.lit(commit_no).cast("bigint"))
+        if folded := {day: tail for day, parts in layout.items() if (tail := _due_to_fold(parts))}:
+            together = rows.unionByName(self._changes(table, folded))
+            rows = _netted(table, together, [own, *_parts_of(folded)])
+        dated = rows.withColumn(_DAY, table.day()).hint("rebalance", _DAY)
         dated.write.partitionBy(_DAY).parquet(folder.url)
 
-        changed = {day: writes for day, writes in layout.items() if day not in days}
         for day in (name.removeprefix(f"{_DAY}=") for name in folder.names()):
-            changed[day] = [*changed.get(day, []), folder.name]
-        return changed
+            staying = [part for part in layout.get(day, []) if part not in folded.get(day, [])]
+            _, batches, adds, drops = zip(own, *folded.get(day, []))
+            layout[day] = [*staying, Part(folder.name, sum(batches), any(adds), any(drops))]
+        return layout
+
+    def _leaving_keys(self, edit: Edit) -> DataFrame:
+        table, leaving = edit.table, edit.leaving
+        if edit.match != table.key:
+            leaving = with_keys(self.read_days_of(table, leaving), leaving, edit.match)
+        return leaving.select([n for n in table.columns if n in (*table.key, table.dated_by)])
+
+    def _changes(self, table: ServingTable, layout: Layout) -> DataFrame:
+        schema, root = f"{table.schema}, {_CHANGE_COLUMNS}", f"{self._root.url}/{table.name}"
+        paths = [f"{root}/{part.write}/{_DAY}={day}" for day in layout for part in layout[day]]
+        if not paths:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _remove_outdated(self, commit: OwnPath, layouts: Collection[Layout]) -> None:
-        in_use = {write for layout in layouts for writes in layout.values() for write in writes}
+        in_use = {write for layout in layouts for write, *_ in _parts_of(layout)}
         self._own_commits.append((commit, in_use))
         if len(self._own_commits) > COMMITS_RETAINED + 1:
             oldest, _ = self._own_commits.popleft()
@@ -113,7 +137,8 @@ class FolderStore(Store):
         return stored & table.days_of(rows) if stored else stored
 
     def _layout(self, table: ServingTable) -> Layout:
-        return self._current()["tables"].get(table.name, {})
+        listed = self._current()["tables"].get(table.name, {})
+        return {day: [Part(*part) for part in parts] for day, parts in listed.items()}
 
     def _current(self) -> dict:
         """The latest commit, which is read again only if the one in hand has been overtaken."""
@@ -125,3 +150,27 @@ class FolderStore(Store):
 
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:012d}.json"
+
+
+def _parts_of(layout: Layout) -> list[Part]:
+    return [part for parts in layout.values() for part in parts]
+
+
+def _due_to_fold(parts: list[Part]) -> list[Part]:
+    """Folding only equals rewrites a change once per sixteenfold growth in a day's batches."""
+    equals = [part for part in parts[1:] if part.batches == parts[-1].batches]
+    return equals if len(equals) >= MAX_WRITES_PER_DAY else []
+
+
+def _netted(table: ServingTable, changes: DataFrame, parts: Collection[Part]) -> DataFrame:
+    """What the changes amount to: per key, its last drop and the sum of its rows since."""
+    if any(part.drops for part in parts):
+        # A row may move to another day, and then leaves only the day that it was on.
+        of_key = Window.partitionBy(*table.key, table.day())
+        last_drop = F.max(F.when(F.col("is_gone"), F.col("commit_no")).otherwise(0)).over(of_key)
+        changes = changes.withColumn("since", last_drop).where("commit_no >= since").drop("since")
+    if any(part.adds for part in parts):
+        totals = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+        latest = F.max("commit_no").alias("commit_no")
+        changes = changes.groupBy(*table.key, "is_gone").agg(latest, *totals)
+    return changes

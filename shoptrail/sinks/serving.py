@@ -74,7 +74,7 @@ class ServingTable:
         return Edit(self, EditKind.ADD, rows.select(self.columns))
 
     def overwrite(self, rows: DataFrame) -> Edit:
-        """Insert new keys and overwrite existing ones; other keys stay."""
+        """Insert new keys and overwrite existing ones on the same day; other keys stay."""
         return self.swap(rows, rows)
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str]) -> Edit:
@@ -112,8 +112,16 @@ class Store(ABC):
         """The stored rows of the days that ``rows`` fall on."""
         return self.read(table, table.days_of(rows))
 
+    def compact(self, table: ServingTable) -> None:
+        """Rewrite the table as its current rows, which makes reads cheaper. Run it between jobs."""
+        source = f"{table.name}:compaction"
+        self.apply(source, [table.replace_all(self.read(table))], self.next_batch_no(source))
+
+    def next_batch_no(self, source: str) -> int:
+        return self.applied().get(source, -1) + 1
+
     def has_applied(self, source: str, batch_no: int = 0) -> bool:
-        return self.applied().get(source, -1) >= batch_no
+        return batch_no < self.next_batch_no(source)
 
     def apply(self, source: str, edits: Sequence[Edit], batch_no: int = 0) -> bool:
         """Commit a batch's edits together, unless that has been done. Tells whether it did.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -81,6 +82,38 @@ def test_a_batch_writes_only_the_days_it_touches(spark, output_dir, counts):
     assert all(MONDAY in file for file in before ^ set(store.read(COUNTS).inputFiles()))
 
 
+def test_any_run_of_changes_reads_like_editing_in_place(spark, output_dir, counts, monkeypatch):
+    monkeypatch.setattr(folder_store, "MAX_WRITES_PER_DAY", 2)
+    random, store, expected = Random(5), open_store(spark, output_dir), {}
+    keys = [(day, ad) for day in (MONDAY, TUESDAY) for ad in range(3)]
+    for batch, kind in enumerate("add add set add drop add add add group add set add".split()):
+        given = {key: random.randrange(1, 9) for key in random.sample(keys, 2)}
+        rows = counts(*[(*key, clicks) for key, clicks in given.items()])
+        if kind == "add":
+            edit = COUNTS.add(rows)
+            expected |= {key: expected.get(key, 0) + clicks for key, clicks in given.items()}
+        elif kind == "set":
+            edit, expected = COUNTS.overwrite(rows), expected | given
+        elif kind == "drop":
+            edit = COUNTS.swap(rows, counts())
+            expected = {key: clicks for key, clicks in expected.items() if key not in given}
+        else:
+            edit, days = COUNTS.replace_groups(rows, ["day"]), {day for day, _ in given}
+            expected = {key: n for key, n in expected.items() if key[0] not in days} | given
+        store.apply("feed", [edit], batch)
+        assert rows_of(store.read(COUNTS)) == sorted((*key, n) for key, n in expected.items())
+    store.compact(COUNTS)
+    assert rows_of(store.read(COUNTS)) == sorted((*key, n) for key, n in expected.items())
+    assert len(store.read(COUNTS).inputFiles()) == 2
+
+
+def test_a_text_key_may_be_of_any_length(store, counts):
+    place = "省" * 300
+    store.apply("feed", [OTHER.add(counts((f"{place}a", 1, 2), (f"{place}A", 1, 1)))])
+    store.apply("feed", [OTHER.add(counts((f"{place}a", 1, 3)))], batch_no=1)
+    assert rows_of(store.read(OTHER)) == [(f"{place}A", 1, 1), (f"{place}a", 1, 5)]
+
+
 def test_a_long_run_tidies_its_own_files_only(spark, output_dir, counts, monkeypatch):
     monkeypatch.setattr(folder_store, "MAX_WRITES_PER_DAY", 2)
     monkeypatch.setattr(folder_store, "COMMITS_RETAINED", 1)
