@@ -44,6 +44,12 @@ def shifted(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_millis(F.unix_millis(time) + seconds * 1000)
 
 
+def interval_seconds(text: str) -> Column:
+    """The length of an interval such as ``3 days``."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (epoch + F.lit(text).cast("interval") - epoch).cast("long")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 

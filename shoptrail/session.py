@@ -8,20 +8,25 @@ from pyspark.sql import SparkSession
 
 COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-# Results never depend on these settings; speed and the use of disk do.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What keeps hot keys and stream state from exhausting an executor. Any session can take these.
+SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    COALESCE_CACHED_SETTING: "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Results never depend on these settings; speed and the use of disk do.
+SETTINGS = {
+    **SCALE_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    COALESCE_CACHED_SETTING: "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams and loops build the same plans over and over: keep their generated code, share it
     # between streams, and skip recording the Python line behind every expression.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -36,3 +41,10 @@ def build_session(
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("shoptrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prepare_for_scale(spark: SparkSession) -> None:
+    """Give a caller's own session those of the ``SCALE_SETTINGS`` that it has not chosen itself."""
+    for name, value in SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

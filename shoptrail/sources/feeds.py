@@ -20,11 +20,12 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, max_messages: int) -> DataFrame:
         records = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .options(subscribe=self.name, startingOffsets="earliest")
+            .option("maxOffsetsPerTrigger", max_messages)
             .load()
         )
         return kafka_messages(records)
@@ -42,19 +43,21 @@ class Feed:
     By default it consumes everything that has arrived and then stops. With ``interval``, such as
     ``"5 seconds"``, it keeps running. A backlog is taken oldest files first, in batches of
     ``files_per_batch`` or else of ``bytes_per_batch``. With ``ad_topic``, ad messages come from
-    Kafka instead of from files.
+    Kafka instead of from files, in batches of ``messages_per_batch``.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     ad_topic: KafkaTopic | None = None
     bytes_per_batch: int | None = 256 * 2**30
+    messages_per_batch: int = 500_000_000
 
     def in_arrival_order(self) -> Feed:
         """This feed for a job whose batches must not overtake each other.
 
-        The age of a file says nothing of its rows, so a backlog is cut only if the caller vouches
-        for the order by setting ``files_per_batch``.
+        The age of a file says nothing of its rows, so a backlog is cut into files only if the
+        caller vouches for their order by setting ``files_per_batch``. The job cuts it by time of
+        arrival instead, into steps of ``messages_per_batch``.
         """
         return replace(self, bytes_per_batch=None)
 
@@ -63,7 +66,7 @@ class Feed:
 
     def ad_messages(self, spark: SparkSession, data_dir: str) -> DataFrame:
         if self.ad_topic:
-            return self.ad_topic.read(spark)
+            return self.ad_topic.read(spark, self.messages_per_batch)
         return self._files(spark, data_dir, AD_MESSAGES)
 
     def trigger(self) -> dict[str, str | bool]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import categories, pages
@@ -75,7 +75,7 @@ def action_stream_sessions(
             F.min(view).alias("first"),
             F.max(view).alias("last"),
             F.count("*").alias("step_length"),
-            F.collect_set(times.period_start("action_time", times.DAY)).alias("days"),
+            F.collect_set(_day()).alias("days"),
         )
         .select("session_id", "first.*", "last.*", "step_length", "days")
     )
@@ -124,13 +124,16 @@ def action_stream_page_conversion(
     """Keep each day's page-flow conversion current, undoing moves that a late view splits.
 
     Each batch counts the moves among its neighbouring stored views twice, with and without its own
-    views, and adds the difference to the days' totals.
+    views, and adds the difference to the days' totals. Spark's state store remembers on which days
+    each session was seen, so only those days are opened.
     """
     pages.check_flow(flow)
 
     def update(batch: Batch) -> list[Edit]:
-        views = batch.cache(batch.rows)
-        around = batch.cache(_views_around(batch, views))
+        rows = batch.cache(batch.rows)
+        views = rows.where(F.col("days").isNull()).drop("days")
+        session_days = rows.select("session_id", F.explode("days").alias("day"))
+        around = batch.cache(_views_around(batch, views, session_days))
         undone = pages.page_moves(around).withColumn("weight", -F.col("weight"))
         moves = pages.page_moves(around.unionByName(views)).unionByName(undone)
         net = pages.move_counts(moves, [times.day_of("action_time").alias("action_day")])
@@ -144,11 +147,17 @@ def action_stream_page_conversion(
             DAILY_CONVERSION.swap(gains, totals),
         ]
 
+    views = usable_actions(setup.feed.actions(spark, data_dir)).select(PAGE_VIEWS.columns)
+    seen_on = views.groupBy("session_id").agg(F.collect_set(_day()).alias("days"))
     job = StreamJob(spark, "live_page_conversion", setup)
-    job.run(usable_actions(setup.feed.actions(spark, data_dir)).select(PAGE_VIEWS.columns), update)
+    job.run(views.unionByName(seen_on, allowMissingColumns=True), update, "update")
     return job.store.read(DAILY_CONVERSION)
 
 
+def _day() -> Column:
+    return times.period_start("action_time", times.DAY)
+
+
 def _with_hour(views: DataFrame) -> DataFrame:
     return views.withColumn("hour", times.period_number("action_time", times.HOUR))
 
@@ -160,14 +169,24 @@ def _edge_views(views: DataFrame) -> DataFrame:
     return hours.select("session_id", F.inline("ends"))
 
 
-def _views_around(batch: Batch, views: DataFrame) -> DataFrame:
+def _views_around(batch: Batch, views: DataFrame, session_days: DataFrame) -> DataFrame:
     """Stored views that include every possible neighbour of the new ones.
 
     These are all views of the session-hours that the batch touches, and the edges of those
-    sessions' other hours. A long session is thus never read back whole. Sessions do not expire, so
-    the small table of edges is searched on all days.
+    sessions' other hours on the touched days and on the session's day before and after each. A long
+    session is thus never read back whole, and a new one opens no old day.
     """
-    touched, key = _with_hour(views).select("session_id", "hour").distinct(), ["session_id", "hour"]
-    inside = with_keys(_with_hour(batch.job.store.read_days_of(PAGE_VIEWS, views)), touched, key)
-    edges = _with_hour(with_keys(batch.stored(EDGE_VIEWS), touched, ["session_id"]))
-    return inside.unionByName(without_keys(edges, touched, key)).drop("hour")
+    store, key = batch.job.store, ["session_id", "hour"]
+    touched = _with_hour(views).select(key).distinct()
+    inside = with_keys(_with_hour(store.read_days_of(PAGE_VIEWS, views)), touched, key)
+
+    new_days = views.select("session_id", _day().alias("day"), F.lit(True).alias("is_new"))
+    beside = Window.partitionBy("session_id").orderBy("day").rowsBetween(-1, 1)
+    near_days = (
+        session_days.join(new_days.distinct(), ["session_id", "day"], "left")
+        .withColumn("is_near", F.bool_or("is_new").over(beside))
+        .where("is_near")
+        .select(F.col("day").alias("action_time"))
+    )
+    edges = with_keys(store.read_days_of(EDGE_VIEWS, near_days), touched, ["session_id"])
+    return inside.unionByName(without_keys(_with_hour(edges), touched, key)).drop("hour")

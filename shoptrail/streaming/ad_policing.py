@@ -10,6 +10,8 @@ records the slot, so the outcome is the same wherever batches are cut, even insi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from shoptrail.sinks.ad_tables import (
 from shoptrail.sinks.serving import Edit, Store
 from shoptrail.sources.tables import AD_BLACKLIST, AD_PLACE_COUNTS, AD_USER_COUNTS
 from shoptrail.streaming.ad_totals import counted, place_edits
+from shoptrail.streaming.inputs import POLICING, WHOLE_AD_JOB, barred_users
 from shoptrail.streaming.runner import ONE_OFF, Batch, StreamJob, StreamSetup
 
 SLOT_SECONDS = 5
@@ -41,7 +44,7 @@ def police(
 ) -> tuple[DataFrame, list[Edit]]:
     """The clicks that count, and the edits to the blacklist and the per-user counts.
 
-    ``barred`` is the blacklist that people keep by hand; its new entries apply from this batch on.
+    ``barred`` is the blacklist kept outside the stream; its new entries apply from this batch on.
     """
     listed = batch.stored(BLACKLIST)
     newly_barred = batch.cache(undated_entries(without_keys(barred, listed, ["user_id"])))
@@ -64,7 +67,7 @@ def police(
     # Counting the offenders also tells Spark whether they are few enough to broadcast.
     kept = _before_listing(clicks, offenders) if offenders.count() else clicks
     entries = offenders.unionByName(newly_barred)
-    return kept, [BLACKLIST.append(entries), counted(batch, USER_COUNTS, kept)]
+    return kept, [BLACKLIST.append(entries), counted(USER_COUNTS, kept)]
 
 
 def ad_click_stream_job(
@@ -79,15 +82,18 @@ def ad_click_stream_job(
     batch. Malformed lines are quarantined. Returns the totals per day, province, city and ad.
     """
 
-    def serve(batch: Batch) -> list[Edit]:
+    def count_clicks(step: Batch) -> list[Edit]:
+        clicks = ads.decode_clicks(step.rows)
+        kept, edits = police(step, clicks, barred_users(step, data_dir), limit)
+        return [*edits, *place_edits(step, kept), counted(MINUTE_COUNTS, kept)]
+
+    def serve(batch: Batch) -> Sequence[Edit]:
         batch.append("quarantine", ads.rejected_messages(batch.rows))
-        clicks = ads.decode_clicks(batch.rows)
-        kept, edits = police(batch, clicks, AD_BLACKLIST.read(spark, data_dir), limit)
-        return [*edits, *place_edits(batch, kept), counted(batch, MINUTE_COUNTS, kept)]
+        return batch.in_arrival_steps(count_clicks)
 
     places = AD_PLACE_COUNTS.read(spark, data_dir)
     opening = [PLACE_COUNTS.append(places), TOP_ADS.append(ads.province_top_ads(places))]
-    job = StreamJob(spark, "ad_clicks", setup)
+    job = StreamJob(spark, WHOLE_AD_JOB, setup)
     job.store.apply(OPENING_STATE, [*_opening_users(spark, data_dir), *opening])
     job.run(setup.feed.in_arrival_order().ad_messages(spark, data_dir), serve)
     return job.store.read(PLACE_COUNTS)
@@ -114,13 +120,14 @@ def ad_stream_blacklist_detect(
 
 
 def _police_users(spark: SparkSession, data_dir: str, setup: StreamSetup, limit: int) -> Store:
-    def serve(batch: Batch) -> list[Edit]:
-        _, edits = police(batch, batch.rows, AD_BLACKLIST.read(spark, data_dir), limit)
+    def count_clicks(step: Batch) -> list[Edit]:
+        _, edits = police(step, step.rows, barred_users(step, data_dir), limit)
         return edits
 
-    job = StreamJob(spark, "ad_policing", setup)
+    job = StreamJob(spark, POLICING, setup)
     job.store.apply(OPENING_STATE, _opening_users(spark, data_dir))
-    job.run(ads.decode_clicks(setup.feed.in_arrival_order().ad_messages(spark, data_dir)), serve)
+    clicks = ads.decode_clicks(setup.feed.in_arrival_order().ad_messages(spark, data_dir))
+    job.run(clicks, lambda batch: batch.in_arrival_steps(count_clicks))
     return job.store
 
 

@@ -10,7 +10,6 @@ from shoptrail.functions import times
 from shoptrail.operators.merges import add_counts, without_keys
 from shoptrail.sinks.ad_tables import MINUTE_COUNTS, PLACE_COUNTS, TOP_ADS
 from shoptrail.sinks.serving import Edit, ServingTable
-from shoptrail.sources.tables import AD_BLACKLIST
 from shoptrail.streaming.inputs import click_stream, unlisted_clicks
 from shoptrail.streaming.runner import ONE_OFF, Batch, StreamJob, StreamSetup
 
@@ -49,9 +48,9 @@ def place_edits(batch: Batch, clicks: DataFrame) -> list[Edit]:
     ]
 
 
-def counted(batch: Batch, table: ServingTable, clicks: DataFrame) -> Edit:
+def counted(table: ServingTable, clicks: DataFrame) -> Edit:
     """Add the clicks to a table of click counts."""
-    return table.add(batch.cache(ads.click_counts(clicks, table.key)))
+    return table.add(ads.click_counts(clicks, table.key))
 
 
 def ad_stream_geo_daily_clicks(
@@ -61,7 +60,7 @@ def ad_stream_geo_daily_clicks(
     job = StreamJob(spark, "ad_place_counts", setup)
     job.run(
         click_stream(spark, data_dir, setup),
-        lambda batch: [counted(batch, PLACE_COUNTS, unlisted_clicks(batch, data_dir))],
+        lambda batch: [counted(PLACE_COUNTS, unlisted_clicks(batch, data_dir))],
     )
     return job.store.read(PLACE_COUNTS)
 
@@ -85,7 +84,7 @@ def ad_stream_click_trend(
     job = StreamJob(spark, "ad_trend", setup)
     job.run(
         click_stream(spark, data_dir, setup),
-        lambda batch: [counted(batch, MINUTE_COUNTS, unlisted_clicks(batch, data_dir))],
+        lambda batch: [counted(MINUTE_COUNTS, unlisted_clicks(batch, data_dir))],
     )
     return job.store.read(MINUTE_COUNTS)
 
@@ -93,21 +92,21 @@ def ad_stream_click_trend(
 def ad_stream_watermarked_trend(
     spark: SparkSession, data_dir: str, setup: StreamSetup = ONE_OFF, lateness: str = "3 days"
 ) -> DataFrame:
-    """Keep the minute trend in Spark's state store, closing each minute after ``lateness``.
+    """Keep the minute trend for billing, closing each minute ``lateness`` after its end.
 
-    For billing, where a closed minute must never change again: clicks that arrive after their
-    minute has closed are not counted. The blacklist is read when the job starts.
+    The feed's own clock decides: a click that arrives after its minute has closed goes to the side
+    output ``refused_clicks``. No click's time, and no cut between batches, affects another click.
     """
-    clicks = ads.decode_clicks(setup.feed.in_arrival_order().ad_messages(spark, data_dir))
-    minutes = (
-        ads.without_blacklisted(clicks, AD_BLACKLIST.read(spark, data_dir))
-        .withWatermark("click_time", lateness)
-        .groupBy(F.window("click_time", "1 minute"), "ad_id")
-        .agg(F.count("*").alias("click_count"))
-    )
-    totals = ads.with_click_keys(minutes.withColumn("click_time", F.col("window.start")))
+    minute_end = times.shifted(times.period_start("click_time", times.MINUTE), times.MINUTE)
+    is_refused = F.col("arrived_at") >= times.shifted(minute_end, times.interval_seconds(lateness))
+
+    def count_in_time(batch: Batch) -> list[Edit]:
+        clicks = batch.cache(unlisted_clicks(batch, data_dir))
+        batch.append("refused_clicks", clicks.where(is_refused))
+        return [counted(MINUTE_COUNTS, clicks.where(~is_refused.eqNullSafe(True)))]
+
     job = StreamJob(spark, "ad_watermarked_trend", setup)
-    job.run(totals, lambda batch: [MINUTE_COUNTS.overwrite(batch.cache(batch.rows))], "update")
+    job.run(click_stream(spark, data_dir, setup), count_in_time)
     return job.store.read(MINUTE_COUNTS)
 
 
@@ -156,7 +155,7 @@ def ad_stream_sliding_hour(
         )
         return [
             SLIDE_CLICKERS.append(without_keys(incoming, seen, SLIDE_CLICKERS.key)),
-            SLIDING_TOTALS.add(batch.cache(gains)),
+            SLIDING_TOTALS.add(gains),
         ]
 
     job = StreamJob(spark, "ad_sliding_hour", setup)

@@ -5,18 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analysis import ads
+from shoptrail.sinks.ad_tables import BLACKLIST
 from shoptrail.sources.tables import AD_BLACKLIST
 from shoptrail.streaming.runner import Batch, StreamSetup
 
+# The streams that blacklist users.
+WHOLE_AD_JOB = "ad_clicks"
+POLICING = "ad_policing"
+
 
 def click_stream(spark: SparkSession, data_dir: str, setup: StreamSetup) -> DataFrame:
     """The feed's typed clicks; other lines are skipped."""
     return ads.decode_clicks(setup.feed.ad_messages(spark, data_dir))
 
 
+def barred_users(batch: Batch, data_dir: str, *streams: str) -> DataFrame:
+    """The given blacklist as it stands right now, with what jobs have added to it.
+
+    These are the batch jobs and the named ``streams`` that share the output folder or database.
+    """
+    users = AD_BLACKLIST.read(batch.rows.sparkSession, data_dir)
+    for store in batch.job.stores_beside(streams):
+        users = users.union(store.read(BLACKLIST).select("user_id"))
+    return users
+
+
 def unlisted_clicks(batch: Batch, data_dir: str) -> DataFrame:
-    """The batch's clicks by users who are not on the blacklist as it stands right now.
+    """The batch's clicks by users whom nobody has blacklisted so far.
 
     A join inside the streaming plan would list the blacklist's files once and miss later ones.
     """
-    return ads.without_blacklisted(batch.rows, AD_BLACKLIST.read(batch.rows.sparkSession, data_dir))
+    barred = barred_users(batch, data_dir, WHOLE_AD_JOB, POLICING)
+    return ads.without_blacklisted(batch.rows, barred)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from shoptrail.files import Location
 from shoptrail.functions import times
 from shoptrail.operators.merges import with_keys
-from shoptrail.session import COALESCE_CACHED_SETTING
+from shoptrail.session import COALESCE_CACHED_SETTING, prepare_for_scale
 from shoptrail.sinks import open_store
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.folders import AppendFolder
-from shoptrail.sinks.serving import Edit, ServingTable
+from shoptrail.sinks.serving import Edit, ServingTable, Store
 from shoptrail.sources.feeds import Feed
-from shoptrail.workspace import Cache, caching, output_folder
+from shoptrail.workspace import Cache, Scratch, caching, output_folder
 
 log = logging.getLogger(__name__)
 
 Handler = Callable[["Batch"], Sequence[Edit]]
 
+# A step of a backlog is recorded as its batch's number times this, plus the minute it reaches.
+_STEPS_PER_BATCH = 2**36
+
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -50,12 +53,22 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, name: str, setup: StreamSetup):
+        prepare_for_scale(spark)
         self._spark = spark
-        self._name = name
-        self._feed = setup.feed
-        self._root = f"{output_folder(spark, setup.output_dir)}/{name}"
+        self.name = name
+        self.feed = setup.feed
+        self._database = setup.database
+        self._output_dir = output_folder(spark, setup.output_dir)
+        self._root = f"{self._output_dir}/{name}"
         self.store = open_store(spark, f"{self._root}/tables", setup.database)
 
+    def stores_beside(self, streams: Sequence[str]) -> list[Store]:
+        """The serving tables of the batch jobs and of ``streams``. A database holds them all."""
+        if self._database:
+            return [self.store]
+        folders = [self._output_dir, *[f"{self._output_dir}/{name}" for name in streams]]
+        return [open_store(self._spark, f"{folder}/tables") for folder in folders]
+
     def output(self, name: str) -> AppendFolder:
         """An append-only table of this job, which other streams can follow."""
         return AppendFolder(self._spark, f"{self._root}/{name}")
@@ -63,11 +76,11 @@ class StreamJob:
     def run(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Commit the edits that ``handle`` returns for each batch, until the feed stops."""
         checkpoint = Location(self._spark, f"{self._root}/checkpoint")
-        if self.store.has_applied(self._name) and not checkpoint.exists():
+        if self.store.has_applied(self.name) and not checkpoint.exists():
             raise RuntimeError(f"the tables hold batches, but {checkpoint.url} is missing")
         query = (
             stream.writeStream.outputMode(mode)
-            .trigger(**self._feed.trigger())
+            .trigger(**self.feed.trigger())
             .foreachBatch(lambda rows, number: self._deliver(rows, number, handle))
             .start(checkpointLocation=checkpoint.url)
         )
@@ -77,9 +90,9 @@ class StreamJob:
             query.stop()
 
     def _deliver(self, rows: DataFrame, number: int, handle: Handler) -> None:
-        last = self.store.applied().get(self._name, -1)
+        last = self.store.applied().get(self.name, -1)
         if number == last:
-            log.warning("%s: batch %d was already applied", self._name, number)
+            log.warning("%s: batch %d was already applied", self.name, number)
             # Spark's own state, if the stream has any, only advances when the batch is read.
             rows.write.format("noop").mode("append").save()
             return
@@ -88,8 +101,8 @@ class StreamJob:
         # This session is the stream's own copy. Let a small batch be cached in few partitions.
         rows.sparkSession.conf.set(COALESCE_CACHED_SETTING, True)
         with caching() as cache:
-            self.store.apply(self._name, handle(Batch(self, number, rows, cache)), number)
-        log.info("%s: committed batch %d", self._name, number)
+            self.store.apply(self.name, handle(Batch(self, number, rows, cache)), number)
+        log.info("%s: committed batch %d", self.name, number)
 
 
 @dataclass(frozen=True)
@@ -106,6 +119,31 @@ class Batch:
         if not rows.isEmpty():
             self.job.output(output).append(f"batch-{self.number:012d}", rows)
 
+    def in_arrival_steps(self, handle: Handler) -> Sequence[Edit]:
+        """Hand the rows to ``handle`` in bounded steps of rising ``arrived_at``.
+
+        Each step commits with the minute that it reaches, so a repeated batch resumes after it. A
+        batch that needs just one step returns its edits as usual.
+        """
+        store, source = self.job.store, f"{self.job.name}:backlog"
+        origin = self.number * _STEPS_PER_BATCH + _STEPS_PER_BATCH // 2
+        minute = F.coalesce(times.period_number("arrived_at", times.MINUTE), F.lit(0))
+        waiting = self.rows.where(minute >= store.next_batch_no(source) - origin)
+        counts = sorted(waiting.groupBy(minute).count().collect())
+        steps = _bounded_ranges(counts, self.job.feed.messages_per_batch)
+        if len(steps) <= 1:
+            return handle(replace(self, rows=waiting))
+        with Scratch() as scratch:
+            # Stored in order, so that each step reads only its own files.
+            by_minute = waiting.withColumn("minute", minute)
+            backlog = scratch.save(by_minute.repartitionByRange("minute", "message_id"))
+            for first, last in steps:
+                with caching() as cache:
+                    rows = backlog.where(F.col("minute").between(first, last)).drop("minute")
+                    edits = handle(replace(self, rows=rows, cache=cache))
+                    store.apply(source, edits, origin + last)
+        return []
+
     def stored(self, table: ServingTable) -> DataFrame:
         return self.job.store.read(table)
 
@@ -122,3 +160,15 @@ class Batch:
         moments = [times.shifted(time, offset) for offset in (-seconds, 0, seconds)]
         nearby = rows.select(F.explode(F.array(*moments)).alias(table.dated_by))
         return with_keys(self.job.store.read_days_of(table, nearby), rows, key)
+
+
+def _bounded_ranges(counts: Sequence[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
+    """Join consecutive minutes into ranges of at most ``limit`` rows, or of one fuller minute."""
+    ranges, total = [], 0
+    for minute, count in counts:
+        if ranges and total + count <= limit:
+            ranges[-1], total = (ranges[-1][0], minute), total + count
+        else:
+            ranges.append((minute, minute))
+            total = count
+    return ranges
