@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
-from shoptrail.functions.numbers import sum_if
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.merges import with_keys
@@ -36,28 +35,28 @@ def click_rings(clicks: DataFrame, blacklist: DataFrame, min_clicks: int = 3) ->
     return ads.with_blacklist_flag(rings.where(F.col("ring_size") > 1), blacklist, "is_blacklisted")
 
 
-def limit_sweep(clicks: DataFrame, blacklist: DataFrame, max_limit: int = 50) -> DataFrame:
-    """For each daily click limit that flags anyone: whom, and how well that fits the blacklist.
+def limit_sweep(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """For each daily click limit that is someone's peak: whom it flags, and how well that fits.
 
-    Users are reduced to a histogram of their busiest day on one ad, so all limits cost one pass.
+    A limit between two rows flags the same users as the higher one. Users are reduced to a
+    histogram of their busiest day on one ad, which has fewer rows than the square root of twice the
+    clicks.
     """
-    peak = F.least(F.max("click_count"), F.lit(max_limit)).cast("int")
+    peak = F.max("click_count").alias("click_limit")
     clickers = ads.click_counts(clicks, ads.USER_KEY).groupBy("user_id")
-    clickers = clickers.agg(peak.alias("peak"), F.sum("click_count").alias("clicks"))
-    histogram = materialize(
-        ads.with_blacklist_flag(clickers, blacklist, "is_listed")
-        .groupBy("peak", "is_listed")
-        .agg(F.count("*").alias("users"), F.sum("clicks").alias("clicks"))
-    )
-    listed = sum_if(F.col("is_listed"), "users")
+    clickers = clickers.agg(peak, F.sum("click_count").alias("clicks"))
+    totals = {
+        "flagged_users": F.count("*"),
+        "flagged_clicks": F.sum("clicks"),
+        "listed_users": F.count_if("is_listed"),
+    }
+    downwards = Window.orderBy(F.desc("click_limit"))
+    all_listed = F.max("listed_users").over(Window.partitionBy())
     return (
-        histogram.withColumn("click_limit", F.explode(F.sequence(F.lit(1), "peak")))
+        ads.with_blacklist_flag(clickers, blacklist, "is_listed")
         .groupBy("click_limit")
-        .agg(
-            F.sum("users").alias("flagged_users"),
-            F.sum("clicks").alias("flagged_clicks"),
-            listed.alias("listed_users"),
-        )
+        .agg(*[total.alias(name) for name, total in totals.items()])
+        .withColumns({name: F.sum(name).over(downwards) for name in totals})
         .withColumn("precision", F.col("listed_users") / F.col("flagged_users"))
-        .withColumn("recall", F.try_divide("listed_users", histogram.agg(listed).scalar()))
+        .withColumn("recall", F.try_divide("listed_users", all_listed))
     )

@@ -1,11 +1,14 @@
 """A table of analysis tasks, answered together.
 
-The tasks stay a DataFrame. The log is scanned a fixed number of times however long the queue is,
-and tasks with the same dates share the work of forming sessions.
+The tasks stay a DataFrame. Only the dates that they cover are scanned, twice at most however long
+the queue is, and tasks with the same dates share the work of forming sessions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from shoptrail.analysis import categories, pages
 from shoptrail.analysis.sessions import with_profile
 from shoptrail.functions import lists
 from shoptrail.functions.json_text import top_level_fields
-from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.lookups import lookup_join, salted_join
 from shoptrail.operators.ranges import join_text_ranges
 from shoptrail.workspace import materialize
 
@@ -31,6 +34,9 @@ _FIELDS = (
 )
 _FLOW_SHAPE = rf"\A{lists.ID_PATTERN}(?:,{lists.ID_PATTERN})++\z"
 
+# The scan is told of this many ranges of dates at most; further ones merge with their neighbours.
+_SCAN_RANGES = 32
+
 
 def parse_tasks(queue: DataFrame, needs_flow: bool = False) -> DataFrame:
     """One typed row per task. ``problem`` says why a task is unusable, and is otherwise null.
@@ -41,15 +47,14 @@ def parse_tasks(queue: DataFrame, needs_flow: bool = False) -> DataFrame:
     def field(name: str) -> Column:
         return F.nullif(F.col("fields")[name], F.lit(""))
 
-    def if_listed(name: str, values: Column) -> Column:
-        return F.when(lists.has_items(lists.parse_words(field(name))), values)
-
     def words(name: str) -> Column:
-        return if_listed(name, lists.parse_words(field(name)))
+        listed = lists.parse_words(field(name))
+        return F.when(lists.has_items(listed), listed)
 
     def is_bad_age(name: str) -> Column:
         return field(name).isNotNull() & field(name).try_cast("double").isNull()
 
+    category_ids = F.transform(words("categoryIds"), lambda word: word.try_cast("bigint"))
     has_flow = F.coalesce(field("targetPageFlow").rlike(_FLOW_SHAPE), F.lit(False))
     problem = F.when(F.col("fields").isNull(), "bad_json").when(
         field("startDate").isNull() | field("endDate").isNull(), "missing_date"
@@ -71,7 +76,7 @@ def parse_tasks(queue: DataFrame, needs_flow: bool = False) -> DataFrame:
         words("professionals").alias("professionals"),
         words("cities").alias("cities"),
         words("keywords").alias("keywords"),
-        if_listed("categoryIds", lists.parse_ids(field("categoryIds"))).alias("category_ids"),
+        F.array_compact(category_ids).alias("category_ids"),
         F.when(has_flow, lists.parse_ids(field("targetPageFlow"))).alias("page_flow"),
     )
     periods = tasks.groupBy("start_date", "end_date").agg(F.min("task_id").alias("period_id"))
@@ -86,23 +91,33 @@ def unusable(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("problem").isNotNull()).select("task_id", "task_params", "problem")
 
 
+def is_covered(tasks: DataFrame) -> Column:
+    """A test on ``action_date`` that the dates of all tasks pass, and that reaches the scan."""
+    lot = F.ntile(_SCAN_RANGES).over(Window.orderBy("start_date", "end_date"))
+    lots = tasks.select("start_date", "end_date").distinct().withColumn("lot", lot).groupBy("lot")
+    ranges = []
+    for _, start, end in sorted(lots.agg(F.min("start_date"), F.max("end_date")).collect()):
+        if ranges and start <= ranges[-1][1]:
+            start, end = ranges[-1][0], max(end, ranges.pop()[1])
+        ranges.append((start, end))
+    return reduce(or_, [F.col("action_date").between(*ends) for ends in ranges], F.lit(False))
+
+
 def period_dates(actions: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Which logged dates each period of the tasks covers. ``actions`` may be raw."""
+    """Which logged dates each period of the tasks covers."""
     dates = actions.select(F.col("action_date").cast("string")).distinct()
     periods = tasks.select("period_id", "start_date", "end_date").distinct()
     covered = join_text_ranges(dates, periods, "action_date", "start_date", "end_date")
     return materialize(covered.select("action_date", "period_id"))
 
 
-def segments(actions: DataFrame, users: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
+def segments(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each task's sessions, with the number of their actions that fall within its dates."""
-    sessions = (
-        actions.groupBy("session_id", "action_date")
-        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("step_length"))
-        .join(dates, "action_date")
-        .groupBy("period_id", "session_id")
-        .agg(F.min("user_id").alias("user_id"), F.sum("step_length").alias("step_length"))
-    )
+    interests = _interest_counts(actions)
+    totals = [F.min("user_id").alias("user_id"), F.sum("step_length").alias("step_length")]
+    daily = interests.groupBy("session_id", "action_date").agg(*totals)
+    in_periods = salted_join(daily, period_dates(interests, tasks), ["action_date"], "session_id")
+    sessions = in_periods.groupBy("period_id", "session_id").agg(*totals)
     filters = {
         "min_age": F.col("age") >= F.col("min_age"),
         "max_age": F.col("age") <= F.col("max_age"),
@@ -112,11 +127,8 @@ def segments(actions: DataFrame, users: DataFrame, tasks: DataFrame, dates: Data
         "keywords": F.col("has_keyword"),
         "category_ids": F.col("has_category"),
     }
-    candidates = (
-        with_profile(sessions, users)
-        .join(tasks, "period_id")
-        .join(_interest_hits(actions, tasks), ["task_id", "session_id"], "left")
-    )
+    offered = salted_join(with_profile(sessions, users), tasks, ["period_id"], "session_id")
+    candidates = offered.join(_interest_hits(interests, tasks), ["task_id", "session_id"], "left")
     for setting, passes in filters.items():
         candidates = candidates.where(F.col(setting).isNull() | passes)
     return candidates.select("task_id", "session_id", "user_id", "step_length")
@@ -124,7 +136,8 @@ def segments(actions: DataFrame, users: DataFrame, tasks: DataFrame, dates: Data
 
 def top_categories(actions: DataFrame, members: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each task's ten leading categories, given its sessions from :func:`segments`."""
-    spans = members.join(tasks, "task_id").select("task_id", "session_id", "start_date", "end_date")
+    periods = tasks.select("task_id", "start_date", "end_date")
+    spans = salted_join(members.select("task_id", "session_id"), periods, ["task_id"], "session_id")
     counts = categories.item_counts(actions, "category", ["session_id", "action_date"])
     seen = counts.join(spans, "session_id").where(_is_in_period())
     return categories.top_categories(categories.total_counts(seen, ["task_id"]), ["task_id"])
@@ -151,6 +164,13 @@ def flow_conversion(actions: DataFrame, tasks: DataFrame, dates: DataFrame) -> D
     )
 
 
+def _interest_counts(actions: DataFrame) -> DataFrame:
+    """All that segments are chosen by, in one scan: actions per session, date and interest."""
+    key = ["session_id", "action_date", "search_keyword", "click_category_id"]
+    totals = [F.min("user_id").alias("user_id"), F.count("*").alias("step_length")]
+    return materialize(actions.groupBy(*key).agg(*totals))
+
+
 def _interest_hits(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per task and session: whether it searched one of the keywords or clicked a category."""
     columns = {"keywords": "search_keyword", "category_ids": "click_category_id"}

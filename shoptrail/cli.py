@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shoptrail import catalog
-from shoptrail.plans.inputs import WAREHOUSE_SETTING
+from shoptrail.plans.inputs import WAREHOUSE_SETTING, RawLogNeeded
 from shoptrail.session import build_session
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.reports import Run
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
     try:
         result = options.job(spark, options.data, **_job_arguments(spark, options))
-    except InvalidTask as error:
+    except (InvalidTask, RawLogNeeded) as error:
         parser.error(str(error))
     if result is None:
         return

@@ -10,7 +10,7 @@ from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.serving import ServingTable
 from shoptrail.sources.feeds import KafkaTopic
-from shoptrail.sources.tables import AD_BLACKLIST, AD_MESSAGES, USERS
+from shoptrail.sources.tables import AD_BLACKLIST, AD_MESSAGES
 from shoptrail.workspace import caching
 
 REACH_SUMMARIES = ServingTable(
@@ -26,14 +26,12 @@ def ad_click_publish(
 ) -> DataFrame:
     """Export the clicks in the feed's line format, so that consumers can replay them.
 
-    The lines go to a text folder that a stream can follow, and to ``topic`` if there is one. A
-    place name with a line break would tear a text file, so such lines go to a Parquet folder beside
-    it. Returns each distinct published line with its number of copies.
+    The lines go to one folder that a stream can follow, and to ``topic`` if there is one. The
+    folder is Parquet, since a place name with a line break would tear a text file. Returns each
+    distinct published line with its number of copies.
     """
-    run, lines = run or Run(spark), ads.encode_clicks(inputs.ad_clicks(spark, data_dir))
-    has_break = F.col("line").rlike(r"[\r\n]")
-    as_text = run.export("ad_click_lines", lines.where(~has_break), file_format="text")
-    published = as_text.union(run.export("ad_click_lines_with_breaks", lines.where(has_break)))
+    lines = ads.encode_clicks(inputs.ad_clicks(spark, data_dir))
+    published = (run or Run(spark)).export("ad_click_lines", lines)
     if topic:
         topic.write(published)
     return published.groupBy("line").agg(F.count("*").alias("copies"))
@@ -54,7 +52,7 @@ def ad_blacklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break down each ad's genuine clicks by the age and sex of the people clicking."""
-    blacklist, users = AD_BLACKLIST.read(spark, data_dir), USERS.read(spark, data_dir)
+    blacklist, users = AD_BLACKLIST.read(spark, data_dir), inputs.users(spark, data_dir)
     return ads.audience_profile(inputs.ad_clicks(spark, data_dir), blacklist, users)
 
 
@@ -89,5 +87,5 @@ def click_fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blacklist_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whom each daily click limit from 1 to 50 would flag, to help choose the limit."""
+    """Show whom each daily click limit would flag, to help choose the limit."""
     return fraud.limit_sweep(inputs.ad_clicks(spark, data_dir), AD_BLACKLIST.read(spark, data_dir))

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
-from shoptrail.operators.merges import look_up_counts
+from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.merges import look_up_counts, without_keys
 from shoptrail.plans import inputs
 from shoptrail.sinks.ad_tables import BLACKLIST, PLACE_COUNTS, TOP_ADS, USER_COUNTS, undated_entries
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.serving import Edit, ServingTable, Store
 from shoptrail.sources.tables import AD_BLACKLIST, AD_MESSAGES, AD_PLACE_COUNTS, AD_USER_COUNTS
-from shoptrail.workspace import caching, measure
+from shoptrail.workspace import caching
+
+COUNTED_FILES = ServingTable("ad_counted_file", "digest string", ("digest",))
 
 
 def blacklist_append(
@@ -41,13 +44,25 @@ def click_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_count_upsert_add(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Merge the clicks into the per-user daily counts: insert new keys, add to existing ones.
 
-    Adding twice would double the counts, so the batch is recognized by a digest of its messages.
+    Adding twice would double the counts. So each file of the log is recognized by a digest of its
+    messages, taken in the same scan as the counts, and a log that has grown adds only its new
+    files.
     """
     store = _opened(run or Run(spark), USER_COUNTS, AD_USER_COUNTS.read(spark, data_dir))
-    digest = measure(AD_MESSAGES.read(spark, data_dir), F.hex(F.bit_xor(F.xxhash64("*"))))
+    messages = AD_MESSAGES.read(spark, data_dir)
+    marked = messages.withColumns({"digest": F.xxhash64("*"), "file": F.col("_metadata.file_path")})
+    per_file = ads.with_click_keys(ads.decode_clicks(marked)).groupBy("file", *ads.USER_KEY)
+    digest = F.sum(F.col("digest").cast("decimal(38)")).alias("digest")
     with caching() as cache:
-        incoming = cache(_counts(spark, data_dir, USER_COUNTS))
-        return _deliver(store, digest, USER_COUNTS.add(incoming))
+        counts = cache(per_file.agg(F.count("*").alias("click_count"), digest))
+        files = counts.groupBy("file").agg(digest.cast("string").alias("digest"))
+        new_files = cache(without_keys(files, store.read(COUNTED_FILES), COUNTED_FILES.key))
+        if new_files.count():
+            incoming = lookup_join(counts, new_files, ["file"], "semi").groupBy(*ads.USER_KEY)
+            totals = incoming.agg(F.sum("click_count").alias("click_count"))
+            edits = [USER_COUNTS.add(totals), COUNTED_FILES.append(new_files)]
+            store.apply(COUNTED_FILES.name, edits, store.next_batch_no(COUNTED_FILES.name))
+    return store.read(USER_COUNTS)
 
 
 def ad_stat_upsert_replace(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

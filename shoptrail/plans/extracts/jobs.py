@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis import categories, pages, regions, sampling, sessions
 from shoptrail.plans import inputs
-from shoptrail.sources.tables import CITIES, PRODUCTS
+from shoptrail.sources.tables import CITIES
 from shoptrail.tasks import DEFAULT_TASK, Task, as_task
 
 
@@ -65,4 +65,4 @@ def city_product_clicks(
     """Count the clicks per known city and catalogue product, with names, area and seller type."""
     actions = inputs.all_actions(spark, data_dir, as_task(task))
     clicks = regions.city_clicks(actions, CITIES.read(spark, data_dir), "product_id")
-    return clicks.join(regions.catalogue(PRODUCTS.read(spark, data_dir)), "product_id")
+    return clicks.join(regions.catalogue(inputs.products(spark, data_dir)), "product_id")

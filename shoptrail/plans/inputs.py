@@ -1,11 +1,14 @@
 """The views of the raw tables that jobs start from.
 
-If the session sets ``spark.shoptrail.warehouse`` to a loaded warehouse folder, typed actions come
-from there instead: nothing is parsed again, and a date range opens only its own partitions.
+If the session sets ``spark.shoptrail.warehouse`` to a loaded warehouse folder, or the source is the
+catalog database of such a load, actions, users and products all come from there instead: nothing is
+parsed again, and a date range opens only its own partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +22,63 @@ from shoptrail.analysis.actions import (
 )
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.warehouse import Warehouse
-from shoptrail.sources.tables import ACTIONS, AD_BLACKLIST, AD_MESSAGES, USERS
+from shoptrail.sources.tables import (
+    ACTIONS,
+    AD_BLACKLIST,
+    AD_MESSAGES,
+    CATALOG_PREFIX,
+    PRODUCTS,
+    USERS,
+    RawTable,
+)
 from shoptrail.tasks import Task
+from shoptrail.workspace import materialize
 
 WAREHOUSE_SETTING = "spark.shoptrail.warehouse"
 REJECTED_ACTIONS = "rejected_action"
 
 
+class RawLogNeeded(ValueError):
+    """A job that shows or checks values as they were logged was pointed at the typed warehouse."""
+
+
 def raw_actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """The raw log, or the part of it logged under the task's dates."""
+    if _warehouse(spark, data_dir):
+        raise RawLogNeeded("this job needs the raw action log; run it without the warehouse")
     return _within(ACTIONS.read(spark, data_dir), task)
 
 
+def users(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = _warehouse(spark, data_dir)
+    return loaded(USERS.name) if loaded else USERS.read(spark, data_dir)
+
+
+def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = _warehouse(spark, data_dir)
+    return loaded(PRODUCTS.name) if loaded else PRODUCTS.read(spark, data_dir)
+
+
+def check_schemas(spark: SparkSession, data_dir: str, *tables: RawTable) -> None:
+    """Refuse raw tables that differ from their declaration. The load has checked the warehouse."""
+    checked = (ACTIONS, USERS, PRODUCTS) if _warehouse(spark, data_dir) else ()
+    for table in tables:
+        if table not in checked:
+            table.read_checked(spark, data_dir)
+
+
 def actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """The typed actions that have a session and a real time."""
-    if warehouse := _warehouse(spark):
-        stored = _within(warehouse.table(ACTIONS.name), task)
+    if loaded := _warehouse(spark, data_dir):
+        stored = _within(loaded(ACTIONS.name), task)
         return stored.withColumn("action_date", F.col("action_date").cast("string"))
     return usable_actions(raw_actions(spark, data_dir, task))
 
 
 def all_actions(spark: SparkSession, data_dir: str, task: Task | None = None) -> DataFrame:
     """Every action with typed values, for jobs that need neither session nor time."""
-    if warehouse := _warehouse(spark):
-        others = with_typed_values(_within(warehouse.table(REJECTED_ACTIONS), task))
+    if loaded := _warehouse(spark, data_dir):
+        others = with_typed_values(_within(loaded(REJECTED_ACTIONS), task))
         usable = actions(spark, data_dir, task).drop("action_time")
         return usable.unionByName(others.select(usable.columns))
     return with_typed_values(raw_actions(spark, data_dir, task)).drop("action_time")
@@ -55,16 +91,20 @@ def session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vetted_actions(spark: SparkSession, data_dir: str, task: Task, run: Run) -> DataFrame:
     """Like :func:`actions`, after checking the schema and quarantining the unusable rows."""
-    if _warehouse(spark):
-        return actions(spark, data_dir, task)
-    raw = in_date_range(ACTIONS.read_checked(spark, data_dir), task)
-    run.quarantine(ACTIONS.name, rejected_actions(raw))
-    return usable_actions(raw)
+    check_schemas(spark, data_dir, ACTIONS)
+    if not _warehouse(spark, data_dir):
+        run.quarantine(ACTIONS.name, rejected_actions(raw_actions(spark, data_dir, task)))
+    return actions(spark, data_dir, task)
+
+
+def parsed_once(spark: SparkSession, data_dir: str, typed: DataFrame) -> DataFrame:
+    """Actions that a job will read several times: stored, unless the warehouse already has them."""
+    return typed if _warehouse(spark, data_dir) else materialize(typed)
 
 
 def segment(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     """The summaries of the sessions that pass the task's dates and filters."""
-    return sessions.segment(actions(spark, data_dir, task), USERS.read(spark, data_dir), task)
+    return sessions.segment(actions(spark, data_dir, task), users(spark, data_dir), task)
 
 
 def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +112,20 @@ def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genuine_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad clicks of users who are not blacklisted."""
-    return ads.without_blacklisted(ad_clicks(spark, data_dir), AD_BLACKLIST.read(spark, data_dir))
+    """The time, user and ad of each click by a user who is not blacklisted, decoded only once."""
+    clicks = materialize(ad_clicks(spark, data_dir).select("click_time", "user_id", "ad_id"))
+    return ads.without_blacklisted(clicks, AD_BLACKLIST.read(spark, data_dir))
 
 
 def _within(logged: DataFrame, task: Task | None) -> DataFrame:
     return in_date_range(logged, task) if task else logged
 
 
-def _warehouse(spark: SparkSession) -> Warehouse | None:
-    path = spark.conf.get(WAREHOUSE_SETTING, None)
-    return Warehouse(spark, path) if path else None
+def _warehouse(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame] | None:
+    """The loaded tables by name, if jobs are to read those."""
+    if path := spark.conf.get(WAREHOUSE_SETTING, None):
+        return Warehouse(spark, path).table
+    database = data_dir.removeprefix(CATALOG_PREFIX)
+    if database != data_dir and spark.catalog.tableExists(f"{database}.{REJECTED_ACTIONS}"):
+        return lambda name: spark.table(f"{database}.{name}")
+    return None

@@ -23,7 +23,7 @@ from shoptrail.models.vectors import learn_vectors
 from shoptrail.operators.neighbours import nearest_neighbours
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
-from shoptrail.sources.tables import AD_BLACKLIST, PRODUCTS
+from shoptrail.sources.tables import AD_BLACKLIST
 from shoptrail.tasks import DEFAULT_TASK, Task
 from shoptrail.workspace import materialize
 
@@ -84,7 +84,7 @@ def product_recommendations(
     """Learn users' tastes and recommend each ten unseen products beyond the best sellers."""
     actions = inputs.all_actions(spark, data_dir)
     earlier = actions.where(F.col("action_date") < held_out_from.isoformat())
-    model = TasteModel.fit(earlier, PRODUCTS.read(spark, data_dir))
+    model = TasteModel.fit(earlier, inputs.products(spark, data_dir))
     return _saved(spark, run, "tastes", model).recommend()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analysis import pages
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
-from shoptrail.sources.tables import CITIES, USERS
+from shoptrail.sources.tables import CITIES
 from shoptrail.tasks import DEFAULT_TASK, Task, as_task
 from shoptrail.workspace import materialize
 
@@ -45,7 +45,7 @@ def audience_page_conversion(
 ) -> DataFrame:
     """Compare the conversion of the task's page flow between age bands and sexes."""
     task = as_task(task)
-    actions, users = inputs.actions(spark, data_dir, task), USERS.read(spark, data_dir)
+    actions, users = inputs.actions(spark, data_dir, task), inputs.users(spark, data_dir)
     return pages.audience_conversion(actions, users, task.page_flow).drop("from_page", "to_page")
 
 

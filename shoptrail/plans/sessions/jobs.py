@@ -32,6 +32,15 @@ DETAIL_COLUMNS = (
     "click_product_id",
     *ID_LISTS,
 )
+_ANALYSED_COLUMNS = (
+    "session_id",
+    "user_id",
+    "action_time",
+    "search_keyword",
+    "click_category_id",
+    "order_category_ids",
+    "pay_category_ids",
+)
 
 
 def session_analysis_job(
@@ -48,9 +57,10 @@ def session_analysis_job(
     sessions that click each most. Returns those sessions beside their category's counts.
     """
     task, run = as_task(task), run or Run(spark)
-    users = USERS.read_checked(spark, data_dir)
-    actions = inputs.vetted_actions(spark, data_dir, task, run)
-    segment = materialize(sessions.segment(actions, users, task))
+    inputs.check_schemas(spark, data_dir, USERS)
+    needed = inputs.vetted_actions(spark, data_dir, task, run).select(*_ANALYSED_COLUMNS)
+    actions = inputs.parsed_once(spark, data_dir, needed)
+    segment = materialize(sessions.segment(actions, inputs.users(spark, data_dir), task))
 
     def report_leaders() -> DataFrame:
         with caching() as cache:
@@ -163,7 +173,7 @@ def session_summary(
     """Build the session table for the task's dates: length, depth, interests and user profile."""
     actions = inputs.actions(spark, data_dir, as_task(task))
     summaries = sessions.summarize(actions, *sessions.interests())
-    return sessions.with_profile(summaries, USERS.read(spark, data_dir)).select(
+    return sessions.with_profile(summaries, inputs.users(spark, data_dir)).select(
         "session_id",
         "user_id",
         "start_time",

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.analysis import sessions
 from shoptrail.analysis.actions import usable_actions
 from shoptrail.functions import lists
-from shoptrail.operators.merges import with_keys
+from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.merges import with_keys, without_keys
+from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.serving import ServingTable, Store
-from shoptrail.sources.tables import ACTIONS
-from shoptrail.workspace import caching
+from shoptrail.workspace import Scratch, caching
 
 SESSIONS = ServingTable(
     "merged_session",
@@ -26,29 +25,16 @@ SESSIONS = ServingTable(
 LOADED_DATES = ServingTable("merged_session_date", "action_date string", ("action_date",))
 
 
-def merge_load(store: Store, raw: DataFrame, dates: Collection[str]) -> None:
-    """Merge the actions logged under ``dates`` into the session table, skipping dates it has.
+def merge_load(store: Store, raw: DataFrame) -> None:
+    """Merge raw actions that hold whole dates into the session table, skipping dates it has.
 
     The dates are recorded in the same commit as the sessions, so a load that is delivered again,
     even cut differently, is not counted twice. Earlier loads are never read again.
     """
-    loaded = {date for (date,) in store.read(LOADED_DATES).collect()}
-    new_dates = sorted(set(dates) - loaded)
-    if not new_dates:
-        return
-    actions = usable_actions(raw.where(F.col("action_date").isin(new_dates)))
-    summaries = sessions.summarize(
-        actions,
-        lists.concat_distinct("click_category_id").alias("category_ids"),
-        F.size(F.collect_set("action_date")).alias("load_days"),
-    )
-    record = raw.sparkSession.range(1).select(F.explode(F.lit(new_dates)).alias("action_date"))
-    with caching() as cache:
-        incoming = cache(summaries.select(SESSIONS.columns))
-        continued = cache(with_keys(store.read(SESSIONS), incoming, SESSIONS.key))
-        merged = _combine(continued.unionByName(incoming))
-        edits = [SESSIONS.swap(continued, merged), LOADED_DATES.append(record)]
-        store.apply("session_loads", edits, batch_no=len(loaded))
+    with Scratch() as scratch:
+        dates = scratch.save(_new_dates(store, raw))
+        if not dates.isEmpty():
+            _merge(store, usable_actions(lookup_join(raw, dates, LOADED_DATES.key, "semi")), dates)
 
 
 def session_daily_merge(
@@ -59,15 +45,36 @@ def session_daily_merge(
     The log's dates are taken in ``loads`` commits, so a stopped run resumes after the last one.
     A date must be complete when it is first merged.
     """
-    store, raw = (run or Run(spark)).store(), ACTIONS.read(spark, data_dir)
-    dates = sorted(date for (date,) in raw.select("action_date").distinct().collect())
-    for load in range(loads):
-        merge_load(store, raw, dates[len(dates) * load // loads : len(dates) * (load + 1) // loads])
+    store, raw = (run or Run(spark)).store(), inputs.raw_actions(spark, data_dir)
+    date = F.col("action_date")
+    waiting = _new_dates(store, raw).repartitionByRange(loads, date)
+    spans = waiting.withColumn("load", F.spark_partition_id()).groupBy("load")
+    for _, first, last in sorted(spans.agg(F.min(date), F.max(date)).collect()):
+        merge_load(store, raw.where(date.between(first, last)))
     category_count = F.size(lists.parse_words("category_ids")).cast("long")
     stored = store.read(SESSIONS).withColumn("category_ids", category_count)
     return stored.withColumnRenamed("category_ids", "category_count")
 
 
+def _new_dates(store: Store, raw: DataFrame) -> DataFrame:
+    dates = raw.select(*LOADED_DATES.key).dropna().distinct()
+    return without_keys(dates, store.read(LOADED_DATES), LOADED_DATES.key)
+
+
+def _merge(store: Store, actions: DataFrame, dates: DataFrame) -> None:
+    summaries = sessions.summarize(
+        actions,
+        lists.concat_distinct("click_category_id").alias("category_ids"),
+        F.size(F.collect_set("action_date")).alias("load_days"),
+    )
+    with caching() as cache:
+        incoming = cache(summaries.select(SESSIONS.columns))
+        continued = cache(with_keys(store.read(SESSIONS), incoming, SESSIONS.key))
+        merged = _combine(continued.unionByName(incoming))
+        edits = [SESSIONS.swap(continued, merged), LOADED_DATES.append(dates)]
+        store.apply(SESSIONS.name, edits, store.next_batch_no(SESSIONS.name))
+
+
 def _combine(parts: DataFrame) -> DataFrame:
     """Combine each session's stored and incoming part: at most two rows."""
     categories = F.array_distinct(F.flatten(F.collect_list(lists.parse_words("category_ids"))))

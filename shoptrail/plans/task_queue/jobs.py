@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.analysis import task_queue
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
-from shoptrail.sources.tables import TASKS, USERS
+from shoptrail.sources.tables import TASKS
 from shoptrail.workspace import materialize
 
 UNUSABLE_TASKS = "unusable_task"
@@ -15,34 +15,36 @@ UNUSABLE_TASKS = "unusable_task"
 
 def task_session_segments(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Select each task's sessions by age, profession, city, sex, keywords and categories."""
-    tasks, dates = _accept_tasks(spark, data_dir, run or Run(spark))
-    users = USERS.read(spark, data_dir)
-    return task_queue.segments(inputs.actions(spark, data_dir), users, tasks, dates)
+    tasks, is_covered = _accept_tasks(spark, data_dir, run or Run(spark))
+    actions = inputs.actions(spark, data_dir).where(is_covered)
+    return task_queue.segments(actions, inputs.users(spark, data_dir), tasks)
 
 
 def task_top_categories(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """File the ten leading categories of each task's segment under the task's id."""
     run = run or Run(spark)
-    tasks, dates = _accept_tasks(spark, data_dir, run)
-    actions = inputs.actions(spark, data_dir)
-    members = task_queue.segments(actions, USERS.read(spark, data_dir), tasks, dates)
+    tasks, is_covered = _accept_tasks(spark, data_dir, run)
+    actions = inputs.actions(spark, data_dir).where(is_covered)
+    members = task_queue.segments(actions, inputs.users(spark, data_dir), tasks)
     return run.export("task_top_category", task_queue.top_categories(actions, members, tasks))
 
 
 def task_page_conversion(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """File the conversion rates of each task's own page flow under the task's id."""
     run = run or Run(spark)
-    tasks, dates = _accept_tasks(spark, data_dir, run, needs_flow=True)
-    steps = task_queue.flow_conversion(inputs.actions(spark, data_dir), tasks, dates)
+    tasks, is_covered = _accept_tasks(spark, data_dir, run, needs_flow=True)
+    dates = task_queue.period_dates(inputs.all_actions(spark, data_dir).where(is_covered), tasks)
+    actions = inputs.actions(spark, data_dir).where(is_covered)
+    steps = task_queue.flow_conversion(actions, tasks, dates)
     return run.export("task_page_conversion", steps)
 
 
 def _accept_tasks(
     spark: SparkSession, data_dir: str, run: Run, needs_flow: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Report the unusable tasks. Returns the others, and the logged dates that they cover."""
+) -> tuple[DataFrame, Column]:
+    """Report the unusable tasks. Returns the others, and a test for the dates that they cover."""
     parsed = materialize(task_queue.parse_tasks(TASKS.read(spark, data_dir), needs_flow))
     purpose = "page_flow" if needs_flow else "segment"
     run.export(f"{UNUSABLE_TASKS}/{purpose}", task_queue.unusable(parsed))
     tasks = task_queue.usable(parsed)
-    return tasks, task_queue.period_dates(inputs.raw_actions(spark, data_dir), tasks)
+    return tasks, task_queue.is_covered(tasks)

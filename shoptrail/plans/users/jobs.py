@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analysis import estimates, fraud, products, search, users
 from shoptrail.plans import inputs
-from shoptrail.sources.tables import AD_BLACKLIST, USERS
+from shoptrail.sources.tables import AD_BLACKLIST
 
 
 def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every registered user their recency, frequency, activity and favourite category."""
-    return users.activity_profiles(inputs.actions(spark, data_dir), USERS.read(spark, data_dir))
+    return users.activity_profiles(inputs.actions(spark, data_dir), inputs.users(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,13 +47,13 @@ def warehouse_load_job(
 
 def action_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's unusable, late, malformed and repeated rows in the raw action log."""
-    return quality.daily_quality(ACTIONS.read(spark, data_dir))
+    return quality.daily_quality(inputs.raw_actions(spark, data_dir))
 
 
 def unknown_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users, products and cities that reports drop because their tables lack them."""
-    tables = (ACTIONS, USERS, PRODUCTS, CITIES)
-    return quality.unknown_keys(*[table.read(spark, data_dir) for table in tables])
+    raw = inputs.raw_actions(spark, data_dir)
+    return quality.unknown_keys(raw, *[t.read(spark, data_dir) for t in (USERS, PRODUCTS, CITIES)])
 
 
 def action_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,12 @@ class AppendFolder:
     see half of it. A name that is already there is left alone, which makes retries harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = Location(spark, path)
-        self._format = file_format
 
     def append(self, part: str, rows: DataFrame) -> None:
-        self.publish(part, rows.write.format(self._format).save)
+        self.publish(part, rows.write.parquet)
 
     def publish(self, part: str, write: Callable[[str], object]) -> None:
         """Add a part whose content ``write`` puts at the path it is given."""
@@ -50,12 +49,12 @@ class AppendFolder:
         """One part, or all of them."""
         if part is None and not self.parts():
             return empty_table(self._spark, schema)
-        reader = self._spark.read.format(self._format).schema(schema)
+        reader = self._spark.read.format("parquet").schema(schema)
         return reader.load(self.path(part) if part else self._root.url, recursiveFileLookup=True)
 
     def read_stream(self, schema: str) -> DataFrame:
         """All parts, and later ones as they appear."""
-        reader = self._spark.readStream.format(self._format).schema(schema)
+        reader = self._spark.readStream.format("parquet").schema(schema)
         return reader.load(self._root.url, recursiveFileLookup=True)
 
     def _locate(self, part: str) -> Location:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import prepare_for_scale
 from shoptrail.sinks import open_store
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.folders import AppendFolder
@@ -34,6 +35,7 @@ class Run:
         task_id: str | None = None,
         database: Database | None = None,
     ):
+        prepare_for_scale(spark)
         self.output_dir = output_folder(spark, output_dir)
         self.task_id = task_id or new_task_id()
         self._spark = spark
@@ -48,9 +50,9 @@ class Run:
         """Set aside the unusable rows of an input table, and return them as stored."""
         return self.export(f"quarantine/{table}", stamped(rows, self.task_id)).drop("task_id")
 
-    def export(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def export(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as they are to this run's part of a folder, and return them as stored."""
-        folder = AppendFolder(self._spark, f"{self.output_dir}/{table}", file_format)
+        folder = AppendFolder(self._spark, f"{self.output_dir}/{table}")
         folder.append(self._part, rows)
         return folder.read(rows.schema.toDDL(), self._part)
 

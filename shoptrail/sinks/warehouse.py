@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping
 
@@ -17,8 +18,8 @@ _CONTENTS = "_tables.json"
 class Warehouse:
     """Each load goes to a numbered folder, and the catalog names then point at the newest one.
 
-    A failed load therefore leaves the tables as they were. Files of earlier loads are not deleted:
-    running queries may still be reading them.
+    A failed load therefore leaves the tables as they were. Files of earlier loads are not deleted,
+    since running queries may still be reading them; :meth:`expired` lists those that may go.
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str = "shop"):
@@ -64,6 +65,12 @@ class Warehouse:
         columns, _ = contents[name]
         return self._spark.read.schema(columns).parquet(f"{folder}/{name}")
 
+    def expired(self, keep: int = 2) -> list[str]:
+        """The folders of all loads but the newest ``keep``, for the caller's clean-up."""
+        if keep < 1:
+            raise ValueError("the newest load must be kept")
+        return [self._loads.path(part) for part in self._loads.parts()[:-keep]]
+
     def _newest_load(self) -> tuple[str, dict[str, list]]:
         """Its folder, and each table's columns and partition column."""
         if not (loads := self._loads.parts()):
@@ -71,16 +78,20 @@ class Warehouse:
         folder = self._loads.path(loads[-1])
         return folder, json.loads(Location(self._spark, f"{folder}/{_CONTENTS}").read_text())
 
-    def _point(self, table: str, path: str, columns: str, partition: str | None) -> None:
+    def _point(self, name: str, path: str, columns: str, partition: str | None) -> None:
+        """Make ``name`` a view of the load's own table; a view is repointed without a gap."""
         spark, catalog = self._spark, self._spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not external; dropping it could delete data")
+        exists = catalog.tableExists(name)
+        if exists and catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} is not a view; dropping it could delete data")
+        location = self._location(path)
+        table = f"{name}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
         layout = f"PARTITIONED BY ({partition})" if partition else ""
-        storage = f"USING parquet {layout} {self._location(path)}"
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[table])
-        spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) {storage}", args=[table])
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({columns})"
+        spark.sql(f"{create} USING parquet {layout} {location}", args=[table])
         if partition:
             catalog.recoverPartitions(table)
+        spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * FROM {table}")
 
     def _location(self, path: str) -> str:
         url = Location(self._spark, path).absolute_url()

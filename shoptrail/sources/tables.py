@@ -74,22 +74,3 @@ AD_USER_COUNTS = RawTable(
 AD_PLACE_COUNTS = RawTable(
     "ad_stat", "click_date string, province string, city string, ad_id bigint, click_count bigint"
 )
-
-# The standard cities: id, name and area.
-STANDARD_CITIES = (
-    (0, "北京", "华北"),
-    (1, "上海", "华东"),
-    (2, "南京", "华东"),
-    (3, "广州", "华南"),
-    (4, "三亚", "华南"),
-    (5, "武汉", "华中"),
-    (6, "长沙", "华中"),
-    (7, "西安", "西北"),
-    (8, "成都", "西南"),
-    (9, "哈尔滨", "东北"),
-)
-
-
-def standard_cities(spark: SparkSession) -> DataFrame:
-    """A city table for shops that keep none of their own."""
-    return spark.createDataFrame(list(STANDARD_CITIES), CITIES.schema)

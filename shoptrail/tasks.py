@@ -60,8 +60,8 @@ class Task:
             professionals=_words(fields, "professionals"),
             cities=_words(fields, "cities"),
             keywords=_words(fields, "keywords"),
-            category_ids=_ids(fields, "categoryIds"),
-            page_flow=_ids(fields, "targetPageFlow"),
+            category_ids=_ids(fields, "categoryIds", r"-?[0-9]+"),
+            page_flow=_ids(fields, "targetPageFlow", r"[0-9]{1,18}"),
         )
 
 
@@ -102,9 +102,9 @@ def _words(fields: dict[str, Any], name: str) -> tuple[str, ...]:
     return tuple(word for word in _text(fields, name).split(",") if word)
 
 
-def _ids(fields: dict[str, Any], name: str) -> tuple[int, ...]:
+def _ids(fields: dict[str, Any], name: str, pattern: str) -> tuple[int, ...]:
     words = _words(fields, name)
-    if not all(re.fullmatch(r"[0-9]{1,18}", word) for word in words):
+    if not all(re.fullmatch(pattern, word) and -(2**63) <= int(word) < 2**63 for word in words):
         raise InvalidTask(f"{name} must list ids, not {fields[name]!r}")
     return tuple(int(word) for word in words)
 

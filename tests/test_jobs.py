@@ -17,10 +17,11 @@ from shoptrail.plans.pages import jobs as page_jobs
 from shoptrail.plans.regions.jobs import area_top_products_job
 from shoptrail.plans.sessions import jobs as session_jobs
 from shoptrail.plans.sessions import loads
-from shoptrail.plans.task_queue.jobs import task_page_conversion
+from shoptrail.plans.task_queue.jobs import task_page_conversion, task_top_categories
 from shoptrail.plans.warehouse.jobs import warehouse_load_job
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.reports import Run
+from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources import tables
 from shoptrail.tasks import DEFAULT_TASK
 from tests.support import Shop, action, assert_matches_sql, at, data_folder, frame, rows_of
@@ -63,7 +64,7 @@ def data(tmp_path_factory) -> str:
         .add(tables.ACTIONS, log)
         .add(tables.USERS, [{"user_id": n, "age": age} for n, age in enumerate((20, 50, 51), 1)])
         .add(tables.PRODUCTS, products)
-        .add(tables.CITIES, tables.STANDARD_CITIES)
+        .add(tables.CITIES, [(0, "北京", "华北"), (1, "上海", "华东"), (2, "南京", "华东")])
         .add(tables.TASKS, [(1, TASK), (2, "{"), (3, "{}"), (4, TASK.replace("1,2,3,4", "1,cart"))])
         .path
     )
@@ -164,8 +165,8 @@ def test_the_area_report_can_be_queried_by_name(spark, data):
     ]
 
 
-def test_the_standard_cities_stand_in_for_a_city_table(spark, data):
-    clicks = regions.city_clicks(inputs.all_actions(spark, data), tables.standard_cities(spark))
+def test_clicks_are_counted_per_city(spark, data):
+    clicks = regions.city_clicks(inputs.all_actions(spark, data), tables.CITIES.read(spark, data))
     assert rows_of(clicks) == [(0, "北京", "华北", 3), (1, "上海", "华东", 2), (2, "南京", "华东", 1)]
 
 
@@ -181,6 +182,8 @@ def test_loading_twice_leaves_one_warehouse_that_analyses_can_read(spark, data,
         warehouse_load_job(spark, data, Run(spark, output_dir), "twice")
     names = ("user_visit_action", "rejected_action", "user_info", "product_info")
     assert [spark.table(f"twice.{name}").count() for name in names] == [10, 2, 3, 2]
+    warehouse = f"{output_dir}/warehouse"
+    assert Warehouse(spark, warehouse).expired(keep=1) == [f"{warehouse}/load-000001"]
 
     actions = spark.table("twice.user_visit_action").where("action_date <= '2020-12-30'")
     assert "PartitionFilters: [isnotnull(action_date" in actions._jdf.queryExecution().toString()
@@ -190,21 +193,32 @@ def test_loading_twice_leaves_one_warehouse_that_analyses_can_read(spark, data,
     assert rows_of(categories.active_categories(actions)) == [(5,), (6,), (7,)]
 
 
-def test_jobs_give_the_same_results_from_the_warehouse(spark, output_dir, settings):
+def test_jobs_answer_from_the_warehouse_alone_or_refuse(spark, shop, output_dir, settings):
     data = data_folder("sf0.001")
     warehouse_load_job(spark, data, Run(spark, output_dir), "typed")
+    assert_matches_sql(
+        session_jobs.session_analysis_job,
+        session_jobs.session_analysis_job(spark, "catalog:typed"),
+        data,
+    )
+    for table in (tables.CITIES, tables.TASKS):
+        shop.add(table, rows_of(table.read(spark, data)))
     settings({inputs.WAREHOUSE_SETTING: f"{output_dir}/warehouse"})
-    one_day = inputs.actions(spark, data, Task("2020-12-12", "2020-12-12"))
+    one_day = inputs.actions(spark, shop.path, Task("2020-12-12", "2020-12-12"))
     assert "PartitionFilters: [isnotnull(action_date" in one_day._jdf.queryExecution().toString()
-    for job in (session_jobs.session_analysis_job, area_top_products_job, task_page_conversion):
-        assert_matches_sql(job, job(spark, data), data)
+    answering = [area_top_products_job, task_page_conversion, task_top_categories]
+    for job in (session_jobs.session_analysis_job, *answering):
+        assert_matches_sql(job, job(spark, shop.path), data)
+    for job in (session_jobs.segment_actions_export, loads.session_daily_merge):
+        with pytest.raises(inputs.RawLogNeeded):
+            job(spark, shop.path)
 
 
 def test_jobs_read_catalog_tables_and_a_load_never_drops_them(spark, data):
     spark.sql("CREATE DATABASE raw")
     for table in (tables.ACTIONS, tables.USERS):
         table.read(spark, data).write.saveAsTable(f"raw.{table.name}")
-    with pytest.raises(ValueError, match="not external"):
+    with pytest.raises(ValueError, match="could delete data"):
         warehouse_load_job(spark, data, catalog_database="raw")
     assert rows_of(session_jobs.segment_top_categories(spark, "catalog:raw")) == LEADERS
 
@@ -229,10 +243,17 @@ def test_delivering_a_batch_again_changes_nothing(spark, awkward_shop, output_di
     assert_matches_sql(job, job(spark, awkward_shop, Run(spark, output_dir)), awkward_shop)
 
 
+def test_a_log_that_has_grown_adds_only_its_new_clicks(spark, shop, output_dir):
+    for ids in (range(12), [12]):
+        shop.add(tables.AD_MESSAGES, [(n, at("2020-12-28 12:00:00"), "5 a b 7 1") for n in ids])
+        counts = upkeep.click_count_upsert_add(spark, shop.path, Run(spark, output_dir))
+    assert rows_of(counts) == [("1970-01-01", 7, 1, 13)]
+
+
 def test_daily_loads_may_overlap_and_come_in_any_order(spark, awkward_shop, output_dir):
     run, raw = Run(spark, output_dir), tables.ACTIONS.read(spark, awkward_shop)
-    loads.merge_load(run.store(), raw, ["2020-12-31", "2020-12-07"])
-    loads.merge_load(run.store(), raw, ["2020-12-07", "2020-12-06"])
+    for dates in (["2020-12-31", "2020-12-07"], ["2020-12-07", "2020-12-06"]):
+        loads.merge_load(run.store(), raw.where(raw["action_date"].isin(dates)))
     merged = loads.session_daily_merge(spark, awkward_shop, run, loads=2)
     assert_matches_sql(loads.session_daily_merge, merged, awkward_shop)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,9 +15,11 @@ from pyspark.sql import functions as F
 from shoptrail import catalog
 from shoptrail.analysis import ads
 from shoptrail.plans.ads.reports import ad_click_publish, ad_line_rejects
+from shoptrail.plans.ads.upkeep import blacklist_append
 from shoptrail.plans.inputs import ad_clicks
 from shoptrail.sinks import ad_tables, open_store
 from shoptrail.sinks.database import Database
+from shoptrail.sinks.folder_store import FolderStore
 from shoptrail.sinks.folders import AppendFolder
 from shoptrail.sinks.reports import Run
 from shoptrail.sinks.serving import Store
@@ -215,15 +219,103 @@ def test_a_closed_minute_of_the_watermarked_trend_never_changes(spark, shop, out
     assert rows_of(trend.select("click_hour", "click_count")) == [("12", 1), ("13", 2)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 9])
+def test_a_click_from_the_future_costs_no_other_click(spark, shop, output_dir, files_per_batch):
+    year = 365 * 86_400
+    shop.add(AD_MESSAGES, [click(1, year, arrives=0)]).add(AD_MESSAGES, [click(2, 1)])
+    shop.add(AD_MESSAGES, [click(3, 2), click(4, 3, arrives=659.999), click(5, 59, arrives=660)])
+    setup = StreamSetup(output_dir, Feed(files_per_batch=files_per_batch))
+    trend = ad_totals.ad_stream_watermarked_trend(spark, shop.path, setup, lateness="10 minutes")
+    assert rows_of(trend.select("click_count")) == [(1,), (3,)]
+    refused = AppendFolder(spark, f"{output_dir}/ad_watermarked_trend/refused_clicks")
+    assert rows_of(refused.read("message_id bigint")) == [(5,)]
+
+
+def test_a_small_batch_writes_a_few_rows_however_large_the_tables(spark, shop, output_dir):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("part-*"))
+
+    def messages(count: int, first_id: int) -> list[tuple]:
+        moments = [millis(NOON) + n % 3 * 86_400_000 + n * 7000 for n in range(count)]
+        lines = [f"{moment} p{n % 31} c {n} {n % 97}" for n, moment in enumerate(moments)]
+        return [(n, NOON, line) for n, line in enumerate(lines, first_id)]
+
+    job, setup = ad_policing.ad_click_stream_job, StreamSetup(output_dir)
+    job(spark, shop.add(AD_MESSAGES, messages(5000, 0)).path, setup)
+    before = rows_on_disk()
+    totals = job(spark, shop.add(AD_MESSAGES, messages(3, 5000)).path, setup)
+    assert before > 14_000 and rows_on_disk() - before <= 3 * 9
+    assert_matches_sql(job, totals, shop.path)
+
+
+def test_a_backlog_is_policed_in_bounded_steps_that_survive_a_crash(
+    spark, shop, output_dir, monkeypatch
+):
+    shop.add(AD_MESSAGES, [click(n, 60 * n, user=n % 2) for n in (5, 2, 0, 4, 1, 3)])
+    police, steps = ad_policing.police, []
+
+    def fail_in_the_second_step(batch, clicks, *others):
+        steps.append([message_id for (message_id,) in rows_of(clicks.select("message_id"))])
+        if len(steps) == 2:
+            raise OSError("the machine went down")
+        return police(batch, clicks, *others)
+
+    monkeypatch.setattr(ad_policing, "police", fail_in_the_second_step)
+    job = ad_policing.ad_stream_user_daily_clicks
+    setup = StreamSetup(output_dir, Feed(messages_per_batch=2))
+    with pytest.raises(StreamingQueryException, match="the machine went down"):
+        job(spark, shop.path, setup, limit=2)
+    counts = job(spark, shop.path, setup, limit=2)
+    assert steps == [[0, 1], [2, 3], [2, 3], [4, 5]]
+    assert rows_of(counts) == [("2020-12-28", 0, 1, 2), ("2020-12-28", 1, 1, 2)]
+
+
+@pytest.mark.parametrize("in_database", [False, True], ids=["folders", "database"])
+def test_the_filter_drops_whom_other_jobs_have_listed(spark, shop, output_dir, in_database):
+    database = Database.for_session(spark) if in_database else None
+    setup = StreamSetup(output_dir, database=database)
+    shop.add(AD_MESSAGES, [click(n, 0, user) for n, user in enumerate((1, 1, 1, 2, 2, 3))])
+    ad_intake.ad_stream_blacklist_filter(spark, shop.path, setup)
+    blacklist_append(spark, shop.path, Run(spark, output_dir, database=database), limit=3)
+    ad_policing.ad_stream_blacklist_detect(spark, shop.path, setup, limit=2)
+    shop.add(AD_MESSAGES, [click(10 + user, 60, user) for user in (1, 2, 3)])
+    kept = ad_intake.ad_stream_blacklist_filter(spark, shop.path, setup)
+    assert rows_of(kept.select("message_id")) == [(n,) for n in (*range(6), 13)]
+
+
+def test_a_new_session_opens_no_old_day(spark, shop, output_dir, monkeypatch):
+    job, setup = actions.action_stream_page_conversion, StreamSetup(output_dir)
+    shop.add(ACTIONS, [action("old", f"2020-12-0{day} 9:00:00") for day in range(1, 6)])
+    job(spark, shop.path, setup)
+    read, opened = FolderStore.read, set()
+
+    def record(store, table, days=None):
+        if table == actions.EDGE_VIEWS:
+            opened.update(store.days(table) if days is None else days)
+        return read(store, table, days)
+
+    monkeypatch.setattr(FolderStore, "read", record)
+    job(spark, shop.add(ACTIONS, [action("new", "2020-12-08 9:00:00")]).path, setup)
+    assert not opened
+    job(spark, shop.add(ACTIONS, [action("old", "2020-12-09 9:00:00")]).path, setup)
+    assert opened == {"2020-12-05"}
+
+
+def test_a_callers_own_session_keeps_its_state_in_rocksdb(spark, shop, output_dir):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    shop.add(ACTIONS, [action("s", "2020-12-01 9:00:00")])
+    actions.action_stream_sessions(own, shop.path, StreamSetup(output_dir))
+    assert "RocksDB" in Path(output_dir, "live_sessions/checkpoint/offsets/0").read_text()
+
+
 def test_published_lines_stream_back_as_the_same_clicks(spark, awkward_shop, output_dir):
     ad_click_publish(spark, awkward_shop, Run(spark, output_dir))
-    lines = AppendFolder(spark, f"{output_dir}/ad_click_lines", "text").read_stream("line string")
+    lines = AppendFolder(spark, f"{output_dir}/ad_click_lines").read_stream("line string")
     writer = ads.decode_clicks(lines).writeStream.trigger(availableNow=True)
     writer.start(f"{output_dir}/replay", checkpointLocation=f"{output_dir}/seen").awaitTermination()
     original = ad_clicks(spark, awkward_shop).select(*ads.CLICK_FIELDS)
-    beside = AppendFolder(spark, f"{output_dir}/ad_click_lines_with_breaks").read("line string")
-    replayed = spark.read.parquet(f"{output_dir}/replay").union(ads.decode_clicks(beside))
-    assert_same(replayed, original)
+    assert_same(spark.read.parquet(f"{output_dir}/replay"), original)
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
