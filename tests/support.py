@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -131,6 +131,19 @@ def assert_matches_sql(job: catalog.Job, result: DataFrame, data_dir: str) -> No
     assert_same(result, duck(data_dir, catalog.defining_sql(job)))
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> str:
+    """The physical plans of all queries that ``action`` runs."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(index) for index in range(max(listed.size() - 60, 0), listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    return "".join(e.physicalPlanDescription() for e in executions() if e.executionId() > last)
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-12)

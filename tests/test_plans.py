@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from shoptrail import workspace
 from shoptrail.analysis import pages, regions, search, sessions
+from shoptrail.files import Location
 from shoptrail.plans import inputs
-from shoptrail.plans.sessions.jobs import segment_top_categories
-from shoptrail.sources.tables import CITIES, PRODUCTS
-from tests.support import data_folder, rows_of
+from shoptrail.plans.sessions.jobs import segment_top_categories, session_analysis_job
+from shoptrail.plans.task_queue import jobs as task_jobs
+from shoptrail.sources.tables import ACTIONS, CITIES, PRODUCTS, TASKS
+from tests.support import action, data_folder, plans_run_by, rows_of
 
 DATA = data_folder("sf0.001")
 
@@ -60,6 +63,39 @@ def test_timelines_scan_the_log_once_and_stay_in_the_jvm(spark, analysis):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_page_order_shuffles_and_sorts_the_log_once(spark):
+    plan = executed_plan(pages.page_moves(inputs.actions(spark, DATA)))
+    exchanges = re.findall(r"- Exchange hashpartitioning\((.*)\), (\w+)", plan)
+    assert [origin for _, origin in exchanges].count("REPARTITION_BY_COL") == 1
+    # The other two carry one row per slice, to its session and back.
+    assert len(exchanges) == 3 and not any("action_time" in key for key, _ in exchanges)
+    assert len(re.findall(r"Sort \[.*action_time", plan)) == 1
+    assert len(re.findall(r"Window \[.*lead\(", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        task_jobs.task_session_segments,
+        task_jobs.task_top_categories,
+        task_jobs.task_page_conversion,
+        session_analysis_job,
+    ],
+)
+def test_a_job_scans_only_its_dates_of_the_log_and_twice_at_most(spark, shop, settings, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.ui.explainMode": "simple"})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    tasks = [
+        json.dumps({"startDate": day, "endDate": day, "keywords": "tea", "targetPageFlow": "1,2"})
+        for day in ("2020-12-01", "2020-12-30")
+    ]
+    shop.add(TASKS, enumerate(tasks)).add(ACTIONS, [action("s", "2020-12-01 9:00:00")])
+    plans = plans_run_by(spark, lambda: job(spark, shop.path).collect())
+    scans = re.findall(r"FileScan.*user_visit_action\.parquet.*", plans)
+    assert 1 <= len(scans) <= 2
+    assert all("LessThanOrEqual(action_date,2020-12-30)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
@@ -88,6 +124,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
+def test_a_loop_releases_the_table_of_each_finished_pass(spark):
+    def is_there(table: DataFrame) -> bool:
+        return all(Location(spark, file).exists() for file in table.inputFiles())
+
+    with workspace.Scratch() as passes:
+        first = passes.replace(spark.range(3))
+        second = passes.replace(first.where("id > 0"))
+        assert rows_of(second) == [(1,), (2,)] and not is_there(first)
+    assert not is_there(second)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.shoptrail.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
