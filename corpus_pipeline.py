@@ -18,13 +18,13 @@ from shoptrail.workspace import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what reaches its language's threshold. Null and empty texts are scored like any other."""
+    """Drop what reaches its language's threshold. Null and empty texts are scored too."""
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out())
     return toxicity.drop_toxic(docs, labels)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the largest id, of texts equal but for the case of A to Z. Null equals empty."""
+    """Keep the largest id of texts that are equal but for the case of A to Z. Null equals empty."""
     return drop_exact_duplicates(docs, keep_largest=True)
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, handing on through Parquet in the shared folder."""
+    """Apply all stages to ``documents``, handing on through Parquet in the shared folder."""
     docs, handed_on = read_table(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
         docs = handed_on.replace(stage(spark, docs, sf_dir))

@@ -75,7 +75,7 @@ class ChatCodec:
         self._template = template
         self._first_reserved = max(ranks.values()) + 1
         self.reserved = {name: self._first_reserved + n for n, name in enumerate(template.controls)}
-        self._roles = {self.reserved[opening]: role for role, (opening, _) in template.markers.items()}
+        self._roles = {self.reserved[pair[0]]: role for role, pair in template.markers.items()}
         self._encoding = tiktoken.Encoding(
             "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens=self.reserved
         )
@@ -179,7 +179,7 @@ def format_chats(
 def read_chats(
     sequences: DataFrame, ranks: Mapping[bytes, int], template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
-    """Read each row of :func:`format_chats` back: its ``turns``, ``loss_text`` and ``formatted``."""
+    """Read each row of :func:`format_chats` back as ``turns``, ``loss_text`` and ``formatted``."""
     shared_ranks = sequences.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def read(batches: Batches) -> Iterator[dict]:
@@ -229,7 +229,7 @@ def digest_chats(transcripts: DataFrame) -> DataFrame:
 
 
 def splice(segments: list[tuple[list[int], bool]]) -> dict[str, np.ndarray]:
-    """Join runs of ids. The mask is the prefix sum of +1 where a learned run starts, -1 after it."""
+    """Join runs of ids. The mask is the prefix sum of +1 at each learned run and -1 after it."""
     offsets = offsets_of([len(ids) for ids, _ in segments])
     is_learned = np.array([learned for _, learned in segments], bool)
     steps = np.zeros(offsets[-1] + 1, np.int32)

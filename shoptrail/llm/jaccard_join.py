@@ -156,7 +156,8 @@ def _shared_prefixes(nodes: DataFrame, forest: Forest, depth: int, scratch: Scra
         F.substring("signature", tree * label_bytes + 1, depth * _DIGIT_BYTES)
         for tree in range(forest.trees)
     ]
-    entries = nodes.select(F.posexplode(F.array(prefixes)).alias("tree", "prefix"), "node", "shingles")
+    each_tree = F.posexplode(F.array(prefixes)).alias("tree", "prefix")
+    entries = nodes.select(each_tree, "node", "shingles")
 
     def accompanied(batches: Batches) -> Batches:
         for batch in batches:

@@ -56,7 +56,7 @@ def cycling_weights(sources: list[Source]) -> list[int]:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links to others of its label with a cosine of 0.93 or more, and its component."""
+    """Each vector's links within its label at a cosine of 0.93 or more, and its component."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 

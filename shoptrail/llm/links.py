@@ -18,7 +18,7 @@ TILE = ["group", "low_block", "high_block"]
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` with a unique ``row`` number, which holds even where ids repeat or are null."""
+    """Store ``rows`` with a unique ``row`` number, even where ids repeat or are null."""
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 

@@ -50,6 +50,7 @@ _LISTS = (
     "node bigint, n_linked bigint, neighbours array<bigint>, cosines array<double>, "
     "bridges array<bigint>"
 )
+_CODES = "node bigint, space bigint, tie bigint, tree bigint, code bigint"
 _HYPERPLANES = 48
 
 
@@ -96,7 +97,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         expected = scratch.save(_audit_counts(points, descent))
         lists = None
         for attempt in range(descent.max_passes):
-            lists = rounds.replace(_refine(lists, _leaves(points, descent, attempt), points, descent))
+            leaves = _leaves(points, descent, attempt)
+            lists = rounds.replace(_refine(lists, leaves, points, descent))
             for _ in range(descent.max_rounds):
                 known = measure(lists, F.sum("n_linked"))
                 lists = rounds.replace(_refine(lists, _circles(lists, descent), points, descent))
@@ -111,8 +113,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         components = smallest_reachable(lists.select("node", F.explode("bridges")))
         counts = _link_counts(lists, points, components, descent, scratch)
         classed = with_classes(rows.drop("vector"), "vec_id", points, components, counts)
-    component = F.col("class_id").alias("component_id")
-    return classed.select("vec_id", "n_links", component, "kept", F.lit(recall).alias("audited_recall"))
+    found = classed.select("vec_id", "n_links", F.col("class_id").alias("component_id"), "kept")
+    return found.withColumn("audited_recall", F.lit(recall))
 
 
 def _checked(embeddings: DataFrame) -> DataFrame:
@@ -132,22 +134,22 @@ def _checked(embeddings: DataFrame) -> DataFrame:
 def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """Order each space by the sides of random hyperplanes, and cut that order into equal leaves.
 
-    Where vectors crowd, later hyperplanes decide, so no leaf is ever larger than another.
+    Where vectors crowd, later hyperplanes decide, so a leaf never outgrows its size.
     """
 
     def code(batches: Batches) -> Batches:
         for batch in batches:
             for _, rows in _rows_by(pc.list_value_length(batch["vector"]).to_numpy()):
                 vectors = _unit_vectors(batch["vector"], rows)
+                keys = {name: batch[name].take(rows) for name in ("node", "space", "tie")}
                 draw = np.random.default_rng([descent.seed, attempt])
                 for tree in range(descent.trees):
                     sides = vectors @ draw.standard_normal((vectors.shape[1], _HYPERPLANES)) > 0
-                    coded = batch.drop_columns("vector").take(rows)
-                    coded = coded.append_column("tree", pa.array(np.full(len(rows), tree)))
-                    yield coded.append_column("code", pa.array(sides @ (1 << np.arange(_HYPERPLANES))))
+                    codes = sides @ (1 << np.arange(_HYPERPLANES))
+                    yield pa.record_batch(keys | {"tree": np.full(len(rows), tree), "code": codes})
 
     keyed = points.select("node", "space", F.col("digest.low").alias("tie"), "vector")
-    coded = keyed.mapInArrow(code, "node bigint, space bigint, tie bigint, tree bigint, code bigint")
+    coded = keyed.mapInArrow(code, _CODES)
     ranked = with_overall_rank(coded, ["space", "tree", "code", "tie"], "rank")
     leaf = F.call_function("div", F.col("rank"), F.lit(descent.leaf_size))
     return ranked.select(F.xxhash64("space", "tree", leaf).alias("group"), "node")

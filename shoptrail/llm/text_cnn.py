@@ -19,13 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shoptrail.llm.batches import (
-    SLICE_BYTES,
-    binary_array,
-    binary_parts,
-    offsets_of,
-    spans_within,
-)
+from shoptrail.llm.batches import SLICE_BYTES, binary_array, binary_parts, spans_within
 from shoptrail.llm.words import Words, hash_words, lower_case_words
 
 STEM_LENGTH = 5
@@ -146,7 +140,7 @@ class TextCnn:
 def train_cnn(
     texts: pa.Array, labels: np.ndarray, odds: float, settings: CnnSettings = CnnSettings()
 ) -> TextCnn:
-    """Fit by AdamW on balanced batches, then shift the scores to the positive class's true ``odds``.
+    """Fit by AdamW on balanced batches, then shift the scores to the positives' true ``odds``.
 
     Without examples of both classes there is nothing to tell apart, and every text scores 0.5.
     """

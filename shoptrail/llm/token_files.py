@@ -6,16 +6,15 @@ A token folder holds two Parquet tables, so Spark's own commit protocol covers l
     ``token_id`` and scaled ``frequency``: the one table, counted over all documents, that codes
     every block.
 ``blocks``
-    One row per block of whole documents, in ascending order of ``doc_id``: its ``shard`` (one file),
-    its ``offset`` in the shard's ids, ``n_tokens``, the ``doc_ids`` and their ``lengths``, the coder's
-    ``checkpoint`` and ``stream``, and a ``checksum`` (CRC-32) of the decoded content.
+    One row per block of whole documents, in ascending order of ``doc_id``: its ``shard`` (one
+    file), its ``offset`` in the shard's ids, ``n_tokens``, the ``doc_ids`` and their ``lengths``,
+    the coder's ``checkpoint`` and ``stream``, and a ``checksum`` (CRC-32) of the decoded content.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np

@@ -32,7 +32,7 @@ _WORDS_PER_SLICE = 1 << 18
 
 @dataclass(frozen=True)
 class Words:
-    """Texts as codes into their distinct words; text ``i`` is ``codes[offsets[i]:offsets[i+1]]``."""
+    """Texts as runs of ``codes`` into their ``distinct`` words; ``offsets`` bound the runs."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -62,7 +62,8 @@ def byte_level_chunks(texts: pa.Array) -> Words:
     """Cut texts, losing nothing, wherever ASCII alone shows that byte-level BPE starts a new word.
 
     That is where a letter or digit meets another character, before the last blank ahead of a
-    visible character, and after that blank unless it is a space. Chunks can be encoded on their own.
+    visible character, and after that blank unless it is a space. Chunks can be encoded on their
+    own.
     """
     data, offsets = binary_parts(texts)
     is_cut = np.zeros(len(data) + 1, bool)

@@ -93,16 +93,3 @@ def linked_classes(ids: Sequence[int | None], is_link: Callable[[int, int], bool
                 leaders[row] = start
                 waiting += neighbours[row]
     return in_order((ids[r], len(neighbours[r]), ids[to], r == to) for r, to in leaders.items())
-
-
-def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> str:
-    """The physical plans of all queries that ``action`` runs."""
-
-    def executions() -> list:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return [listed.apply(index) for index in range(max(listed.size() - 60, 0), listed.size())]
-
-    last = max((execution.executionId() for execution in executions()), default=-1)
-    action()
-    return "".join(e.physicalPlanDescription() for e in executions() if e.executionId() > last)

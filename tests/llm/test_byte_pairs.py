@@ -50,7 +50,8 @@ def test_ids_and_decoding_equal_the_librarys(spark, settings, ranks, library, le
     wanted = []
     for doc_id, text, *_ in rows:
         ids = library.encode_ordinary(text or "")
-        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), text or "")]
+        contents = " ".join(map(str, ids)), text or ""
+        digests = [hashlib.sha256(content.encode()).hexdigest() for content in contents]
         wanted.append((doc_id, ids, len(ids), *digests))
     found = codec.with_digests(codec.encode(documents(spark, rows), lexicon_words))
     assert in_order(found.collect()) == in_order(wanted)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from itertools import groupby
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -34,10 +34,11 @@ def codec(ranks) -> ChatCodec:
 
 
 def digests(rows: list[tuple]) -> list[tuple]:
-    filled = [(conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows]
-    found = []
-    for conv_id, group in groupby(sorted(filled, key=lambda r: (repr(r[0]), r[1:])), lambda r: r[0]):
-        turns = [row[3:] for row in group]
+    conversations, found = defaultdict(list), []
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, unordered in conversations.items():
+        turns = [row[2:] for row in sorted(unordered)]
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
         of_spoken, of_learned = (hashlib.sha256(t.encode()).hexdigest() for t in (spoken, learned))
@@ -57,7 +58,8 @@ def test_no_text_or_role_can_forge_a_marker(codec, turns):
 
 def test_the_layout_and_a_mask_that_includes_the_closing_marker(ranks):
     codec = ChatCodec(ranks, ChatTemplate(learn_closing=True))
-    ids, mask = splice([*codec.segments("user", "a\\b"), *codec.segments("assistant", "</s>")]).values()
+    segments = [*codec.segments("user", "a\\b"), *codec.segments("assistant", "</s>")]
+    ids, mask = splice(segments).values()
     assert codec.render(ids) == r"[INST]a\b[/INST]<s><\/s></s>"
     assert codec.render(ids[mask]) == r"<\/s></s>"
     assert np.count_nonzero(ids > max(ranks.values())) == 4
@@ -83,4 +85,5 @@ def test_odd_and_huge_conversations_survive(spark, ranks):
 
 
 def test_no_rows(spark, ranks):
-    assert digest_chats(read_chats(format_chats(frame(spark, TURNS, []), ranks), ranks)).count() == 0
+    sequences = format_chats(frame(spark, TURNS, []), ranks)
+    assert digest_chats(read_chats(sequences, ranks)).count() == 0

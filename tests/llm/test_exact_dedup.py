@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import jobs
 from shoptrail.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.llm.corpus import documents, in_order, odd_rows, plans_run_by
-from tests.support import assert_same, data_folder
+from tests.llm.corpus import documents, in_order, odd_rows
+from tests.support import assert_same, data_folder, plans_run_by
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 

@@ -76,4 +76,5 @@ def test_no_rows(spark):
 
 def test_the_job_loses_no_link(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
-    assert in_order(jobs.similar_documents(spark, data_folder("sf0.01")).collect()) == expected(rows)
+    found = jobs.similar_documents(spark, data_folder("sf0.01"))
+    assert in_order(found.collect()) == expected(rows)

@@ -43,7 +43,8 @@ def test_odd_vectors_and_groups_that_outgrow_every_list(spark, no_broadcasts):
     rows += [(1000 + n, rows[-1][1], label) for n, label in enumerate((1, 1, 2, None, None))]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows += [(2000 + n, vector, 3) for n, vector in enumerate(unusable * 2)]
-    rows += [(3000 + n, [c, (1 - c * c) ** 0.5 * s], 3) for n, (c, s) in enumerate([(0.9301, 1), (0.9299, -1)])]
+    angles = np.arccos(0.9301), -np.arccos(0.9299)
+    rows += [(3000 + n, [np.cos(angle), np.sin(angle)], 3) for n, angle in enumerate(angles)]
     rows += [(None, [1e300, 0.0], 3), (5000, [1e-300, 0.0], 3), (5000, [1e-300, 0.0], 3)]
     rows += [(5000, [1.0, 0.0, 0.0], 3), (None, [-1.0, 0.0], 3)]
     found = search(spark, rows, list_size=4, max_list_size=16, leaf_size=32, block_size=40)

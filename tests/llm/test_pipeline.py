@@ -16,9 +16,9 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def test_each_stages_decisions_take_effect_on_odd_rows(spark, tmp_path):
-    toxic = range(1000, 1200, 4)
-    rows = [(n, f"{prose(n, 30, 300)} {'grobnik' * (n in toxic)}", "en", "web") for n in range(1000, 1200)]
-    labels = [(n, int(n in toxic)) for n in range(1000, 1200)]
+    ids, toxic = range(1000, 1200), range(1000, 1200, 4)
+    rows = [(n, f"{prose(n, 30, 300)} {'grobnik' * (n in toxic)}", "en", "web") for n in ids]
+    labels = [(n, int(n in toxic)) for n in ids]
     pq.write_table(arrow_table(LABELS, labels), tmp_path / "labels.parquet")
     tables = [documents(spark, [*odd_rows(), *rows])]
     for _, stage in corpus_pipeline.STAGES:

@@ -108,5 +108,6 @@ def test_no_rows_and_bad_arguments(spark):
 
 
 def test_the_job_fills_sixteen_shards_evenly(spark):
-    loads = checked_loads(jobs.document_shards(spark, data_folder("sf0.01")).collect(), "text_crc32")
+    placed = jobs.document_shards(spark, data_folder("sf0.01"))
+    loads = checked_loads(placed.collect(), "text_crc32")
     assert len(loads) == 16 and max(loads) < 1.01 * min(loads)

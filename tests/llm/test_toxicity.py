@@ -25,8 +25,8 @@ def labelled_texts(count: int) -> list[tuple[str, bool]]:
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    shapes = [(9, 3), (5, 9), 5, 5, 1]
-    model = TextCnn(np.arange(8, dtype=np.uint64), *[draw.normal(0, 0.4, shape) for shape in shapes])
+    parameters = [draw.normal(0, 0.4, shape) for shape in ((9, 3), (5, 9), 5, 5, 1)]
+    model = TextCnn(np.arange(8, dtype=np.uint64), *parameters)
     model.embeddings[0] = 0
     texts, labels = [draw.integers(0, 9, (n, 2)) for n in (0, 1, 7, 12)], np.array([0, 1, 1, 0])
     for name, slopes in model.gradients(texts, labels).items():
@@ -82,5 +82,6 @@ def test_without_both_classes_nothing_is_rejected(spark):
 def test_held_out_accuracy(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     scored = jobs.toxicity_scores(spark, data_folder("sf0.1")).where("held_out").collect()
-    predicted, actual = np.array([(r.predicted, truth[r.doc_id]) for r in scored if r.doc_id in truth]).T
+    outcomes = [(row.predicted, truth[row.doc_id]) for row in scored if row.doc_id in truth]
+    predicted, actual = np.array(outcomes).T
     assert predicted[actual == 1].mean() > 0.8 and predicted[actual == 0].mean() < 0.01

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import jobs
 from shoptrail.llm.url_filter import TemplateTree, filter_urls
-from tests.llm.corpus import in_order, plans_run_by, with_clashing_columns
-from tests.support import assert_same, data_folder, frame
+from tests.llm.corpus import in_order, with_clashing_columns
+from tests.support import assert_same, data_folder, frame, plans_run_by
 
 PAGES = "page_id bigint, url string, label boolean"
 
@@ -21,7 +21,7 @@ def test_the_longest_fitting_rule_decides_on_odd_urls(spark):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("example.net/en/", "", "", None, "allow"),
-        ("HTTP://WWW.Example.NET/en/a?b=/de/#c", "www.example.net", "/en/a", "example.net/en/", "allow"),
+        ("HTTP://M.Example.NET/en/a?b=/#c", "m.example.net", "/en/a", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net", "example.net", "", None, "allow"),
@@ -41,7 +41,8 @@ def test_the_longest_fitting_rule_decides_on_odd_urls(spark):
 
 def test_templates_generalise_merge_and_reject(spark, no_broadcasts):
     labelled = [
-        *[(f"a.test/{kind}/user-{chr(97 + n)}/{n}", True) for kind in ("ads", "promo") for n in range(6)],
+        *[(f"a.test/ads/user-{chr(97 + n)}/{n}", True) for n in range(6)],
+        *[(f"a.test/promo/user-{chr(97 + n)}/{n}", True) for n in range(6)],
         *[(f"a.test/news/{n}.html", False) for n in range(30)],
         *[(f"a.test/forum/{n}", n % 2 == 0) for n in range(40)],
         *[(f"b.test/ads/user-{chr(97 + n)}/{n}", True) for n in range(3)],
@@ -71,7 +72,8 @@ def test_the_jobs_rules_match_their_sql_without_running_python(spark):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/pages.parquet").create_view("pages")
         connection.register("found", results[0])
-        ruled = "SELECT page_id, host, path, rule, if(rule IS NULL, NULL, verdict) AS verdict FROM found"
+        ruled = """SELECT page_id, host, path, rule, if(rule IS NULL, NULL, verdict) AS verdict
+            FROM found"""
         assert_same(
             connection.sql(ruled).to_arrow_table(),
             connection.sql(jobs.RULE_VERDICTS_SQL).to_arrow_table(),
