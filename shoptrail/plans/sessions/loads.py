@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analysis import sessions
 from shoptrail.analysis.actions import usable_actions
-from shoptrail.functions import lists
+from shoptrail.functions import lists, times
 from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.merges import with_keys, without_keys
 from shoptrail.plans import inputs
@@ -22,6 +22,10 @@ SESSIONS = ServingTable(
     ("session_id",),
     "end_time",
 )
+# Eight bytes per session and load that tell under which days its row may be filed.
+SESSION_DAYS = ServingTable(
+    "merged_session_day", "session_hash bigint, end_time timestamp", ("session_hash",), "end_time"
+)
 LOADED_DATES = ServingTable("merged_session_date", "action_date string", ("action_date",))
 
 
@@ -69,9 +73,13 @@ def _merge(store: Store, actions: DataFrame, dates: DataFrame) -> None:
     )
     with caching() as cache:
         incoming = cache(summaries.select(SESSIONS.columns))
-        continued = cache(with_keys(store.read(SESSIONS), incoming, SESSIONS.key))
+        last_day = times.period_start("end_time", times.DAY)
+        filed = incoming.select(F.xxhash64("session_id"), last_day).toDF(*SESSION_DAYS.columns)
+        days = with_keys(store.read(SESSION_DAYS), filed, SESSION_DAYS.key)
+        continued = cache(store.look_up(SESSIONS, incoming, SESSIONS.key, days))
         merged = _combine(continued.unionByName(incoming))
-        edits = [SESSIONS.swap(continued, merged), LOADED_DATES.append(dates)]
+        records = [SESSION_DAYS.append(filed), LOADED_DATES.append(dates)]
+        edits = [SESSIONS.swap(continued, merged), *records]
         store.apply(SESSIONS.name, edits, store.next_batch_no(SESSIONS.name))
 
 

@@ -59,14 +59,21 @@ class FolderStore(Store):
         self._own_commits: deque[tuple[OwnPath, set[str]]] = deque()
 
     def read(self, table: ServingTable, days: Collection[str] | None = None) -> DataFrame:
-        layout = self._layout(table)
-        chosen = {day: layout[day] for day in layout if days is None or day in days}
-        changes = _netted(table, self._changes(table, chosen), _parts_of(chosen))
-        return changes.where("NOT is_gone").select(table.columns)
+        layout = self._layout(table, days)
+        return _current_rows(table, self._changes(table, layout), layout)
 
     def read_days_of(self, table: ServingTable, rows: DataFrame) -> DataFrame:
         return self.read(table, self._stored_days_of(table, rows))
 
+    def look_up(
+        self, table: ServingTable, rows: DataFrame, key: Sequence[str], on_days_of: DataFrame
+    ) -> DataFrame:
+        """Picks the keys out of the scan, so that only their own changes are shuffled."""
+        if not set(key) <= set(table.key):
+            return super().look_up(table, rows, key, on_days_of)
+        layout = self._layout(table, self._stored_days_of(table, on_days_of))
+        return _current_rows(table, with_keys(self._changes(table, layout), rows, key), layout)
+
     def days(self, table: ServingTable) -> set[str]:
         return set(self._layout(table))
 
@@ -113,7 +120,7 @@ class FolderStore(Store):
     def _leaving_keys(self, edit: Edit) -> DataFrame:
         table, leaving = edit.table, edit.leaving
         if edit.match != table.key:
-            leaving = with_keys(self.read_days_of(table, leaving), leaving, edit.match)
+            leaving = self.look_up(table, leaving, edit.match, leaving)
         return leaving.select([n for n in table.columns if n in (*table.key, table.dated_by)])
 
     def _changes(self, table: ServingTable, layout: Layout) -> DataFrame:
@@ -136,9 +143,10 @@ class FolderStore(Store):
         stored = self.days(table)
         return stored & table.days_of(rows) if stored else stored
 
-    def _layout(self, table: ServingTable) -> Layout:
+    def _layout(self, table: ServingTable, days: Collection[str] | None = None) -> Layout:
         listed = self._current()["tables"].get(table.name, {})
-        return {day: [Part(*part) for part in parts] for day, parts in listed.items()}
+        wanted = [day for day in listed if days is None or day in days]
+        return {day: [Part(*part) for part in listed[day]] for day in wanted}
 
     def _current(self) -> dict:
         """The latest commit, which is read again only if the one in hand has been overtaken."""
@@ -162,6 +170,10 @@ def _due_to_fold(parts: list[Part]) -> list[Part]:
     return equals if len(equals) >= MAX_WRITES_PER_DAY else []
 
 
+def _current_rows(table: ServingTable, changes: DataFrame, layout: Layout) -> DataFrame:
+    return _netted(table, changes, _parts_of(layout)).where("NOT is_gone").select(table.columns)
+
+
 def _netted(table: ServingTable, changes: DataFrame, parts: Collection[Part]) -> DataFrame:
     """What the changes amount to: per key, its last drop and the sum of its rows since."""
     if any(part.drops for part in parts):

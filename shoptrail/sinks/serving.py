@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions import times
+from shoptrail.operators.merges import with_keys
 
 UNDATED = "undated"
 
@@ -112,6 +113,12 @@ class Store(ABC):
         """The stored rows of the days that ``rows`` fall on."""
         return self.read(table, table.days_of(rows))
 
+    def look_up(
+        self, table: ServingTable, rows: DataFrame, key: Sequence[str], on_days_of: DataFrame
+    ) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in ``key``, on the given rows' days."""
+        return with_keys(self.read_days_of(table, on_days_of), rows, key)
+
     def compact(self, table: ServingTable) -> None:
         """Rewrite the table as its current rows, which makes reads cheaper. Run it between jobs."""
         source = f"{table.name}:compaction"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analysis import ads
-from shoptrail.operators.merges import without_keys
 from shoptrail.sinks.serving import Edit, ServingTable
 from shoptrail.streaming.inputs import click_stream, unlisted_clicks
 from shoptrail.streaming.runner import ONE_OFF, Batch, StreamJob, StreamSetup
@@ -56,16 +56,14 @@ def ad_stream_drop_redeliveries(
 ) -> DataFrame:
     """Keep each distinct click once, however far apart its copies arrive.
 
-    Copies share their click time, so only the days of a batch's own clicks need checking.
+    Spark's state store remembers the batches that brought each click, so nothing stored is read
+    again. Unlike ``dropDuplicates``, the aggregate combines a flood of copies before the shuffle.
     """
-
-    def keep_unseen(batch: Batch) -> list[Edit]:
-        clicks = batch.cache(batch.rows.distinct())
-        seen = batch.stored_for(DISTINCT_CLICKS, clicks)
-        return [DISTINCT_CLICKS.append(without_keys(clicks, seen, ads.CLICK_FIELDS))]
-
+    clicks = click_stream(spark, data_dir, setup).withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    unseen = clicks.groupBy(*ads.CLICK_FIELDS).agg(is_new).where("is_new")
     job = StreamJob(spark, "ad_distinct_clicks", setup)
-    job.run(click_stream(spark, data_dir, setup).select(*ads.CLICK_FIELDS), keep_unseen)
+    job.run(unseen, lambda batch: [DISTINCT_CLICKS.append(batch.rows)], "update")
     return job.store.read(DISTINCT_CLICKS)
 
 

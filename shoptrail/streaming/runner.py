@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.files import Location
 from shoptrail.functions import times
-from shoptrail.operators.merges import with_keys
 from shoptrail.session import COALESCE_CACHED_SETTING, prepare_for_scale
 from shoptrail.sinks import open_store
 from shoptrail.sinks.database import Database
@@ -151,7 +150,7 @@ class Batch:
         self, table: ServingTable, rows: DataFrame, key: Sequence[str] = ()
     ) -> DataFrame:
         """The stored rows that share a key with ``rows``, looked for on the days of ``rows``."""
-        return with_keys(self.job.store.read_days_of(table, rows), rows, key or table.key)
+        return self.job.store.look_up(table, rows, key or table.key, rows)
 
     def stored_near(
         self, table: ServingTable, rows: DataFrame, key: Sequence[str], time: str, seconds: int
@@ -159,7 +158,7 @@ class Batch:
         """Like :meth:`stored_for`, on all days within ``seconds`` (at most a day) of ``time``."""
         moments = [times.shifted(time, offset) for offset in (-seconds, 0, seconds)]
         nearby = rows.select(F.explode(F.array(*moments)).alias(table.dated_by))
-        return with_keys(self.job.store.read_days_of(table, nearby), rows, key)
+        return self.job.store.look_up(table, rows, key, nearby)
 
 
 def _bounded_ranges(counts: Sequence[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
