@@ -1,9 +1,8 @@
 """Byte-level BPE whose merges, and whose decoding, are Spark higher-order functions.
 
 Texts are never shuffled. Spark folds the ranked merges over the corpus's commonest distinct words
-once, into a lexicon of bounded size. Each task then sends on a batch of texts as a few rows of the
-distinct words that the lexicon lacks, followed by one row of word codes per document. Those words
-are folded on the way, and a last step puts the words' ids in the place of the codes.
+once, into a lexicon of bounded size. Each task looks its texts' words up in it, and the rare words
+that it lacks are folded where they stand.
 """
 
 from __future__ import annotations
@@ -25,27 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import documents
-from shoptrail.llm.batches import (
-    Batches,
-    binary_array,
-    binary_parts,
-    list_array,
-    list_parts,
-    run_bounds,
-    sliced,
-)
+from shoptrail.llm.batches import Batches, list_array, list_parts, sliced
 from shoptrail.llm.vocabulary import SPLIT_PATTERN
-from shoptrail.llm.words import Words, as_strings, byte_level_chunks, substitute
+from shoptrail.llm.words import as_strings, byte_level_chunks, substitute
 from shoptrail.workspace import Scratch, shuffle_partitions
 
 # The fold takes time in the square of a word's length. A longer word, which is a blob and not
 # language, is first cut at the very boundaries that its merges would leave.
 MAX_FOLDED_CHARS = 1024
 
-_TEXT_BYTES = 32 << 20
+_COUNTING_BYTES = 16 << 20
+_LOOKUP_BYTES = 8 << 20
 _MAX_LEXICON_BYTES = 48
-_WORDS_PER_ROW = 1024
-_CODE_BYTES = 1 << 20
+
+# A text is a run of known ids, the words of one rare chunk, a run of known ids, and so on.
+_LOOKED_UP = "doc_id bigint, known array<array<int>>, rare array<array<binary>>"
 
 # While a word is folded, each piece is one number: the rank of its merge with the next piece in the
 # high bits and its first byte's position in the low bits. The least number is the next merge.
@@ -73,8 +66,8 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, lexicon_words: int = 1 << 20) -> DataFrame:
         """The ``doc_id`` and the token ``ids`` of each row's whole text, without special tokens.
 
-        ``lexicon_words`` bounds what is broadcast; it changes the speed and never the ids. A null or
-        empty text has no ids. Repeated rows and null ids are encoded like any other, and no rows
+        ``lexicon_words`` bounds what is broadcast; it changes the speed and never the ids. A null
+        or empty text has no ids. Repeated rows and null ids are encoded like any other, and no rows
         give no rows.
         """
         context = docs.sparkSession.sparkContext
@@ -88,19 +81,17 @@ class BytePairCodec:
             common = _common_chunks(texts, lexicon_words, scratch)
             spelled = common.mapInArrow(spell, "chunk string, words array<binary>")
             lexicon = spelled.select("chunk", self._fold(F.col("words")).alias("ids")).toArrow()
-        chunks, ids = (context.broadcast(column.combine_chunks()) for column in lexicon.columns)
+        lexicon = context.broadcast([column.combine_chunks() for column in lexicon.columns])
 
-        def split(batches: Batches) -> Batches:
-            return _split(batches, chunks.value, ranks)
+        def look_up(batches: Batches) -> Batches:
+            for batch in sliced(batches, "text", _LOOKUP_BYTES):
+                yield from _look_up(batch, *lexicon.value, ranks)
 
-        def assemble(batches: Batches) -> Batches:
-            return _assemble(batches, ids.value)
+        def continued(known: Column, words: Column) -> Column:
+            return F.when(words.isNull(), known).otherwise(F.concat(known, self._fold(words)))
 
-        return (
-            texts.mapInArrow(split, "doc_id bigint, codes binary, words array<array<binary>>")
-            .withColumn("words", F.transform("words", lambda words: self._fold(words)))
-            .mapInArrow(assemble, "doc_id bigint, ids array<int>")
-        )
+        ids = F.flatten(F.zip_with("known", "rare", continued)).alias("ids")
+        return texts.mapInArrow(look_up, _LOOKED_UP).select("doc_id", ids)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Ids without a piece add nothing."""
@@ -217,7 +208,7 @@ def _common_chunks(texts: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """At most ``limit`` short chunks: those that the most batches of texts have."""
 
     def distinct(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", _TEXT_BYTES):
+        for batch in sliced(batches, "text", _COUNTING_BYTES):
             yield pa.record_batch({"chunk": byte_level_chunks(batch["text"]).distinct})
 
     levelled = scratch.save(
@@ -251,38 +242,25 @@ def _words_of(chunks: pa.Array, ranks: Broadcast) -> pa.ListArray:
     return pa.array([words(chunk) for chunk in as_strings(chunks)], pa.list_(pa.binary()))
 
 
-def _split(batches: Batches, lexicon: pa.Array, ranks: Broadcast) -> Batches:
-    kinds = {"doc_id": pa.int64(), "codes": pa.binary(), "words": pa.list_(pa.list_(pa.binary()))}
-
-    def rows(count: int, **given: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({name: pa.nulls(count, kind) for name, kind in kinds.items()} | given)
-
-    for batch in sliced(batches, "text", _TEXT_BYTES):
-        chunks = byte_level_chunks(batch["text"])
-        known = pc.index_in(chunks.distinct, lexicon)
-        missing = chunks.distinct.filter(known.is_null())
-        entries = known.fill_null(-1).to_numpy().copy()
-        entries[entries < 0] = len(lexicon) + np.arange(len(missing))
-        for start in range(0, len(missing), _WORDS_PER_ROW):
-            words = _words_of(missing[start : start + _WORDS_PER_ROW], ranks)
-            yield rows(1, words=list_array(words, [0, len(words)]))
-        for part, codes, offsets in chunks.slices():
-            coded = binary_array(entries[codes], offsets)
-            yield rows(len(coded), doc_id=batch["doc_id"][part], codes=coded)
-
-
-def _assemble(batches: Batches, lexicon: pa.ListArray) -> Batches:
-    """Read the rows of :func:`_split` in order: codes beyond the lexicon mean the words sent last."""
-    arriving, entries = [], list_parts(lexicon)
-    for batch in sliced(batches, "codes", _CODE_BYTES):
-        is_document = batch["codes"].is_valid().to_numpy(zero_copy_only=False)
-        for start, stop in pairwise(run_bounds(is_document)):
-            rows = batch[start:stop]
-            if not is_document[start]:
-                arriving.append(rows["words"].flatten().cast(lexicon.type))
-                continue
-            if arriving:
-                arriving, entries = [], list_parts(pa.concat_arrays([lexicon, *arriving]))
-            data, offsets = binary_parts(rows["codes"])
-            ids = list_array(*substitute(data.view(np.int32), offsets // 4, *entries))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+def _look_up(
+    batch: pa.RecordBatch, lexicon: pa.Array, lexicon_ids: pa.ListArray, ranks: Broadcast
+) -> Batches:
+    chunks = byte_level_chunks(batch["text"])
+    # Hashing the batch's chunks, and not the lexicon's, keeps the table small.
+    places = pc.index_in(lexicon, chunks.distinct).fill_null(-1).to_numpy()
+    entries = np.full(len(chunks.distinct), -1)
+    entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+    is_rare = entries < 0
+    chunk_ids = list_parts(lexicon_ids.take(pa.array(entries, mask=is_rare)))
+    for rows, codes, offsets in chunks.slices():
+        rare = np.flatnonzero(is_rare[codes])
+        runs = list_array(*substitute(codes, np.sort(np.append(offsets, rare)), *chunk_ids))
+        words = _words_of(chunks.distinct.take(codes[rare]), ranks)
+        rare_before = np.searchsorted(rare, offsets)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"][rows],
+                "known": list_array(runs, rare_before + np.arange(len(offsets))),
+                "rare": list_array(words, rare_before),
+            }
+        )
