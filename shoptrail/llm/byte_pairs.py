@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import base64
 import heapq
+import io
 import json
 import math
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from itertools import pairwise
 
@@ -36,6 +38,7 @@ MAX_FOLDED_CHARS = 1024
 _COUNTING_BYTES = 16 << 20
 _LOOKUP_BYTES = 8 << 20
 _MAX_LEXICON_BYTES = 48
+_LEXICON = pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())})
 
 # A text is a run of known ids, the words of one rare chunk, a run of known ids, and so on.
 _LOOKED_UP = "doc_id bigint, known array<array<int>>, rare array<array<binary>>"
@@ -54,13 +57,14 @@ class BytePairCodec:
             raise ValueError("the ranks must hold every single byte")
         # Spark searches a map from its start, so the rank map is cut into small maps by CRC-32.
         self._bucket_mask = (1 << len(ranks).bit_length()) - 1
-        buckets = [{} for _ in range(self._bucket_mask + 1)]
+        buckets = defaultdict(dict)
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             buckets[zlib.crc32(piece) & self._bucket_mask][piece.hex().upper()] = rank
             pieces[rank] = base64.b64encode(piece).decode()
-        self._ranks = dict(ranks)
-        self._rank_maps = _literal(buckets, "array<map<string,bigint>>")
+        self._ranks = ranks
+        maps = [buckets.get(bucket) for bucket in range(self._bucket_mask + 1)]
+        self._rank_maps = _literal(maps, "array<map<string,bigint>>")
         self._pieces = _literal(pieces, "array<binary>")
 
     def encode(self, docs: DataFrame, lexicon_words: int = 1 << 20) -> DataFrame:
@@ -80,12 +84,14 @@ class BytePairCodec:
         with Scratch() as scratch:
             common = _common_chunks(texts, lexicon_words, scratch)
             spelled = common.mapInArrow(spell, "chunk string, words array<binary>")
-            lexicon = spelled.select("chunk", self._fold(F.col("words")).alias("ids")).toArrow()
-        lexicon = context.broadcast([column.combine_chunks() for column in lexicon.columns])
+            folded = scratch.save(spelled.select("chunk", self._fold(F.col("words")).alias("ids")))
+            parts = folded.mapInArrow(_pack, "part binary")
+            lexicon = context.broadcast([bytes(part) for (part,) in parts.collect()])
 
         def look_up(batches: Batches) -> Batches:
+            columns = _unpack(lexicon.value)
             for batch in sliced(batches, "text", _LOOKUP_BYTES):
-                yield from _look_up(batch, *lexicon.value, ranks)
+                yield from _look_up(batch, *columns, ranks)
 
         def continued(known: Column, words: Column) -> Column:
             return F.when(words.isNull(), known).otherwise(F.concat(known, self._fold(words)))
@@ -226,6 +232,21 @@ def _common_chunks(texts: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     return common.repartition(shuffle_partitions(texts.sparkSession), "chunk")
 
 
+def _pack(batches: Batches) -> Batches:
+    """Each batch of the lexicon as one compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        stream = io.BytesIO()
+        with pa.ipc.new_stream(stream, _LEXICON, options=options) as writer:
+            writer.write_batch(batch.cast(_LEXICON))
+        yield pa.record_batch({"part": [stream.getvalue()]})
+
+
+def _unpack(parts: list[bytes]) -> list[pa.Array]:
+    batches = [batch for part in parts for batch in pa.ipc.open_stream(part)]
+    return [column.combine_chunks() for column in pa.Table.from_batches(batches, _LEXICON).columns]
+
+
 def _words_of(chunks: pa.Array, ranks: Broadcast) -> pa.ListArray:
     """The matches of the split pattern in each chunk; most chunks are a single one."""
     find_words = regex.compile(SPLIT_PATTERN).findall

@@ -9,6 +9,7 @@ hash space can be large enough for a harmless word never to share the bucket of
 
 from __future__ import annotations
 
+import io
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -68,6 +69,15 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> TextCnn:
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        saved = io.BytesIO()
+        np.savez(saved, **vars(self))
+        return saved.getvalue()
+
     @property
     def span(self) -> int:
         """The width of the widest filter."""

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoptrail.llm import documents
 from shoptrail.llm.batches import Batches, sliced
@@ -77,6 +78,13 @@ def fit_network(
     texts: DataFrame, known: DataFrame, sample_texts: int, sample_bytes: int, settings: CnnSettings
 ) -> TextCnn:
     """Train on a seeded sample of each class's distinct texts. Only the sample's texts move."""
+
+    def train(sample: pa.Table) -> pa.Table:
+        sample = _without_near_copies(sample.sort_by("text_hash"))
+        labels, odds = sample["toxic"].to_numpy(), (toxic + 1) / (clean + 1)
+        model = train_cnn(sample["text"].combine_chunks(), labels, odds, settings)
+        return pa.table({"model": [model.to_bytes()]})
+
     sizes = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
     examples = sizes.join(known, "doc_id").groupBy("text_hash", "bytes")
     with Scratch() as scratch:
@@ -93,10 +101,10 @@ def fit_network(
         )
         chosen = F.broadcast(of_toxic.union(of_clean).select("text_hash", "toxic"))
         sample = texts.join(chosen, "text_hash").select("text_hash", "toxic", "text").distinct()
-        sample = sample.toArrow().sort_by("text_hash")
-    sample = _without_near_copies(sample)
-    odds = (toxic + 1) / (clean + 1)
-    return train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), odds, settings)
+        trained = sample.groupBy().applyInArrow(train, "model binary").toArrow()
+    if not trained.num_rows:
+        trained = train(to_arrow_schema(sample.schema).empty_table())
+    return TextCnn.from_bytes(trained["model"][0].as_py())
 
 
 def score_texts(rows: DataFrame, model: TextCnn) -> DataFrame:
