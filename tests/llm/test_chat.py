@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoptrail.llm.__main__ import main
 from shoptrail.llm.chat import (
     ChatCodec,
     ChatTemplate,
@@ -19,7 +20,7 @@ from shoptrail.llm.chat import (
     splice,
 )
 from tests.llm.corpus import AWKWARD_TEXTS, in_order, prose, sample_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import data_folder, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 CONTROLS = ChatTemplate().controls
@@ -87,3 +88,10 @@ def test_odd_and_huge_conversations_survive(spark, ranks):
 def test_no_rows(spark, ranks):
     sequences = format_chats(frame(spark, TURNS, []), ranks)
     assert digest_chats(read_chats(sequences, ranks)).count() == 0
+
+
+def test_the_command_line_saves_one_sequence_per_conversation(spark, output_dir):
+    main(["chat_sequences", "--data", data_folder("sf0.001"), "--save", output_dir])
+    saved = [row.conv_id for row in spark.read.parquet(output_dir).collect()]
+    given = {row["conv_id"] for row in sample_rows("conversations", "sf0.001")}
+    assert sorted(saved) == sorted(given)
