@@ -58,9 +58,10 @@ _HYPERPLANES = 48
 class Descent:
     """What counts as a link, and how hard the search tries.
 
-    A pass plants ``trees`` trees and then descends until a round finds no new link, for at most
-    ``max_rounds``. After each pass, ``audit_size`` vectors are compared with all others; while too
-    few of their links were found, up to ``max_passes`` passes are made.
+    A pass plants ``trees`` trees and then descends, for at most ``max_rounds``, until two rounds in
+    a row have together found no more than ``min_gain`` new links per vector. After each pass,
+    ``audit_size`` vectors are compared with all others; while too few of their links were found, up
+    to ``max_passes`` passes are made.
     """
 
     threshold: float = 0.93
@@ -69,6 +70,7 @@ class Descent:
     trees: int = 8
     leaf_size: int = 128
     max_rounds: int = 12
+    min_gain: float = 0.001
     target_recall: float = 0.99
     audit_size: int = 2048
     max_passes: int = 6
@@ -99,13 +101,14 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
         for attempt in range(descent.max_passes):
             leaves = _leaves(points, descent, attempt)
             lists = rounds.replace(_refine(lists, leaves, points, descent))
+            known = [_links_per_vector(lists)]
             for _ in range(descent.max_rounds):
-                known = measure(lists, F.sum("n_linked"))
                 lists = rounds.replace(_refine(lists, _circles(lists, descent), points, descent))
-                if measure(lists, F.sum("n_linked")) == known:
+                known.append(_links_per_vector(lists))
+                if len(known) > 2 and known[-1] - known[-3] <= descent.min_gain:
                     break
             recall = _recall(lists, expected, descent)
-            log.info("pass %d: audited recall %.4f", attempt + 1, recall)
+            log.info("links per vector by round: %s; audited recall %.4f", known, recall)
             if recall >= descent.target_recall:
                 break
         else:
@@ -256,6 +259,10 @@ def _merge(batch: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> pa.Re
     )
 
 
+def _links_per_vector(lists: DataFrame) -> float:
+    return measure(lists, F.avg("n_linked")) or 0.0
+
+
 def _audit_counts(points: DataFrame, descent: Descent) -> DataFrame:
     """The true number of links of ``audit_size`` random vectors, by brute force."""
     vectors = points.select("node", "space", "vector")
