@@ -33,6 +33,11 @@ def jobs() -> dict[str, Job]:
     return found
 
 
+def queries() -> dict[str, Job]:
+    """The jobs that return rows."""
+    return {name: job for name, job in jobs().items() if job.__annotations__["return"] != "None"}
+
+
 def defining_sql(job: Job) -> str | None:
     """DuckDB SQL over the raw tables for the job's default result, if SQL can state it.
 

@@ -43,6 +43,12 @@ def reject_reason(line: Column) -> Column:
     )
 
 
+def named_user(line: Column) -> Column:
+    """The id in the user's place of any line, or null. Tabs count as spaces here."""
+    pattern = rf"\A(?:[^ \t]*+[ \t]){{3}}({ID_PATTERN})(?:[ \t]|\z)"
+    return F.regexp_extract(line, pattern, 1).try_cast("long")
+
+
 def click_line() -> Column:
     """The line for a row with the columns of :func:`click_fields`."""
     fields = [F.unix_millis("click_time"), *map(F.col, ("province", "city", "user_id", "ad_id"))]

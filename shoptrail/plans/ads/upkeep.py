@@ -27,7 +27,7 @@ def blacklist_append(
 ) -> DataFrame:
     """Add the users who clicked one ad too often in a day to the blacklist, nobody twice."""
     run, given = run or Run(spark), AD_BLACKLIST.read(spark, data_dir)
-    store = _opened(run, BLACKLIST, undated_entries(given))
+    store = run.store().opened_with(BLACKLIST, undated_entries(given))
     offenders = ads.offenders(_counts(spark, data_dir, USER_COUNTS), limit)
     missing = ads.without_blacklisted(offenders, store.read(BLACKLIST))
     listed = _deliver(store, run.task_id, BLACKLIST.append(undated_entries(missing)))
@@ -48,7 +48,8 @@ def click_count_upsert_add(spark: SparkSession, data_dir: str, run: Run | None =
     messages, taken in the same scan as the counts, and a log that has grown adds only its new
     files.
     """
-    store = _opened(run or Run(spark), USER_COUNTS, AD_USER_COUNTS.read(spark, data_dir))
+    run = run or Run(spark)
+    store = run.store().opened_with(USER_COUNTS, AD_USER_COUNTS.read(spark, data_dir))
     messages = AD_MESSAGES.read(spark, data_dir)
     marked = messages.withColumns({"digest": F.xxhash64("*"), "file": F.col("_metadata.file_path")})
     per_file = ads.with_click_keys(ads.decode_clicks(marked)).groupBy("file", *ads.USER_KEY)
@@ -68,7 +69,7 @@ def click_count_upsert_add(spark: SparkSession, data_dir: str, run: Run | None =
 def ad_stat_upsert_replace(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Merge recounted totals into the ad statistics: insert or overwrite, and leave the rest."""
     run = run or Run(spark)
-    store = _opened(run, PLACE_COUNTS, AD_PLACE_COUNTS.read(spark, data_dir))
+    store = run.store().opened_with(PLACE_COUNTS, AD_PLACE_COUNTS.read(spark, data_dir))
     with caching() as cache:
         recounted = cache(_counts(spark, data_dir, PLACE_COUNTS))
         return _deliver(store, run.task_id, PLACE_COUNTS.overwrite(recounted))
@@ -79,7 +80,8 @@ def province_top_ads_replace_groups(
 ) -> DataFrame:
     """Refresh the top three ads by whole day and province, so that overtaken ads disappear."""
     run = run or Run(spark)
-    store = _opened(run, TOP_ADS, ads.province_top_ads(AD_PLACE_COUNTS.read(spark, data_dir)))
+    opening = ads.province_top_ads(AD_PLACE_COUNTS.read(spark, data_dir))
+    store = run.store().opened_with(TOP_ADS, opening)
     with caching() as cache:
         leaders = cache(ads.province_top_ads(_counts(spark, data_dir, TOP_ADS)))
         return _deliver(store, run.task_id, TOP_ADS.replace_groups(leaders, ads.PROVINCE_DAY))
@@ -95,12 +97,6 @@ def _counts(spark: SparkSession, data_dir: str, table: ServingTable) -> DataFram
     return ads.click_counts(inputs.ad_clicks(spark, data_dir), table.key)
 
 
-def _opened(run: Run, table: ServingTable, rows: DataFrame) -> Store:
-    store = run.store()
-    store.apply(f"{table.name}:opening_state", [table.append(rows)])
-    return store
-
-
 def _deliver(store: Store, batch_id: str, edit: Edit) -> DataFrame:
     store.apply(f"{edit.table.name}:{batch_id}", [edit])
     return store.read(edit.table)

@@ -45,12 +45,13 @@ class AppendFolder:
     def path(self, part: str) -> str:
         return self._locate(part).url
 
-    def read(self, schema: str, part: str | None = None) -> DataFrame:
-        """One part, or all of them."""
-        if part is None and not self.parts():
+    def read(self, schema: str, *parts: str) -> DataFrame:
+        """The named parts, or else all of them."""
+        if not parts and not self.parts():
             return empty_table(self._spark, schema)
         reader = self._spark.read.format("parquet").schema(schema)
-        return reader.load(self.path(part) if part else self._root.url, recursiveFileLookup=True)
+        paths = [self.path(part) for part in parts] or self._root.url
+        return reader.load(paths, recursiveFileLookup=True)
 
     def read_stream(self, schema: str) -> DataFrame:
         """All parts, and later ones as they appear."""

@@ -46,6 +46,15 @@ class Run:
         append = self._append_to_database if self._database else self.export
         return append(table, stamped(rows, self.task_id)).drop("task_id")
 
+    def filed(self, table: str) -> DataFrame:
+        """The rows that a report table holds under this run's task id, without that id."""
+        if self._database:
+            stored = self._database.read(table).where(F.col("task_id") == self.task_id)
+        else:
+            folder = AppendFolder(self._spark, f"{self.output_dir}/{table}")
+            stored = self._spark.read.parquet(folder.path(self._part))
+        return stored.drop("task_id")
+
     def quarantine(self, table: str, rows: DataFrame) -> DataFrame:
         """Set aside the unusable rows of an input table, and return them as stored."""
         return self.export(f"quarantine/{table}", stamped(rows, self.task_id)).drop("task_id")

@@ -119,6 +119,11 @@ class Store(ABC):
         """The stored rows that agree with one of ``rows`` in ``key``, on the given rows' days."""
         return with_keys(self.read_days_of(table, on_days_of), rows, key)
 
+    def opened_with(self, table: ServingTable, rows: DataFrame) -> Store:
+        """This store, after taking over ``rows`` as the table's opening state if it has none."""
+        self.apply(f"{table.name}:opening_state", [table.append(rows)])
+        return self
+
     def compact(self, table: ServingTable) -> None:
         """Rewrite the table as its current rows, which makes reads cheaper. Run it between jobs."""
         source = f"{table.name}:compaction"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ Handler = Callable[["Batch"], Sequence[Edit]]
 
 # A step of a backlog is recorded as its batch's number times this, plus the minute it reaches.
 _STEPS_PER_BATCH = 2**36
+_MINUTES_PER_DAY = times.DAY // times.MINUTE
 
 
 @dataclass(frozen=True)
@@ -106,32 +109,46 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. The serving tables that it reads are as they were before it."""
+    """One micro-batch. The serving tables that it reads are as they were before it.
+
+    A step of a batch also knows the ``minute``, counted from the epoch, of its first arrival.
+    """
 
     job: StreamJob
     number: int
     rows: DataFrame
     cache: Cache
+    minute: int | None = None
 
     def append(self, output: str, rows: DataFrame) -> None:
         """Add this batch's part, if it has any rows, to an append-only output."""
+        step = "" if self.minute is None else f"-{self.minute + _STEPS_PER_BATCH // 2:011d}"
         if not rows.isEmpty():
-            self.job.output(output).append(f"batch-{self.number:012d}", rows)
+            self.job.output(output).append(f"batch-{self.number:012d}{step}", rows)
+
+    def arrival_day(self) -> date:
+        """The day on which this step begins."""
+        return date(1970, 1, 1) + timedelta(days=self.minute // _MINUTES_PER_DAY)
 
-    def in_arrival_steps(self, handle: Handler) -> Sequence[Edit]:
+    def in_arrival_steps(self, handle: Handler, daily: bool = False) -> Sequence[Edit]:
         """Hand the rows to ``handle`` in bounded steps of rising ``arrived_at``.
 
         Each step commits with the minute that it reaches, so a repeated batch resumes after it. A
-        batch that needs just one step returns its edits as usual.
+        batch that needs just one step returns its edits as usual. If ``daily``, every step has rows
+        of exactly one day.
         """
         store, source = self.job.store, f"{self.job.name}:backlog"
         origin = self.number * _STEPS_PER_BATCH + _STEPS_PER_BATCH // 2
         minute = F.coalesce(times.period_number("arrived_at", times.MINUTE), F.lit(0))
         waiting = self.rows.where(minute >= store.next_batch_no(source) - origin)
         counts = sorted(waiting.groupBy(minute).count().collect())
-        steps = _bounded_ranges(counts, self.job.feed.messages_per_batch)
-        if len(steps) <= 1:
-            return handle(replace(self, rows=waiting))
+        days = groupby(counts, lambda count: daily and count[0] // _MINUTES_PER_DAY)
+        limit = self.job.feed.messages_per_batch
+        steps = [step for _, minutes in days for step in _bounded_ranges(minutes, limit)]
+        if not steps:
+            return [] if daily else handle(replace(self, rows=waiting))
+        if len(steps) == 1:
+            return handle(replace(self, rows=waiting, minute=steps[0][0]))
         with Scratch() as scratch:
             # Stored in order, so that each step reads only its own files.
             by_minute = waiting.withColumn("minute", minute)
@@ -139,7 +156,7 @@ class Batch:
             for first, last in steps:
                 with caching() as cache:
                     rows = backlog.where(F.col("minute").between(first, last)).drop("minute")
-                    edits = handle(replace(self, rows=rows, cache=cache))
+                    edits = handle(replace(self, rows=rows, cache=cache, minute=first))
                     store.apply(source, edits, origin + last)
         return []
 
@@ -161,7 +178,7 @@ class Batch:
         return self.job.store.look_up(table, rows, key, nearby)
 
 
-def _bounded_ranges(counts: Sequence[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
+def _bounded_ranges(counts: Iterable[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
     """Join consecutive minutes into ranges of at most ``limit`` rows, or of one fuller minute."""
     ranges, total = [], 0
     for minute, count in counts:

@@ -12,7 +12,7 @@ import pytest
 from shoptrail import catalog
 from tests.support import Shop, assert_matches_sql, data_folder
 
-JOBS = {name: job for name, job in catalog.jobs().items() if name != "print_ad_feed"}
+JOBS = catalog.queries()
 CASES = [(data, name) for data in ("sf0.001", "awkward", "empty") for name in JOBS]
 
 
