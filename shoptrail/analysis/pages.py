@@ -15,8 +15,9 @@ from shoptrail.analysis import sessions
 from shoptrail.functions import labels, lists, times
 from shoptrail.functions.numbers import sum_if
 from shoptrail.operators import walks
+from shoptrail.operators.lookups import spread_join
 from shoptrail.operators.ranking import top
-from shoptrail.operators.timelines import SLICE_SECONDS, join_to_spans, with_following
+from shoptrail.operators.timelines import SLICE_SECONDS, with_following
 from shoptrail.tasks import InvalidTask
 
 VIEW_ORDER = ("action_time", "page_id")
@@ -89,8 +90,9 @@ def area_conversion(actions: DataFrame, cities: DataFrame, flow: Sequence[int])
 def audience_conversion(actions: DataFrame, users: DataFrame, flow: Sequence[int]) -> DataFrame:
     """The flow's conversion by the age band and sex of each session's user, if they are known."""
     audience = {"age_band": labels.age_band(F.col("age")), "sex": labels.known_sex(F.col("sex"))}
-    owners = sessions.summarize(actions).join(users, "user_id", "left").withColumns(audience)
-    moves = join_to_spans(page_moves(actions), owners, ["session_id"], "action_time")
+    spans, profiles = sessions.summarize(actions), users.select("user_id", "age", "sex")
+    owners = spread_join(spans, profiles, ["user_id"], "session_id", "left").withColumns(audience)
+    moves = sessions.with_summaries(page_moves(actions), owners)
     return flow_conversion(moves, flow, list(audience))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import labels, lists, times
 from shoptrail.functions.numbers import share_in_hundredths
-from shoptrail.operators.merges import with_keys
+from shoptrail.operators.lookups import spread_join
 from shoptrail.operators.timelines import join_to_spans
 from shoptrail.tasks import Task
 
@@ -51,7 +51,8 @@ def interests() -> list[Column]:
 
 def with_profile(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Add the user's age, profession, city and sex. Guests and unknown users drop out."""
-    return sessions.join(users.select("user_id", *PROFILE_COLUMNS), "user_id")
+    profiles = users.select("user_id", *PROFILE_COLUMNS)
+    return spread_join(sessions, profiles, ["user_id"], "session_id")
 
 
 def matching_users(users: DataFrame, task: Task) -> DataFrame:
@@ -80,12 +81,20 @@ def segment(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
         if values:
             passes &= F.bool_or(F.col(column).isin(*values))
     sessions = summarize(actions, passes.alias("passes")).where("passes").drop("passes")
-    return with_keys(sessions, matching_users(users, task), ["user_id"])
+    members = matching_users(users, task).select("user_id")
+    chosen = spread_join(sessions, members, ["user_id"], "session_id", "semi")
+    return chosen.select(sessions.columns)
 
 
 def actions_of(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every action of the given sessions, which were summarized from the same actions."""
-    return join_to_spans(actions, sessions, ["session_id"], "action_time", "left_semi")
+    spans = sessions.select("session_id", "start_time", "end_time", "step_length")
+    return with_summaries(actions, spans, "left_semi")
+
+
+def with_summaries(actions: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join actions to the summaries of their sessions, spreading long and busy sessions."""
+    return join_to_spans(actions, sessions, ["session_id"], "action_time", how, "step_length")
 
 
 def length_ratios(sessions: DataFrame, buckets: Buckets = LENGTH_BUCKETS) -> DataFrame:

@@ -16,7 +16,7 @@ from shoptrail.analysis import categories, pages
 from shoptrail.analysis.sessions import with_profile
 from shoptrail.functions import lists
 from shoptrail.functions.json_text import top_level_fields
-from shoptrail.operators.lookups import lookup_join, salted_join
+from shoptrail.operators.lookups import lookup_join, salted_join, spread_join
 from shoptrail.operators.ranges import join_text_ranges
 from shoptrail.workspace import materialize
 
@@ -143,10 +143,9 @@ def top_categories(actions: DataFrame, members: DataFrame, tasks: DataFrame) ->
     return categories.top_categories(categories.total_counts(seen, ["task_id"]), ["task_id"])
 
 
-def flow_conversion(actions: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
+def flow_conversion(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """The conversion of each step of each task's own page flow."""
-    moves = pages.page_moves(lookup_join(actions, dates, ["action_date"]), within=["period_id"])
-    counts = pages.move_counts(moves, ["period_id"]).withColumnRenamed("to_page", "reached")
+    counts = _period_move_counts(actions, tasks).withColumnRenamed("to_page", "reached")
 
     # Step 0 stands for the views of the first page: all moves from it, wherever they lead.
     step = F.col("step")
@@ -164,6 +163,24 @@ def flow_conversion(actions: DataFrame, tasks: DataFrame, dates: DataFrame) -> D
     )
 
 
+def _period_move_counts(actions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The moves between pages within each period.
+
+    A session logged under one date is the same in all periods that cover it. It is put in order
+    once, and only its date's totals go to those periods. The other sessions can be cut by a period,
+    so their views are ordered once for each.
+    """
+    views = materialize(actions.select("session_id", "action_date", *pages.VIEW_ORDER))
+    dates = period_dates(views, tasks)
+    session_dates = views.select("session_id", "action_date").distinct()
+    lasting = materialize(session_dates.groupBy("session_id").count().where("count > 1"))
+    whole, cut = (lookup_join(views, lasting, ["session_id"], how) for how in ("anti", "semi"))
+    daily = pages.move_counts(pages.page_moves(whole, within=["action_date"]), ["action_date"])
+    moves = pages.page_moves(lookup_join(cut, dates, ["action_date"]), within=["period_id"])
+    shared = spread_join(daily, dates, ["action_date"], "from_page").drop("action_date")
+    return pages.move_counts(moves, ["period_id"]).unionByName(shared)
+
+
 def _interest_counts(actions: DataFrame) -> DataFrame:
     """All that segments are chosen by, in one scan: actions per session, date and interest."""
     key = ["session_id", "action_date", "search_keyword", "click_category_id"]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import measure, shuffle_partitions
+from shoptrail.workspace import materialize, measure, shuffle_partitions
 
 # The HOT_KEYS busiest keys are each spread over SALTS join keys, if they have MIN_HOT_ROWS.
 HOT_KEYS = 200
@@ -27,7 +27,7 @@ def lookup_join(
     sketched, so join its micro-batches instead where possible.
     """
     key = list(key)
-    if rows.isStreaming or _is_broadcast(table):
+    if rows.isStreaming or is_broadcast(table):
         return rows.join(table, key, how)
     digest = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
     busiest = F.call_function("approx_top_k", digest, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
@@ -43,14 +43,14 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals each key's rows out by their column ``spread_by``.
+    """An inner, left or semi join that deals each key's rows out by their column ``spread_by``.
 
     An entry of ``table`` is copied once for each salt that its rows use, so a rare key costs one
     copy and a busy key reaches every task. No key needs to be known as busy beforehand. ``rows``
     is read twice, the second time for two columns only, and should be a stored table.
     """
     key = list(key)
-    if _is_broadcast(table):
+    if is_broadcast(table):
         return rows.join(table, key, how)
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
@@ -58,6 +58,15 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` of computed ``rows``, which are stored only if they must be salted."""
+    readable = rows if is_broadcast(table) else materialize(rows)
+    return salted_join(readable, table, key, spread_by, how)
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

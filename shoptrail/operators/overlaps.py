@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.lookups import lookup_join, salted_join, spread_join
 from shoptrail.operators.merges import with_keys, without_keys
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.workspace import materialize
@@ -190,9 +190,11 @@ def _twin_candidates(large: DataFrame, min_shared: int, limit: int) -> DataFrame
         .select("twins_a", "twins_b")
         .union(leaders.select("twins", "twins"))
     )
+    seekers = items.select("twins", "item").toDF("twins_a", "item_a")
+    partners = best.select("twins", "item").toDF("twins_b", "item_b")
+    offers = materialize(spread_join(related, partners, ["twins_b"], "twins_a"))
     return (
-        related.join(items.select("twins", "item").toDF("twins_a", "item_a"), "twins_a")
-        .join(best.select("twins", "item").toDF("twins_b", "item_b"), "twins_b")
+        salted_join(seekers, offers, ["twins_a"], "item_a")
         .where(F.col("item_a") != F.col("item_b"))
         .select(*_ordered(*PAIR))
     )
@@ -209,15 +211,19 @@ def _meet_in_groups(left: DataFrame, right: DataFrame, value: Column) -> DataFra
 
 def _shared_memberships(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """One row per pair and common group, found by going through the groups of ``item_a``."""
-    of_a = pairs.join(members.select(F.col("item").alias("item_a"), "group", "weight"), "item_a")
+    groups = members.select(F.col("item").alias("item_a"), "group", "weight")
+    of_a = spread_join(pairs, groups, ["item_a"], "item_b")
     return with_keys(of_a, members.withColumnRenamed("item", "item_b"), ["item_b", "group"])
 
 
 def _with_both_sides(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join per-item facts twice, adding their columns with the suffixes ``_a`` and ``_b``."""
-    for side in "ab":
+    """Join per-item facts twice, adding their columns with the suffixes ``_a`` and ``_b``.
+
+    An item that is in very many pairs is spread over the tasks by its partners.
+    """
+    for side, other in ("ab", "ba"):
         suffixed = facts.toDF(*[f"{name}_{side}" for name in facts.columns])
-        pairs = pairs.join(suffixed, f"item_{side}", how)
+        pairs = spread_join(pairs, suffixed, [f"item_{side}"], f"item_{other}", how)
     return pairs
 
 

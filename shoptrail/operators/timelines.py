@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import times
-from shoptrail.operators.lookups import lookup_join
+from shoptrail.operators.lookups import HOT_KEYS, MIN_HOT_ROWS, is_broadcast, lookup_join
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.workspace import materialize
 
 SLICE_SECONDS = times.HOUR
 
@@ -180,20 +181,38 @@ def span_totals() -> list[Column]:
 
 
 def join_to_spans(
-    events: DataFrame, spans: DataFrame, key: Sequence[str], time: str, how: str = "inner"
+    events: DataFrame,
+    spans: DataFrame,
+    key: Sequence[str],
+    time: str,
+    how: str = "inner",
+    count: str | None = None,
 ) -> DataFrame:
     """Join events to their key's one row in ``spans``, salted by the hour of the event.
 
     That row's ``start_time`` and ``end_time`` must cover the events. It is copied once for each
     hour it spans, so short timelines cost nothing extra and a long one is spread over many tasks.
+    If the column ``count`` holds the number of events, the busiest timelines are salted by task as
+    well, which spreads a flood within one hour. Spans within the broadcast limit are simply joined.
     """
+    if is_broadcast(spans) or is_broadcast(spans := materialize(spans)):
+        return events.join(spans, list(key), how)
+    is_busy = _is_among_busiest(spans, key, count) if count else F.lit(False)
     first = times.period_number("start_time", SLICE_SECONDS)
-    last = F.least(times.period_number("end_time", SLICE_SECONDS), first + (_JOIN_SALTS - 1))
+    last = F.when(~is_busy, times.period_number("end_time", SLICE_SECONDS))
+    last = F.least(last, first + (_JOIN_SALTS - 1))
     copies = spans.withColumn("_salt", F.explode(F.sequence(first, last)))
     copies = copies.withColumn("_salt", F.pmod("_salt", _JOIN_SALTS))
-    salt = F.pmod(times.period_number(time, SLICE_SECONDS), _JOIN_SALTS)
+    task = F.when(is_busy, F.spark_partition_id()).otherwise(0)
+    salt = F.pmod(times.period_number(time, SLICE_SECONDS) + task, _JOIN_SALTS)
     return events.withColumn("_salt", salt).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def _is_among_busiest(spans: DataFrame, key: Sequence[str], count: str) -> Column:
+    digest = F.xxhash64(*key)
+    busiest = spans.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count)).limit(HOT_KEYS)
+    return digest.isin([value for (value,) in busiest.select(digest).collect()])
+
+
 def _without_copies(events: DataFrame) -> DataFrame:
     return events.groupBy(*events.columns).agg(F.count("*").alias("weight"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analysis import categories, sampling, sessions
 from shoptrail.analysis.actions import ID_LISTS, timed_actions
-from shoptrail.operators.timelines import join_to_spans
 from shoptrail.plans import inputs
 from shoptrail.sinks.reports import Run
 from shoptrail.sources.tables import USERS
@@ -121,9 +120,9 @@ def sampled_session_detail(
     task, run = as_task(task), run or Run(spark)
     actions, segment = inputs.actions(spark, data_dir, task), inputs.segment(spark, data_dir, task)
     _, drawn = _report_sample(run, actions, materialize(segment), sample_size, seed)
-    spans = drawn.select("session_id", "start_time", "end_time", *sampling.STRATUM)
+    spans = drawn.select("session_id", "start_time", "end_time", "step_length", *sampling.STRATUM)
     logged = timed_actions(inputs.raw_actions(spark, data_dir, task))
-    detail = join_to_spans(logged, spans, ["session_id"], "action_time")
+    detail = sessions.with_summaries(logged, spans)
     return run.report(DETAIL_REPORT, detail.select(*sampling.STRATUM, *DETAIL_COLUMNS))
 
 

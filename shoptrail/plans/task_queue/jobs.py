@@ -33,10 +33,8 @@ def task_page_conversion(spark: SparkSession, data_dir: str, run: Run | None = N
     """File the conversion rates of each task's own page flow under the task's id."""
     run = run or Run(spark)
     tasks, is_covered = _accept_tasks(spark, data_dir, run, needs_flow=True)
-    dates = task_queue.period_dates(inputs.all_actions(spark, data_dir).where(is_covered), tasks)
     actions = inputs.actions(spark, data_dir).where(is_covered)
-    steps = task_queue.flow_conversion(actions, tasks, dates)
-    return run.export("task_page_conversion", steps)
+    return run.export("task_page_conversion", task_queue.flow_conversion(actions, tasks))
 
 
 def _accept_tasks(

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from shoptrail import workspace
 from shoptrail.analysis import pages, regions, search, sessions
 from shoptrail.files import Location
+from shoptrail.operators import overlaps
 from shoptrail.plans import inputs
 from shoptrail.plans.sessions.jobs import segment_top_categories, session_analysis_job
 from shoptrail.plans.task_queue import jobs as task_jobs
-from shoptrail.sources.tables import ACTIONS, CITIES, PRODUCTS, TASKS
+from shoptrail.sources.tables import ACTIONS, CITIES, PRODUCTS, TASKS, USERS
+from shoptrail.tasks import DEFAULT_TASK
 from tests.support import action, data_folder, plans_run_by, rows_of
 
 DATA = data_folder("sf0.001")
@@ -118,6 +120,49 @@ def test_a_log_of_one_session_is_spread_over_the_tasks(spark, analysis):
     assert loads.value_counts(normalize=True).max() < 0.2
 
 
+def busiest_share(rows: DataFrame) -> float:
+    tasks = rows.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
+
+
+def test_a_flood_within_one_second_is_spread_over_the_tasks(spark):
+    actions = spark.range(0, 20_000, numPartitions=64).selectExpr(
+        "IF(id % 10 = 0, string(id), 'robot') AS session_id",
+        "1 AS user_id",
+        "timestamp_seconds(0) AS action_time",
+    )
+    joined = sessions.actions_of(actions, sessions.summarize(actions))
+    assert joined.count() == 20_000
+    assert busiest_share(joined) < 0.3
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        lambda actions, users: sessions.with_profile(sessions.summarize(actions), users),
+        lambda actions, users: sessions.segment(actions, users, DEFAULT_TASK),
+    ],
+    ids=["profile", "segment"],
+)
+def test_the_sessions_of_one_account_are_spread_over_the_tasks(spark, shop, analysis):
+    users = USERS.read(spark, shop.add(USERS, [{"user_id": 1, "age": 35}]).path)
+    actions = spark.range(20_000).selectExpr(
+        "string(id) AS session_id", "least(id, 1) AS user_id", "timestamp_seconds(0) AS action_time"
+    )
+    joined = analysis(actions, users)
+    assert joined.count() == 19_999
+    assert busiest_share(joined) < 0.5
+
+
+def test_the_pairs_of_a_best_seller_are_spread_over_the_tasks(spark):
+    members = spark.range(1, 5001).selectExpr(
+        "id AS group", "explode(array(id, 9999)) AS item", "1 AS weight"
+    )
+    pairs = overlaps.frequent_pairs(members, min_shared=1)
+    assert pairs.where("item_b = 9999 AND total_b = 5000").count() == 5000
+    assert busiest_share(pairs) < 0.5
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     table = workspace.materialize(spark.range(3))
     assert rows_of(table) == [(0,), (1,), (2,)]
