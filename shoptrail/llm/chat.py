@@ -12,10 +12,12 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,10 @@ _DIGESTS = (
 _LAST_SECTION = 2**63 - 1
 _ROWS_PER_BATCH = 256
 
+# The stack of tiktoken's own matcher overflows on a run of a million blanks. A text that is longer
+# than this is split into the same words beforehand.
+_MAX_MATCHED_CHARS = 1 << 18
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -73,11 +79,12 @@ class ChatCodec:
 
     def __init__(self, ranks: Mapping[bytes, int], template: ChatTemplate):
         self._template = template
+        self._ranks = dict(ranks)
         self._first_reserved = max(ranks.values()) + 1
         self.reserved = {name: self._first_reserved + n for n, name in enumerate(template.controls)}
         self._roles = {self.reserved[pair[0]]: role for role, pair in template.markers.items()}
         self._encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(ranks), special_tokens=self.reserved
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self.reserved
         )
         # The point after a marker's first character, with any backslashes put there before.
         inside = "|".join(
@@ -129,7 +136,17 @@ class ChatCodec:
         return self._encoding.decode(ids.tolist())
 
     def _encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(self.escape(text))
+        escaped = self.escape(text)
+        if len(escaped) <= _MAX_MATCHED_CHARS:
+            return self._encoding.encode_ordinary(escaped)
+        words = (match[0] for match in regex.finditer(SPLIT_PATTERN, escaped))
+        return list(chain.from_iterable(map(self._word_encoding.encode_ordinary, words)))
+
+    @cached_property
+    def _word_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "word", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def _decode(self, ids: np.ndarray) -> str:
         return self.unescape(self.render(ids))

@@ -66,6 +66,18 @@ def test_the_layout_and_a_mask_that_includes_the_closing_marker(ranks):
     assert np.count_nonzero(ids > max(ranks.values())) == 4
 
 
+def test_a_million_blanks_in_a_row_survive(codec):
+    text = " " * 1_200_000 + "[INST] end"
+    assert codec.loss_text(*splice(codec.segments("assistant", text)).values()) == text
+
+
+def test_long_texts_get_the_same_ids_as_short_ones(codec, monkeypatch):
+    text = "".join(filter(None, AWKWARD_TEXTS)) + prose(1, 500)
+    as_short = codec.segments("user", text)
+    monkeypatch.setattr("shoptrail.llm.chat._MAX_MATCHED_CHARS", 0)
+    assert codec.segments("user", text) == as_short
+
+
 def test_odd_and_huge_conversations_survive(spark, ranks):
     roles = ["user", "assistant", None, "tool"]
     rows = [
