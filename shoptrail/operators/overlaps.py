@@ -1,15 +1,17 @@
-"""Exact overlaps between items that belong to the same groups.
+"""Overlaps between items that belong to the same groups.
 
 The input, ``members``, has one row per ``group`` and ``item``, and a ``weight``: how many
 identical groups that one stands for.
 
 Only small groups are expanded into all their pairs, which keeps that step linear in the input.
 Large groups first lose the members that provably need not meet there, which empties an outsized
-one, and are then counted by lookup for each candidate pair. Nothing is capped or missed.
+one, and are then counted by lookup for each candidate pair. Nothing is capped, and only
+:func:`likely_similar_pairs` can miss a pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,11 @@ SMALL_GROUP = 256
 # When rows of one key must meet each other, a join key holds about this many of one side.
 SHARD_ROWS = 1000
 
+# A band joins this many MinHashes. One aggregate row, a sheet, holds few enough bands for Spark to
+# compile it.
+HASHES_PER_BAND = 4
+BANDS_PER_SHEET = 10
+
 PAIR = ["item_a", "item_b"]
 
 
@@ -51,6 +58,62 @@ def similar_pairs(members: DataFrame, min_shared: int, min_similarity: float) ->
     """
     members = materialize(members)
     candidates = _early_meetings(members, min_shared, min_similarity)
+    return _verified(candidates, members, min_shared, min_similarity)
+
+
+def likely_similar_pairs(
+    members: DataFrame, min_shared: int, min_similarity: float, recall: float = 0.99
+) -> DataFrame:
+    """Like :func:`similar_pairs`, but each pair is found with a chance of ``recall`` or more.
+
+    Sharing a crowded group is not enough to be compared, so there are far fewer candidates. What
+    is returned is exact.
+    """
+    members = materialize(members)
+    candidates = band_meetings(members, min_shared, min_similarity, recall).distinct()
+    return _verified(candidates, members, min_shared, min_similarity)
+
+
+def band_meetings(
+    members: DataFrame, min_shared: int, min_similarity: float, recall: float
+) -> DataFrame:
+    """One row per pair of items and MinHash band in which they agree, with their totals."""
+    if not (0 < min_similarity < 1 and 0 < recall < 1):
+        raise ValueError("min_similarity and recall must lie between 0 and 1")
+    bands = math.log1p(-recall) / math.log1p(-(min_similarity**HASHES_PER_BAND))
+    sheets = F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_SHEET)))
+    totals = members.groupBy("item").agg(F.count("*").alias("total"))
+    totals = materialize(totals.where(F.col("total") >= min_shared))
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+        return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "draw")) for seed in seeds])
+
+    # With an item's rows together, its sheets are complete before they are shuffled.
+    shard = F.pmod(F.xxhash64("group"), F.ceil(F.col("total") / SHARD_ROWS))
+    seats = materialize(
+        lookup_join(members, totals, ["item"])
+        .repartition("item", shard)
+        .withColumn("sheet", F.explode(sheets))
+        .withColumn("draw", F.xxhash64("group", "sheet"))
+        .groupBy("item", "total", "sheet")
+        .agg(F.array(*map(bucket, range(BANDS_PER_SHEET))).alias("buckets"))
+        .select("item", "total", F.explode("buckets").alias("group"))
+    )
+    shared = materialize(seats.groupBy("group").agg(F.count("*").alias("size")).where("size > 1"))
+    accompanied = materialize(salted_join(seats, shared, ["group"], "item"))
+    is_comparable = F.col("a.total") / F.col("b.total") >= min_similarity
+    return (
+        _meet_in_groups(accompanied, accompanied, F.struct("total", "item"))
+        .where((F.col("a") < F.col("b")) & is_comparable)
+        .select("a.item", "b.item", "a.total", "b.total")
+        .toDF(*PAIR, "total_a", "total_b")
+    )
+
+
+def _verified(
+    candidates: DataFrame, members: DataFrame, min_shared: int, min_similarity: float
+) -> DataFrame:
     return (
         _shared_memberships(candidates, members)
         .groupBy(*candidates.columns)

@@ -212,6 +212,19 @@ def test_similar_pairs_of_long_lists_near_the_bound_are_all_found(spark):
     assert rows_of(overlaps.similar_pairs(frame(spark, MEMBERS, members), 5, 0.5)) == expected
 
 
+def test_bands_find_pairs_at_the_bound_without_pairing_everyone_in_a_crowded_group(spark):
+    # Items 2n and 2n + 1 share 10 of their 20 groups, and all items share the group -1.
+    members = []
+    for item in range(2000):
+        first = item // 2 * 100 + item % 2 * 5
+        members += [(group, item, 1) for group in (-1, *range(first, first + 14))]
+    rows = frame(spark, MEMBERS, members)
+    found = rows_of(overlaps.likely_similar_pairs(rows, 5, 0.5))
+    assert set(found) <= {(item, item + 1, 10, 0.5) for item in range(0, 2000, 2)}
+    assert len(found) == len(set(found)) >= 980
+    assert overlaps.band_meetings(rows, 5, 0.5, recall=0.99).count() < 10 * 2000
+
+
 def test_components_follow_a_long_chain_and_a_huge_group(spark):
     chain = Random(1).sample(range(100, 600), 500)
     members = [(link, node) for link in range(499) for node in chain[link : link + 2]]
