@@ -7,11 +7,10 @@ that it lacks are folded where they stand.
 
 from __future__ import annotations
 
-import base64
 import heapq
 import io
-import json
 import math
+import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -57,15 +56,15 @@ class BytePairCodec:
             raise ValueError("the ranks must hold every single byte")
         # Spark searches a map from its start, so the rank map is cut into small maps by CRC-32.
         self._bucket_mask = (1 << len(ranks).bit_length()) - 1
-        buckets = defaultdict(dict)
+        buckets = defaultdict(list)
         pieces = [None] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
-            buckets[zlib.crc32(piece) & self._bucket_mask][piece.hex().upper()] = rank
-            pieces[rank] = base64.b64encode(piece).decode()
+            buckets[zlib.crc32(piece) & self._bucket_mask].append((piece, rank))
+            pieces[rank] = piece
         self._ranks = ranks
         maps = [buckets.get(bucket) for bucket in range(self._bucket_mask + 1)]
-        self._rank_maps = _literal(maps, "array<map<string,bigint>>")
-        self._pieces = _literal(pieces, "array<binary>")
+        self._rank_maps = pa.array([maps], pa.list_(pa.map_(pa.binary(), pa.int64())))
+        self._pieces = pa.array([pieces], pa.list_(pa.binary()))
 
     def encode(self, docs: DataFrame, lexicon_words: int = 1 << 20) -> DataFrame:
         """The ``doc_id`` and the token ``ids`` of each row's whole text, without special tokens.
@@ -81,11 +80,14 @@ class BytePairCodec:
         def spell(batches: Batches) -> Batches:
             return (b.append_column("words", _words_of(b["chunk"], ranks)) for b in batches)
 
+        def word_ids(maps: Column) -> Column:
+            return self._fold(F.col("words"), maps)
+
         with Scratch() as scratch:
             common = _common_chunks(texts, lexicon_words, scratch)
             spelled = common.mapInArrow(spell, "chunk string, words array<binary>")
-            folded = scratch.save(spelled.select("chunk", self._fold(F.col("words")).alias("ids")))
-            parts = folded.mapInArrow(_pack, "part binary")
+            folded = _with_literal(spelled, "ids", self._rank_maps, word_ids)
+            parts = scratch.save(folded.select("chunk", "ids")).mapInArrow(_pack, "part binary")
             lexicon = context.broadcast([bytes(part) for (part,) in parts.collect()])
 
         def look_up(batches: Batches) -> Batches:
@@ -93,39 +95,51 @@ class BytePairCodec:
             for batch in sliced(batches, "text", _LOOKUP_BYTES):
                 yield from _look_up(batch, *columns, ranks)
 
-        def continued(known: Column, words: Column) -> Column:
-            return F.when(words.isNull(), known).otherwise(F.concat(known, self._fold(words)))
+        def text_ids(maps: Column) -> Column:
+            def continued(known: Column, words: Column) -> Column:
+                longer = F.concat(known, self._fold(words, maps))
+                return F.when(words.isNull(), known).otherwise(longer)
+
+            return F.flatten(F.zip_with("known", "rare", continued))
+
+        looked_up = texts.mapInArrow(look_up, _LOOKED_UP)
+        return _with_literal(looked_up, "ids", self._rank_maps, text_ids).select("doc_id", "ids")
+
+    def decode(self, encoded: DataFrame, name: str = "decoded") -> DataFrame:
+        """Set the column ``name`` to the bytes that ``ids`` stands for.
 
-        ids = F.flatten(F.zip_with("known", "rare", continued)).alias("ids")
-        return texts.mapInArrow(look_up, _LOOKED_UP).select("doc_id", ids)
+        Ids without a piece add nothing, and a null array gives null.
+        """
+
+        def joined(pieces: Column) -> Column:
+            # A cast between bytes and text checks nothing, so broken UTF-8 survives.
+            texts = F.transform("ids", lambda id_: F.get(pieces, id_).cast("string"))
+            return F.array_join(texts, "").cast("binary")
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for. Ids without a piece add nothing."""
-        # A cast between bytes and text copies nothing and checks nothing, so broken UTF-8 survives.
-        pieces = F.transform(ids, lambda id_: F.get(self._pieces, id_).cast("string"))
-        return F.array_join(pieces, "").cast("binary")
+        return _with_literal(encoded, name, self._pieces, joined)
 
     def with_digests(self, encoded: DataFrame) -> DataFrame:
         """Add ``n_tokens`` and the SHA-256 of the spaced decimal ``ids`` and of their decoding."""
-        return encoded.withColumns(
+        counted = encoded.withColumns(
             {
                 "n_tokens": F.size("ids").cast("bigint"),
                 "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-                "decoded_sha256": F.sha2(self.decode(F.col("ids")), 256),
             }
         )
+        digest = "decoded_sha256"
+        return self.decode(counted, digest).withColumn(digest, F.sha2(digest, 256))
 
-    def _fold(self, words: Column) -> Column:
+    def _fold(self, words: Column, rank_maps: Column) -> Column:
         """The ids of an array of words."""
 
         def fold_all(maps: Column) -> Column:
             def rank_of(piece: Column) -> Column:
                 bucket = F.crc32(piece).bitwiseAND(self._bucket_mask).cast("int")
-                return F.get(maps, bucket)[F.hex(piece)]
+                return F.get(maps, bucket)[piece]
 
             return F.flatten(F.transform(words, lambda word: fold_merges(word, rank_of)))
 
-        return _let(self._rank_maps, fold_all)
+        return _let(rank_maps, fold_all)
 
 
 def fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
@@ -196,9 +210,18 @@ def cut_into_pieces(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return [word[start:end] for start, end in pairwise(cuts)]
 
 
-def _literal(value: object, kind: str) -> Column:
-    """A large constant as one node of the plan; the optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _with_literal(
+    rows: DataFrame, name: str, literal: pa.Array, body: Callable[[Column], Column]
+) -> DataFrame:
+    """Set the column ``name`` to ``body`` of a large constant, the only element of ``literal``.
+
+    Spark prints an inline literal with every plan and keeps those texts. As a scalar subquery the
+    constant stays one packed buffer, which Spark fills in when the stage starts. ``body`` must name
+    it only once, so that the optimizer inlines it and no row carries a copy.
+    """
+    held = f"literal_{uuid.uuid4().hex}"
+    value = rows.sparkSession.createDataFrame(pa.table({"literal": literal})).scalar()
+    return rows.withColumn(held, value).withColumn(name, body(F.col(held))).drop(held)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -59,7 +59,16 @@ def test_ids_and_decoding_equal_the_librarys(spark, settings, ranks, library, le
 
 def test_part_of_a_character_decodes_to_its_bytes(spark, ranks):
     ids = F.lit([ranks[b"\xe6"], ranks[b"a"], 10**6])
-    assert spark.range(1).select(BytePairCodec(ranks).decode(ids)).first()[0] == b"\xe6a"
+    encoded = spark.range(1).select(ids.alias("ids"))
+    assert BytePairCodec(ranks).decode(encoded).first()["decoded"] == b"\xe6a"
+
+
+def test_neither_plans_nor_rows_carry_the_vocabulary(spark, ranks, capsys):
+    codec = BytePairCodec(ranks)
+    codec.with_digests(codec.encode(documents(spark, odd_rows()[:3]))).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert " AS literal_" not in plan
 
 
 def test_no_rows_and_incomplete_ranks(spark, ranks):
