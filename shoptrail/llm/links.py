@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.lookups import salted_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 TILE = ["group", "low_block", "high_block"]
 
@@ -48,6 +48,33 @@ def tiled(members: DataFrame, blocks: Column) -> DataFrame:
     ).drop("partner")
 
 
+def crossed(left: DataFrame, right: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """Tiles in which each node of ``left`` meets each node of ``right`` in its ``group`` once.
+
+    The low block of a tile is from ``left``. A column that one side lacks is null there.
+    """
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
+    is_left, lefts, rights = F.col("is_left"), F.col("lefts"), F.col("rights")
+    sizes = sides.groupBy("group").agg(
+        F.ceil(F.count_if(is_left) / block_size).alias("lefts"),
+        F.ceil(F.count_if(~is_left) / block_size).alias("rights"),
+    )
+    two_sided = scratch.save(sizes.where((lefts > 0) & (rights > 0)))
+    mixed = F.xxhash64("node")
+    block = F.when(is_left, -1 - F.pmod(mixed, lefts)).otherwise(F.pmod(mixed, rights))
+    left_blocks, right_blocks = F.sequence(-lefts, F.lit(-1)), F.sequence(F.lit(0), rights - 1)
+    partner = F.explode(F.when(is_left, right_blocks).otherwise(left_blocks))
+    paired = salted_join(sides, two_sided, ["group"], "node").withColumns(
+        {"block": block, "partner": partner}
+    )
+    # The left blocks are negative, so these tiles never share a name with those of ``tiled``.
+    return paired.withColumns(
+        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    ).drop("partner", "is_left", "lefts", "rights")
+
+
 def tile_sides(blocks: np.ndarray, low: int, high: int) -> tuple[slice, slice, np.ndarray]:
     """A tile's two sides among its rows, sorted by block, and which of their pairs are its own."""
     middle = int(np.count_nonzero(blocks == low))

@@ -4,7 +4,8 @@ Every vector keeps a short list of its nearest known neighbours. The lists start
 random hyperplane trees and improve in rounds: the neighbours of each vector, forward and reverse,
 are compared with each other (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph
 Construction for Generic Similarity Measures", 2011). A list that links alone fill is doubled. Where
-even the largest list is full, the links of that whole component are counted exactly, in tiles.
+even the largest list is full, that whole component is a *crowd*. Its links are counted exactly, in
+tiles: among its members, and with every other vector that an angular bound cannot rule out.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from shoptrail.llm.batches import (
 from shoptrail.llm.links import (
     TILE,
     count_links,
+    crossed,
     distinct_nodes,
     local_roots,
     numbered,
@@ -51,7 +53,13 @@ _LISTS = (
     "bridges array<bigint>"
 )
 _CODES = "node bigint, space bigint, tie bigint, tree bigint, code bigint"
+# ``n_linked`` counts nodes and ``links`` their rows. ``root`` is a node of the same component.
+_FINDINGS = "node bigint, root bigint, links bigint, n_linked bigint"
+_CONES = "node bigint, group bigint, crowd bigint, vector array<double>, reach double"
 _HYPERPLANES = 48
+_NO_CROWD = 2**63 - 1
+# Widens a cone, in radians, by more than rounding can have narrowed it.
+_ANGLE_MARGIN = 1e-5
 
 
 @dataclass(frozen=True)
@@ -87,14 +95,15 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
     Returns for every row its ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the least id that links reach), ``kept`` (true for one row of each component)
-    and the run's ``audited_recall``. Cosines are computed in double precision.
+    and the run's ``audited_recall``: that of the vectors with full lists or that of the others,
+    whichever is lower. Cosines are computed in double precision.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null label
     links with nothing, and so do vectors of different lengths. Repeated rows link with each other,
     and a null id names a component only if it has no other. No rows give no rows.
     """
     rows = numbered(_checked(embeddings))
-    with Scratch() as scratch, Scratch() as rounds:
+    with Scratch() as scratch, Scratch() as rounds, Scratch() as passes:
         points = scratch.save(distinct_nodes(rows, "vec_id", "space", "vector"))
         expected = scratch.save(_audit_counts(points, descent))
         lists = None
@@ -107,14 +116,14 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
                 known.append(_links_per_vector(lists))
                 if len(known) > 2 and known[-1] - known[-3] <= descent.min_gain:
                     break
-            recall = _recall(lists, expected, descent)
+            counts = _link_counts(lists, points, descent, passes)
+            recall = _recall(counts, lists, expected, descent)
             log.info("links per vector by round: %s; audited recall %.4f", known, recall)
             if recall >= descent.target_recall:
                 break
         else:
             log.warning("the audited recall is %.4f, below %s", recall, descent.target_recall)
-        components = smallest_reachable(lists.select("node", F.explode("bridges")))
-        counts = _link_counts(lists, points, components, descent, scratch)
+        components = smallest_reachable(counts.select("node", "root"))
         classed = with_classes(rows.drop("vector"), "vec_id", points, components, counts)
     found = classed.select("vec_id", "n_links", F.col("class_id").alias("component_id"), "kept")
     return found.withColumn("audited_recall", F.lit(recall))
@@ -288,36 +297,109 @@ def _audit_counts(points: DataFrame, descent: Descent) -> DataFrame:
     return partial.groupBy("node").agg(F.sum("n").alias("true_links"))
 
 
-def _recall(lists: DataFrame, expected: DataFrame, descent: Descent) -> float:
-    """The mean share of an audited vector's links that its list holds, as far as a list can."""
-    share = F.col("n_linked") / F.least("true_links", F.lit(descent.max_list_size))
-    return measure(lists.join(F.broadcast(expected), "node"), F.coalesce(F.avg(share), F.lit(1.0)))
+def _recall(counts: DataFrame, lists: DataFrame, expected: DataFrame, descent: Descent) -> float:
+    """The mean share of an audited vector's links that were found.
+
+    Full and open lists are judged apart and the worse counts, so neither hides the other's losses.
+    """
+    audited = F.broadcast(expected.select("node"))
+    found = counts.join(audited, "node").groupBy("node").agg(F.sum("n_linked").alias("found"))
+    is_full = (F.col("n_linked") == descent.max_list_size).alias("is_full")
+    kinds = lists.select("node", is_full).join(F.broadcast(expected), "node")
+    share = F.coalesce("found", F.lit(0)) / F.col("true_links")
+    recalls = kinds.join(found, "node", "left").groupBy("is_full").agg(F.avg(share).alias("recall"))
+    return measure(recalls, F.coalesce(F.min("recall"), F.lit(1.0)))
 
 
 def _link_counts(
-    lists: DataFrame, points: DataFrame, components: DataFrame, descent: Descent, scratch: Scratch
+    lists: DataFrame, points: DataFrame, descent: Descent, passes: Scratch
 ) -> DataFrame:
-    """Each node's ``links``: from the lists, or from tiles if its component overflows them."""
+    """Each node's ``links``, in parts: from tiles if one end is in a crowd, or else from lists."""
 
     def count(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         return (_count_tile(batch[start:stop], descent) for start, stop in pairwise(bounds))
 
-    linked = scratch.save(
-        lists.where(F.col("n_linked") > 0)
-        .select("node", "n_linked", F.slice("neighbours", 1, F.col("n_linked")).alias("linked"))
-        .join(points.select("node", "weight", "vector"), "node")
-        .join(components, "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-    )
-    groups = linked.groupBy("group").agg(
-        F.ceil(F.count("*") / descent.block_size).alias("blocks"),
-        (F.max("n_linked") == descent.max_list_size).alias("overflows"),
+    components = smallest_reachable(lists.select("node", F.explode("bridges")))
+    head = F.slice("neighbours", 1, F.col("n_linked"))
+    with Scratch() as scratch:
+        linked = scratch.save(
+            lists.where(F.col("n_linked") > 0)
+            .select("node", "n_linked", head.alias("linked"))
+            .join(points.select("node", "space", "weight", "vector"), "node")
+            .join(components, "node", "left")
+            .withColumn("group", F.coalesce("component", "node"))
+        )
+        groups = scratch.save(
+            linked.groupBy("group").agg(
+                F.ceil(F.count("*") / descent.block_size).alias("blocks"),
+                (F.max("n_linked") == descent.max_list_size).alias("overflows"),
+            )
+        )
+        members = salted_join(linked, groups, ["group"], "node")
+        found = members.where("NOT overflows").select(
+            F.explode("linked").alias("node"),
+            F.col("group").alias("root"),
+            F.col("weight").alias("links"),
+            F.lit(1).cast("bigint").alias("n_linked"),
+        )
+        if not groups.where("overflows").isEmpty():
+            crowds, seat = members.where("overflows"), ["group", "node", "weight", "vector"]
+            outsiders = _outsiders(crowds, points, descent, scratch).join(points, "node")
+            sides = crowds.select(seat), scratch.save(outsiders.select(seat))
+            inner = tiled(crowds.select(*seat, "blocks"), F.col("blocks")).drop("blocks")
+            tiles = inner.unionByName(crossed(*sides, descent.block_size, scratch))
+            found = found.union(map_groups(tiles, TILE, ["block"], count, _FINDINGS))
+        return passes.replace(found)
+
+
+def _outsiders(
+    crowds: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch
+) -> DataFrame:
+    """For each crowd's ``group``, every ``node`` outside it that may link with a member.
+
+    A cone around each block of members holds all that they can link with, and its axis is compared
+    with the whole space. Of two crowds, only the one with the lesser name looks at the other.
+    """
+
+    def enclose(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+        return (_cone(batch[start:stop], descent) for start, stop in pairwise(bounds))
+
+    def sift(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+        return (_within_cones(batch[start:stop]) for start, stop in pairwise(bounds))
+
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    blocks = crowds.select("group", block, "node", "space", "vector")
+    cones = scratch.save(map_groups(blocks, ["group", "block"], ["node"], enclose, _CONES))
+    placed = points.join(crowds.select("node", F.col("group").alias("crowd")), "node", "left")
+    crowd = F.coalesce("crowd", F.lit(_NO_CROWD)).alias("crowd")
+    everyone = placed.select("node", F.col("space").alias("group"), crowd, "vector")
+    tiles = crossed(cones, everyone, descent.block_size, scratch)
+    return map_groups(tiles, TILE, ["block"], sift, "group bigint, node bigint").distinct()
+
+
+def _cone(block: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
+    """An axis for the block, and the least cosine with it that a link of any member can have."""
+    vectors = _unit_vectors(block["vector"], np.arange(len(block)))
+    axis = vectors[np.argmax(vectors @ vectors.sum(0))]
+    angles = np.arccos(np.clip([(vectors @ axis).min(), descent.threshold], -1, 1))
+    angle = angles.sum() + _ANGLE_MARGIN
+    return pa.record_batch(
+        {
+            "node": block["node"][:1],
+            "group": block["space"][:1],
+            "crowd": block["group"][:1],
+            "vector": list_array(axis, [0, len(axis)]),
+            "reach": [np.cos(angle) if angle < np.pi else -np.inf],
+        }
     )
-    members = salted_join(linked, groups, ["group"], "node")
-    listed = members.where("NOT overflows").select(F.explode("linked"), "weight")
-    tiles = tiled(members.where("overflows").drop("linked"), F.col("blocks"))
-    counted = map_groups(tiles, TILE, ["block"], count, "node bigint, links bigint")
-    return counted.union(listed)
+
+
+def _within_cones(tile: pa.RecordBatch) -> pa.RecordBatch:
+    middle = len(tile) - tile["reach"].null_count
+    vectors, crowds = _unit_vectors(tile["vector"], np.arange(len(tile))), tile["crowd"].to_numpy()
+    is_within = vectors[:middle] @ vectors[middle:].T >= tile["reach"][:middle].to_numpy()[:, None]
+    cones, others = np.nonzero(is_within & (crowds[:middle, None] < crowds[middle:]))
+    return pa.record_batch({"group": crowds[cones], "node": tile["node"].take(middle + others)})
 
 
 def _count_tile(tile: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
@@ -325,8 +407,11 @@ def _count_tile(tile: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     rows, others, own = tile_sides(tile["block"].to_numpy(), low, high)
     vectors = _unit_vectors(tile["vector"], np.arange(len(tile)))
     left, right = np.nonzero(own & (vectors[rows] @ vectors[others].T >= descent.threshold))
-    counts = count_links(tile["weight"].to_numpy(), left, right + others.start)
-    return pa.record_batch({"node": tile["node"], "links": counts})
+    right += others.start
+    links = count_links(tile["weight"].to_numpy(), left, right)
+    n_linked = np.bincount(np.concatenate([left, right]), minlength=len(tile))
+    findings = {"node": tile["node"], "root": tile["group"], "links": links, "n_linked": n_linked}
+    return pa.record_batch(findings).filter(n_linked > 0)
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:

@@ -63,5 +63,34 @@ def test_descent_finds_what_the_trees_miss_and_the_audit_tells(spark):
     assert recalls[0] < 0.6 and 0.99 < recalls[1] <= 1
 
 
+def test_crowds_link_with_vectors_that_none_of_their_lists_hold(spark, no_broadcasts):
+    draw, clouds, angle = np.random.default_rng(2), [], np.arccos(0.94)
+    for _ in range(8):
+        plane = np.linalg.qr(draw.normal(size=(24, 2)))[0]
+        for turn, size in ((0, 24), (angle, 24), (-angle, 1)):
+            clouds.append(plane @ [np.cos(turn), np.sin(turn)] + draw.normal(0, 0.01, (size, 24)))
+    vectors = np.concatenate([*clouds, clouds[0][:3], clouds[2], draw.normal(size=(900, 24))])
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    rows.append((-1, rows[0][1], 1))
+    sizes = {"list_size": 4, "max_list_size": 8, "leaf_size": 16, "block_size": 20}
+    found = search(spark, rows, trees=2, max_passes=1, **sizes)
+    assert in_order(row[:4] for row in found) == expected(rows)
+    assert found[0].audited_recall == 1
+
+
+def test_full_lists_do_not_hide_what_the_open_ones_missed(spark):
+    draw = np.random.default_rng(3)
+    scattered = [(n, vector.tolist(), 0) for n, vector in enumerate(draw.normal(size=(150, 6)))]
+    crowd = [(1000 + n, v.tolist(), 1) for n, v in enumerate(draw.normal(1, 0.01, (600, 6)))]
+    sizes = {"list_size": 4, "max_list_size": 4, "leaf_size": 5}
+    found = search(spark, scattered + crowd, trees=1, max_passes=1, max_rounds=0, **sizes)
+    true_links = {row[0]: row[1] for row in expected(scattered) if row[1]}
+    shares = [row.n_links / true_links[row.vec_id] for row in found if row.vec_id in true_links]
+    # The crowd's first and last leaf are too short to fill a list, and never meet each other.
+    shares += [row.n_links / 599 for row in found if row.vec_id >= 1000 and row.n_links < 599]
+    assert np.mean(shares) < 0.7
+    assert np.isclose(found[0].audited_recall, np.mean(shares))
+
+
 def test_no_rows(spark):
     assert search(spark, []) == []
