@@ -165,9 +165,10 @@ def _shared_prefixes(nodes: DataFrame, forest: Forest, depth: int, scratch: Scra
             # The first and last entry may have their match in another batch.
             yield batch.filter(np.append(True, same) | np.append(same, True))
 
-    # Ranges that include the text's number cut even a crowded node evenly.
+    # Ranges that include the text's number cut even a crowded node evenly. Sorting in the order of
+    # the ranges puts an entry that a cut parts from its match first or last.
     order = ["tree", "prefix", "node"]
-    tries = entries.repartitionByRange(*order).sortWithinPartitions("prefix", "tree")
+    tries = entries.repartitionByRange(*order).sortWithinPartitions("tree", "prefix")
     return scratch.save(tries.mapInArrow(accompanied, entries.schema))
 
 

@@ -70,6 +70,20 @@ def test_prefixes_are_shortened_further_while_links_seem_to_be_missing(spark, ca
     assert found.where("NOT kept").count() >= 147
 
 
+def test_a_pair_that_a_range_cut_parts_is_still_linked(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "48",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    # A tree has 40 entries and a range about 27, so the first cut falls inside a pair.
+    texts = [prose(n, 1000) for n in range(20)]
+    rows = list(enumerate([*texts, *[f"{text} more" for text in texts]]))
+    found = jaccard_join(documents(spark, rows))
+    assert in_order(row[:4] for row in found.collect()) == expected(rows)
+
+
 def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
 
