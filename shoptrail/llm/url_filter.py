@@ -27,6 +27,7 @@ ANY_SEGMENT, ANY_TAIL = "*", "**"
 
 _NODE = ["host", "template"]
 _COUNTS = ["urls", "labelled", "unwanted"]
+_GOES_ON = "depth < size(shape)"
 _PURITY_BANDS = 10
 
 
@@ -52,9 +53,13 @@ class TemplateTree:
     """How paths are generalised, and when a template is rejected.
 
     A segment seen in fewer than ``min_support`` URLs of its node becomes ``*``. Labelled sibling
-    branches merge unless their purities differ by ``z_limit`` standard errors. All segments beyond
-    ``max_depth`` are the one wildcard ``**``. Purity is the unwanted share of a template's labelled
-    URLs, smoothed by ``prior_weight`` imaginary URLs of which the share ``prior`` is unwanted.
+    branches merge unless their purities differ by ``z_limit`` standard errors. Purity is the
+    unwanted share of a template's labelled URLs, smoothed by ``prior_weight`` imaginary URLs of
+    which the share ``prior`` is unwanted.
+
+    Beyond ``max_depth`` segments, a node goes on splitting while it has ``min_support`` URLs with
+    mixed labels, or enough unwanted ones for a part of it to be rejected. Other tails, and those
+    that are all alike, are the one wildcard ``**``. So no verdict depends on ``max_depth``.
     """
 
     min_support: int = 5
@@ -86,7 +91,7 @@ def filter_urls(
     ruled = parts.withColumn("rule", _longest_rule(rules)).withColumns(
         {
             "label": F.coalesce("label", F.col("rule.verdict") == BLOCK),
-            "shape": path_shape(F.col("path"), tree.max_depth),
+            "shape": path_shape(F.col("path")),
             "spread": F.xxhash64("page_id", "path"),
         }
     )
@@ -113,13 +118,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return lower_ascii(host).alias("host"), path.alias("path")
 
 
-def path_shape(path: Column, max_depth: int) -> Column:
+def path_shape(path: Column) -> Column:
     """The path's segments, with wildcards for numbers and identifiers."""
     for pattern, wildcard in VARIABLE_PARTS:
         path = F.regexp_replace(path, pattern, wildcard)
-    segments = F.array_remove(F.split(path, "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, max_depth), ANY_TAIL)
-    return F.when(F.size(segments) > max_depth, shortened).otherwise(segments)
+    return F.array_remove(F.split(path, "/"), "")
 
 
 def learn_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -133,17 +136,17 @@ def learn_templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
         F.count("label").alias("labelled"),
         F.count_if("label").alias("unwanted"),
     )
-    with Scratch() as levels:
-        shapes = levels.save(counted.withColumn("template", F.lit("")))
-        for depth in range(measure(shapes, F.max(F.size("shape"))) or 0):
-            stepping = shapes.withColumn("segment", F.get("shape", depth))
-            branches = _totals(stepping.dropna(subset="segment"), *_NODE, "segment")
-            names = levels.save(_name_branches(levels.save(branches), tree))
-            named = salted_join(stepping, names, [*_NODE, "segment"], "shape", "left")
-            longer = named.withColumn("template", F.concat_ws("/", "template", "name"))
-            shapes = levels.replace(longer.drop("segment", "name"))
-        imaginary = tree.prior * tree.prior_weight
-        purity = F.try_divide(F.col("unwanted") + imaginary, F.col("labelled") + tree.prior_weight)
+    with Scratch() as levels, Scratch() as tails:
+        shapes = levels.save(counted.withColumns({"template": F.lit(""), "depth": F.lit(0)}))
+        longest = measure(shapes, F.max(F.size("shape"))) or 0
+        for _ in range(min(longest, tree.max_depth)):
+            shapes = _split_nodes(shapes, tree, levels)
+        if longest > tree.max_depth:
+            deep = _skip_to_forks(shapes.where(_GOES_ON), tree, tails)
+            while not deep.where(_GOES_ON).isEmpty():
+                deep = _skip_to_forks(_split_nodes(deep, tree, tails), tree, tails)
+            shapes = shapes.where(f"NOT ({_GOES_ON})").unionByName(deep)
+        purity = _purity(F.col("unwanted"), F.col("labelled"), tree)
         purities = _totals(shapes, *_NODE).select(*_NODE, purity.alias("purity"))
         template = F.when(F.col("template") == "", "/").otherwise(F.col("template"))
         rated = salted_join(shapes, purities, _NODE, "shape")
@@ -166,16 +169,62 @@ def _totals(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
+def _purity(unwanted: Column, labelled: Column, tree: TemplateTree) -> Column:
+    return F.try_divide(unwanted + tree.prior * tree.prior_weight, labelled + tree.prior_weight)
+
+
+def _split_nodes(shapes: DataFrame, tree: TemplateTree, levels: Scratch) -> DataFrame:
+    """Lengthen each template by the name of its shape's next segment."""
+    stepping = shapes.withColumn("segment", F.get("shape", F.col("depth")))
+    branches = _totals(stepping.dropna(subset="segment"), *_NODE, "segment")
+    names = levels.save(_name_branches(levels.save(branches), tree))
+    named = salted_join(stepping, names, [*_NODE, "segment"], "shape", "left")
+    longer = named.withColumns(
+        {"template": F.concat_ws("/", "template", "name"), "depth": F.col("depth") + 1}
+    )
+    return levels.replace(longer.drop("segment", "name"))
+
+
+def _skip_to_forks(shapes: DataFrame, tree: TemplateTree, levels: Scratch) -> DataFrame:
+    """End the nodes that need no split with ``**``, and move the others on to where they fork.
+
+    What a node's least and greatest tail start with, all of its tails start with, so a shared run
+    of any length takes one pass.
+    """
+    depth, size = F.col("depth"), F.size("shape")
+    tail = F.slice("shape", depth + 1, size)
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    ends = F.min(tail).alias("first"), F.max(tail).alias("last")
+    nodes = shapes.where(_GOES_ON).groupBy(*_NODE).agg(*totals, *ends)
+    unwanted = F.col("unwanted")
+    is_mixed = (F.col("urls") >= tree.min_support) & (unwanted > 0) & (unwanted < F.col("labelled"))
+    may_reject = _purity(unwanted, unwanted, tree) >= tree.reject_purity
+    forking = nodes.where((is_mixed | may_reject) & (F.col("first") != F.col("last")))
+    agreeing = F.zip_with("first", "last", lambda one, other: one.eqNullSafe(other))
+    shared = (F.array_position(agreeing, False) - 1).cast("int")
+    forks = levels.save(forking.select(*_NODE, shared.alias("shared")))
+
+    is_fork = F.col("shared").isNotNull()
+    run = F.slice("shape", depth + 1, F.col("shared"))
+    names = F.when(F.expr(_GOES_ON), F.when(is_fork, run).otherwise(F.array(F.lit(ANY_TAIL))))
+    moved = salted_join(shapes, forks, _NODE, "shape", "left").withColumns(
+        {
+            "template": F.concat_ws("/", "template", names),
+            "depth": F.when(is_fork, depth + F.col("shared")).otherwise(size),
+        }
+    )
+    return levels.replace(moved.drop("shared"))
+
+
 def _name_branches(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """Name each branch: ``*`` if it is rare, ``{first..last}`` if merged, or else as it is.
 
     Labelled branches are pooled in bands of purity, so a node has a few bands to compare however
     many branches it has. Neighbouring bands that a two-proportion test cannot tell apart merge.
     """
-    is_tail = F.col("segment") == ANY_TAIL
     is_common = F.col("urls") >= tree.min_support
     band = F.floor(F.try_divide("unwanted", "labelled") * _PURITY_BANDS)
-    banded = branches.withColumn("band", F.when(is_common & ~is_tail, band))
+    banded = branches.withColumn("band", F.when(is_common, band))
     bands = (
         banded.dropna(subset="band")
         .groupBy(*_NODE, "band")
@@ -196,7 +245,7 @@ def _name_branches(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     first, last = F.min("first").over(cluster), F.max("last").over(cluster)
     merged = F.when(first != last, F.format_string("{%s..%s}", first, last))
     mergers = clustered.select(*_NODE, "band", merged.alias("merged"))
-    unmerged = F.when(is_common | is_tail, F.col("segment")).otherwise(ANY_SEGMENT)
+    unmerged = F.when(is_common, F.col("segment")).otherwise(ANY_SEGMENT)
     return salted_join(banded, mergers, [*_NODE, "band"], "segment", "left").select(
         *_NODE, "segment", F.coalesce("merged", unmerged).alias("name")
     )

@@ -61,6 +61,29 @@ def test_templates_generalise_merge_and_reject(spark, no_broadcasts):
     assert {r.host + r.path: (r.template, r.purity, r.verdict) for r in found.collect()} == unseen
 
 
+def test_deep_segments_decide_wherever_they_can_change_a_verdict(spark, no_broadcasts):
+    stem, run = "/a/b/c/d/e/f/g/h", "/x" * 2000
+    cases = [
+        ("ninth.test", "/ads", True, "/ads", "block"),
+        ("ninth.test", "/news/world", False, "/news/**", "allow"),
+        ("ninth.test", "", False, "", "allow"),
+        ("far.test", f"{run}/ads", True, f"{run}/ads", "block"),
+        ("far.test", f"{run}/forum/spam", True, f"{run}/forum/spam", "block"),
+        ("far.test", f"{run}/forum/help", False, f"{run}/forum/help", "allow"),
+        ("far.test", f"{run}/forum", False, f"{run}/forum", "allow"),
+        ("partly.test", "/ads", True, "/ads", "block"),
+        ("partly.test", "/news", None, "/news", "allow"),
+        ("clean.test", "/news", False, "/**", "allow"),
+        ("clean.test", run, False, "/**", "allow"),
+        ("alike.test", run, True, "/**", "allow"),
+        ("alike.test", run, False, "/**", "allow"),
+    ]
+    rows = [(n, f"https://{case[0]}{stem}{case[1]}", case[2]) for n, case in enumerate(cases)]
+    found = filter_urls(frame(spark, PAGES, rows * 10), unwanted=F.col("label")).collect()
+    wanted = [(n, verdict, stem + tail) for n, (*_, tail, verdict) in enumerate(cases)]
+    assert in_order((r.page_id, r.verdict, r.template) for r in found) == in_order(wanted * 10)
+
+
 def test_no_rows(spark):
     assert filter_urls(frame(spark, PAGES, []), jobs.URL_RULES).count() == 0
 
