@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shoptrail.operators.lookups import lookup_join
-from shoptrail.workspace import materialize
+from shoptrail.operators.lookups import count_and_hot_keys
+from shoptrail.workspace import materialize, tasks_for
+
+# One task holds a block of whole sessions with up to about this many clicks.
+BLOCK_CLICKS = 3_000_000
 
 
 def learn_vectors(
@@ -17,7 +22,11 @@ def learn_vectors(
     Sessions start with random signs. Products then take the weighted mean of their sessions and
     sessions that of their products, in turn, so products with similar company end up close. This
     is power iteration on a random projection (Chen et al., "Fast and Accurate Network Embeddings
-    via Very Sparse Random Projection", 2019). Each step is a join and a sum; no pairs are formed.
+    via Very Sparse Random Projection", 2019). No pairs are formed.
+
+    Sessions are dealt into blocks. In a pass, a block receives the vector of each of its products
+    once and returns one sum for it, so no vector is shuffled per click or per session. The few
+    sessions that could swamp a block are averaged across all tasks instead.
     """
     if not 0 < size <= 64:
         raise ValueError("vectors have 1 to 64 numbers")
@@ -26,9 +35,19 @@ def learn_vectors(
     clicks = materialize(clicks.distinct().select(session, "product_id"))
     axes = [f"x{axis}" for axis in range(size)]
 
-    def products_from(sessions: DataFrame) -> DataFrame:
-        sums = sessions.groupBy("product_id").agg(
-            F.count("*").alias("session_count"), *[F.sum(axis).alias(axis) for axis in axes]
+    count, busiest = count_and_hot_keys(clicks, F.col("session"))
+    is_busy = F.col("session").isin(busiest)
+    blocks = tasks_for(clicks.sparkSession, count, BLOCK_CLICKS)
+    dealt = clicks.where(~is_busy).withColumn("block", F.pmod("session", F.lit(blocks)).cast("int"))
+    wanted = materialize(dealt.select("product_id", "block").distinct())
+    summed = ", ".join(["product_id bigint, sessions bigint", *[f"{a} double" for a in axes]])
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(blocks, "block").groupBy("block")
+
+    def products_from(parts: DataFrame) -> DataFrame:
+        sums = parts.groupBy("product_id").agg(
+            F.sum("sessions").alias("session_count"), *[F.sum(axis).alias(axis) for axis in axes]
         )
         return materialize(
             sums.where(F.col("session_count") >= min_sessions)
@@ -38,18 +57,50 @@ def learn_vectors(
         )
 
     signs = {axis: F.getbit("session", F.lit(bit)) * 2.0 - 1 for bit, axis in enumerate(axes)}
-    products = products_from(clicks.withColumns(signs))
+    products = products_from(clicks.withColumns(signs | {"sessions": F.lit(1)}))
     for _ in range(passes):
         # Best sellers, and sessions that roam widely, say little about what belongs together.
         pull = F.pow("session_count", -0.5)
         pulled = [(F.col("vector")[at] * pull).cast("float") for at in range(size)]
-        weighted = products.select("product_id", *pulled).toDF("product_id", *axes)
-        means = [F.avg(axis).cast("float").alias(axis) for axis in axes]
-        sessions = lookup_join(clicks, weighted, ["product_id"]).groupBy("session").agg(*means)
-        products = products_from(lookup_join(clicks, sessions, ["session"]))
+        weighted = products.select("product_id", F.array(*pulled).alias("vector"))
+        parts = (
+            by_block(dealt)
+            .cogroup(by_block(wanted.join(weighted.hint("merge"), "product_id")))
+            .applyInArrow(lambda block, vectors: _block_sums(block, vectors, axes), summed)
+        )
+        if busiest:
+            parts = parts.unionByName(_with_session_mean(clicks.where(is_busy), weighted, axes))
+        # The blocks have summed their own rows, so there is nothing to combine before the shuffle.
+        products = products_from(parts.repartition("product_id"))
     return products
 
 
+def _block_sums(clicks: pa.Table, vectors: pa.Table, axes: list[str]) -> pa.Table:
+    """For each product of a block, the number of its ``sessions`` and the sum of their means."""
+    ids, product = np.unique(clicks["product_id"].to_numpy(), return_inverse=True)
+    _, session = np.unique(clicks["session"].to_numpy(), return_inverse=True)
+    numbers, has_vector = np.zeros((len(axes), len(ids)), np.float32), np.zeros(len(ids))
+    for batch in vectors.to_batches():
+        places = np.searchsorted(ids, batch["product_id"].to_numpy())
+        numbers[:, places] = batch["vector"].flatten().to_numpy().reshape(-1, len(axes)).T
+        has_vector[places] = 1
+    known = np.bincount(session, has_vector[product])
+    sessions = np.bincount(product[known[session] > 0], minlength=len(ids))
+    sums = {"product_id": ids.astype(np.int64), "sessions": sessions}
+    for axis, values in zip(axes, numbers):
+        means = (np.bincount(session, values[product]) / known.clip(1)).astype(np.float32)
+        sums[axis] = np.bincount(product, means[session])
+    return pa.table(sums)
+
+
+def _with_session_mean(clicks: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """The clicks of a few very long sessions, each with the mean vector of its session."""
+    means = [F.avg(F.col("vector")[at]).cast("float").alias(axis) for at, axis in enumerate(axes)]
+    sessions = clicks.join(vectors.hint("merge"), "product_id").groupBy("session").agg(*means)
+    joined = clicks.join(F.broadcast(sessions), "session")
+    return joined.select("product_id", F.lit(1).alias("sessions"), *axes)
+
+
 def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
 

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import best, whole_quotient
+from shoptrail.operators.lookups import lookup_join
 from shoptrail.operators.ranking import with_overall_rank
+from shoptrail.workspace import materialize, tasks_for
 
 # One task compares this many vectors with each other, or up to twice as many.
 BLOCK_VECTORS = 1024
 
 _HYPERPLANES = 60
+_COPIES_PER_TASK = 3_000_000
 
 
 def nearest_neighbours(vectors: DataFrame, key: str, effort: int = 3, seed: int = 1) -> DataFrame:
@@ -24,6 +27,10 @@ def nearest_neighbours(vectors: DataFrame, key: str, effort: int = 3, seed: int
     A table sorts the vectors by the sides of random hyperplanes (Charikar, 2002) and cuts that
     order into equal blocks, so a crowded cell is split by further hyperplanes. Each doubling of the
     blocks adds ``effort`` tables. A vector has a neighbour whenever there is any other vector.
+
+    Every table needs a copy of every vector, so the copies travel in single precision. That can
+    swap two candidates only if their cosines agree to about seven places. The ``cosine`` returned
+    is computed from the vectors as given.
     """
     vectors = vectors.select(F.col(key).alias("id"), "vector")
     count = max(vectors.count(), 1)
@@ -37,9 +44,15 @@ def nearest_neighbours(vectors: DataFrame, key: str, effort: int = 3, seed: int
                 sides = stacked @ draw.normal(size=(stacked.shape[1], _HYPERPLANES)) > 0
                 yield batch[["id"]].assign(table=table, cell=sides @ (1 << np.arange(_HYPERPLANES)))
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(vector=[v.astype("<f4").tobytes() for v in batch["vector"]])
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("id")
-        ids, own = block["id"].to_numpy(), np.stack(block["vector"])
+        ids = block["id"].to_numpy()
+        own = np.frombuffer(b"".join(block["vector"]), "<f4").reshape(len(ids), -1).astype(float)
+        own /= np.linalg.norm(own, axis=1, keepdims=True).clip(np.finfo(float).tiny)
         cosines = own @ own.T
         np.fill_diagonal(cosines, -np.inf)
         closest, cosine = ids[cosines.argmax(axis=1)], cosines.max(axis=1)
@@ -48,13 +61,24 @@ def nearest_neighbours(vectors: DataFrame, key: str, effort: int = 3, seed: int
     located = vectors.mapInPandas(locate, "id bigint, table bigint, cell bigint")
     ranked = with_overall_rank(located, ["table", "cell", "id"], "rank")
     block = whole_quotient((F.col("rank") - 1) % count * blocks, F.lit(count))
+    packed = vectors.mapInPandas(pack, "id bigint, vector binary")
     has_other = F.bool_or(F.col("other") != F.col("id"))
-    return (
-        ranked.select("id", "table", block.alias("block"))
-        .join(vectors, "id")
-        .groupBy("table", "block")
+    closest = (
+        ranked.select("id", (F.col("table") * blocks + block).alias("block"))
+        .join(packed.hint("merge"), "id")
+        .repartition(tasks_for(vectors.sparkSession, count * tables, _COPIES_PER_TASK), "block")
+        .groupBy("block")
         .applyInPandas(compare, "id bigint, other bigint, cosine double")
         .groupBy("id")
-        .agg(F.when(has_other, best("other", "cosine")), F.when(has_other, F.max("cosine")))
+        .agg(F.when(has_other, best("other", "cosine")).alias("other"))
+    )
+    terms = F.zip_with("vector", "other_vector", lambda one, other: one * other)
+    cosine = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))
+    others = vectors.toDF("other", "other_vector")
+    return (
+        lookup_join(materialize(closest), others, ["other"], "left")
+        .join(vectors, "id")
+        .select("id", "other", F.when(F.col("other").isNotNull(), clipped))
         .toDF(key, "neighbour_id", "cosine")
     )
