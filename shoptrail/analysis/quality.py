@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from shoptrail.analysis.actions import ID_LISTS, NO_ID, has_session
 from shoptrail.functions import lists, times
 from shoptrail.functions.numbers import sum_if
+from shoptrail.operators.lookups import count_and_hot_keys
 from shoptrail.operators.merges import without_keys
+from shoptrail.workspace import tasks_for
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:
     """Count each logged day's unusable, late, malformed and repeated rows."""
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    distinct_rows = _distinct_rows(raw)
     is_timed = times.is_time(F.col("action_time"))
     findings = {
         "no_session": ~has_session(),
@@ -32,6 +34,22 @@ def daily_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``copies``.
+
+    Grouping rows where they are read would hold a task's whole share of the log in memory. They
+    are dealt out first, to more tasks the longer the log is. Only floods of one row are counted in
+    place, since they take no room there and would swamp the task that they were dealt to.
+    """
+    digest, copies = F.xxhash64(*raw.columns), F.count("*").alias("copies")
+    count, floods = count_and_hot_keys(raw, digest)
+    dealt = raw.where(~digest.isin(floods)).repartition(
+        tasks_for(raw.sparkSession, count), *raw.columns
+    )
+    flooded = raw.where(digest.isin(floods)).groupBy(*raw.columns).agg(copies)
+    return dealt.groupBy(*raw.columns).agg(copies).unionByName(flooded)
+
+
 def unknown_keys(
     raw: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
