@@ -63,17 +63,23 @@ def unknown_keys(
         F.struct(F.lit(kind).alias("kind"), F.col(column).alias("missing_id"))
         for kind, (column, _) in checks.items()
     ]
+    # Spark sorts all rows to find the least of a text, but keeps just one entry per key for a date.
+    # Real dates order like their text; any other text stays in the key until few rows are left.
+    dated = raw.withColumn("day", times.to_day(F.col("action_date"))).withColumn(
+        "odd_date", F.when(F.col("day").isNull(), F.col("action_date"))
+    )
     named = (
-        raw.select("action_date", F.inline(F.array(*mentions)))
+        dated.select("day", "odd_date", F.inline(F.array(*mentions)))
         .where(F.col("missing_id") != NO_ID)
-        .groupBy("kind", "missing_id")
-        .agg(
-            F.count("*").alias("action_count"),
-            F.min("action_date").alias("first_date"),
-            F.max("action_date").alias("last_date"),
-        )
+        .groupBy("kind", "missing_id", "odd_date")
+        .agg(F.count("*").alias("actions"), F.min("day").alias("first"), F.max("day").alias("last"))
     )
     known = [
         ids.toDF("missing_id").withColumn("kind", F.lit(kind)) for kind, (_, ids) in checks.items()
     ]
-    return without_keys(named, reduce(DataFrame.unionByName, known), ["kind", "missing_id"])
+    unknown = without_keys(named, reduce(DataFrame.unionByName, known), ["kind", "missing_id"])
+    return unknown.groupBy("kind", "missing_id").agg(
+        F.sum("actions").alias("action_count"),
+        F.min(F.coalesce("odd_date", F.col("first").cast("string"))).alias("first_date"),
+        F.max(F.coalesce("odd_date", F.col("last").cast("string"))).alias("last_date"),
+    )

@@ -20,3 +20,26 @@ def test_repeats_are_counted_in_tasks_of_bounded_size_and_floods_in_place(spark,
     plan = report._jdf.queryExecution().executedPlan().toString()
     tasks, below = re.findall(r"(\d+)\), REPARTITION_BY_NUM.*\n(.*)", plan)[0]
     assert int(tasks) >= 100 and "Filter NOT" in below
+
+
+def test_unknown_keys_order_any_dates_as_text_without_sorting_the_log(spark, shop):
+    # The malformed dates are made up for the test.
+    dates = {
+        1: ["2020-12-02", "2020-10-01", "2020-11-31"],
+        2: ["2020-12-02", "2020-9-1", "", "2020-12-02"],
+        3: ["0001-01-01", "9999-12-31", "1582-10-10"],
+        4: ["2020-12-02 ", "2020-12-02", None],
+        5: [None],
+    }
+    rows = [action("s", None, user_id=n, action_date=day) for n in dates for day in dates[n]]
+    audit = jobs.unknown_key_audit(spark, shop.add(ACTIONS, rows).path)
+    assert rows_of(audit.where("kind = 'user'").drop("kind")) == [
+        (1, 3, "2020-10-01", "2020-12-02"),
+        (2, 4, "", "2020-9-1"),
+        (3, 3, "0001-01-01", "9999-12-31"),
+        (4, 3, "2020-12-02", "2020-12-02 "),
+        (5, 1, None, None),
+    ]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan.split("LeftAnti", 1)[1]
+    assert_matches_sql(jobs.unknown_key_audit, audit, shop.path)
